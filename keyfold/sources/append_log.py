@@ -1,0 +1,39 @@
+"""A stored result that grows by numbered batches, each of which is added exactly once."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from keyfold.sources.commits import Commit, Span, commit, list_commits
+from keyfold.sources.readers import Schema, as_schema, no_rows
+
+
+class AppendLog:
+    """One Parquet folder per batch, for one writer at a time.
+
+    With ``indexed_by``, an integer expression such as an id or a time, each batch records its span of values, so
+    that looking up recent history does not open the old batches.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: Schema, indexed_by: Column | None = None):
+        self._spark = spark
+        self._path = path
+        self._schema = as_schema(schema)
+        self._indexed_by = indexed_by
+
+    def batches(self) -> list[Commit]:
+        """The batches stored so far."""
+        return list_commits(self._spark, self._path)
+
+    def append(self, rows: DataFrame, number: int) -> Commit:
+        """Stores ``rows`` as batch ``number``, unless that batch is stored already."""
+        stored = [batch for batch in self.batches() if batch.number == number]
+        return stored[0] if stored else commit(rows, self._path, "batch", number, self._indexed_by)
+
+    def read(self, batches: list[Commit] | None = None) -> DataFrame:
+        """The rows of the given batches, by default of all."""
+        paths = [batch.path for batch in (self.batches() if batches is None else batches)]
+        return self._spark.read.schema(self._schema).parquet(*paths) if paths else no_rows(self._spark, self._schema)
+
+    def read_span(self, span: Span, before: int) -> DataFrame | None:
+        """The rows within ``span`` of the batches numbered below ``before``, or None if none of them reaches it."""
+        batches = [batch for batch in self.batches() if batch.number < before and batch.span and batch.span.overlaps(span)]
+        return self.read(batches).where(self._indexed_by.between(*span)) if batches else None
