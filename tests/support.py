@@ -1,14 +1,28 @@
 """Comparing results as bags, and looking at plans."""
 
 import math
+from collections import Counter
 from collections.abc import Iterable
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+# Every input fails the size checks under these settings, so that small rows take the paths meant for large ones.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
+
+def frame(spark: SparkSession, rows: Iterable, schema: str) -> DataFrame:
+    """Literal rows whose size Spark knows. Under a one-column schema each item is that column's value."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, (row,) if len(struct) == 1 else row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
 @contextmanager
@@ -68,18 +82,27 @@ def _close(a, b) -> bool:
     return a == b
 
 
-def duckdb_over(data_dir: Path) -> duckdb.DuckDBPyConnection:
-    """A connection with a view of each collection in the folder."""
-    connection = duckdb.connect()
-    for path in Path(data_dir).glob("*.parquet"):
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
-    return connection
+def sql_result(data_dir: Path | str, sql: str) -> pa.Table:
+    """Runs a statement in DuckDB, with a view of each collection in the folder."""
+    with duckdb.connect() as connection:
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
+        return pa.table(connection.sql(sql))
+
+
+def sql_rows(data_dir: Path | str, sql: str) -> list[tuple]:
+    return [plain(row) for row in sql_result(data_dir, sql).to_pylist()]
 
 
 def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def partition_sizes(df: DataFrame) -> list[int]:
-    """The row counts of the partitions that are not empty."""
-    return [row["count"] for row in df.groupBy(F.spark_partition_id()).count().collect()]
+def shuffles_in(df: DataFrame) -> int:
+    return plan_of(df).count("- Exchange ")
+
+
+def largest_share(df: DataFrame) -> float:
+    """The share of all rows that the fullest partition holds."""
+    sizes = Counter(row[0] for row in rows_of(df.select(F.spark_partition_id(), "*")))
+    return max(sizes.values()) / sizes.total()

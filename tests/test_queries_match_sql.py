@@ -1,28 +1,52 @@
 """Every query that SQL can state gives the rows, names and types that DuckDB gives."""
 
-import pyarrow as pa
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from keyfold.catalog import all_queries, equivalent_sql
-from tests.support import assert_same_bag, duckdb_over
+from tests.support import AS_IF_LARGE, assert_same_bag, rows_of, sql_result
 
 QUERIES = {name: query for name, query in all_queries().items() if equivalent_sql(query)}
-
-
-def assert_matches_sql(spark, name, data_dir):
-    result = QUERIES[name](spark, str(data_dir))
-    with duckdb_over(data_dir) as connection:
-        expected = pa.table(connection.sql(equivalent_sql(QUERIES[name])))
-    assert result.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
-    assert_same_bag(result, expected.to_pylist())
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_generated_tables(spark, data_root, name):
-    assert_matches_sql(spark, name, data_root / "sf0.01")
+# The tables to run on, each with its session settings.
+SETTINGS = {"generated_dir": {}, "odd_dir": AS_IF_LARGE, "empty_dir": {}, "null_dir": {"spark.sql.ansi.enabled": "false"}}
+MUST_FAIL = {
+    ("empty_dir", "reduce_sum"): "empty collection",
+    ("empty_dir", "vector_reduce"): "no array to add",
+    ("null_dir", "vector_reduce"): "no array to add",
+}
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark):
+    """Starts the selected queries side by side: on small tables each of them leaves most cores idle."""
+
+    def run(tables, name, data_dir):
+        session = spark.newSession()
+        for setting, value in SETTINGS[tables].items():
+            session.conf.set(setting, value)
+        result = QUERIES[name](session, str(data_dir))
+        return result.schema, rows_of(result)
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["tables"], case["name"]): pool.submit(run, **case, data_dir=request.getfixturevalue(case["tables"]))
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_the_paths_for_large_inputs(spark, data_root, as_if_large, name):
-    assert_matches_sql(spark, name, data_root / "sf0.001")
+@pytest.mark.parametrize("tables", SETTINGS)
+def test_query_matches_sql(request, runs, tables, name):
+    if (tables, name) in MUST_FAIL:
+        with pytest.raises(PySparkException, match=MUST_FAIL[tables, name]):
+            runs[tables, name].result()
+        return
+    schema, rows = runs[tables, name].result()
+    expected = sql_result(request.getfixturevalue(tables), equivalent_sql(QUERIES[name]))
+    assert schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
+    assert_same_bag(rows, expected.to_pylist())
