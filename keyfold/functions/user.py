@@ -30,7 +30,18 @@ def check_shippable(*functions: Callable) -> None:
             ) from error
 
 
-def user_function(function: Callable, return_type: DataType | str, *, vectorized: bool = False) -> Callable[..., Column]:
+def python_values(array: pa.Array) -> list:
+    """The same as ``to_pylist``, and about ten times as fast for integers, booleans and text."""
+    if pa.types.is_integer(array.type) or pa.types.is_boolean(array.type) or pa.types.is_string(array.type):
+        values = np.full(len(array), None, object)
+        values[array.is_valid().to_numpy(zero_copy_only=False)] = array.drop_null().to_numpy(zero_copy_only=False)
+        return values.tolist()
+    return array.to_pylist()
+
+
+def user_function(
+    function: Callable, return_type: DataType | str, *, vectorized: bool = False
+) -> Callable[..., Column]:
     """Turns ``function`` into one that takes and returns columns, for use as a predicate, mapper or sort key.
 
     Rows reach Python in Arrow batches. A ``vectorized`` function is called once per batch with a pandas Series
@@ -49,7 +60,7 @@ def user_function(function: Callable, return_type: DataType | str, *, vectorized
         if vectorized:
             results = function(*[argument.to_pandas() for argument in arguments])
         else:
-            results = list(map(function, *[argument.to_pylist() for argument in arguments]))
+            results = list(map(function, *map(python_values, arguments)))
         present = present.to_numpy(zero_copy_only=False)
         return pa.array(results, arrow_type).take(pa.array(np.cumsum(present) - 1, mask=~present))
 

@@ -9,20 +9,19 @@ from pyspark.sql import functions as F
 from keyfold.cli import main_for
 from keyfold.functions.records import person_fields
 from keyfold.functions.text import PAIR, PERSON, render
-from keyfold.operators.ordering import sort_by_key
+from keyfold.operators.ordering import close_gaps, sort_by_key, with_sequence
 from keyfold.plans.staging import new_folder
-from keyfold.sources.readers import read_in_order
 from keyfold.sources.tables import INT_PAIRS, KEYED_PEOPLE, PEOPLE
 from keyfold.sources.writers import write_table
 
-LISTING_SCHEMA = "key_text string, key_int int, line string, listing string"
+LISTING_SCHEMA = "key_text string, key_int int, line string, sequence bigint, listing string"
 
 
 def sort_listings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Writes six sorted listings: pairs and keyed persons by key, and people by name and by age in both directions.
 
-    Each goes to a folder ``listing=<name>``, whose part files hold its lines in order. Returns all of them, read
-    back with each line's position.
+    Each goes to a folder ``listing=<name>``, whose part files hold its lines in order, with a rising ``sequence``
+    number for readers that do not keep that order. Returns all of them, read back with each line's position.
     """
     output = output or new_folder(spark, "listings")
     pairs = INT_PAIRS.read(spark, data_dir).select("k", "v")
@@ -45,7 +44,8 @@ def sort_listings(spark: SparkSession, data_dir: str, output: str | None = None)
         ]
     for write in writes:
         write.result()
-    return read_in_order(spark, output, LISTING_SCHEMA).select("listing", "pos", "key_text", "key_int", "line")
+    numbered = close_gaps(spark.read.schema(LISTING_SCHEMA).parquet(output), "sequence", within="listing")
+    return numbered.select("listing", F.col("sequence").alias("pos"), "key_text", "key_int", "line")
 
 
 def _listing(
@@ -53,10 +53,11 @@ def _listing(
 ) -> DataFrame:
     """Sorts by the ``text`` and ``number`` columns. Lines are rendered afterwards, to keep them out of the shuffle."""
     ordered = sort_by_key(rows, [key for key in (text, number) if key], ascending)
-    return ordered.select(
+    return with_sequence(ordered, "sequence").select(
         (F.col(text) if text else F.lit(None).cast("string")).alias("key_text"),
         (F.col(number) if number else F.lit(None).cast("int")).alias("key_int"),
         line.alias("line"),
+        "sequence",
     )
 
 

@@ -4,10 +4,10 @@ Values are added to states within each input partition, and only states are shuf
 function would instead move every row, and hand all rows of a hot key to one task.
 """
 
-import copy
+import pickle
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import groupby, islice, repeat
 from typing import Any
 
@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DataType, DoubleType, FloatType, StructField, StructType
 
 from keyfold.columns import ColumnOrName, Names, as_column, as_names, columns_named
-from keyfold.functions.user import check_shippable
+from keyfold.functions.user import check_shippable, python_values
 from keyfold.plans.sizing import deliver_in
 from keyfold.plans.skew import hash_first
 
@@ -51,7 +51,8 @@ class Combiner:
     @classmethod
     def from_zero(cls, state_type: DataType | str, zero: Any, add: Callable, merge: Callable) -> "Combiner":
         """An aggregate whose states each start from their own copy of ``zero``, which must be neutral to ``merge``."""
-        return cls(state_type, lambda value: add(copy.deepcopy(zero), value), add, merge, lambda: copy.deepcopy(zero))
+        fresh = partial(pickle.loads, pickle.dumps(zero))
+        return cls(state_type, lambda value: add(fresh(), value), add, merge, fresh)
 
 
 def combine_by_key_with(
@@ -108,19 +109,19 @@ def _combine(df: DataFrame, keys: list[str], value: ColumnOrName, combiner: Comb
         merged = (reduce(lambda a, b: (a[0], merge(a[1], b[1])), run) for _, run in runs)
         return _to_batches(merged, arrow_schema)
 
-    partial = df.select(*columns_named(keys), as_column(value).alias("_value")).mapInArrow(add_values, schema)
+    states = df.select(*columns_named(keys), as_column(value).alias("_value")).mapInArrow(add_values, schema)
     if with_total and combiner.empty:
         start = pa.Table.from_batches(_to_batches([(total_group, combiner.empty())], arrow_schema))
-        partial = partial.union(df.sparkSession.createDataFrame(start, schema))
+        states = states.union(df.sparkSession.createDataFrame(start, schema))
     groups = schema.names[:-1]
-    in_runs = partial.repartition(*columns_named(groups)).sortWithinPartitions(*hash_first(groups))
+    in_runs = states.repartition(*columns_named(groups)).sortWithinPartitions(*hash_first(groups))
     return in_runs.mapInArrow(merge_states, schema)
 
 
 def _from_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, Any]]:
     """Each row as its leading columns and its last."""
     for batch in batches:
-        *leading, last = (column.to_pylist() for column in batch.columns)
+        *leading, last = map(python_values, batch.columns)
         yield from zip(zip(*leading) if leading else repeat(()), last)
 
 

@@ -14,6 +14,9 @@ from keyfold.columns import ColumnOrName, Names, as_column, as_names, columns_na
 from keyfold.functions.numbers import floor_div
 from keyfold.operators.scans import number_in_order
 from keyfold.plans.sizing import deliver_in
+from keyfold.plans.skew import hash_first
+
+_TOO_MANY_VALUES = "A key has more values than one list can hold; use a chunked form"
 
 
 def group_by_key(
@@ -32,23 +35,21 @@ def cogroup(collections: Mapping[str, DataFrame], keys: Names, *, num_partitions
     sorts each different value only once.
     """
     key_columns = columns_named(keys)
-    tagged = _side_by_side(
-        [
-            df.select(*key_columns, F.lit(side).alias("_side"), _value_of(df, keys).alias(f"_value_{side}"))
-            for side, df in enumerate(collections.values())
-        ]
-    )
-    runs = tagged.groupBy(*columns_named(tagged.columns)).agg(F.count("*").alias("_copies"))
+
+    def runs(side: int, df: DataFrame) -> DataFrame:
+        counted = df.groupBy(*key_columns, _value_of(df, keys).alias("_item")).agg(F.count("*").alias("_copies"))
+        copies = F.coalesce(F.col("_copies").try_cast("int"), F.raise_error(_TOO_MANY_VALUES))
+        return counted.select(*key_columns, F.struct("_item", copies.alias("_copies")).alias(f"_run_{side}"))
 
     def values(side: int) -> Column:
-        run = F.struct(F.col(f"_value_{side}").alias("value"), F.col("_copies").cast("int").alias("copies"))
-        ascending = F.sort_array(F.collect_list(F.when(F.col("_side") == side, run)))
-        return F.flatten(F.transform(ascending, lambda each: F.array_repeat(each["value"], each["copies"])))
+        ascending = F.sort_array(F.collect_list(f"_run_{side}"))
+        return F.flatten(F.transform(ascending, lambda run: F.array_repeat(run["_item"], run["_copies"])))
 
+    all_runs = _side_by_side([runs(side, df) for side, df in enumerate(collections.values())])
     # Partial lists would be no smaller than the runs, so the runs are shuffled as they are.
-    by_key = runs.repartition(*key_columns).groupBy(*key_columns)
+    by_key = all_runs.repartition(*key_columns).groupBy(*hash_first(keys))
     grouped = by_key.agg(*[values(side).alias(name) for side, name in enumerate(collections)])
-    return deliver_in(grouped, num_partitions, keys)
+    return deliver_in(grouped.select(*key_columns, *columns_named(list(collections))), num_partitions, keys)
 
 
 def cogroup_chained(

@@ -16,6 +16,7 @@ from keyfold.operators.scans import assign_slices
 from keyfold.operators.totals import Reducer
 from keyfold.plans.sizing import deliver_in, shuffle_partitions
 from keyfold.plans.skew import hash_first, spread
+from keyfold.plans.staging import with_known_size
 
 _INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
 
@@ -122,11 +123,14 @@ def group_size_histogram(df: DataFrame, keys: Names) -> DataFrame:
 
 
 def above_key_mean(df: DataFrame, keys: Names, value: ColumnOrName) -> DataFrame:
-    """The rows whose value is strictly above the mean of their key, with that ``key_mean``."""
+    """The rows whose value is strictly above the mean of their key, with that ``key_mean``.
+
+    The means of a large input are computed when this is called.
+    """
     value = as_column(value)
     rows = df.where(value.isNotNull())
     total, count = F.sum(value), F.count("*")
     # An integer exceeds a mean exactly if it exceeds the mean's floor, which no floating-point error can blur.
     bar = floor_div(total, count) if df.select(value).dtypes[0][1] in _INTEGER_TYPES else total / count
     means = aggregate_by_key(rows, keys, (total / count).alias("key_mean"), bar.alias("_bar"))
-    return lookup(rows, means, keys).where(value > F.col("_bar")).drop("_bar")
+    return lookup(rows, with_known_size(means), keys).where(value > F.col("_bar")).drop("_bar")

@@ -13,18 +13,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyfold.functions.aggregates import sum_from
-from keyfold.operators.joins import keep_keys, lookup
-from keyfold.operators.sets import union_all
+from keyfold.operators.joins import lookup, subtract_by_key
 from keyfold.plans.sizing import has_small_partitions, is_small, shuffle_partitions
 from keyfold.plans.skew import find_hot_keys
-from keyfold.plans.staging import Staging
+from keyfold.plans.staging import Staging, with_known_size
 
 # The size of the blocks of links that a task groups in memory.
 LINK_BLOCK_BYTES = 64 << 20
 # The links of one key are joined in pieces of at most this fraction of an average shuffle partition.
 PIECES_PER_PARTITION = 16
-# A search merges what it has reached into one table after this many levels, which keeps its plans short.
-LEVELS_PER_TABLE = 16
+# A search drops the links into the keys it has reached after this many levels at the latest.
+MAX_RECENT_LEVELS = 16
+_KNOWN = -1
 
 
 def connected_keys(links: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ def connected_keys(links: DataFrame) -> DataFrame:
         groups = staging.stage(groups)
         staging.release(*merges)
     summaries = groups.groupBy("leader").agg(F.min("k").alias("root"), F.count("*").alias("n_keys"))
-    return lookup(groups, summaries, "leader").drop("leader")
+    return lookup(groups, with_known_size(summaries), "leader").drop("leader")
 
 
 def rank_keys(links: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:
@@ -115,27 +115,30 @@ def busiest_key(links: DataFrame) -> DataFrame:
 def reachable_keys(links: DataFrame, start: DataFrame) -> DataFrame:
     """Every key ``k`` that links lead to from the keys ``k`` of ``start``, with the fewest ``hops`` needed.
 
-    The search goes level by level until nothing new is found, with one pass over the links per level.
+    The search goes level by level until nothing new is found. It drops the links into keys it has reached as it
+    goes, so each level scans fewer links and is compared only with the latest levels.
     """
     staging = Staging(links.sparkSession, "reachable")
     edges = _complete(links)
     hot = _hot(edges, "src")
     frontier = staging.stage(start.select("k", F.lit(0).alias("hops")).distinct())
-    reached = [frontier]
-    for hops in count(1):
-        targets = keep_keys(edges, frontier.select(F.col("k").alias("src")), "src", hot=hot)
-        targets = targets.select(F.col("dst").alias("k"), F.lit(hops).alias("hops"))
-        # One aggregation drops both repeated targets and known keys, and reduces a popular target before the shuffle.
-        nearest = union_all(targets, *reached).groupBy("k").agg(F.min("hops").alias("hops"))
-        frontier = staging.stage(nearest.where(F.col("hops") == hops))
-        if frontier.isEmpty():
-            staging.release(frontier)
-            return union_all(*reached)
-        if len(reached) >= LEVELS_PER_TABLE:
-            merged = staging.stage(union_all(*reached))
-            staging.release(*reached)
-            reached = [merged]
-        reached.append(frontier)
+    earlier, recent = [], [frontier]
+    while not frontier.isEmpty():
+        if len(recent) >= MAX_RECENT_LEVELS or (len(recent) > 1 and not is_small(staging.union(*recent))):
+            open_edges = staging.stage(subtract_by_key(edges, staging.union(*recent).toDF("dst", "hops"), "dst"))
+            if earlier:
+                staging.release(edges)
+            edges, earlier, recent = open_edges, earlier + recent, []
+        followed = lookup(edges, frontier.toDF("src", "hops"), "src", hot=hot).where(F.col("hops").isNotNull())
+        found = followed.select(F.col("dst").alias("k"), (F.col("hops") + 1).alias("hops"))
+        if recent:
+            found = found.union(staging.union(*recent).select("k", F.lit(_KNOWN)))
+        # One aggregation drops both repeated and known keys, and reduces a popular target before the shuffle.
+        frontier = staging.stage(found.groupBy("k").agg(F.min("hops").alias("hops")).where(F.col("hops") != _KNOWN))
+        recent.append(frontier)
+    if earlier:
+        staging.release(edges)
+    return staging.union(*earlier, *recent)
 
 
 def _complete(links: DataFrame) -> DataFrame:

@@ -2,12 +2,11 @@
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyfold.columns import ColumnOrName, Names, columns_named
+from keyfold.columns import ColumnOrName, Names, as_names, columns_named
+from keyfold.plans.segments import SIZE, START, start_positions
 from keyfold.plans.skew import spread
 from keyfold.plans.staging import checkpoint
 
@@ -42,20 +41,27 @@ def sort_by_key(
 def with_position(ordered: DataFrame, name: str = "pos") -> DataFrame:
     """Numbers the rows of a sorted DataFrame from 1, keeping its ranges and their order.
 
-    Each range numbers its own rows and is shifted by the sizes of the ranges before it. The sort runs now and is
-    checkpointed, because running it again could choose other range bounds than the ones that were counted.
+    The sort runs now and is checkpointed, because running it again could choose other range bounds than the ones
+    whose rows were counted.
     """
-    rows = checkpoint(ordered.withColumn("_id", F.monotonically_increasing_id()))
-    rows = rows.withColumn("_range", F.shiftright("_id", _ROW_BITS))
-    # One row per range.
-    sizes = rows.groupBy("_range").count().toArrow().sort_by("_range")
-    counts = sizes["count"].to_numpy()
-    offsets = ordered.sparkSession.createDataFrame(
-        pa.table({"_range": sizes["_range"], "_offset": np.cumsum(counts) - counts})
-    )
-    position = F.col("_offset") + F.col("_id").bitwiseAND((1 << _ROW_BITS) - 1) + 1
-    numbered = rows.join(F.broadcast(offsets), "_range")
-    return numbered.select(position.alias(name), *columns_named(ordered.columns))
+    return close_gaps(checkpoint(with_sequence(ordered, name)), name).select(name, *columns_named(ordered.columns))
+
+
+def with_sequence(ordered: DataFrame, name: str) -> DataFrame:
+    """Adds a number that rises along a sorted DataFrame, with a gap after each range. It costs no extra pass."""
+    return ordered.withColumn(name, F.monotonically_increasing_id())
+
+
+def close_gaps(stored: DataFrame, sequence: str, within: Names = ()) -> DataFrame:
+    """Turns the stored numbers of `with_sequence` into positions from 1, without a shuffle of the rows.
+
+    Each range is shifted by the sizes of the ranges before it. ``within`` tells separately sorted tables apart.
+    """
+    ranges = [*as_names(within), "_range"]
+    rows = stored.withColumn("_range", F.shiftright(sequence, _ROW_BITS))
+    starts = start_positions(rows, ranges, restart_on=as_names(within)).drop(SIZE)
+    position = F.col(START) + F.col(sequence).bitwiseAND((1 << _ROW_BITS) - 1) + 1
+    return rows.join(F.broadcast(starts), ranges).withColumn(sequence, position).drop("_range", START)
 
 
 def top(df: DataFrame, count: int, *order: ColumnOrName) -> DataFrame:

@@ -4,15 +4,13 @@ A window by key would put all rows of a hot key through one task. These operator
 and scan hot keys in segments instead. They read the input more than once, so it must give the same rows each time.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from keyfold.columns import ColumnOrName, Names, as_column, as_names, columns_named
 from keyfold.functions.aggregates import sum_from
 from keyfold.functions.numbers import floor_div
-from keyfold.plans.segments import PART, SEGMENT, split_into_segments
+from keyfold.plans.segments import PART, SEGMENT, SIZE, START, split_into_segments, start_positions
 from keyfold.plans.skew import hash_first
 
 
@@ -53,20 +51,16 @@ def assign_slices(df: DataFrame, order: ColumnOrName, slices: int, name: str = "
     segmented = split_into_segments(df, [], order)
     if segmented is None:
         segmented = df.withColumns({SEGMENT: F.lit(0), PART: F.lit(0)})
-    # One row per segment: a few per shuffle partition, whatever the size of the input.
-    sizes = segmented.groupBy(SEGMENT, PART).agg(F.count("*").alias("_size")).toArrow()
-    sizes = sizes.sort_by([(SEGMENT, "ascending"), (PART, "ascending")])
-    counts = sizes["_size"].to_numpy()
-    spans = df.sparkSession.createDataFrame(sizes.append_column("_start", pa.array(np.cumsum(counts) - counts)))
-
-    total, start = F.lit(int(counts.sum())), F.col("_start")
-    in_one_slice = _slice_at(start, total, slices) == _slice_at(start + F.col("_size") - 1, total, slices)
+    spans = start_positions(segmented, [SEGMENT, PART])
+
+    total, start = F.lit(sum(span[SIZE] for span in spans.collect())), F.col(START)
+    in_one_slice = _slice_at(start, total, slices) == _slice_at(start + F.col(SIZE) - 1, total, slices)
     position = start + F.row_number().over(Window.partitionBy(SEGMENT, PART).orderBy(order)) - 1
     settled, divided = (
         segmented.join(F.broadcast(spans.where(which)), [SEGMENT, PART]).withColumn(name, _slice_at(at, total, slices))
         for which, at in [(in_one_slice, start), (~in_one_slice, position)]
     )
-    return settled.union(divided).drop(SEGMENT, PART, "_start", "_size")
+    return settled.union(divided).drop(SEGMENT, PART, START, SIZE)
 
 
 def _check_slices(slices: int) -> None:

@@ -4,6 +4,9 @@ A salt would scatter a key's rows at random. Running totals and row numbers need
 instead: each segment is scanned by itself and then shifted by the total of the segments before it.
 """
 
+from collections import Counter
+from collections.abc import Sequence
+
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +23,8 @@ SAMPLES_PER_SEGMENT = 8
 
 SEGMENT = "_segment"
 PART = "_part"
+SIZE = "_size"
+START = "_start"
 
 
 def split_into_segments(df: DataFrame, keys: Names, order: Column) -> DataFrame | None:
@@ -63,6 +68,22 @@ def split_into_segments(df: DataFrame, keys: Names, order: Column) -> DataFrame
     return Staging(spark, "segments").stage(rows) if has_large_ties else rows
 
 
+def start_positions(df: DataFrame, stretch: list[str], restart_on: Sequence[str] = ()) -> DataFrame:
+    """Counts the ``SIZE`` of each stretch of rows, and finds its ``START`` by laying the stretches end to end.
+
+    A stretch is a segment or a sorted range. There are only a few per shuffle partition, whatever the size of the
+    input, so the result is computed at once and may be broadcast.
+    """
+    sizes = df.groupBy(*stretch).agg(F.count("*").alias(SIZE))
+    table = sizes.toArrow().sort_by([(name, "ascending") for name in stretch])
+    starts, filled = [], Counter()
+    for row in table.to_pylist():
+        line = tuple(row[name] for name in restart_on)
+        starts.append(filled[line])
+        filled[line] += row[SIZE]
+    return df.sparkSession.createDataFrame(table.append_column(START, pa.array(starts, pa.int64())))
+
+
 def _count_cuts_below(df: DataFrame, order: Column, cuts: Column, num_cuts: int) -> DataFrame:
     """Adds ``_below`` by binary search. One projection per step keeps the search in generated code."""
     df = df.withColumn("_below", F.lit(0))

@@ -39,7 +39,7 @@ def spread(df: DataFrame) -> Column:
 
 
 def hash_first(keys: Names) -> list[Column]:
-    """Key columns for a window, led by their hash.
+    """Key columns for a window or a sort-based aggregate, led by their hash.
 
     Spark sorts on an eight-byte prefix of the first column and compares whole rows only where prefixes tie. Text
     keys often start alike; their hashes do not.

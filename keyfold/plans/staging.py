@@ -5,6 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keyfold.plans.sizing import is_small
 from keyfold.sources.files import hadoop_path
 from keyfold.sources.writers import write_table
 
@@ -35,6 +36,14 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def with_known_size(aggregate: DataFrame) -> DataFrame:
+    """Writes out an aggregate of a large input, so that a join with it can be planned by its true size.
+
+    Spark assumes an aggregate to be as large as its input, and would shuffle the other side even for a few keys.
+    """
+    return aggregate if is_small(aggregate) else write_table(aggregate, new_folder(aggregate.sparkSession, "aggregate"))
+
+
 class Staging:
     """The intermediate tables of one job run.
 
@@ -54,6 +63,10 @@ class Staging:
         self._folders[table] = folder
         return table
 
+    def union(self, *tables: DataFrame) -> DataFrame:
+        """The rows of several staged tables of one schema, as a single scan however many they are."""
+        return self._spark.read.schema(tables[0].schema).parquet(*[self._folders[table] for table in tables])
+
     def release(self, *tables: DataFrame) -> None:
         """Deletes tables that this object staged. It knows no other paths, so it can delete nothing else."""
         for table in tables:

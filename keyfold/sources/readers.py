@@ -1,10 +1,7 @@
 """Loading stored, literal and generated collections."""
 
-import re
-from collections import Counter
 from collections.abc import Iterable
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -60,28 +57,3 @@ def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
 def inclusive_range(spark: SparkSession, first: int, last: int, num_partitions: int | None = None) -> DataFrame:
     """The integers from ``first`` to ``last`` as column ``v``, generated by the executors. Both ends are included."""
     return spark.range(first, max(first, last + 1), numPartitions=num_partitions).toDF("v")
-
-
-def read_in_order(spark: SparkSession, path: str, schema: Schema, position: str = "pos") -> DataFrame:
-    """Reads Parquet written from a sorted DataFrame and numbers its rows from 1, anew in each folder.
-
-    The order is that of the part files and of the rows within them, so nothing is sorted again. The table of
-    offsets that is broadcast has one row per file, like the listing that Spark itself keeps of the input.
-    """
-    rows = spark.read.schema(schema).parquet(path)
-    rows = rows.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-    sizes = dict(rows.groupBy("_file").count().collect())
-    files = sorted(sizes, key=_numbers_in)
-    offsets, seen = [], Counter()
-    for file in files:
-        folder = file.rpartition("/")[0]
-        offsets.append(seen[folder])
-        seen[folder] += sizes[file]
-    starts = pa.table({"_file": pa.array(files, pa.string()), "_offset": pa.array(offsets, pa.int64())})
-    numbered = rows.join(F.broadcast(spark.createDataFrame(starts)), "_file")
-    return numbered.withColumn(position, F.col("_offset") + F.col("_row") + 1).drop("_file", "_row", "_offset")
-
-
-def _numbers_in(file: str) -> list[int]:
-    """Orders the files of one write as numbers, since ``part-100000`` comes before ``part-99999`` as text."""
-    return [int(digits) for digits in re.findall(r"\d+", file.rpartition("/")[2])]

@@ -1,6 +1,8 @@
 """Reading files as a stream, and running a streaming job."""
 
+import threading
 from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +11,16 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from keyfold.sources.files import hadoop_path, matching_paths
 from keyfold.sources.readers import Schema, as_schema, check_stored_schema
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# RocksDB lets state outgrow executor memory. Each batch then saves only its changes, and skips a row count that
+# would cost one more lookup per key.
+STATE_STORE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+_STARTING = threading.Lock()
 
 
 def read_stream(spark: SparkSession, path: str, schema: Schema, files_per_batch: int | None = None) -> DataFrame:
@@ -45,17 +55,16 @@ class StreamJob:
     def start(self, **trigger) -> StreamingQuery:
         """Starts the job in the background with a trigger such as ``processingTime="10 minutes"``.
 
-        State is kept in RocksDB, where it can outgrow executor memory, unless the session has chosen a store.
+        The ``STATE_STORE_DEFAULTS`` apply where the session has no setting of its own.
         """
         writer = self.writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger)
-        if self.spark.conf.get(_STATE_STORE_SETTING, None) is not None:
+        # A query copies the session's settings as it starts, so the session itself can be left as it was.
+        with _STARTING, ExitStack() as restore:
+            for name, value in STATE_STORE_DEFAULTS.items():
+                if self.spark.conf.get(name, None) is None:
+                    self.spark.conf.set(name, value)
+                    restore.callback(self.spark.conf.unset, name)
             return writer.start()
-        # A query copies the session's settings as it starts.
-        self.spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-        try:
-            return writer.start()
-        finally:
-            self.spark.conf.unset(_STATE_STORE_SETTING)
 
     def catch_up(self) -> DataFrame:
         """Processes all input that has arrived, stops, and returns the stored result."""

@@ -51,7 +51,7 @@ def test_each_listing_is_its_input_in_order(spark, any_dir, as_if_large, tmp_pat
     listings = expected_listings(any_dir)
     assert len(returned) == sum(map(len, listings.values()))
     for name, expected in listings.items():
-        stored = stored_rows(tmp_path / f"listing={name}")
+        stored = [row[:3] for row in stored_rows(tmp_path / f"listing={name}")]
         assert_same_bag(stored, expected)
         keys = [row[:2] for row in stored]
         assert keys == sorted(keys, key=sort_key, reverse=name.endswith("down"))

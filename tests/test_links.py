@@ -58,7 +58,7 @@ def test_scores_match_a_plain_power_iteration(spark, either_size, iterations):
 
 
 def test_a_search_has_no_depth_limit_and_follows_link_directions(spark, monkeypatch):
-    monkeypatch.setattr(links, "LEVELS_PER_TABLE", 3)
+    monkeypatch.setattr(links, "MAX_RECENT_LEVELS", 3)
     edges = [(f"k{n}", f"k{n + 1}") for n in range(9)] + [("k9", "k0"), ("k0", "k2"), ("upstream", "k0")]
     reached = links.reachable_keys(graph(spark, edges), frame(spark, ["k0", "unlinked"], "k string"))
     assert_same_bag(reached, [("k0", 0), ("unlinked", 0), ("k1", 1), *[(f"k{n}", n - 1) for n in range(2, 10)]])

@@ -4,7 +4,8 @@ from pyspark.sql import functions as F
 from keyfold.functions.user import user_function
 from keyfold.operators import ordering
 from keyfold.queries.ordering import sort_by_key
-from tests.support import frame, largest_share, plan_of, rows_of, sort_key
+from keyfold.sources.writers import write_table
+from tests.support import assert_same_bag, frame, largest_share, plan_of, rows_of, sort_key
 
 PEOPLE = [("A", 10), ("A", 20), ("B", 40), ("C", 20)]
 
@@ -55,6 +56,12 @@ def test_positions_run_through_consecutive_ranges(spark, odd_dir, ascending, num
     assert list(keys) == sorted(keys, key=sort_key, reverse=not ascending)
 
 
+def test_positions_survive_writing_and_shuffling(spark, tmp_path):
+    ordered = ordering.with_sequence(ordering.sort_by(spark.range(500), F.desc("id"), num_ranges=4), "pos")
+    stored = write_table(ordered, str(tmp_path / "out")).repartition(3)
+    assert_same_bag(ordering.close_gaps(stored, "pos"), [(500 - pos, pos) for pos in range(1, 501)])
+
+
 def test_top_does_not_sort_everything(spark):
     best = ordering.top(spark.range(1000), 2, F.desc("id"))
     assert "TakeOrdered" in plan_of(best)

@@ -9,10 +9,10 @@ from keyfold.sources import keyed_table
 from keyfold.sources.append_log import AppendLog
 from keyfold.sources.commits import Span
 from keyfold.sources.keyed_table import KeyedTable
-from keyfold.sources.readers import SchemaMismatchError, from_rows, inclusive_range, read_in_order, read_table
+from keyfold.sources.readers import SchemaMismatchError, from_rows, inclusive_range, read_table
 from keyfold.sources.writers import write_lines, write_table
 from tests.odd_tables import TEXTS, TIMES
-from tests.support import assert_same_bag, frame, rows_of, session_settings
+from tests.support import assert_same_bag, frame, rows_of
 
 
 @pytest.mark.parametrize(
@@ -68,13 +68,6 @@ def test_lines_are_written_in_order(spark, tmp_path):
     assert "".join(file.read_text() for file in sorted((tmp_path / "out").glob("part-*"))) == "a\nb\nc\nd\n"
 
 
-def test_positions_follow_the_part_files(spark, tmp_path):
-    folder = str(tmp_path / "with space")
-    with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": "40"}):
-        write_table(sort_by(spark.range(500), F.desc("id"), num_ranges=4), folder)
-    assert_same_bag(read_in_order(spark, folder, "id long"), [(500 - pos, pos) for pos in range(1, 501)])
-
-
 def leave_unfinished(folder: Path):
     """Makes a folder look as if its writer had stopped after the data files but before committing."""
     for marker in folder.glob("_COMMITTED*"):
