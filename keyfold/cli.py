@@ -21,7 +21,8 @@ def add_options(parser: argparse.ArgumentParser, query: Query) -> None:
             continue
         kind = (typing.get_args(parameter.annotation) or [parameter.annotation])[0]
         parsing = {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": kind}
-        parser.add_argument("--" + name.replace("_", "-"), default=parameter.default, help="default: %(default)s", **parsing)
+        option = "--" + name.replace("_", "-")
+        parser.add_argument(option, default=parameter.default, help="default: %(default)s", **parsing)
 
 
 def run(query: Query, options: dict) -> None:

@@ -12,7 +12,10 @@ from keyfold.sources.writers import write_table
 def sample_bernoulli(
     spark: SparkSession, data_dir: str, output: str | None = None, fraction: float = 0.5, seed: int | None = None
 ) -> DataFrame:
-    """Keeps each element of the first bag with probability ``fraction``, writes the sample and returns what it wrote."""
+    """Keeps each element of the first bag with probability ``fraction``, and writes the sample.
+
+    The result is read back from the written folder, so it is the same draw however often it is used.
+    """
     drawn = sample(INTS_A.read(spark, data_dir), fraction, seed=seed)
     return write_table(drawn, output or new_folder(spark, "sample"))
 

@@ -38,7 +38,8 @@ def nearest_mean_labels(df: DataFrame, row_id: str, vector: str, label: str, wid
     if known:
         nearest = _nearest(vector, np.array([row["mean"] for row in known]))
         predicted, distance = F.get(F.lit([row["predicted"] for row in known]), nearest["index"]), nearest["sq_dist"]
-    return points.select(row_id, predicted.cast(df.schema[label].dataType).alias("predicted"), distance.alias("sq_dist"))
+    predicted = predicted.cast(df.schema[label].dataType)
+    return points.select(row_id, predicted.alias("predicted"), distance.alias("sq_dist"))
 
 
 def cluster_vectors(

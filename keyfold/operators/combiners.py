@@ -48,6 +48,17 @@ class Combiner:
     def __post_init__(self):
         check_shippable(self.create, self.add, self.merge)
 
+    @classmethod
+    def from_reducer(cls, value_type: DataType | str, reducer: Callable) -> "Combiner":
+        """An aggregate that reduces two values at a time to one of the same type, skipping nulls."""
+
+        def merge(a: Any, b: Any) -> Any:
+            if a is None or b is None:
+                return b if a is None else a
+            return reducer(a, b)
+
+        return cls(value_type, lambda value: value, merge, merge)
+
     @classmethod
     def from_zero(cls, state_type: DataType | str, zero: Any, add: Callable, merge: Callable) -> "Combiner":
         """An aggregate whose states each start from their own copy of ``zero``, which must be neutral to ``merge``."""

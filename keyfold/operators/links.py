@@ -9,7 +9,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyfold.functions.aggregates import sum_from
@@ -20,8 +20,9 @@ from keyfold.plans.staging import Staging, with_known_size
 
 # The size of the blocks of links that a task groups in memory.
 LINK_BLOCK_BYTES = 64 << 20
-# The links of one key are joined in pieces of at most this fraction of an average shuffle partition.
+# The links of a busy key are joined in pieces, this many of which would fill an average shuffle partition.
 PIECES_PER_PARTITION = 16
+MIN_LINKS_PER_PIECE = 16
 # A search drops the links into the keys it has reached after this many levels at the latest.
 MAX_RECENT_LEVELS = 16
 _KNOWN = -1
@@ -74,29 +75,20 @@ def rank_keys(links: DataFrame, iterations: int = 10, damping: float = 0.85) ->
         return keys.select("k", F.lit(0.0).alias("score"))
 
     partitions = shuffle_partitions(links.sparkSession)
-    pieces = F.ceil(F.col("degree") * (PIECES_PER_PARTITION * partitions / n_edges))
-    routes = lookup(edges, keys.select(F.col("k").alias("src"), "id", "degree"), "src")
-    routes = lookup(routes, keys.select(F.col("k").alias("dst"), F.col("id").alias("to")), "dst", hot=_hot(edges, "dst"))
-    staged_routes = routes = staging.stage(routes.select("id", F.pmod(F.xxhash64("to"), pieces).alias("piece"), "to"))
+    pieces = F.ceil(F.col("degree") / max(n_edges / (PIECES_PER_PARTITION * partitions), MIN_LINKS_PER_PIECE))
+    staged_routes = routes = staging.stage(_routes(edges, keys, pieces))
     staging.release(edges)
     if not is_small(routes):
         # Shuffled once and kept, so that only scores move. A lost partition is rebuilt from the staged table.
         routes = routes.repartition(partitions, "id", "piece").sortWithinPartitions("id", "piece").persist()
 
     scores = keys.select("id", "degree", F.lit(1 / n_keys).alias("score"))
-    received = None
+    previous = []
     try:
         for _ in range(iterations):
-            piece = F.explode(F.sequence(F.lit(0), pieces - 1)).alias("piece")
-            shares = scores.where("degree > 0").select("id", piece, (F.col("score") / F.col("degree")).alias("share"))
-            if not is_small(routes) and has_small_partitions(shares):
-                shares = shares.hint("shuffle_hash")
-            sent = routes.join(shares, ["id", "piece"]).select(F.col("to").alias("id"), "share")
-            everyone = sent.unionByName(keys.select("id", "degree"), allowMissingColumns=True).groupBy("id")
-            previous = received
-            received = staging.stage(everyone.agg(F.max("degree").alias("degree"), sum_from("share").alias("share")))
-            if previous is not None:
-                staging.release(previous)
+            received = staging.stage(_pass_scores(scores, routes, keys, pieces))
+            staging.release(*previous)
+            previous = [received]
             # Whatever did not arrive along a link is spread evenly.
             evenly = (1 - damping * received.agg(F.sum("share")).scalar()) / n_keys
             scores = received.select("id", "degree", (evenly + damping * F.col("share")).alias("score"))
@@ -149,6 +141,25 @@ def _hot(edges: DataFrame, end: str) -> DataFrame | None:
     return None if is_small(edges) else find_hot_keys(edges, end)
 
 
+def _routes(edges: DataFrame, keys: DataFrame, pieces: Column) -> DataFrame:
+    """Each link as its source's ``id``, the ``piece`` of that source's links it belongs to, and its target ``to``."""
+    routes = lookup(edges, keys.select(F.col("k").alias("src"), "id", "degree"), "src")
+    targets = keys.select(F.col("k").alias("dst"), F.col("id").alias("to"))
+    routes = lookup(routes.drop("src"), targets, "dst", hot=_hot(edges, "dst"))
+    return routes.select("id", F.pmod(F.xxhash64("to"), pieces).alias("piece"), "to")
+
+
+def _pass_scores(scores: DataFrame, routes: DataFrame, keys: DataFrame, pieces: Column) -> DataFrame:
+    """Every key's ``id`` and ``degree`` with the ``share`` that reaches it along links."""
+    piece = F.explode(F.sequence(F.lit(0), pieces - 1)).alias("piece")
+    shares = scores.where("degree > 0").select("id", piece, (F.col("score") / F.col("degree")).alias("share"))
+    if not is_small(routes) and has_small_partitions(shares):
+        shares = shares.hint("shuffle_hash")
+    sent = routes.join(shares, ["id", "piece"]).select(F.col("to").alias("id"), "share")
+    everyone = sent.unionByName(keys.select("id", "degree"), allowMissingColumns=True)
+    return everyone.groupBy("id").agg(F.max("degree").alias("degree"), sum_from("share").alias("share"))
+
+
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     """Gives each key the ``leader`` with the lowest hash among those that any block of links connects it to."""
     key_type = edges.schema["src"].dataType.simpleString()

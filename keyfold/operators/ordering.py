@@ -1,4 +1,4 @@
-"""Sorting whole collections. Text orders by Unicode code point, and null is smallest unless a sort key says otherwise."""
+"""Sorting whole collections. Text orders by Unicode code point, and by default null is smallest."""
 
 from collections.abc import Sequence
 

@@ -31,10 +31,9 @@ def approx_distinct_by_key(df: DataFrame, keys: Names, value: ColumnOrName) -> D
 
 def approx_overlap(collections: Mapping[str, DataFrame], value: ColumnOrName) -> DataFrame:
     """Estimated sizes, union and intersection of the non-null values of every two collections."""
-    tagged = union_all(
-        *[df.select(F.lit(i).alias("side"), _fingerprint(value).alias("x")) for i, df in enumerate(collections.values())]
-    )
-    partial = _in_merge_groups(tagged, ["side"], F.theta_sketch_agg("x", THETA_BITS).alias("sketch"))
+    item = _fingerprint(value).alias("item")
+    tagged = union_all(*[df.select(F.lit(side).alias("side"), item) for side, df in enumerate(collections.values())])
+    partial = _in_merge_groups(tagged, ["side"], F.theta_sketch_agg("item", THETA_BITS).alias("sketch"))
     sketches = {
         name: F.theta_union_agg(F.when(F.col("side") == side, F.col("sketch")), THETA_BITS)
         for side, name in enumerate(collections)

@@ -81,7 +81,9 @@ def join_then_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
     return joins.join_then_reduce(INT_PAIRS.read(spark, data_dir), FLAG_PAIRS.read(spark, data_dir), "k", "v", "w")
 
 
-JOIN_THEN_REDUCE_SQL = f"SELECT has_right, w, count(*) AS n, sum(v)::BIGINT AS total FROM ({JOIN_LEFT_SQL}) GROUP BY ALL"
+JOIN_THEN_REDUCE_SQL = f"""
+SELECT has_right, w, count(*) AS n, sum(v)::BIGINT AS total FROM ({JOIN_LEFT_SQL}) GROUP BY ALL
+"""
 
 
 def join_size_by_key(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,10 +8,13 @@ from keyfold.operators import ordering
 from keyfold.sources.tables import KEYED_PEOPLE, PEOPLE, TEXT_PAIRS
 
 
-def sort_by_key(spark: SparkSession, data_dir: str, ascending: bool = False, num_ranges: int | None = None) -> DataFrame:
+def sort_by_key(
+    spark: SparkSession, data_dir: str, ascending: bool = False, num_ranges: int | None = None
+) -> DataFrame:
     """Sorts the text pairs by key into consecutive ranges. Pairs with equal keys stay in order of arrival."""
     pairs = TEXT_PAIRS.read(spark, data_dir).select("k", "text_id", "s")
-    return ordering.with_position(ordering.sort_by_key(pairs, "k", ascending, tie_break=["text_id"], num_ranges=num_ranges))
+    ordered = ordering.sort_by_key(pairs, "k", ascending, tie_break=["text_id"], num_ranges=num_ranges)
+    return ordering.with_position(ordered)
 
 
 SORT_BY_KEY_SQL = "SELECT row_number() OVER (ORDER BY k DESC NULLS LAST, text_id) AS pos, k, text_id, s FROM text_pairs"

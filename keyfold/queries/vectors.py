@@ -62,7 +62,9 @@ def vector_sum_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 VECTOR_SUM_BY_KEY_SQL = """
 SELECT k, n, [coalesce(list_sum([a[i + 1] FOR a IN vectors]), 0)::BIGINT FOR i IN range(shortest)] AS sums
-FROM (SELECT k, count(*) AS n, min(len(a)) AS shortest, list(a) AS vectors FROM int_vectors WHERE a IS NOT NULL GROUP BY k)
+FROM (
+    SELECT k, count(*) AS n, min(len(a)) AS shortest, list(a) AS vectors FROM int_vectors WHERE a IS NOT NULL GROUP BY k
+)
 """
 
 

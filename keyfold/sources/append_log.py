@@ -35,5 +35,6 @@ class AppendLog:
 
     def read_span(self, span: Span, before: int) -> DataFrame | None:
         """The rows within ``span`` of the batches numbered below ``before``, or None if none of them reaches it."""
-        batches = [batch for batch in self.batches() if batch.number < before and batch.span and batch.span.overlaps(span)]
+        earlier = [batch for batch in self.batches() if batch.number < before]
+        batches = [batch for batch in earlier if batch.span and batch.span.overlaps(span)]
         return self.read(batches).where(self._indexed_by.between(*span)) if batches else None

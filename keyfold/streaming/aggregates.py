@@ -1,12 +1,16 @@
 """Aggregates that are kept up to date over a stream."""
 
+from collections.abc import Callable
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyfold.columns import ColumnOrName, Names, as_names, columns_named
 from keyfold.functions.aggregates import sum_and_count
-from keyfold.functions.numbers import utc_day
+from keyfold.functions.numbers import microseconds, utc_day
 from keyfold.sources.keyed_table import KeyedTable
+from keyfold.sources.readers import no_rows
 from keyfold.streaming.runtime import StreamJob
 
 
@@ -16,21 +20,40 @@ def keep_aggregates(stream: DataFrame, folder: str, keys: Names, *aggregates: Co
     Spark reduces each batch before the shuffle and holds one state row per key. Only the keys that a batch
     changed are written.
     """
-    current = stream.groupBy(*columns_named(keys)).agg(*aggregates)
-    table = KeyedTable(stream.sparkSession, f"{folder}/result", keys, current.schema)
+    return _keep_current(stream, folder, keys, lambda rows: rows.groupBy(*columns_named(keys)).agg(*aggregates))
+
+
+def keep_daily_totals(
+    stream: DataFrame, folder: str, keys: Names, time: str, value: ColumnOrName, close_after: timedelta | None = None
+) -> StreamJob:
+    """Keeps ``total`` and ``n`` per key and UTC ``event_day``. Rows without a time are left out.
+
+    By default a row updates its own day however late it is, so the state grows with the days. Where lateness has a
+    known bound, ``close_after`` frees a day's state that long after its end; later rows for it are then ignored.
+    """
+
+    def totals(rows: DataFrame) -> DataFrame:
+        if close_after is not None:
+            rows = rows.withWatermark(time, f"{microseconds(close_after)} microseconds")
+        days = rows.groupBy(F.window(time, "1 day"), *columns_named(keys)).agg(*sum_and_count(value))
+        return days.select(utc_day("window.start").alias("event_day"), *columns_named(keys), "total", "n")
+
+    return _keep_current(stream, folder, ["event_day", *as_names(keys)], totals)
+
+
+def _keep_current(
+    stream: DataFrame, folder: str, keys: Names, aggregate: Callable[[DataFrame], DataFrame]
+) -> StreamJob:
+    spark = stream.sparkSession
+    current = aggregate(stream)
+    table = KeyedTable(spark, f"{folder}/result", keys, current.schema)
 
     def store(changed: DataFrame, batch: int) -> None:
         if not table.upsert(changed, batch):
             # The batch was stored before a stop. It must still run to the end for Spark to commit its state.
             changed.write.format("noop").mode("append").save()
 
-    return StreamJob(stream.sparkSession, folder, current.writeStream.outputMode("update").foreachBatch(store), table.read)
-
+    def result() -> DataFrame:
+        return aggregate(no_rows(spark, stream.schema)) if table.version() is None else table.read()
 
-def keep_daily_totals(stream: DataFrame, folder: str, keys: Names, time: str, value: ColumnOrName) -> StreamJob:
-    """Keeps ``total`` and ``n`` per key and UTC ``event_day``. Rows without a time are left out.
-
-    There is no watermark, so a row updates its own day however late it is.
-    """
-    dated = stream.where(F.col(time).isNotNull()).withColumn("event_day", utc_day(time))
-    return keep_aggregates(dated, folder, ["event_day", *as_names(keys)], *sum_and_count(value))
+    return StreamJob(spark, folder, current.writeStream.outputMode("update").foreachBatch(store), result)

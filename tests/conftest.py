@@ -12,6 +12,8 @@ from tests.support import AS_IF_LARGE, session_settings
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    # Hundreds of tiny queries finish sooner without the JVM's optimising compiler.
+    os.environ.setdefault("SPARK_SUBMIT_OPTS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m")
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")

@@ -38,6 +38,12 @@ def test_the_state_may_differ_from_the_value_type(spark):
     assert_same_bag(states, [("A", (4, 3)), ("B", (4, 2))])
 
 
+def test_any_function_of_two_values_can_reduce(spark):
+    pairs = frame(spark, [("A", None), ("A", 12), ("A", 18), ("A", None), ("B", None), ("C", 9)], "k string, v int")
+    divisors = rollup_with(pairs.coalesce(2), "k", "v", Combiner.from_reducer("int", math.gcd))
+    assert_same_bag(divisors, [(False, "A", 6), (False, "B", None), (False, "C", 9), (True, None, 3)])
+
+
 def test_whole_collection(spark):
     sum_and_max = Combiner.from_zero(
         "array<long>", [0, 0], lambda s, v: [s[0] + v, max(s[1], v)], lambda a, b: [a[0] + b[0], max(a[1], b[1])]
@@ -56,7 +62,7 @@ def test_mutable_states_survive_being_passed_on_early(spark, monkeypatch, max_op
 
 
 def test_nested_and_floating_keys_group_as_in_spark(spark):
-    keys = [(None, 0.0), (None, -0.0), ((None, None), 1.0), (("a", [1]), math.nan), (("a", [1]), math.nan), (("a", []), 1.0)]
+    keys = [(None, 0.0), (None, -0.0), ((None, None), 1.0), (("a", []), 1.0)] + [(("a", [1]), math.nan)] * 2
     df = frame(spark, [(*key, 1) for key in keys * 2], "k struct<s:string,a:array<int>>, x double, v int").coalesce(3)
     counts = combine_by_key_with(df, ["k", "x"], "v", counting())
     assert_same_bag(counts.drop("x"), rows_of(df.groupBy("k", "x").count().drop("x")))

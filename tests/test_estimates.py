@@ -39,7 +39,7 @@ def test_estimated_size_and_sum(spark, any_dir):
 
 
 def test_distinct_texts_by_key(spark, any_dir):
-    exact = {k: rest for k, *rest in sql_rows(any_dir, "SELECT k, count(*), count(DISTINCT s) FROM text_pairs GROUP BY k")}
+    exact = dict(sql_rows(any_dir, "SELECT k, [count(*), count(DISTINCT s)] FROM text_pairs GROUP BY k"))
     rows = rows_of(estimates.approx_distinct_by_key(spark, any_dir))
     assert len(rows) == len(exact)
     for key, n, estimate in rows:

@@ -36,7 +36,8 @@ def test_cogroup_gives_an_empty_list_for_a_missing_side(spark, ints):
 
 def test_chained_cogroup_nests_without_a_second_cogroup(spark, ints, texts):
     flags = [("A", True), ("B", False), ("A", True), ("A", False), ("B", True), ("Z", True)]
-    chained = grouping.cogroup_chained({"vs": ints, "ss": texts}, {"ws": frame(spark, flags, "k string, w boolean")}, "k")
+    third = {"ws": frame(spark, flags, "k string, w boolean")}
+    chained = grouping.cogroup_chained({"vs": ints, "ss": texts}, third, "k")
     assert "Join" not in plan_of(chained) and plan_of(chained).count("REPARTITION_BY_COL") == 1
     assert_same_bag(
         chained,

@@ -86,8 +86,8 @@ def test_each_day_is_merged_exactly_once(spark, tmp_path):
     assert_same_bag(merged(), first)
 
     load((5, "old", 10, 3), (6, "newer", 7, 4))
-    second = [("old", 11, 2, "updated"), (None, 5, 2, "unchanged"), ("new", None, 1, "unchanged"), ("newer", 7, 1, "inserted")]
-    assert_same_bag(merged(), second)
+    second = [("old", 11, 2, "updated"), (None, 5, 2, "unchanged"), ("new", None, 1, "unchanged")]
+    assert_same_bag(merged(), [*second, ("newer", 7, 1, "inserted")])
 
 
 def test_a_job_writes_to_the_given_folder(spark, odd_dir, tmp_path):
@@ -96,7 +96,8 @@ def test_a_job_writes_to_the_given_folder(spark, odd_dir, tmp_path):
 
 
 def test_any_query_runs_by_name_with_its_parameters(spark, odd_dir, tmp_path):
-    main(["sort_by_key", "--input", str(odd_dir), "--output", str(tmp_path / "out"), "--ascending", "--num-ranges", "3"])
+    locations = ["--input", str(odd_dir), "--output", str(tmp_path / "out")]
+    main(["sort_by_key", *locations, "--ascending", "--num-ranges", "3"])
     keys = [row[1] for row in stored_rows(tmp_path / "out")]
     assert keys == sorted(keys, key=sort_key) and len(list((tmp_path / "out").glob("part-*"))) == 3
 

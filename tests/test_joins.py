@@ -18,7 +18,8 @@ MATCHED = [("A", 1, True), ("A", 1, False), ("A", 2, True), ("A", 2, False), ("B
 
 
 def run_join(spark, left, right, how, **options):
-    return joins.join(frame(spark, left, "k string, v int"), frame(spark, right, "k string, w boolean"), "k", how, **options)
+    left, right = frame(spark, left, "k string, v int"), frame(spark, right, "k string, w boolean")
+    return joins.join(left, right, "k", how, **options)
 
 
 def join_lists(left, right, how, matches=lambda a, b: a == b):
@@ -130,8 +131,8 @@ def test_product_rendered_as_lines(spark, either_size):
     numbers, letters = [1, 2, 3, 4, 4, None], ["a", "b", "c", None]
     pairs = joins.product(frame(spark, numbers, "v int"), frame(spark, letters, "c string"))
     assert "NestedLoop" not in plan_of(pairs) and "Cartesian" not in plan_of(pairs)
-    expected = [f"Int Value - {v}, Char Value - {c}" for v, c in itertools.product(numbers, letters)]
-    assert_same_bag(pairs.select(render(INT_AND_CHAR, "v", "c")), [(line.replace("None", "null"),) for line in expected])
+    lines = [f"Int Value - {v}, Char Value - {c}" for v, c in itertools.product(numbers, letters)]
+    assert_same_bag(pairs.select(render(INT_AND_CHAR, "v", "c")), [(line.replace("None", "null"),) for line in lines])
 
 
 def test_product_with_an_empty_side(spark, either_size):

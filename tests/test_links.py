@@ -36,8 +36,7 @@ def test_a_block_elects_the_lowest_hash_of_each_group(seed):
     rng = random.Random(seed)
     hashes = rng.sample(range(1000), 60)
     edges = [(rng.randrange(60), rng.randrange(60)) for _ in range(50)]
-    src, dst = zip(*edges)
-    block = pa.table({"src": src, "dst": dst, "src_hash": [hashes[k] for k in src], "dst_hash": [hashes[k] for k in dst]})
+    block = pa.Table.from_pylist([{"src": a, "dst": b, "src_hash": hashes[a], "dst_hash": hashes[b]} for a, b in edges])
     expected = [(k, min(group, key=hashes.__getitem__)) for group in groups_by_merging_sets(edges) for k in group]
     assert_same_bag(links._leaders_of_block(block).select(["k", "leader"]).to_pylist(), expected)
 

@@ -38,7 +38,8 @@ def test_text_orders_by_code_point_with_null_smallest(spark, ascending):
 def test_a_user_function_can_be_the_sort_key(spark):
     vowels = user_function(lambda word: sum(letter in "aeiou" for letter in word), "int")
     words = frame(spark, ["queue", "sky", "tree", None], "word string")
-    assert rows_of(ordering.sort_by(words, vowels("word").desc(), num_ranges=2)) == [("queue",), ("tree",), ("sky",), (None,)]
+    ordered = ordering.sort_by(words, vowels("word").desc(), num_ranges=2)
+    assert rows_of(ordered) == [("queue",), ("tree",), ("sky",), (None,)]
 
 
 def test_a_large_tie_is_spread_over_several_ranges(spark):

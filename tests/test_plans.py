@@ -43,6 +43,6 @@ def test_the_hot_keys_have_a_bound_in_bytes(spark, monkeypatch):
 
 
 def test_spread_repeats_itself_and_separates_copies(spark):
-    copies = spark.range(80, numPartitions=8).select(F.lit("same").alias("k"), F.create_map(F.lit(1), F.lit(2)).alias("m"))
+    copies = spark.range(80, numPartitions=8).select(F.lit("same"), F.create_map(F.lit(1), F.lit(2))).toDF("k", "m")
     first, again = (rows_of(copies.select(skew.spread(copies))) for _ in range(2))
     assert first == again and len(set(first)) == 8

@@ -11,7 +11,12 @@ from tests.support import AS_IF_LARGE, assert_same_bag, rows_of, sql_result
 
 QUERIES = {name: query for name, query in all_queries().items() if equivalent_sql(query)}
 # The tables to run on, each with its session settings.
-SETTINGS = {"generated_dir": {}, "odd_dir": AS_IF_LARGE, "empty_dir": {}, "null_dir": {"spark.sql.ansi.enabled": "false"}}
+SETTINGS = {
+    "generated_dir": {},
+    "odd_dir": AS_IF_LARGE,
+    "empty_dir": {},
+    "null_dir": {"spark.sql.ansi.enabled": "false"},
+}
 MUST_FAIL = {
     ("empty_dir", "reduce_sum"): "empty collection",
     ("empty_dir", "vector_reduce"): "no array to add",

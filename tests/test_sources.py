@@ -85,7 +85,8 @@ def test_upserts_keep_one_current_row_per_key_through_snapshots(spark, tmp_path,
         expected |= rows
         assert_same_bag(table.read(), expected.items())
     assert table.version() == 3 and len(table.superseded()) == 4
-    assert not {Path(file).parent.name for file in table.read().inputFiles()} & {Path(p).name for p in table.superseded()}
+    in_use = {Path(file).parent.name for file in table.read().inputFiles()}
+    assert in_use.isdisjoint(Path(folder).name for folder in table.superseded())
 
 
 def test_an_upsert_applies_exactly_once(spark, tmp_path):

@@ -31,7 +31,8 @@ def test_reduce_needs_an_array(spark, values):
 
 
 @pytest.mark.parametrize(
-    "values, width, totals", [([[1, 2, 3], [4, 5, 6]], 3, [5, 7, 9]), ([[1, 2, 3], [4, 5, 6]], 2, [5, 7]), ([], 2, [0, 0])]
+    "values, width, totals",
+    [([[1, 2, 3], [4, 5, 6]], 3, [5, 7, 9]), ([[1, 2, 3], [4, 5, 6]], 2, [5, 7]), ([], 2, [0, 0])],
 )
 def test_fold_has_the_width_of_its_zero(spark, values, width, totals):
     assert_same_bag(vectors.fold_vectors(arrays(spark, values), "a", width), enumerate(totals))
