@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from keyfold.columns import ColumnOrName, as_column
 
+# The threshold of a filter that is not given one.
 DEFAULT_THRESHOLD = 10
 
 

@@ -14,7 +14,7 @@ from keyfold.columns import ColumnOrName, Names, as_column, as_names, columns_na
 from keyfold.functions.numbers import floor_div
 from keyfold.operators.scans import number_in_order
 from keyfold.plans.sizing import deliver_in
-from keyfold.plans.skew import hash_first
+from keyfold.plans.skew import HASH, hash_first
 
 _TOO_MANY_VALUES = "A key has more values than one list can hold; use a chunked form"
 
@@ -49,7 +49,7 @@ def cogroup(collections: Mapping[str, DataFrame], keys: Names, *, num_partitions
     # Partial lists would be no smaller than the runs, so the runs are shuffled as they are.
     by_key = all_runs.repartition(*key_columns).groupBy(*hash_first(keys))
     grouped = by_key.agg(*[values(side).alias(name) for side, name in enumerate(collections)])
-    return deliver_in(grouped.select(*key_columns, *columns_named(list(collections))), num_partitions, keys)
+    return deliver_in(grouped.drop(HASH), num_partitions, keys)
 
 
 def cogroup_chained(
@@ -94,17 +94,16 @@ def cogroup_chunked(collections: Mapping[str, DataFrame], keys: Names, order: st
     """
     if chunk_size < 1:
         raise ValueError(f"chunk_size must be at least 1, not {chunk_size}")
-    chunk = [*columns_named(keys), F.col("chunk_no")]
 
     def placed(side: int, df: DataFrame) -> DataFrame:
         item = F.struct("_position", _value_of(df, [*as_names(keys), order]).alias("value"))
         numbered = number_in_order(df, keys, order, "_position")
         numbered = numbered.withColumn("chunk_no", floor_div(F.col("_position"), chunk_size))
-        return numbered.select(*chunk, item.alias(f"_item_{side}"))
+        return numbered.select(*columns_named(keys), "chunk_no", item.alias(f"_item_{side}"))
 
     items = _side_by_side([placed(side, df) for side, df in enumerate(collections.values())])
     lists = [F.sort_array(F.collect_list(f"_item_{side}"))["value"].alias(n) for side, n in enumerate(collections)]
-    return items.groupBy(*chunk).agg(*lists)
+    return items.groupBy(*hash_first(keys), "chunk_no").agg(*lists).drop(HASH)
 
 
 def _value_of(df: DataFrame, keys: Names) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from keyfold.functions.aggregates import sum_from
 from keyfold.operators.joins import lookup, subtract_by_key
 from keyfold.plans.sizing import has_small_partitions, is_small, shuffle_partitions
-from keyfold.plans.skew import find_hot_keys
+from keyfold.plans.skew import HASH, find_hot_keys, hash_first
 from keyfold.plans.staging import Staging, with_known_size
 
 # The size of the blocks of links that a task groups in memory.
@@ -165,8 +165,7 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     key_type = edges.schema["src"].dataType.simpleString()
     hashed = edges.select("src", "dst", *[F.xxhash64(F.lit(seed), end).alias(f"{end}_hash") for end in ("src", "dst")])
     proposals = hashed.mapInArrow(_propose_leaders, f"k {key_type}, leader {key_type}, leader_hash bigint")
-    by_key = proposals.groupBy(F.xxhash64("k"), "k")
-    return by_key.agg(F.min_by("leader", "leader_hash").alias("leader")).select("k", "leader")
+    return proposals.groupBy(*hash_first("k")).agg(F.min_by("leader", "leader_hash").alias("leader")).drop(HASH)
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:

@@ -73,14 +73,16 @@ def _slice_at(position: Column, total: Column, slices: int) -> Column:
     return floor_div((position + 1) * slices - 1, total).cast("int")
 
 
-def _accumulate(df: DataFrame, keys: list[str], order: Column, value: Column, name: str, *, ties_together: bool):
+def _accumulate(
+    df: DataFrame, keys: list[str], order: Column, value: Column, name: str, *, ties_together: bool
+) -> DataFrame:
     def so_far(window: WindowSpec) -> Column:
         frame = window.rangeBetween if ties_together else window.rowsBetween
         return F.coalesce(F.sum("_value").over(frame(Window.unboundedPreceding, Window.currentRow)), F.lit(0))
 
     segmented = split_into_segments(df, keys, order)
     if segmented is None:
-        by_key = Window.partitionBy(*(hash_first(keys) if keys else [])).orderBy(order)
+        by_key = Window.partitionBy(*hash_first(keys)).orderBy(order)
         return df.withColumn("_value", value).withColumn(name, so_far(by_key)).drop("_value")
 
     group = [*keys, SEGMENT, PART]

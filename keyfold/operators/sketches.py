@@ -10,8 +10,9 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyfold.columns import ColumnOrName, Names, as_column, columns_named
+from keyfold.columns import ColumnOrName, Names, as_column
 from keyfold.operators.sets import union_all
+from keyfold.plans.skew import HASH, hash_first
 
 MERGE_GROUPS = 256
 # Sketch sizes, and the error each stands for.
@@ -26,7 +27,7 @@ def approx_distinct_by_key(df: DataFrame, keys: Names, value: ColumnOrName) -> D
     These sketches start as short exact lists, so the many keys with few values stay cheap.
     """
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg(_fingerprint(value), HLL_BITS))
-    return df.groupBy(*columns_named(keys)).agg(F.count("*").alias("n"), estimate.alias("est_distinct"))
+    return df.groupBy(*hash_first(keys)).agg(F.count("*").alias("n"), estimate.alias("est_distinct")).drop(HASH)
 
 
 def approx_overlap(collections: Mapping[str, DataFrame], value: ColumnOrName) -> DataFrame:

@@ -22,6 +22,7 @@ SAMPLES_PER_PIECE = 4
 # Upper bound on the combined size of all hot keys, which are broadcast.
 HOT_KEY_BYTES = 128 << 20
 
+HASH = "_hash"
 PIECES = "_pieces"
 LEFT_PIECES = "_left_pieces"
 RIGHT_PIECES = "_right_pieces"
@@ -39,12 +40,13 @@ def spread(df: DataFrame) -> Column:
 
 
 def hash_first(keys: Names) -> list[Column]:
-    """Key columns for a window or a sort-based aggregate, led by their hash.
+    """Key columns for a window or a sort-based aggregate, led by their ``HASH``.
 
     Spark sorts on an eight-byte prefix of the first column and compares whole rows only where prefixes tie. Text
     keys often start alike; their hashes do not.
     """
-    return [F.xxhash64(*columns_named(keys)), *columns_named(keys)]
+    keys = columns_named(keys)
+    return [F.xxhash64(*keys).alias(HASH), *keys] if keys else []
 
 
 def sample_hot_keys(df: DataFrame, keys: Names, summary: Column) -> pa.Table:

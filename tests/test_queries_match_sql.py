@@ -36,7 +36,7 @@ def runs(request, spark):
         return result.schema, rows_of(result)
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {
         (case["tables"], case["name"]): pool.submit(run, **case, data_dir=request.getfixturevalue(case["tables"]))
         for case in selected
