@@ -43,11 +43,15 @@ def join(
     Args:
         null_safe: Pass False for SQL's rule that a null key matches nothing.
         suffix: Added to right columns whose name is taken.
-        left_hot: The result of `skew.find_hot_keys` for the left input, if it is known or the input is a stream.
+        left_hot: For an inner or left join, hot keys from `skew.find_hot_keys` to use instead of sampling the left
+            input, which may then be a stream.
         num_partitions: The number of partitions to deliver the result in.
     """
     if how not in PRESENCE_FLAGS:
         raise ValueError(f"how must be one of {list(PRESENCE_FLAGS)}, not {how!r}")
+    if left_hot is not None and "has_left" in PRESENCE_FLAGS[how]:
+        # A listed key that the left input lacks would hide that key's unmatched right rows.
+        raise ValueError(f"A {how} join must find its own hot keys")
     keys, flags = as_names(keys), PRESENCE_FLAGS[how]
     right = _without_clashes(right, value_names(left, keys), suffix)
     output = [*keys, *value_names(left, keys), *value_names(right, keys), *flags]

@@ -36,8 +36,9 @@ def number_in_order(df: DataFrame, keys: Names, order: ColumnOrName, name: str =
 def bucket_by_position(df: DataFrame, order: ColumnOrName, buckets: int) -> DataFrame:
     """Adds each row's position ``idx`` in ``order`` and which of the contiguous, near-equal ``bucket``s holds it."""
     _check_slices(buckets)
-    numbered = number_in_order(df, [], order)
-    return numbered.withColumn("bucket", _slice_at(F.col("idx"), df.agg(F.count("*")).scalar(), buckets))
+    rows, spans, total = _measured_segments(df, as_column(order))
+    numbered = rows.join(F.broadcast(spans), [SEGMENT, PART]).withColumn("idx", _position(order))
+    return numbered.withColumn("bucket", _slice_at(F.col("idx"), total, buckets)).drop(SEGMENT, PART, START, SIZE)
 
 
 def assign_slices(df: DataFrame, order: ColumnOrName, slices: int, name: str = "slice") -> DataFrame:
@@ -47,20 +48,25 @@ def assign_slices(df: DataFrame, order: ColumnOrName, slices: int, name: str = "
     boundary runs through are shuffled and numbered.
     """
     _check_slices(slices)
-    order = as_column(order)
-    segmented = split_into_segments(df, [], order)
-    if segmented is None:
-        segmented = df.withColumns({SEGMENT: F.lit(0), PART: F.lit(0)})
-    spans = start_positions(segmented, [SEGMENT, PART])
+    rows, spans, total = _measured_segments(df, as_column(order))
+    first, last = (_slice_at(at, total, slices) for at in (F.col(START), F.col(START) + F.col(SIZE) - 1))
+    settled = rows.join(F.broadcast(spans.where(first == last).withColumn(name, first)), [SEGMENT, PART])
+    divided = rows.join(F.broadcast(spans.where(first != last)), [SEGMENT, PART])
+    divided = divided.withColumn(name, _slice_at(_position(order), total, slices))
+    return settled.unionByName(divided).drop(SEGMENT, PART, START, SIZE)
+
+
+def _measured_segments(df: DataFrame, order: Column) -> tuple[DataFrame, DataFrame, int]:
+    """The rows with their segment, each segment's start and size, and the number of rows."""
+    rows = split_into_segments(df, [], order)
+    if rows is None:
+        rows = df.withColumns({SEGMENT: F.lit(0), PART: F.lit(0)})
+    spans = start_positions(rows, [SEGMENT, PART])
+    return rows, spans, sum(span[SIZE] for span in spans.collect())
+
 
-    total, start = F.lit(sum(span[SIZE] for span in spans.collect())), F.col(START)
-    in_one_slice = _slice_at(start, total, slices) == _slice_at(start + F.col(SIZE) - 1, total, slices)
-    position = start + F.row_number().over(Window.partitionBy(SEGMENT, PART).orderBy(order)) - 1
-    settled, divided = (
-        segmented.join(F.broadcast(spans.where(which)), [SEGMENT, PART]).withColumn(name, _slice_at(at, total, slices))
-        for which, at in [(in_one_slice, start), (~in_one_slice, position)]
-    )
-    return settled.union(divided).drop(SEGMENT, PART, START, SIZE)
+def _position(order: ColumnOrName) -> Column:
+    return F.col(START) + F.row_number().over(Window.partitionBy(SEGMENT, PART).orderBy(order)) - 1
 
 
 def _check_slices(slices: int) -> None:
@@ -68,7 +74,7 @@ def _check_slices(slices: int) -> None:
         raise ValueError(f"There must be at least one slice, not {slices}")
 
 
-def _slice_at(position: Column, total: Column, slices: int) -> Column:
+def _slice_at(position: Column, total: int, slices: int) -> Column:
     """Slice p holds the positions from floor(p * total / slices) up to the start of the next."""
     return floor_div((position + 1) * slices - 1, total).cast("int")
 
@@ -88,7 +94,7 @@ def _accumulate(
     group = [*keys, SEGMENT, PART]
     rows = segmented.withColumns({"_value": value, "_is_row": F.lit(True)})
     totals = rows.where(F.col(PART).isNotNull()).groupBy(*columns_named(group)).agg(sum_from("_value").alias("_value"))
-    # The parts of a tied segment are ties themselves: each sees the totals of all the others.
+    # This window sees one row per segment of a key. The parts of a tied segment are ties themselves.
     across = Window.partitionBy(*columns_named(keys)).orderBy(*([SEGMENT] if ties_together else [SEGMENT, PART]))
     carried = totals.withColumn("_value", so_far(across) - F.col("_value"))
     # What is carried into a segment travels as an extra row at its head, which needs no join.

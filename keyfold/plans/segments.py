@@ -32,7 +32,8 @@ def split_into_segments(df: DataFrame, keys: Names, order: Column) -> DataFrame
 
     Within a hot key, ``SEGMENT`` never falls as ``order`` rises, nulls first, and rows that tie in ``order``
     share a segment. A tie too large for one task is a segment by itself, divided into several ``PART``s. Both
-    columns are null for the other keys. Without keys the whole table is one hot key.
+    columns are null for the other keys. Without keys the whole table is one hot key. ``order`` is a single value
+    such as an id, a time or a text.
     """
     keys = as_names(keys)
     if keys and is_small(df):
@@ -44,9 +45,8 @@ def split_into_segments(df: DataFrame, keys: Names, order: Column) -> DataFrame
         return None
 
     spark = df.sparkSession
-    counted = pc.value_counts(pc.list_flatten(hot["_cuts"]))
-    counted = counted.take(pc.array_sort_indices(counted.field("values"), null_placement="at_start"))
-    cuts = _constant_array(spark, counted.field("values"), df.select(order).schema[0].dataType)
+    counted = _distinct_cuts(hot["_cuts"].combine_chunks())
+    cuts = _constant_array(spark, counted["cut"], df.select(order).schema[0].dataType)
     rows = df.withColumn("_hot", F.lit(True))
     if keys:
         hot_keys = spark.createDataFrame(hot.select(keys), df.select(*columns_named(keys)).schema)
@@ -55,10 +55,9 @@ def split_into_segments(df: DataFrame, keys: Names, order: Column) -> DataFrame
 
     below = F.col("_below")
     segment, part = below * 2, F.lit(0)
-    has_large_ties = pc.max(counted.field("counts")).as_py() > 1
+    has_large_ties = pc.max(counted["parts"]).as_py() > 1
     if has_large_ties:
-        # A value chosen as a cut n times fills about n segments' worth of rows.
-        parts = F.get(_constant_array(spark, counted.field("counts"), LongType()), below)
+        parts = F.get(_constant_array(spark, counted["parts"], LongType()), below)
         in_large_tie = (parts > 1) & order.eqNullSafe(F.get(cuts, below))
         segment = segment + F.when(in_large_tie, 1).otherwise(0)
         part = F.when(in_large_tie, F.pmod(spread(df), parts)).otherwise(0)
@@ -84,6 +83,14 @@ def start_positions(df: DataFrame, stretch: list[str], restart_on: Sequence[str]
     return df.sparkSession.createDataFrame(table.append_column(START, pa.array(starts, pa.int64())))
 
 
+def _distinct_cuts(cuts_by_key: pa.ListArray) -> pa.Table:
+    """Every ``cut`` in ascending order. A value that one key chose n times has rows for about n ``parts``."""
+    chosen = pa.table({"key": pc.list_parent_indices(cuts_by_key), "cut": pc.list_flatten(cuts_by_key)})
+    repeats = chosen.group_by(["key", "cut"]).aggregate([([], "count_all")])
+    cuts = repeats.group_by("cut").aggregate([("count_all", "max")]).rename_columns({"count_all_max": "parts"})
+    return cuts.sort_by("cut", null_placement="at_start")
+
+
 def _count_cuts_below(df: DataFrame, order: Column, cuts: Column, num_cuts: int) -> DataFrame:
     """Adds ``_below`` by binary search. One projection per step keeps the search in generated code."""
     df = df.withColumn("_below", F.lit(0))
@@ -95,7 +102,7 @@ def _count_cuts_below(df: DataFrame, order: Column, cuts: Column, num_cuts: int)
     return df
 
 
-def _constant_array(spark: SparkSession, values: pa.Array, element_type: DataType) -> Column:
+def _constant_array(spark: SparkSession, values: pa.ChunkedArray, element_type: DataType) -> Column:
     """An array constant that, unlike a literal, does not swell the query plan with its elements."""
-    row = pa.table({"values": pa.ListArray.from_arrays([0, len(values)], values)})
+    row = pa.table({"values": pa.ListArray.from_arrays([0, len(values)], values.combine_chunks())})
     return spark.createDataFrame(row, StructType([StructField("values", ArrayType(element_type))])).scalar()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from keyfold.functions.text import INT_AND_CHAR, render
 from keyfold.operators import joins
+from keyfold.plans.skew import find_hot_keys
 from tests.odd_tables import MIDNIGHT, TICK
 from tests.support import AS_IF_LARGE, assert_same_bag, frame, largest_share, plan_of, session_settings, shuffles_in
 
@@ -115,6 +116,8 @@ def test_self_join_on_a_composite_key(spark, either_size):
 def test_bad_arguments_are_refused(spark):
     with pytest.raises(ValueError, match="how must be"):
         run_join(spark, LEFT, RIGHT, "sideways")
+    with pytest.raises(ValueError, match="its own hot keys"):
+        run_join(spark, LEFT, RIGHT, "full", left_hot=find_hot_keys(frame(spark, ["D"] * 20, "k string"), "k"))
     with pytest.raises(ValueError, match="two columns of one name"):
         joins.join(run_join(spark, LEFT, RIGHT, "left"), frame(spark, ["A"], "k string"), "k", "left")
 
