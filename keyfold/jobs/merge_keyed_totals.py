@@ -1,6 +1,6 @@
 """Merges each day's delivery of pairs into a stored table of totals."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfold.cli import main_for
@@ -21,7 +21,7 @@ def merge_keyed_totals(spark: SparkSession, data_dir: str, output: str | None =
     # Deliveries are numbered by their day.
     (newest,) = pairs.agg(F.coalesce(F.unix_date(F.max("load_day")), F.lit(0))).first()
 
-    def loaded_after(day: int):
+    def loaded_after(day: int) -> Column:
         return F.col("load_day") > F.date_from_unix_date(F.lit(day))
 
     if totals.last_delivery() is None:

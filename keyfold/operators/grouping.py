@@ -11,12 +11,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyfold.columns import ColumnOrName, Names, as_column, as_names, columns_named, value_names
+from keyfold.functions.aggregates import sum_from
 from keyfold.functions.numbers import floor_div
 from keyfold.operators.scans import number_in_order
-from keyfold.plans.sizing import deliver_in
+from keyfold.plans.sizing import deliver_in, estimated_bytes
 from keyfold.plans.skew import HASH, hash_first
 
-_TOO_MANY_VALUES = "A key has more values than one list can hold; use a chunked form"
+MAX_ROW_BYTES = 2**31
+# The bytes that an element takes in one of Spark's lists. Other types take at least 8.
+_ELEMENT_BYTES = {"boolean": 1, "tinyint": 1, "smallint": 2, "int": 4, "float": 4, "date": 4}
+_TOO_MANY_VALUES = "A key has more values than one row can hold; use group_by_key_chunked or cogroup_chunked"
+
+
+class GroupTooLargeError(ValueError):
+    """The values of one key do not fit in a row."""
 
 
 def group_by_key(
@@ -33,7 +41,12 @@ def cogroup(collections: Mapping[str, DataFrame], keys: Names, *, num_partitions
     A list holds the collection's non-key column, or structs if there are several, and is empty where the
     collection lacks the key. Equal values are counted first, across all tasks, so a key's own task receives and
     sorts each different value only once.
+
+    A collection that is larger than a row is measured when this is called. `GroupTooLargeError` is raised if one of
+    its keys cannot fit, before any executor tries to gather it.
     """
+    for df in collections.values():
+        _check_groups_fit(df, keys)
     key_columns = columns_named(keys)
 
     def runs(side: int, df: DataFrame) -> DataFrame:
@@ -106,6 +119,18 @@ def cogroup_chunked(collections: Mapping[str, DataFrame], keys: Names, order: st
     return items.groupBy(*hash_first(keys), "chunk_no").agg(*lists).drop(HASH)
 
 
+def _check_groups_fit(df: DataFrame, keys: Names) -> None:
+    if estimated_bytes(df) < MAX_ROW_BYTES:
+        return
+    value = _value_of(df, keys)
+    kind = df.select(value).dtypes[0][1]
+    size = F.count("*") * _ELEMENT_BYTES.get(kind, 8)
+    if kind in ("string", "binary"):
+        size += sum_from(F.octet_length(value))
+    if not df.groupBy(*columns_named(keys)).agg(size.alias("_size")).where(F.col("_size") >= MAX_ROW_BYTES).isEmpty():
+        raise GroupTooLargeError(_TOO_MANY_VALUES)
+
+
 def _value_of(df: DataFrame, keys: Names) -> Column:
     values = columns_named(value_names(df, keys))
     return values[0] if len(values) == 1 else F.struct(*values)

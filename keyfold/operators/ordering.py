@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from keyfold.columns import ColumnOrName, Names, as_names, columns_named
 from keyfold.plans.segments import SIZE, START, start_positions
+from keyfold.plans.sizing import is_small, shuffle_partitions
 from keyfold.plans.skew import spread
 from keyfold.plans.staging import checkpoint
 
@@ -20,6 +21,9 @@ def sort_by(df: DataFrame, *order: ColumnOrName, num_ranges: int | None = None)
     ``order`` takes any sort expressions, such as ``F.desc("age")`` or a `user_function`. Tied rows come in any
     order. A large tie is spread over neighbouring ranges, where ``orderBy`` would give it all to one task.
     """
+    if num_ranges is None and not is_small(df):
+        # Left to itself, Spark merges ranges by their compressed size, which would put equal rows back together.
+        num_ranges = shuffle_partitions(df.sparkSession)
     count = [] if num_ranges is None else [num_ranges]
     ranges = df.withColumn("_spread", spread(df)).repartitionByRange(*count, *order, "_spread")
     return ranges.drop("_spread").sortWithinPartitions(*order)

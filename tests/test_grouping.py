@@ -49,6 +49,16 @@ def test_chained_cogroup_nests_without_a_second_cogroup(spark, ints, texts):
     )
 
 
+@pytest.mark.parametrize("values, kind", [([1] * 25, "int"), (["x" * 50] * 2, "string")])
+def test_a_group_that_cannot_fit_a_row_is_refused_before_it_is_gathered(spark, monkeypatch, values, kind):
+    monkeypatch.setattr(grouping, "MAX_ROW_BYTES", 100)
+    df = frame(spark, [(n, "hot", value) for n, value in enumerate(values)], f"id long, k string, v {kind}")
+    df = df.union(df.withColumn("id", F.col("id") + 100).withColumn("k", F.col("id").cast("string")))
+    with pytest.raises(grouping.GroupTooLargeError, match="chunked"):
+        grouping.group_by_key(df, "k", "v")
+    assert grouping.group_by_key(df, "id", "v").count() == 2 * len(values)
+
+
 def test_chunks_follow_the_order_across_segments(spark, either_size):
     values = [None if n % 11 == 0 else n * 37 % 101 for n in range(1000)]
     df = frame(spark, [("hot", n * 3, v) for n, v in enumerate(values)] + [(None, 5, 1)], "k string, id long, v int")

@@ -5,7 +5,7 @@ from keyfold.functions.user import user_function
 from keyfold.operators import ordering
 from keyfold.queries.ordering import sort_by_key
 from keyfold.sources.writers import write_table
-from tests.support import assert_same_bag, frame, largest_share, plan_of, rows_of, sort_key
+from tests.support import assert_same_bag, frame, largest_share, plan_of, rows_of, session_settings, sort_key
 
 PEOPLE = [("A", 10), ("A", 20), ("B", 40), ("C", 20)]
 
@@ -45,6 +45,8 @@ def test_a_user_function_can_be_the_sort_key(spark):
 def test_a_large_tie_is_spread_over_several_ranges(spark):
     df = spark.range(24_000, numPartitions=48).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("k"))
     assert largest_share(ordering.sort_by(df, "k", num_ranges=8)) < 0.2
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        assert largest_share(ordering.sort_by(df, "k")) < 0.2
 
 
 @pytest.mark.parametrize("ascending, num_ranges", [(True, 1), (False, 5)])

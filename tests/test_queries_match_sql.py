@@ -1,5 +1,6 @@
 """Every query that SQL can state gives the rows, names and types that DuckDB gives."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from keyfold.catalog import all_queries, equivalent_sql
-from tests.support import AS_IF_LARGE, assert_same_bag, rows_of, sql_result
+from tests.support import AS_IF_LARGE, assert_same_bag, plan_of, rows_of, sql_result
 
 QUERIES = {name: query for name, query in all_queries().items() if equivalent_sql(query)}
 # The tables to run on, each with its session settings.
@@ -17,6 +18,7 @@ SETTINGS = {
     "empty_dir": {},
     "null_dir": {"spark.sql.ansi.enabled": "false"},
 }
+USING_PYTHON = {"udf_scalar", "udaf_combiner", "nearest_mean_labels"}
 MUST_FAIL = {
     ("empty_dir", "reduce_sum"): "empty collection",
     ("empty_dir", "vector_reduce"): "no array to add",
@@ -33,14 +35,12 @@ def runs(request, spark):
         for setting, value in SETTINGS[tables].items():
             session.conf.set(setting, value)
         result = QUERIES[name](session, str(data_dir))
-        return result.schema, rows_of(result)
+        return result, rows_of(result)
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = dict.fromkeys((case["tables"], case["name"]) for case in cases)
     pool = ThreadPoolExecutor(6)
-    yield {
-        (case["tables"], case["name"]): pool.submit(run, **case, data_dir=request.getfixturevalue(case["tables"]))
-        for case in selected
-    }
+    yield {(tables, name): pool.submit(run, tables, name, request.getfixturevalue(tables)) for tables, name in selected}
     pool.shutdown(cancel_futures=True)
 
 
@@ -51,7 +51,15 @@ def test_query_matches_sql(request, runs, tables, name):
         with pytest.raises(PySparkException, match=MUST_FAIL[tables, name]):
             runs[tables, name].result()
         return
-    schema, rows = runs[tables, name].result()
+    result, rows = runs[tables, name].result()
     expected = sql_result(request.getfixturevalue(tables), equivalent_sql(QUERIES[name]))
-    assert schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
+    assert result.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
     assert_same_bag(rows, expected.to_pylist())
+
+
+@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("tables", ["odd_dir"])
+def test_plan_has_only_equi_joins_and_no_needless_python(runs, tables, name):
+    result, _ = runs[tables, name].result()
+    assert not re.search("NestedLoopJoin|CartesianProduct|BatchEvalPython", plan_of(result))
+    assert bool(re.search("ArrowEvalPython|MapInArrow", plan_of(result))) == (name in USING_PYTHON)
