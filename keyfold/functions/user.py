@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from keyfold.values import python_values
+
 
 class UnshippableFunctionError(TypeError):
     """A function captures state, such as a lock, an open file or a session, that cannot be sent to workers."""
@@ -30,15 +32,6 @@ def check_shippable(*functions: Callable) -> None:
             ) from error
 
 
-def python_values(array: pa.Array) -> list:
-    """The same as ``to_pylist``, and about ten times as fast for integers, booleans and text."""
-    if pa.types.is_integer(array.type) or pa.types.is_boolean(array.type) or pa.types.is_string(array.type):
-        values = np.full(len(array), None, object)
-        values[array.is_valid().to_numpy(zero_copy_only=False)] = array.drop_null().to_numpy(zero_copy_only=False)
-        return values.tolist()
-    return array.to_pylist()
-
-
 def user_function(
     function: Callable, return_type: DataType | str, *, vectorized: bool = False
 ) -> Callable[..., Column]:

@@ -18,9 +18,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DataType, DoubleType, FloatType, StructField, StructType
 
 from keyfold.columns import ColumnOrName, Names, as_column, as_names, columns_named
-from keyfold.functions.user import check_shippable, python_values
+from keyfold.functions.user import check_shippable
 from keyfold.plans.sizing import deliver_in
 from keyfold.plans.skew import hash_first
+from keyfold.values import comparable, python_values
 
 # A task passes its states on whenever it holds this many, which bounds its memory.
 MAX_OPEN_STATES = 200_000
@@ -92,7 +93,7 @@ def _combine(df: DataFrame, keys: list[str], value: ColumnOrName, combiner: Comb
     create, add, merge = combiner.create, combiner.add, combiner.merge
     total_group = (True, *[None] * len(keys))
     plain_keys = not any(isinstance(f.dataType, StructType | ArrayType | FloatType | DoubleType) for f in group_fields)
-    identify = tuple if plain_keys else _hashable
+    identify = tuple if plain_keys else comparable
     max_open_states = MAX_OPEN_STATES
 
     def pass_on(open_states: list[list]) -> Iterator[pa.RecordBatch]:
@@ -140,12 +141,3 @@ def _to_batches(rows: Iterable[tuple[tuple, Any]], schema: pa.Schema) -> Iterato
     rows = ((*leading, last) for leading, last in rows)
     while chunk := list(islice(rows, _OUTPUT_BATCH_ROWS)):
         yield pa.record_batch([pa.array(values, field.type) for values, field in zip(zip(*chunk), schema)], schema)
-
-
-def _hashable(key: Any) -> Any:
-    """A stand-in that is equal exactly where Spark groups keys together, for nested values and NaN too."""
-    if isinstance(key, dict):
-        key = list(key.values())
-    if isinstance(key, list | tuple):
-        return tuple(map(_hashable, key))
-    return key if key == key else "NaN"

@@ -1,7 +1,8 @@
 """Gathering the values of each key into lists.
 
 `group_by_key` and the cogroups return one row per key, so each key's values must fit in a row, which Spark limits to
-2 GB. The chunked forms have no such limit. Where only a figure per key is needed, reduce instead of gathering.
+2 GB, and be of a type that can be sorted. The chunked forms have neither limit. Where only a figure per key is needed,
+reduce instead of gathering.
 """
 
 from collections.abc import Mapping, Sequence

@@ -2,6 +2,7 @@
 
 A window by key would put all rows of a hot key through one task. These operators sample their input when called
 and scan hot keys in segments instead. They read the input more than once, so it must give the same rows each time.
+To order by several columns, pass a struct of them.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec

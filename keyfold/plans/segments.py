@@ -17,6 +17,7 @@ from keyfold.columns import Names, as_names, columns_named
 from keyfold.plans.sizing import is_small
 from keyfold.plans.skew import mark_hot_keys, sample_hot_keys, spread
 from keyfold.plans.staging import Staging
+from keyfold.values import comparable
 
 # A segment holds about an eighth of an average shuffle partition.
 SAMPLES_PER_SEGMENT = 8
@@ -32,8 +33,7 @@ def split_into_segments(df: DataFrame, keys: Names, order: Column) -> DataFrame
 
     Within a hot key, ``SEGMENT`` never falls as ``order`` rises, nulls first, and rows that tie in ``order``
     share a segment. A tie too large for one task is a segment by itself, divided into several ``PART``s. Both
-    columns are null for the other keys. Without keys the whole table is one hot key. ``order`` is a single value
-    such as an id, a time or a text.
+    columns are null for the other keys. Without keys the whole table is one hot key.
     """
     keys = as_names(keys)
     if keys and is_small(df):
@@ -85,10 +85,13 @@ def start_positions(df: DataFrame, stretch: list[str], restart_on: Sequence[str]
 
 def _distinct_cuts(cuts_by_key: pa.ListArray) -> pa.Table:
     """Every ``cut`` in ascending order. A value that one key chose n times has rows for about n ``parts``."""
-    chosen = pa.table({"key": pc.list_parent_indices(cuts_by_key), "cut": pc.list_flatten(cuts_by_key)})
-    repeats = chosen.group_by(["key", "cut"]).aggregate([([], "count_all")])
-    cuts = repeats.group_by("cut").aggregate([("count_all", "max")]).rename_columns({"count_all_max": "parts"})
-    return cuts.sort_by("cut", null_placement="at_start")
+    chosen = cuts_by_key.flatten()
+    cuts = [comparable(cut) for cut in chosen.to_pylist()]
+    parts = Counter()
+    for (_, cut), repeats in Counter(zip(cuts_by_key.value_parent_indices().to_pylist(), cuts)).items():
+        parts[cut] = max(parts[cut], repeats)
+    ascending = [index for _, index in sorted({cut: index for index, cut in enumerate(cuts)}.items())]
+    return pa.table({"cut": chosen.take(ascending), "parts": [parts[cuts[index]] for index in ascending]})
 
 
 def _count_cuts_below(df: DataFrame, order: Column, cuts: Column, num_cuts: int) -> DataFrame:

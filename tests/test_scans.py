@@ -11,6 +11,7 @@ ORDERS = {
     "long": lambda n: 2**62 + n,
     "string": lambda n: chr(0xFF00 + n),
     "timestamp": lambda n: MIDNIGHT + n * TICK,
+    "struct<day:int,id:long>": lambda n: (n // 50 or None, -n),
 }
 
 
