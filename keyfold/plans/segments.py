@@ -102,7 +102,9 @@ def _count_cuts_below(df: DataFrame, order: Column, cuts: Column, num_cuts: int)
         cut = F.get(cuts, further - 1)
         is_below = (further <= num_cuts) & F.coalesce(cut < order, order.isNotNull())
         df = df.withColumn("_below", F.when(is_below, further).otherwise(F.col("_below")))
-    return df
+    # A filter on the result, even one that Spark infers from a join, would be pushed through every step and grow
+    # exponentially on the way. Filters stop at a generator.
+    return df.withColumn("_below", F.explode(F.array("_below")))
 
 
 def _constant_array(spark: SparkSession, values: pa.ChunkedArray, element_type: DataType) -> Column:

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+COALESCING = "spark.sql.adaptive.coalescePartitions.enabled"
 # Every input fails the size checks under these settings, so that small rows take the paths meant for large ones.
-AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", COALESCING: "false"}
 
 
 def frame(spark: SparkSession, rows: Iterable, schema: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from keyfold.operators import scans
 from tests.odd_tables import MIDNIGHT, TICK
-from tests.support import assert_same_bag, frame, largest_share, rows_of, session_settings, sort_key
+from tests.support import COALESCING, assert_same_bag, frame, largest_share, rows_of, session_settings, sort_key
 
 ORDERS = {
     "long": lambda n: 2**62 + n,
@@ -60,10 +60,21 @@ def test_a_third_of_the_rows_under_one_key_is_spread_out(spark, as_if_large, cop
     assert largest_share(scans.running_total(df, "k", "at", F.lit(1))) < 0.25
 
 
-def test_the_plan_stays_manageable_at_cluster_width(spark, as_if_large):
-    with session_settings(spark, {"spark.sql.shuffle.partitions": "20000"}):
-        numbered = scans.number_in_order(spark.range(400_000), [], "id")
-    assert numbered.where(F.col("idx") != F.col("id")).isEmpty()
+WIDE_SCANS = {
+    "numbers": (lambda df: scans.number_in_order(df, [], "id"), "idx = id"),
+    "totals": (lambda df: scans.running_total(df, "k", "id", F.lit(1)), "running_total = id div 2 + 1"),
+    "ties": (lambda df: scans.running_total(df, "k", "tie", F.lit(1)), "running_total = 50 * (tie + 1)"),
+    "buckets": (lambda df: scans.bucket_by_position(df, "id", 4), "bucket = id div 25000"),
+    "slices": (lambda df: scans.assign_slices(df, "id", 4), "slice = id div 25000"),
+}
+
+
+@pytest.mark.parametrize("name", WIDE_SCANS)
+def test_scans_with_thousands_of_cuts_can_be_planned(spark, as_if_large, name):
+    scan, condition = WIDE_SCANS[name]
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "20000", COALESCING: "true"}):
+        scanned = scan(spark.range(100_000).selectExpr("id", "id % 2 AS k", "id div 100 AS tie"))
+    assert scanned.where(condition).count() == 100_000
 
 
 @pytest.mark.parametrize(
