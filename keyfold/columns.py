@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 ColumnOrName = Column | str
 Names = str | Sequence[str]
@@ -24,6 +25,11 @@ def columns_named(names: Names) -> list[Column]:
     return [F.col("`" + name.replace("`", "``") + "`") for name in as_names(names)]
 
 
+def is_integer(df: DataFrame, column: ColumnOrName) -> bool:
+    """Whether a column or expression of ``df`` has an integer type."""
+    return isinstance(df.select(column).schema[0].dataType, IntegralType)
+
+
 def value_names(df: DataFrame, keys: Names) -> list[str]:
     """The columns of ``df`` that are not keys."""
     return [name for name in df.columns if name not in as_names(keys)]

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyfold.functions.arrays import is_complete
+from keyfold.functions.arrays import array_sum, is_complete
 from keyfold.operators.joins import product
 
 # Centres travel with the tasks as long as they have at most this many elements in all (8 MB).
@@ -31,7 +31,7 @@ def nearest_mean_labels(df: DataFrame, row_id: str, vector: str, label: str, wid
     known = means.orderBy("predicted").take(limit + 1)
     if len(known) > limit:
         candidates = product(points.select(row_id, vector), means)
-        best = F.min(F.struct(_squared_distance(vector, F.col("mean"), width).alias("sq_dist"), "predicted"))
+        best = F.min(F.struct(_squared_distance(vector, F.col("mean")).alias("sq_dist"), "predicted"))
         return candidates.groupBy(row_id).agg(best.alias("best")).select(row_id, "best.predicted", "best.sq_dist")
 
     predicted, distance = F.lit(None), F.lit(None).cast("double")
@@ -79,7 +79,7 @@ def cluster_vectors(
     # The centres are the exact means of the previous assignment, which has just been found stable enough.
     own_centre = F.get(F.lit(centres.tolist()), F.col("cluster_no"))
     clustered = points.withColumn("cluster_no", previous)
-    return clustered.select(row_id, "cluster_no", _squared_distance(vector, own_centre, width).alias("sq_dist"))
+    return clustered.select(row_id, "cluster_no", _squared_distance(vector, own_centre).alias("sq_dist"))
 
 
 def _draw_candidates(points: DataFrame, row_id: str, vector: str, per_pass: int, seed: int) -> np.ndarray:
@@ -125,9 +125,8 @@ def _mean(vector: str, width: int) -> Column:
     return F.array(*[F.avg(F.get(vector, index)) for index in range(width)]).alias("mean")
 
 
-def _squared_distance(vector: str, centre: Column, width: int) -> Column:
-    gaps = [F.get(vector, index) - F.get(centre, index) for index in range(width)]
-    return sum(gap * gap for gap in gaps)
+def _squared_distance(vector: str, centre: Column) -> Column:
+    return array_sum(F.zip_with(vector, centre, lambda x, mean: (x - mean) * (x - mean)), "double")
 
 
 def _nearest(vector: str, centres: np.ndarray) -> Column:

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyfold.columns import ColumnOrName, Names, as_column, as_names, columns_named
+from keyfold.columns import ColumnOrName, Names, as_column, as_names, columns_named, is_integer
 from keyfold.functions.aggregates import statistics, sum_and_count, sum_from
 from keyfold.functions.numbers import floor_div
 from keyfold.operators.joins import lookup
@@ -18,8 +18,6 @@ from keyfold.plans.sizing import deliver_in, shuffle_partitions
 from keyfold.plans.skew import hash_first, spread
 from keyfold.plans.staging import with_known_size
 
-_INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
-
 
 def aggregate_by_key(df: DataFrame, keys: Names, *aggregates: Column, num_partitions: int | None = None) -> DataFrame:
     """One row per key with the given aggregates, optionally delivered in ``num_partitions`` partitions."""
@@ -131,6 +129,6 @@ def above_key_mean(df: DataFrame, keys: Names, value: ColumnOrName) -> DataFrame
     rows = df.where(value.isNotNull())
     total, count = F.sum(value), F.count("*")
     # An integer exceeds a mean exactly if it exceeds the mean's floor, which no floating-point error can blur.
-    bar = floor_div(total, count) if df.select(value).dtypes[0][1] in _INTEGER_TYPES else total / count
+    bar = floor_div(total, count) if is_integer(df, value) else total / count
     means = aggregate_by_key(rows, keys, (total / count).alias("key_mean"), bar.alias("_bar"))
     return lookup(rows, with_known_size(means), keys).where(value > F.col("_bar")).drop("_bar")

@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyfold.columns import is_integer
 from keyfold.sources.files import hadoop_path, matching_paths
 from keyfold.sources.writers import write_table
 
@@ -43,6 +44,8 @@ class Commit(NamedTuple):
 
 def span_of(df: DataFrame, value: Column) -> Span | None:
     """The span of an integer column, or None if it has no value."""
+    if not is_integer(df, value):
+        raise TypeError(f"A span needs integers, which {value} does not hold")
     low, high = df.agg(F.min(value), F.max(value)).first()
     return None if low is None else Span(low, high)
 
