@@ -14,7 +14,7 @@ def merge_keyed_totals(spark: SparkSession, data_dir: str, output: str | None =
 
     The first run stores all other rows as history. A later run on the same ``output`` merges the days that have
     been loaded since, so each day is applied exactly once however often the job is stopped or repeated. A day must
-    therefore be loaded completely before the job sees it.
+    therefore be loaded completely before the job sees it, and rows added after the first run need a ``load_day``.
     """
     pairs = INT_PAIRS.read(spark, data_dir)
     totals = StoredTotals(output or new_folder(spark, "stored-totals"), pairs, "k", "v")

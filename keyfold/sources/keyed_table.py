@@ -61,7 +61,8 @@ class KeyedTable:
             raise ValueError(f"{self._path} is at version {folders[-1].number}; cannot apply version {version}")
         # Without keys there is a single row, which every upsert replaces.
         kind = "changes" if folders and self.keys else "snapshot"
-        folders.append(commit(rows.to(self._schema), self._path, kind, version))
+        declared = rows.select(*columns_named(self._schema.names)).to(self._schema)
+        folders.append(commit(declared, self._path, kind, version))
         if self._needs_snapshot(*_current(folders)):
             commit(self.read(), self._path, "snapshot", version)
         return True

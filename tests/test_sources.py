@@ -104,6 +104,11 @@ def test_an_upsert_applies_exactly_once(spark, tmp_path):
     assert rows_of(table.read()) == [("a", 3)]
 
 
+def test_an_upsert_needs_every_column(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="UNRESOLVED_COLUMN"):
+        KeyedTable(spark, str(tmp_path), "k", "k string, v int").upsert(frame(spark, ["a"], "k string"), 1)
+
+
 def test_a_log_opens_only_the_batches_that_reach_a_span(spark, tmp_path):
     log = AppendLog(spark, str(tmp_path), "id long", indexed_by=F.col("id"))
     for number, ids in enumerate([[-9, -1], [5, 20], [], [18, 30]]):
