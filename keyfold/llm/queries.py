@@ -4,12 +4,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfold.llm.exact_dedup import find_copies
+from keyfold.llm.jaccard import near_copy_groups
 from keyfold.llm.license_templates import LICENSE_NAMES, LICENSE_NOTICES
 from keyfold.llm.licenses import scan_licenses
 from keyfold.llm.mixing import plan_mixture
+from keyfold.llm.packing import pack
+from keyfold.llm.pii import find_pii, fit_pii, surrogate_examples
+from keyfold.llm.pii_patterns import PATTERN_KINDS
 from keyfold.llm.quality import judge_quality
 from keyfold.llm.rows import ROW, ROW_KEY
 from keyfold.llm.tables import load
+from keyfold.llm.token_counts import count_tokens
+from keyfold.llm.toxicity import fit_toxicity, score_toxicity
 from keyfold.llm.urls import ALLOW, BLOCK, HostRule, judge_urls, mine_rules
 from keyfold.llm.weights import cycling_weights
 
@@ -20,6 +26,14 @@ HOST_RULES = (
     HostRule(ALLOW, "org", "/fr/"),
 )
 SOURCE_WEIGHT_CYCLE = (1, 2, 3)
+CONTEXT_TOKENS = 2048
+FOLDS = 5
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with its group of texts linked by a Jaccard similarity of at least 0.85 on 4-word shingles."""
+    groups = near_copy_groups(load(spark, data_dir, "documents"), shingle_words=4, min_percent=85)
+    return groups.drop(ROW_KEY, "keep_key")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,11 +52,51 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(pages, mine_rules(labelled), HOST_RULES)
 
 
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences that all mirror the corpus, with a checksum of its ids."""
+    return pack(load(spark, data_dir, "documents"), sequence_length=CONTEXT_TOKENS).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "source"
+    )
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document go into a mixture that weighs the sources 1, 2, 3, 1, ... by name."""
     return plan_mixture(load(spark, data_dir, "documents"), cycling_weights(SOURCE_WEIGHT_CYCLE)).drop(ROW_KEY)
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity and offending sentences, from a model that never sees the labels of a held-out fifth."""
+    docs, held_out = load(spark, data_dir, "documents"), F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0
+    model = fit_toxicity(docs, load(spark, data_dir, "labels").where(~held_out))
+    return score_toxicity(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        _listed("sentences", "start", "end").alias("sentences"),
+    )
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's tokens, whether they exceed a context of 2048, and the longest prefix that does not."""
+    return count_tokens(load(spark, data_dir, "documents"), CONTEXT_TOKENS)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spans of personal data in each document, with counts and a digest of those that have a fixed form."""
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("pattern_spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    docs = load(spark, data_dir, "documents")
+    return find_pii(docs, fit_pii(surrogate_examples(docs))).select(
+        "doc_id",
+        *map(count, PATTERN_KINDS),
+        F.sha2(_listed("pattern_spans", "kind", "start", "end"), 256).alias("base_sha256"),
+        _listed("spans", "kind", "start", "end").alias("spans"),
+    )
+
+
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that each document names or quotes.
 
@@ -80,3 +134,8 @@ FROM spaced WINDOW copies AS (PARTITION BY text)
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the one that stays of those whose texts differ only in the runs of white space."""
     return find_copies(load(spark, data_dir, "documents")).drop(ROW_KEY)
+
+
+def _listed(spans: str, *fields: str) -> Column:
+    """An array of structs as text, with colons between the fields and commas between the elements."""
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", *[span[name] for name in fields])), ",")
