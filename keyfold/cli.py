@@ -13,11 +13,11 @@ Query = Callable[..., DataFrame]
 
 
 def add_options(parser: argparse.ArgumentParser, query: Query) -> None:
-    """Declares the locations and the parameters that ``query`` takes."""
+    """Declares the locations and the parameters that ``query`` takes after the session and the input folder."""
     parser.add_argument("--input", required=True, help="folder that holds the collections")
     parser.add_argument("--output", required=True, help="folder for the result; only resumable jobs reuse one")
-    for name, parameter in inspect.signature(query).parameters.items():
-        if name in ("spark", "data_dir", "output"):
+    for name, parameter in list(inspect.signature(query).parameters.items())[2:]:
+        if name == "output":
             continue
         kind = (typing.get_args(parameter.annotation) or [parameter.annotation])[0]
         parsing = {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": kind}
