@@ -15,6 +15,8 @@ from keyfold.llm.skip_chain import Field, Graph, fit_field
 TEMPLATES = {"form": (-3, -2, -1, 0, 1), "shape": (-1, 0, 1), "ending": (-1, 0), "size": (0,)}
 # Values that fewer training texts hold are treated as unknown, so that rare names are not learnt by heart.
 MIN_TEXTS_PER_VALUE = 10
+# Of the words themselves, only those that gather around entities are known. The others would add nothing but noise.
+MIN_LIFT = {"form": 1.7}
 _SEPARATORS = WHITE_SPACE + b'"=:;<>[]{}|/'
 _PUNCTUATION = string.punctuation + "¡¿«»‘’“”„…–—"
 _SHAPE_CLASSES = (
@@ -70,26 +72,32 @@ class Tokens:
                 labels[low : first + np.searchsorted(self.starts[first:end], span.end)] = kinds.index(span.kind) + 1
         return labels
 
-    def frequent_values(self, attribute: str) -> pa.Array:
-        """The values of an attribute that enough texts hold, in ascending order."""
-        texts = self.words.text_of(np.arange(len(self.words.codes)))
-        held = pa.table({"value": self.attributes[attribute].take(self.words.codes), "text": texts})
-        counts = held.group_by("value").aggregate([("text", "count_distinct")])
-        return counts.filter(pc.field("text_count_distinct") >= MIN_TEXTS_PER_VALUE)["value"].combine_chunks().sort()
+    def frequent_values(self, attribute: str, labels: np.ndarray, min_lift: float) -> pa.Array:
+        """The values of an attribute that enough texts hold, and ``min_lift`` times as often as usual by an entity."""
+        everywhere = np.arange(len(self.words.codes))
+        is_near = np.isin(everywhere, np.add.outer(self.nodes[labels > 0], TEMPLATES[attribute]))
+        values = self.attributes[attribute].take(self.words.codes)
+        held = pa.table({"value": values, "text": self.words.text_of(everywhere), "near": is_near})
+        counts = held.group_by("value").aggregate([("text", "count_distinct"), ("near", "mean")])
+        telling = pc.field("near_mean") >= min_lift * is_near.sum() / max(len(is_near), 1)
+        chosen = counts.filter(telling & (pc.field("text_count_distinct") >= MIN_TEXTS_PER_VALUE))
+        return chosen["value"].combine_chunks().sort()
 
     def graph(self, vocabularies: dict[str, pa.Array]) -> tuple[Graph, int]:
         """The graph of the whole block, in which no edge leaves its text, and the number of possible features."""
-        words, nodes = self.words, self.nodes
+        words, nodes, follows = self.words, self.nodes, self._follows()
         first, end = words.bounds[self.texts], words.bounds[self.texts + 1]
         columns, n_features = [self.covering(self.patterns, PATTERN_KINDS)], len(PATTERN_KINDS) + 1
         for attribute, distances in TEMPLATES.items():
-            unknown, absent = len(vocabularies[attribute]), len(vocabularies[attribute]) + 1
+            unknown, absent, n_values = (len(vocabularies[attribute]) + extra for extra in range(3))
             values = pc.index_in(self.attributes[attribute], vocabularies[attribute]).fill_null(unknown).to_numpy()
-            for other in (nodes + distance for distance in distances):
-                found = values[words.codes.take(other, mode="clip")]
-                columns.append(n_features + np.where((other >= first) & (other < end), found, absent))
-                n_features += absent + 1
-        before = np.flatnonzero(self._follows()[1:])
+            for distance in distances:
+                other = nodes + distance
+                found = np.where((other >= first) & (other < end), values[words.codes.take(other, mode="clip")], absent)
+                # A cue further back has one weight for the second word of a name, and another for a word after one.
+                columns.append(n_features + found + n_values * (follows & (distance < -1)))
+                n_features += 2 * n_values
+        before = np.flatnonzero(follows[1:])
         groups, skip_edges = self._skip_edges()
         return Graph(np.stack(columns, 1), groups, np.stack([before, before + 1], 1), skip_edges), n_features
 
@@ -140,7 +148,7 @@ class Tagger:
         own_kinds = {span.kind for of_text in spans for span in of_text}.difference(PATTERN_KINDS)
         kinds = (*PATTERN_KINDS, *sorted(own_kinds))
         labels = tokens.covering([matched + given for matched, given in zip(tokens.patterns, spans)], kinds)
-        vocabularies = {attribute: tokens.frequent_values(attribute) for attribute in TEMPLATES}
+        vocabularies = {name: tokens.frequent_values(name, labels, MIN_LIFT.get(name, 0)) for name in TEMPLATES}
         graph, n_features = tokens.graph(vocabularies)
         return cls(kinds, vocabularies, fit_field(graph, labels, n_features, len(kinds) + 1))
 

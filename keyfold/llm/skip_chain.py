@@ -16,7 +16,8 @@ MAX_SWEEPS = 60
 UNDAMPED_SWEEPS = 10
 
 TRAINING_STEPS = 80
-LEARNING_RATE = 2.0
+LEARNING_RATE = 0.6
+MOMENTUM = 0.8
 SHRINKAGE = 0.03
 
 
@@ -71,7 +72,7 @@ class Field:
         mentions = np.bincount(graph.groups)
         shares = np.ones((len(mentions), evidence.shape[1]))
         shares[graph.groups[tokens], labels] = 1 / mentions[graph.groups[tokens]]
-        return evidence, shares[graph.groups]
+        return evidence, np.where(evidence < 0, shares[graph.groups], 1)
 
     def _propagate(self, graph: Graph, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each token's log-belief, and for each end of each edge what that is without the edge's own message.
@@ -103,14 +104,15 @@ class Field:
 
 
 def fit_field(graph: Graph, labels: np.ndarray, n_features: int, n_labels: int) -> Field:
-    """Maximises the likelihood of ``labels`` under a Gaussian prior, with projected Adagrad."""
+    """Maximises the likelihood of ``labels`` under a Gaussian prior, with projected Adam at a falling rate."""
     tables = [np.zeros((n_features, n_labels)), np.zeros((n_labels, n_labels)), np.zeros((n_labels, n_labels))]
-    field, squares = Field(*tables), [np.ones_like(table) for table in tables]
-    for _ in range(TRAINING_STEPS):
-        for table, squared, gradient in zip(tables, squares, field.gradient(graph, labels)):
+    field, moments = Field(*tables), [np.zeros((2, *table.shape)) for table in tables]
+    for rate in np.linspace(LEARNING_RATE, 0, TRAINING_STEPS, endpoint=False):
+        for table, (mean, square), gradient in zip(tables, moments, field.gradient(graph, labels)):
             gradient = gradient - SHRINKAGE * table
-            squared += gradient**2
-            table += LEARNING_RATE * gradient / np.sqrt(squared)
+            mean += (1 - MOMENTUM) * (gradient - mean)
+            square += (1 - MOMENTUM) * (gradient**2 - square)
+            table += rate * mean / np.sqrt(square + SHRINKAGE)
         field.unary[:, 0] = 0
         for table in (field.chain, field.skip):
             np.fill_diagonal(np.minimum(table, 0, out=table), 0)
