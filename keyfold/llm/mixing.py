@@ -43,11 +43,10 @@ def plan_mixture(
     size = F.greatest(size.cast("long"), F.lit(0))
     line = F.struct(F.col("source").alias("source")).alias("line")
     sized = staging.stage(with_row_ids(docs.select(row_key("text", "source"), line, size.alias("size"))))
-    shuffled = staging.stage(in_random_order(sized, seed))
-    sources = shuffled.groupBy("line").agg(F.sum("size").alias("source_size")).select("*", "line.source")
+    sources = sized.groupBy("line").agg(F.sum("size").alias("source_size")).select("*", "line.source")
     sources = _with_targets(staging.stage(weights(sources)), share, max_epochs)
-    staging.release(sized)
 
+    shuffled = in_random_order(sized, seed)
     stretches = stretch_totals(shuffled, ["line"], "size").join(sources, "line")
     placed = with_sum_before(shuffled, ["line"], RANDOM_ORDER, "size", "before", stretches)
     budget, epoch = F.round("target").cast("long"), F.greatest("source_size", F.lit(1))
