@@ -21,7 +21,7 @@ import regex
 from keyfold.llm.tokenizer import CONTRACTIONS, open_tokenizer
 
 # Remembered steps are forgotten when there are this many, which bounds the memory of a task.
-MAX_STEPS = 400_000
+MAX_STEPS = 1_000_000
 # Characters that Unicode composition may join to, or reorder with, those before them: marks and Hangul jamo.
 _COMBINING = regex.compile(r"[\p{M}\p{Hangul_Syllable_Type=V}\p{Hangul_Syllable_Type=T}]+")
 _NOTHING = "(?!)"
@@ -89,7 +89,8 @@ class PrefixCounter:
         """The state after one more character, or after a character and the marks on it."""
         self._n_steps += 1
         if self._n_steps % MAX_STEPS == 0:
-            self.forget()
+            for remembered in [*self._states.values(), self._states, self._characters]:
+                remembered.clear()
         normalised, total = self._tokenizer.normalizer.normalize_str(characters), 0
         if table.tail and not table.opening and self._describe(normalised[0])[0] != table.run:
             return self._state(_NO_WORD, 0)[characters]
@@ -98,11 +99,6 @@ class PrefixCounter:
             total += gain
         return self._state(table, total)
 
-    def forget(self) -> None:
-        """Frees the remembered steps. They refer to each other, so they would otherwise outlive the counter."""
-        for remembered in [*self._states.values(), self._states, self._characters]:
-            remembered.clear()
-
     def _state(self, table: _Table, gain: int) -> _State:
         return self._states.setdefault((table, gain), _State(self, table, gain))
 

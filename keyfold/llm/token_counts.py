@@ -6,22 +6,25 @@ that `PrefixCounter` builds in one pass answers such questions without encoding
 
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from keyfold.llm.blocks import text_blocks, valid_text
+from keyfold.llm.blocks import WHITE_SPACE, Words, as_lists, bounds_of, text_blocks, valid_text
 from keyfold.llm.prefix_counter import PrefixCounter
 from keyfold.llm.rows import on_all_cores
 from keyfold.llm.tokenizer import has_word_ends, read_tokenizer
 
 _SUMMARY = pa.schema({name: pa.int64() for name in ("n_bytes", "n_tokens", "fit_chars", "fit_tokens")})
 _TABLE = pa.schema({"text": pa.string(), "prefix_counts": pa.list_(pa.int32())})
+_IN_WORD = ~np.isin(np.arange(256), list(WHITE_SPACE))
 
 
 def count_tokens(docs: DataFrame, limit: int = 2048, *, tokenizer_path: str | None = None) -> DataFrame:
@@ -70,20 +73,36 @@ def _answered(
     definition = read_tokenizer(tokenizer_path)
     if not has_word_ends(definition):
         raise ValueError("Prefix counts need a byte-pair tokenizer that drops white space and marks word ends")
-    shipped = docs.sparkSession.sparkContext.broadcast(definition)
+    shipped = docs.sparkSession.sparkContext.broadcast({"definition": definition})
     texts = on_all_cores(docs.select("doc_id", valid_text()))
     schema = StructType([texts.schema["doc_id"], *from_arrow_schema(columns)])
-    return texts.mapInArrow(partial(_answer_blocks, definition=shipped, answer=answer, columns=columns), schema)
+    return texts.mapInArrow(partial(_answer_blocks, shipped=shipped, answer=answer, columns=columns), schema)
 
 
 def _answer_blocks(
-    batches: Iterator[pa.RecordBatch], *, definition: Broadcast, answer: Callable, columns: pa.Schema
+    batches: Iterator[pa.RecordBatch], *, shipped: Broadcast, answer: Callable, columns: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
-    counter = PrefixCounter(definition.value)
+    # A worker keeps a broadcast value between tasks, and with it the steps that the counter has remembered.
+    if "counter" not in shipped.value:
+        shipped.value["counter"] = PrefixCounter(shipped.value["definition"])
     for block in text_blocks(batches):
-        answers = [answer(text, counter.counts(text)) for text in block["text"].to_pylist()]
+        counts = _count_by_words(block["text"], shipped.value["counter"])
+        texts = block["text"].to_pylist()
+        spans = pairwise(bounds_of([len(text) for text in texts]))
+        answers = [answer(text, counts[first : last + 1] - counts[first]) for text, (first, last) in zip(texts, spans)]
         yield pa.RecordBatch.from_pylist(answers, columns).add_column(0, "doc_id", block["doc_id"])
-    counter.forget()
+
+
+def _count_by_words(texts: pa.Array, counter: PrefixCounter) -> np.ndarray:
+    """The prefix counts of all texts end to end. A word's part of the table is the same wherever it stands."""
+    words = Words(texts)
+    gains = np.diff(counter.counts(" ".join([*words.distinct.to_pylist(), ""]))).astype(np.int32)
+    lengths = pc.utf8_length(words.distinct).to_numpy()
+    by_word = as_lists(bounds_of(lengths), np.delete(gains, bounds_of(lengths + 1)[1:] - 1))
+    first_bytes = words.data[words.data & 0xC0 != 0x80]
+    counts = np.zeros(len(first_bytes) + 1, np.int32)
+    counts[1:][_IN_WORD[first_bytes]] = by_word.take(words.codes).flatten().to_numpy()
+    return np.cumsum(counts, out=counts)
 
 
 def _summary(text: str, counts: np.ndarray, *, limit: int) -> dict:
@@ -92,4 +111,4 @@ def _summary(text: str, counts: np.ndarray, *, limit: int) -> dict:
 
 
 def _table(text: str, counts: np.ndarray) -> dict:
-    return {"text": text, "prefix_counts": counts.astype(np.int32)}
+    return {"text": text, "prefix_counts": counts}
