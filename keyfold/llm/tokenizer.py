@@ -6,18 +6,19 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import AddedToken, Tokenizer
+import pyarrow.compute as pc
+from tokenizers import Tokenizer
 
-from keyfold.llm.blocks import Words, joined_bytes, split_bytes
+from keyfold.llm.blocks import Words, as_lists, joined_bytes, split_bytes
 
 DEFAULT_FILE = "word_bpe_49k.json"
 CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
 # How a tokenizer with word ends cuts a text: contractions, runs of letters, single digits and runs of symbols.
 WORD_PATTERN = "|".join(CONTRACTIONS) + r"|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-MAX_CACHED_BYTES = 96 << 20
-_BYTES_PER_CACHE_ENTRY = 130
+MAX_CACHED_BYTES = 24 << 20
 _WORDS_PER_CALL = 500
-_MARKER = "\x01"
+# After a letter these always begin a new word: they occur neither in contractions nor in special tokens.
+_STOPS = np.isin(np.arange(256), list(b'.,!?:;")#$%&*'))
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -52,38 +53,43 @@ class Encoder:
         self._tokenizer = open_tokenizer(definition)
         self._id_type = id_type
         self._by_word = has_word_ends(definition)
-        self._cache: dict[str, bytes] = {}
-        self._cached_bytes = 0
+        if self._by_word:
+            model = json.loads(definition)["model"]
+            final_ids = [n for token, n in model["vocab"].items() if token.endswith(model["end_of_word_suffix"])]
+            self._is_final = np.isin(np.arange(self._tokenizer.get_vocab_size()), final_ids)
+        self._words, self._encodings = pa.array([], pa.string()), pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, without special tokens of the tokenizer's own accord."""
         if not self._by_word:
-            return pa.array([self._ids(text).tobytes() for text in texts.to_pylist()], pa.large_binary())
+            return self._encode_each(texts)
         words = Words(_with_fewer_spellings(texts))
-        distinct = words.distinct.to_pylist()
-        if self._cached_bytes > MAX_CACHED_BYTES:
-            self._cache, self._cached_bytes = {}, 0
-        new = [word for word in distinct if word not in self._cache]
-        for first in range(0, len(new), _WORDS_PER_CALL):
-            self._learn(new[first : first + _WORDS_PER_CALL])
-        encoded = pa.array([self._cache[word] for word in distinct], pa.large_binary())
-        data, word_bounds = joined_bytes(encoded.take(words.codes))
+        if self._words.nbytes + self._encodings.nbytes > MAX_CACHED_BYTES:
+            self._words, self._encodings = self._words[:0], self._encodings[:0]
+        self._learn(words.distinct.filter(pc.invert(pc.is_in(words.distinct, self._words))))
+        encodings = self._encodings.take(pc.index_in(words.distinct, self._words))
+        data, word_bounds = joined_bytes(encodings.take(words.codes))
         return split_bytes(data, word_bounds[words.bounds])
 
-    def _learn(self, words: list[str]) -> None:
-        """Encodes many words in one call, with a marker after each. If a word holds the marker, each gets a call."""
-        listed = f" {_MARKER} ".join([*words, ""])
-        ids = self._ids(listed)
-        breaks = np.flatnonzero(ids == self._ids(_MARKER)[0])
-        if len(breaks) == len(words):
-            bounds = np.concatenate([[0], breaks - np.arange(len(breaks))]) * ids.itemsize
-            self._cache.update(zip(words, split_bytes(np.delete(ids, breaks), bounds).to_pylist()))
-        else:
-            self._cache.update((word, self._ids(word).tobytes()) for word in words)
-        self._cached_bytes += len(words) * _BYTES_PER_CACHE_ENTRY + len(listed) + ids.nbytes
+    def _learn(self, words: pa.Array) -> None:
+        is_plain = pc.utf8_is_alpha(words)
+        plain, others = words.filter(is_plain), words.filter(pc.invert(is_plain))
+        runs = [plain.slice(first, _WORDS_PER_CALL) for first in range(0, len(plain), _WORDS_PER_CALL)]
+        self._words = pa.concat_arrays([self._words, plain, others])
+        self._encodings = pa.concat_arrays([self._encodings, *map(self._encode_run, runs), self._encode_each(others)])
 
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self._id_type)
+    def _encode_run(self, words: pa.Array) -> pa.Array:
+        """Encodes words of letters as one text, which is twice as fast, and cuts that after each word-final token."""
+        text = pc.binary_join(as_lists([0, len(words)], words), " ").to_pylist()
+        ids = np.array(self._tokenizer.encode_batch_fast(text, add_special_tokens=False)[0].ids, self._id_type)
+        ends = np.flatnonzero(self._is_final[ids]) + 1
+        if len(ends) != len(words):
+            return self._encode_each(words)
+        return split_bytes(ids, np.concatenate([[0], ends]) * ids.itemsize)
+
+    def _encode_each(self, texts: pa.Array) -> pa.Array:
+        encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
+        return pa.array([np.array(encoding.ids, self._id_type).tobytes() for encoding in encodings], pa.large_binary())
 
 
 def _with_fewer_spellings(texts: pa.Array) -> pa.Array:
@@ -91,7 +97,7 @@ def _with_fewer_spellings(texts: pa.Array) -> pa.Array:
     data, bounds = joined_bytes(texts)
     is_lower, is_upper = (data >= ord("a")) & (data <= ord("z")), (data >= ord("A")) & (data <= ord("Z"))
     capitals = np.flatnonzero((data[:-2] == ord(" ")) & is_upper[1:-1] & is_lower[2:]) + 1
-    stops = np.flatnonzero(is_lower[:-1] & ((data[1:] == ord(".")) | (data[1:] == ord(",")))) + 1
+    stops = np.flatnonzero(is_lower[:-1] & _STOPS[data[1:]]) + 1
     data = data.copy()
     data[capitals] += ord("a") - ord("A")
     return split_bytes(np.insert(data, stops, ord(" ")), bounds + np.searchsorted(stops, bounds))
