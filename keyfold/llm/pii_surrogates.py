@@ -46,8 +46,10 @@ def with_surrogates(passage: str, seed: int) -> tuple[str, list[Span]]:
     insertions.append((chance.choice(CUES[_draw_kind(chance)]), _word(chance), None))
 
     parts = [("{}", word, None) for word in passage.split(" ")]
-    for insertion in insertions:
-        parts.insert(chance.randint(0, len(parts)), insertion)
+    for phrase, value, kind in insertions:
+        # A value must not run on into a capitalised word or a number that happens to come next.
+        phrase += chance.choice([",", ".", f" {_word(chance)}", f" {_word(chance)}"]) if phrase.endswith("}") else ""
+        parts.insert(chance.randint(0, len(parts)), (phrase, value, kind))
     text, spans = "", []
     for phrase, value, kind in parts:
         if kind:
@@ -72,7 +74,7 @@ def _mentions(chance: random.Random, kind: str, phrases: dict[str, tuple[str, ..
 
 def _made_up(chance: random.Random, kind: str) -> str:
     if kind == "name":
-        return " ".join(_word(chance).title() for _ in range(chance.randint(1, 2)))
+        return " ".join(_word(chance).title() for _ in range(chance.choice([1, 1, 2, 2, 3])))
     if kind == "secret":
         alphabet = chance.choice([string.digits + "abcdef", string.digits * 2 + string.ascii_letters])
         return "".join(chance.choices(alphabet, k=chance.randint(10, 48)))

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from keyfold.llm.blocks import WHITE_SPACE, Words
+from keyfold.llm.blocks import WHITE_SPACE, Words, bounds_of
 from keyfold.llm.pii_patterns import PATTERN_KINDS, Span, pattern_spans
 from keyfold.llm.skip_chain import Field, Graph, fit_field
 
@@ -26,6 +26,7 @@ _SHAPE_CLASSES = (
     (r"^[Xx9]*9[Xx]+9[Xx9]*$", "mixed"),
 )
 _SHAPE_LENGTH = 7
+_LAST_PLACE_IN_RUN = 4
 _SIZE_STEPS = (2, 3, 4, 5, 7, 9, 12, 14, 20)
 # Tokens are alike if they agree in letters and digits, and have three letters or six characters of those.
 _LINKABLE = r"^(?:\p{L}{3}|.{6})"
@@ -47,8 +48,10 @@ class Tokens:
         self.nodes = np.flatnonzero(is_open[words.codes])
         self.texts, codes = words.text_of(self.nodes), words.codes[self.nodes]
         leads = pc.utf8_length(words.distinct).to_numpy() - pc.utf8_length(opened).to_numpy()
-        self.starts = words.code_points(words.starts[self.nodes], self.texts) + leads[codes]
-        self.ends = self.starts + lengths[codes]
+        # The brackets of an area code are part of the number.
+        brackets = _mask(pc.match_substring_regex(words.distinct, r"^\(\d+\)$"))[codes]
+        starts = words.code_points(words.starts[self.nodes], self.texts) + leads[codes]
+        self.starts, self.ends = starts - brackets, starts + lengths[codes] + brackets
 
         shapes = pc.if_else(is_open, cores, None)
         self._likeness = pc.replace_substring_regex(pc.utf8_lower(shapes), r"[^\p{L}\p{N}]+", "")
@@ -86,17 +89,24 @@ class Tokens:
     def graph(self, vocabularies: dict[str, pa.Array]) -> tuple[Graph, int]:
         """The graph of the whole block, in which no edge leaves its text, and the number of possible features."""
         words, nodes, follows = self.words, self.nodes, self._follows()
-        first, end = words.bounds[self.texts], words.bounds[self.texts + 1]
-        columns, n_features = [self.covering(self.patterns, PATTERN_KINDS)], len(PATTERN_KINDS) + 1
-        for attribute, distances in TEMPLATES.items():
-            unknown, absent, n_values = (len(vocabularies[attribute]) + extra for extra in range(3))
-            values = pc.index_in(self.attributes[attribute], vocabularies[attribute]).fill_null(unknown).to_numpy()
-            for distance in distances:
-                other = nodes + distance
-                found = np.where((other >= first) & (other < end), values[words.codes.take(other, mode="clip")], absent)
-                # A cue further back has one weight for the second word of a name, and another for a word after one.
-                columns.append(n_features + found + n_values * (follows & (distance < -1)))
-                n_features += 2 * n_values
+        values = {
+            name: pc.index_in(self.attributes[name], known).fill_null(len(known)).to_numpy()
+            for name, known in vocabularies.items()
+        }
+        # A run of unknown words, such as a full name, looks back from its start, so that all of them see the same cue.
+        is_unknown = values["form"][words.codes[nodes]] == len(vocabularies["form"])
+        run_starts = np.maximum.accumulate(np.where(follows & np.roll(is_unknown, 1), 0, nodes))
+        features = [
+            (self.covering(self.patterns, PATTERN_KINDS), len(PATTERN_KINDS)),
+            (np.minimum(nodes - run_starts, _LAST_PLACE_IN_RUN), _LAST_PLACE_IN_RUN),
+        ]
+        for name, distances in TEMPLATES.items():
+            absent = len(vocabularies[name]) + 1
+            for other in ((run_starts if distance < 0 else nodes) + distance for distance in distances):
+                in_text = (other >= words.bounds[self.texts]) & (other < words.bounds[self.texts + 1])
+                features.append((np.where(in_text, values[name][words.codes.take(other, mode="clip")], absent), absent))
+        *offsets, n_features = bounds_of([highest + 1 for _, highest in features])
+        columns = [found + offset for (found, _), offset in zip(features, offsets)]
         before = np.flatnonzero(follows[1:])
         groups, skip_edges = self._skip_edges()
         return Graph(np.stack(columns, 1), groups, np.stack([before, before + 1], 1), skip_edges), n_features
