@@ -1,8 +1,9 @@
-"""Joins by key in which null matches null and no key can overload a task.
+"""Joins by key in which null matches null, and the work of a hot key is divided among tasks.
 
-A side that is under Spark's broadcast threshold is left for Spark to broadcast. Otherwise the inputs are sampled
-when the operator is called, each hot key's rows are spread over many tasks, and its partners are copied to all of
-them. This also covers what adaptive skew handling leaves out: full joins and skew on the optional side.
+A side that is under Spark's broadcast threshold is left for Spark to broadcast. Otherwise the keys are weighed when the
+operator is called, each hot key's rows are spread over many tasks, and its partners are copied to all of them. This
+also covers what adaptive skew handling leaves out: full joins, skew on the optional side, and keys that have few rows
+but form many pairs.
 """
 
 import math
@@ -16,12 +17,13 @@ from pyspark.sql import functions as F
 from keyfold.columns import Names, as_names, columns_named, value_names
 from keyfold.functions.numbers import floor_div, microseconds
 from keyfold.plans import skew
-from keyfold.plans.sizing import deliver_in, estimated_bytes, has_small_partitions, is_small, shuffle_partitions
+from keyfold.plans.sizing import is_small, shuffle_partitions
 
 # The flags that each kind of join returns: one for every side that may be absent.
 PRESENCE_FLAGS = {"inner": [], "left": ["has_right"], "right": ["has_left"], "full": ["has_left", "has_right"]}
 # The most rows that a product attaches to each row of its other side within one task.
 MAX_ATTACHED_ROWS = 10_000
+_FIRST_COPY, _LATER_COPY, _WITNESS = range(3)
 
 
 def join(
@@ -43,9 +45,9 @@ def join(
     Args:
         null_safe: Pass False for SQL's rule that a null key matches nothing.
         suffix: Added to right columns whose name is taken.
-        left_hot: For an inner or left join, hot keys from `skew.find_hot_keys` to use instead of sampling the left
-            input, which may then be a stream.
-        num_partitions: The number of partitions to deliver the result in.
+        left_hot: For an inner or left join, hot keys from `skew.find_hot_keys` to use instead of counting the keys
+            of both inputs. The left input may then be a stream.
+        num_partitions: The number of partitions to deliver the result in. A hot key's rows lie in several of them.
     """
     if how not in PRESENCE_FLAGS:
         raise ValueError(f"how must be one of {list(PRESENCE_FLAGS)}, not {how!r}")
@@ -63,15 +65,16 @@ def join(
         right = right.withColumn("has_right", F.lit(True))
 
     if null_safe:
-        joined = _match(left, right, keys, how, left_hot)
+        joined = _match(left, right, keys, how, left_hot, num_partitions=num_partitions)
     else:
         complete = reduce(operator.and_, [key.isNotNull() for key in columns_named(keys)])
         joined = _match(left.where(complete), right.where(complete), keys, how, left_hot)
         for side, other_flag in [(left, "has_right"), (right, "has_left")]:
             if other_flag in flags:
                 joined = joined.unionByName(side.where(~complete), allowMissingColumns=True)
+        joined = _dealt_evenly(joined, num_partitions)
     joined = joined.withColumns({flag: F.col(flag).isNotNull() for flag in flags})
-    return deliver_in(joined.select(*columns_named(output)), num_partitions, keys)
+    return joined.select(*columns_named(output))
 
 
 def join_within(
@@ -168,29 +171,52 @@ def _match(
     left_hot: DataFrame | None,
     *,
     right_is_unique: bool = False,
+    num_partitions: int | None = None,
 ) -> DataFrame:
     """A null-safe join of any kind, with hot keys split if it needs a shuffle."""
-    if _is_safe_unsalted(left, right, how):
-        return _join_on(left, right, keys, how)
-    left_hot = _hot_keys(left, keys, left_hot)
-    right_hot = None if right_is_unique else _hot_keys(right, keys, None)
-    # With hot keys on both sides, copies of either pile up beyond what its size suggests.
-    hashed = _side_to_hash(left, right, right_is_unique) if left_hot is None or right_hot is None else None
-    if left_hot is None and right_hot is None:
-        return _join_on(left, right, keys, how, hashed)
-
-    left, right = skew.salt_sides(left, right, keys, left_hot, right_hot)
-    pieces = [skew.LEFT_PIECES, skew.RIGHT_PIECES]
-    if right_is_unique:
-        return _join_on(left.drop(*pieces), right.drop(*pieces), [*keys, skew.CELL], how, hashed).drop(skew.CELL)
-    left = left.withColumn("_left_copied", F.col(skew.RIGHT_PIECES).isNotNull()).drop(*pieces)
-    right = right.withColumn("_right_copied", F.col(skew.LEFT_PIECES).isNotNull()).drop(*pieces)
-    joined = _join_on(left, right, [*keys, skew.CELL], how, hashed)
-    # A row is copied only if its key was seen on the other side. If one copy finds its cell empty, the row still
-    # has partners in other cells and is not unmatched.
-    is_pair = F.col("_left_copied").isNotNull() & F.col("_right_copied").isNotNull()
-    is_original = ~F.coalesce("_left_copied", "_right_copied")
-    return joined.where(is_pair | is_original).drop(skew.CELL, "_left_copied", "_right_copied")
+    if _is_safe_unsalted(left, right, how) or (left_hot is None and (left.isStreaming or right.isStreaming)):
+        return _dealt_evenly(_join_on(left, right, keys, how), num_partitions)
+    left, right = skew.with_common_key_types(left, right, keys)
+    if left_hot is None and not right_is_unique:
+        return _join_in_grids(left, right, keys, how, num_partitions)
+    hot = skew.find_hot_keys(left, keys) if left_hot is None else left_hot
+    if hot.isEmpty():
+        return _shuffled_join(left, right, keys, how, num_partitions)
+    left, right = skew.salt_left(left, right, keys, hot)
+    return _shuffled_join(left, right, [*keys, skew.CELL], how, num_partitions).drop(skew.CELL)
+
+
+def _join_in_grids(
+    left: DataFrame, right: DataFrame, keys: list[str], how: str, num_partitions: int | None
+) -> DataFrame:
+    """Joins each hot key in a grid of cells, with left rows along the grid's rows and right rows along its columns.
+
+    A copy of a row can find its cell empty although the row has partners in other cells. So only the copy in the first
+    grid row or column may come out unmatched, and a witness of every key that the other side has is sent there.
+    """
+    partitions = num_partitions or shuffle_partitions(left.sparkSession)
+    grids = skew.plan_grids(left, right, keys, partitions)
+    if grids.isEmpty():
+        return _shuffled_join(left, right, keys, how, num_partitions)
+    rows, columns = F.coalesce(skew.LEFT_PIECES, F.lit(1)), F.coalesce(skew.RIGHT_PIECES, F.lit(1))
+
+    def placed(df: DataFrame, side: str) -> DataFrame:
+        is_left, marked = side == "left", skew.mark_hot_keys(df, grids, keys)
+        is_first = F.col(skew.CELL) % columns == 0 if is_left else F.col(skew.CELL) < columns
+        cells = skew.with_cell(marked, rows, columns, is_left=is_left)
+        cells = cells.withColumn(f"_{side}_role", F.when(is_first, _FIRST_COPY).otherwise(_LATER_COPY))
+        if f"has_{side}" in PRESENCE_FLAGS[how]:
+            hot = marked.where(rows * columns > 1).select(*columns_named(keys), skew.LEFT_PIECES, skew.RIGHT_PIECES)
+            witnesses = skew.with_cell(hot.distinct(), rows, columns, is_left=is_left, pick=F.lit(0))
+            cells = cells.unionByName(witnesses.withColumn(f"_{side}_role", F.lit(_WITNESS)), allowMissingColumns=True)
+        return cells.drop(skew.LEFT_PIECES, skew.RIGHT_PIECES)
+
+    # The number of partitions is fixed, as adaptive execution would merge cells that read little but write much.
+    joined = _shuffled_join(placed(left, "left"), placed(right, "right"), [*keys, skew.CELL], how, partitions)
+    left_role, right_role = F.col("_left_role"), F.col("_right_role")
+    is_pair = (left_role != _WITNESS) & (right_role != _WITNESS)
+    is_unmatched = (left_role.isNull() | right_role.isNull()) & (F.coalesce(left_role, right_role) == _FIRST_COPY)
+    return joined.where(is_pair | is_unmatched).drop(skew.CELL, "_left_role", "_right_role")
 
 
 def _is_safe_unsalted(left: DataFrame, right: DataFrame, how: str) -> bool:
@@ -202,28 +228,27 @@ def _is_safe_unsalted(left: DataFrame, right: DataFrame, how: str) -> bool:
     return is_small(left if how == "right" else right)
 
 
-def _hot_keys(df: DataFrame, keys: list[str], known: DataFrame | None) -> DataFrame | None:
-    if known is None and (df.isStreaming or is_small(df)):
-        return None
-    hot = skew.find_hot_keys(df, keys) if known is None else known
-    return None if hot.isEmpty() else hot
-
-
-def _side_to_hash(left: DataFrame, right: DataFrame, right_is_unique: bool) -> str | None:
-    """The side whose partitions are checked to fit a hash table, which spares sorting both sides."""
-    if right_is_unique or estimated_bytes(right) <= estimated_bytes(left):
-        return "right" if has_small_partitions(right) else None
-    return "left" if has_small_partitions(left) else None
-
-
-def _join_on(left: DataFrame, right: DataFrame, keys: list[str], how: str, hashed: str | None = None) -> DataFrame:
+def _join_on(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Joins on null-safe keys and returns each key column once."""
     right, right_keys = skew.with_keys_renamed(right, keys)
-    if hashed == "left":
-        left = left.hint("shuffle_hash")
-    elif hashed == "right":
-        right = right.hint("shuffle_hash")
     joined = left.join(right, skew.same_key(keys, right_keys), how)
     if how in ("right", "full"):
         joined = joined.withColumns(dict(zip(keys, map(F.coalesce, columns_named(keys), right_keys))))
     return joined.drop(*right_keys)
+
+
+def _shuffled_join(left: DataFrame, right: DataFrame, keys: list[str], how: str, partitions: int | None) -> DataFrame:
+    """Like `_join_on`, with the keys in one struct, which compares null-safely, and led by their hash to sort fast."""
+
+    def packed(df: DataFrame) -> DataFrame:
+        key = F.struct(*columns_named(keys)).alias("_key")
+        df = df.select(skew.key_hash(keys).alias("_key_hash"), key, *columns_named(value_names(df, keys)))
+        return df if partitions is None else df.repartition(partitions, "_key_hash", "_key")
+
+    joined = packed(left).join(packed(right), ["_key_hash", "_key"], how)
+    names = [*left.columns, *value_names(joined, ["_key_hash", "_key", *left.columns])]
+    return joined.select("*", "_key.*").select(*columns_named(names))
+
+
+def _dealt_evenly(df: DataFrame, num_partitions: int | None) -> DataFrame:
+    return df if num_partitions is None else df.repartition(num_partitions)

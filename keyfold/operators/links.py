@@ -9,23 +9,18 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyfold.functions.aggregates import sum_from
-from keyfold.operators.joins import lookup, subtract_by_key
-from keyfold.plans.sizing import has_small_partitions, is_small, shuffle_partitions
+from keyfold.operators.joins import lookup
+from keyfold.plans.routes import Routes
+from keyfold.plans.sizing import is_small
 from keyfold.plans.skew import HASH, find_hot_keys, hash_first
 from keyfold.plans.staging import Staging, with_known_size
 
 # The size of the blocks of links that a task groups in memory.
 LINK_BLOCK_BYTES = 64 << 20
-# The links of a busy key are joined in pieces, this many of which would fill an average shuffle partition.
-PIECES_PER_PARTITION = 16
-MIN_LINKS_PER_PIECE = 16
-# A search drops the links into the keys it has reached after this many levels at the latest.
-MAX_RECENT_LEVELS = 16
-_KNOWN = -1
 
 
 def connected_keys(links: DataFrame) -> DataFrame:
@@ -69,33 +64,24 @@ def rank_keys(links: DataFrame, iterations: int = 10, damping: float = 0.85) ->
     ends = edges.select(F.posexplode(F.array("dst", "src")).alias("is_source", "k"))
     degrees = ends.groupBy("k").agg(F.sum("is_source").alias("degree"))
     # The iterations move 8-byte ids instead of keys. Writing the ids down fixes them.
-    keys = staging.stage(degrees.withColumn("id", F.monotonically_increasing_id()))
-    n_keys, n_edges = keys.agg(F.count("*"), sum_from("degree")).first()
+    keys, n_keys = staging.stage_and_measure(degrees.withColumn("id", F.monotonically_increasing_id()), F.count("*"))
     if n_keys == 0:
         return keys.select("k", F.lit(0.0).alias("score"))
-
-    partitions = shuffle_partitions(links.sparkSession)
-    pieces = F.ceil(F.col("degree") / max(n_edges / (PIECES_PER_PARTITION * partitions), MIN_LINKS_PER_PIECE))
-    staged_routes = routes = staging.stage(_routes(edges, keys, pieces))
+    numbered = staging.stage(_numbered(edges, keys))
     staging.release(edges)
-    if not is_small(routes):
-        # Shuffled once and kept, so that only scores move. A lost partition is rebuilt from the staged table.
-        routes = routes.repartition(partitions, "id", "piece").sortWithinPartitions("id", "piece").persist()
 
-    scores = keys.select("id", "degree", F.lit(1 / n_keys).alias("score"))
-    previous = []
-    try:
+    # A score is the part that all keys get evenly, plus the damped share that arrived along links. Only shares are kept.
+    received, evenly, previous = keys.select("id", F.lit(0.0).alias("share")).limit(0), 1 / n_keys, []
+    damped = damping * F.coalesce("share", F.lit(0.0))
+    with Routes(numbered) as routes:
         for _ in range(iterations):
-            received = staging.stage(_pass_scores(scores, routes, keys, pieces))
+            sent = routes.leaving(received.withColumnRenamed("id", "src"), "left").groupBy(F.col("dst").alias("id"))
+            shares = sent.agg(F.sum((evenly + damped) / F.col("degree")).alias("share"))
+            received, total = staging.stage_and_measure(shares, sum_from("share"))
             staging.release(*previous)
-            previous = [received]
-            # Whatever did not arrive along a link is spread evenly.
-            evenly = (1 - damping * received.agg(F.sum("share")).scalar()) / n_keys
-            scores = received.select("id", "degree", (evenly + damping * F.col("share")).alias("score"))
-    finally:
-        routes.unpersist()
-    staging.release(staged_routes)
-    return keys.join(scores, "id").select("k", "score")
+            evenly, previous = (1 - damping * total) / n_keys, [received]
+    staging.release(numbered)
+    return keys.join(received, "id", "left").select("k", (evenly + damped).alias("score"))
 
 
 def busiest_key(links: DataFrame) -> DataFrame:
@@ -107,30 +93,37 @@ def busiest_key(links: DataFrame) -> DataFrame:
 def reachable_keys(links: DataFrame, start: DataFrame) -> DataFrame:
     """Every key ``k`` that links lead to from the keys ``k`` of ``start``, with the fewest ``hops`` needed.
 
-    The search goes level by level until nothing new is found. It drops the links into keys it has reached as it
-    goes, so each level scans fewer links and is compared only with the latest levels.
+    The search goes level by level until nothing new is found. The links are deduplicated and partitioned once, and
+    stay where they are.
     """
     staging = Staging(links.sparkSession, "reachable")
-    edges = _complete(links)
-    hot = _hot(edges, "src")
-    frontier = staging.stage(start.select("k", F.lit(0).alias("hops")).distinct())
-    earlier, recent = [], [frontier]
-    while not frontier.isEmpty():
-        if len(recent) >= MAX_RECENT_LEVELS or (len(recent) > 1 and not is_small(staging.union(*recent))):
-            open_edges = staging.stage(subtract_by_key(edges, staging.union(*recent).toDF("dst", "hops"), "dst"))
-            if earlier:
-                staging.release(edges)
-            edges, earlier, recent = open_edges, earlier + recent, []
-        followed = lookup(edges, frontier.toDF("src", "hops"), "src", hot=hot).where(F.col("hops").isNotNull())
-        found = followed.select(F.col("dst").alias("k"), (F.col("hops") + 1).alias("hops"))
-        if recent:
-            found = found.union(staging.union(*recent).select("k", F.lit(_KNOWN)))
-        # One aggregation drops both repeated and known keys, and reduces a popular target before the shuffle.
-        frontier = staging.stage(found.groupBy("k").agg(F.min("hops").alias("hops")).where(F.col("hops") != _KNOWN))
-        recent.append(frontier)
-    if earlier:
-        staging.release(edges)
-    return staging.union(*earlier, *recent)
+    edges = staging.stage(_complete(links).distinct())
+    found, levels = start.select("k", F.lit(0).alias("hops")).distinct(), []
+    with Routes(edges) as routes:
+        while True:
+            frontier, size = _stage_new_keys(found, levels, staging)
+            levels.append(frontier)
+            if size == 0:
+                break
+            followed = routes.leaving(frontier.withColumnRenamed("k", "src"), "inner")
+            found = followed.select(F.col("dst").alias("k"), (F.col("hops") + 1).alias("hops"))
+    staging.release(edges)
+    return staging.union(*levels)
+
+
+def _stage_new_keys(found: DataFrame, levels: list[DataFrame], staging: Staging) -> tuple[DataFrame, int]:
+    """Writes and counts the keys that were ``found`` and are in none of the earlier ``levels``."""
+    if not levels:
+        return staging.stage_and_measure(found, F.count("*"))
+    reached = staging.union(*levels).select("k")
+    if is_small(reached):
+        return staging.stage_and_measure(found.join(reached, "k", "anti").distinct(), F.count("*"))
+    candidates = staging.stage(found.distinct())
+    # Spark broadcasts a few candidates, so the many keys reached before are filtered where they lie.
+    known = reached.join(candidates, "k", "semi") if is_small(candidates) else reached
+    staged = staging.stage_and_measure(candidates.join(known, "k", "anti"), F.count("*"))
+    staging.release(candidates)
+    return staged
 
 
 def _complete(links: DataFrame) -> DataFrame:
@@ -141,23 +134,11 @@ def _hot(edges: DataFrame, end: str) -> DataFrame | None:
     return None if is_small(edges) else find_hot_keys(edges, end)
 
 
-def _routes(edges: DataFrame, keys: DataFrame, pieces: Column) -> DataFrame:
-    """Each link as its source's ``id``, the ``piece`` of that source's links it belongs to, and its target ``to``."""
-    routes = lookup(edges, keys.select(F.col("k").alias("src"), "id", "degree"), "src")
+def _numbered(edges: DataFrame, keys: DataFrame) -> DataFrame:
+    """Each link as the ids ``src`` and ``dst``, with the ``degree`` of its source."""
+    sourced = lookup(edges, keys.select(F.col("k").alias("src"), "id", "degree"), "src").drop("src")
     targets = keys.select(F.col("k").alias("dst"), F.col("id").alias("to"))
-    routes = lookup(routes.drop("src"), targets, "dst", hot=_hot(edges, "dst"))
-    return routes.select("id", F.pmod(F.xxhash64("to"), pieces).alias("piece"), "to")
-
-
-def _pass_scores(scores: DataFrame, routes: DataFrame, keys: DataFrame, pieces: Column) -> DataFrame:
-    """Every key's ``id`` and ``degree`` with the ``share`` that reaches it along links."""
-    piece = F.explode(F.sequence(F.lit(0), pieces - 1)).alias("piece")
-    shares = scores.where("degree > 0").select("id", piece, (F.col("score") / F.col("degree")).alias("share"))
-    if not is_small(routes) and has_small_partitions(shares):
-        shares = shares.hint("shuffle_hash")
-    sent = routes.join(shares, ["id", "piece"]).select(F.col("to").alias("id"), "share")
-    everyone = sent.unionByName(keys.select("id", "degree"), allowMissingColumns=True)
-    return everyone.groupBy("id").agg(F.max("degree").alias("degree"), sum_from("share").alias("share"))
+    return lookup(sourced, targets, "dst", hot=_hot(edges, "dst")).selectExpr("id AS src", "to AS dst", "degree")
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:

@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, LongType, StructField, StructType
 
-from keyfold.columns import Names, as_names, columns_named
+from keyfold.columns import Names, as_names
 from keyfold.plans.sizing import is_small
-from keyfold.plans.skew import mark_hot_keys, sample_hot_keys, spread
+from keyfold.plans.skew import HOT_HASH, mark_hot_keys, sample_hot_keys, spread
 from keyfold.plans.staging import Staging
 from keyfold.values import comparable
 
@@ -49,7 +49,7 @@ def split_into_segments(df: DataFrame, keys: Names, order: Column) -> DataFrame
     cuts = _constant_array(spark, counted["cut"], df.select(order).schema[0].dataType)
     rows = df.withColumn("_hot", F.lit(True))
     if keys:
-        hot_keys = spark.createDataFrame(hot.select(keys), df.select(*columns_named(keys)).schema)
+        hot_keys = spark.createDataFrame(hot.select([HOT_HASH]))
         rows = mark_hot_keys(df, hot_keys.withColumn("_hot", F.lit(True)), keys)
     rows = _count_cuts_below(rows, order, cuts, len(counted))
 

@@ -25,12 +25,6 @@ def is_small(df: DataFrame) -> bool:
     return estimated_bytes(df) <= _broadcast_limit(df.sparkSession)
 
 
-def has_small_partitions(df: DataFrame) -> bool:
-    """Whether an even shuffle of ``df`` leaves every partition under the broadcast threshold."""
-    spark = df.sparkSession
-    return estimated_bytes(df) <= _broadcast_limit(spark) * shuffle_partitions(spark)
-
-
 def deliver_in(df: DataFrame, num_partitions: int | None, keys: Names) -> DataFrame:
     """Hash-partitions a finished result by key, or leaves the layout to Spark if no count is given.
 

@@ -1,7 +1,7 @@
 """Finding the keys that would overload a task, and spreading their rows over many.
 
-Hot keys are found in a sample whose size depends on the shuffle width, never on the data. The sample decides only
-where rows are processed: a key that it misses or overrates gives the same result.
+Hot keys are known by their hashes, so a list of them is small however long they are. The list decides only where rows
+are processed: a key that it misses, overrates or confuses with another gives the same result.
 """
 
 import operator
@@ -19,11 +19,9 @@ MAX_SAMPLES = 2_000_000
 # A key is hot from a quarter of an average shuffle partition on, and is joined in pieces of a sixteenth.
 SAMPLES_PER_HOT_KEY = 16
 SAMPLES_PER_PIECE = 4
-# Upper bound on the combined size of all hot keys, which are broadcast.
-HOT_KEY_BYTES = 128 << 20
 
 HASH = "_hash"
-PIECES = "_pieces"
+HOT_HASH = "_hot_hash"
 LEFT_PIECES = "_left_pieces"
 RIGHT_PIECES = "_right_pieces"
 CELL = "_cell"
@@ -49,29 +47,59 @@ def hash_first(keys: Names) -> list[Column]:
     return [F.xxhash64(*keys).alias(HASH), *keys] if keys else []
 
 
+def key_hash(keys: Names) -> Column:
+    """The hash by which a hot key is known. Without keys, all rows have the same."""
+    return F.xxhash64(*columns_named(keys) or [F.lit(0)])
+
+
+def with_common_key_types(left: DataFrame, right: DataFrame, keys: Names) -> tuple[DataFrame, DataFrame]:
+    """Widens the key columns of two inputs to the same types, without which equal keys have different hashes."""
+    columns = columns_named(keys)
+    types = [[field.dataType for field in df.select(*columns).schema] for df in (left, right)]
+    if types[0] == types[1]:
+        return left, right
+    common = left.select(*[F.coalesce(F.lit(None).cast(a), F.lit(None).cast(b)) for a, b in zip(*types)]).schema
+    casts = {key: column.cast(field.dataType) for key, column, field in zip(as_names(keys), columns, common)}
+    return left.withColumns(casts), right.withColumns(casts)
+
+
 def sample_hot_keys(df: DataFrame, keys: Names, summary: Column) -> pa.Table:
-    """Returns the hot keys of ``df``, each with ``summary`` aggregated over its sampled rows.
+    """Returns the ``HOT_HASH`` of each hot key of ``df``, with ``summary`` aggregated over its sampled rows.
 
-    There are at most about four hot keys per shuffle partition. Each may take the share of ``HOT_KEY_BYTES``
-    that it has of the sample, which bounds the result in bytes as well.
+    The size of the sample depends on the shuffle width alone, and gives at most about four hot keys per partition.
     """
-    keys = columns_named(keys)
     samples = min(SAMPLES_PER_PARTITION * shuffle_partitions(df.sparkSession), MAX_SAMPLES)
     sample = df.sample(fraction=min(1.0, samples / max(df.count(), 1)), seed=0)
-    groups = sample.groupBy(*keys).agg(F.count("*").alias("_hits"), summary)
-    key_bytes = F.octet_length(F.struct(*keys).cast("string"))
-    hot = (F.col("_hits") >= SAMPLES_PER_HOT_KEY) & (key_bytes <= F.col("_hits") * (HOT_KEY_BYTES / samples))
-    return groups.where(hot).drop("_hits").toArrow()
+    groups = sample.groupBy(key_hash(keys).alias(HOT_HASH)).agg(F.count("*").alias("_hits"), summary)
+    return groups.where(F.col("_hits") >= SAMPLES_PER_HOT_KEY).drop("_hits").toArrow()
 
 
 def find_hot_keys(df: DataFrame, keys: Names) -> DataFrame:
-    """Returns the hot keys of ``df`` with the number of ``PIECES`` to join each in.
+    """Returns the hot keys of a left input, with the number of ``LEFT_PIECES`` to join each in.
 
     The rows are computed once and fixed, so both sides of a join see the same list.
     """
-    pieces = F.ceil(F.count("*") / SAMPLES_PER_PIECE).alias(PIECES)
-    schema = df.groupBy(*columns_named(keys)).agg(pieces).schema
-    return df.sparkSession.createDataFrame(sample_hot_keys(df, keys, pieces), schema)
+    pieces = F.ceil(F.count("*") / SAMPLES_PER_PIECE).alias(LEFT_PIECES)
+    return df.sparkSession.createDataFrame(sample_hot_keys(df, keys, pieces))
+
+
+def plan_grids(left: DataFrame, right: DataFrame, keys: Names, partitions: int) -> DataFrame:
+    """Returns the keys that are hot in a join, with the ``LEFT_PIECES`` and ``RIGHT_PIECES`` to cut their sides into.
+
+    A key's work is its rows on both sides and the pairs that they form. A key can form most pairs and still be too rare
+    for a sample, so the hashes of all keys are counted. Like those of `find_hot_keys`, the rows are few and fixed.
+    """
+    sides = [df.select(key_hash(keys).alias(HOT_HASH), F.lit(n).alias("side")) for n, df in enumerate([left, right])]
+    counts = [F.count_if(F.col("side") == side).cast("double").alias(name) for side, name in enumerate("mn")]
+    m, n, work = F.col("m"), F.col("n"), F.col("work")
+    loads = sides[0].union(sides[1]).groupBy(HOT_HASH).agg(*counts).withColumn("work", m + n + m * n)
+    in_samples = work / loads.agg(F.sum("work")).scalar() * (SAMPLES_PER_PARTITION * partitions)
+    cells = F.ceil(in_samples / SAMPLES_PER_PIECE)
+    # Square cells copy the fewest rows.
+    rows = F.greatest(F.least(F.ceil(F.sqrt(cells * m / F.greatest(n, F.lit(1)))), cells), F.lit(1))
+    hot = loads.where((in_samples >= SAMPLES_PER_HOT_KEY) & (work >= SAMPLES_PER_HOT_KEY))
+    grids = hot.select(HOT_HASH, rows.alias(LEFT_PIECES), F.ceil(cells / rows).alias(RIGHT_PIECES))
+    return left.sparkSession.createDataFrame(grids.toArrow())
 
 
 def same_key(left: Names, right: Names) -> Column:
@@ -87,52 +115,34 @@ def with_keys_renamed(df: DataFrame, keys: Names) -> tuple[DataFrame, list[str]]
 
 
 def mark_hot_keys(df: DataFrame, hot: DataFrame, keys: Names) -> DataFrame:
-    """Adds the other columns of ``hot``, a table bounded by `sample_hot_keys`, to ``df`` without shuffling it."""
-    hot, hot_keys = with_keys_renamed(hot, keys)
-    return df.join(F.broadcast(hot), same_key(keys, hot_keys), "left").drop(*hot_keys)
+    """Adds the other columns of ``hot``, one of this module's short lists, to ``df`` without shuffling it."""
+    return df.join(F.broadcast(hot), key_hash(keys) == F.col(HOT_HASH), "left").drop(HOT_HASH)
 
 
-def with_cell(df: DataFrame, rows: Column, columns: Column, *, is_left: bool) -> DataFrame:
+def with_cell(df: DataFrame, rows: Column, columns: Column, *, is_left: bool, pick: Column | None = None) -> DataFrame:
     """Places each row in a ``rows`` by ``columns`` grid, so that a left and a right row share exactly one ``CELL``.
 
-    A left row picks one grid row and is copied to every column; a right row picks one column.
+    A left row picks one grid row and is copied to every column; a right row picks one column. Cells are numbered row
+    by row. Without a ``pick``, rows are `spread`.
     """
     rows, columns = rows.cast("long"), columns.cast("long")
     picked, copied = (rows, columns) if is_left else (columns, rows)
-    df = df.withColumn("_pick", F.when(picked > 1, F.pmod(spread(df), picked)).otherwise(0))
+    df = df.withColumn("_pick", F.when(picked > 1, F.pmod(spread(df) if pick is None else pick, picked)).otherwise(0))
     df = df.withColumn("_copy", F.explode_outer(F.when(copied > 1, F.sequence(F.lit(0), copied - 1))))
     pick, copy = F.col("_pick"), F.coalesce("_copy", F.lit(0))
     cell = pick * columns + copy if is_left else copy * columns + pick
     return df.withColumn(CELL, cell).drop("_pick", "_copy")
 
 
-def salt_sides(
-    left: DataFrame, right: DataFrame, keys: Names, left_hot: DataFrame | None, right_hot: DataFrame | None
+def salt_left(
+    left: DataFrame, right: DataFrame, keys: Names, hot: DataFrame, other_pieces: int = 1
 ) -> tuple[DataFrame, DataFrame]:
-    """Prepares two inputs for a join on their keys and ``CELL``. At least one of them must have hot keys.
+    """Prepares two inputs for a join on their keys and ``CELL`` in which left rows are spread and right rows copied.
 
-    Both also get ``LEFT_PIECES`` and ``RIGHT_PIECES``, which are null unless the key is hot on that side.
+    Keys are cut into the pieces that ``hot`` lists for them, or else into ``other_pieces``.
     """
-    grids = _grid_sizes(keys, left_hot, right_hot)
-    rows, columns = F.coalesce(LEFT_PIECES, F.lit(1)), F.coalesce(RIGHT_PIECES, F.lit(1))
+    rows = F.coalesce(LEFT_PIECES, F.lit(other_pieces))
     return (
-        with_cell(mark_hot_keys(left, grids, keys), rows, columns, is_left=True),
-        with_cell(mark_hot_keys(right, grids, keys), rows, columns, is_left=False),
+        with_cell(mark_hot_keys(left, hot, keys), rows, F.lit(1), is_left=True).drop(LEFT_PIECES),
+        with_cell(mark_hot_keys(right, hot, keys), rows, F.lit(1), is_left=False).drop(LEFT_PIECES),
     )
-
-
-def _grid_sizes(keys: Names, left_hot: DataFrame | None, right_hot: DataFrame | None) -> DataFrame:
-    sides = [
-        hot.withColumnRenamed(PIECES, own).withColumn(other, F.lit(None).cast("long"))
-        for hot, own, other in [(left_hot, LEFT_PIECES, RIGHT_PIECES), (right_hot, RIGHT_PIECES, LEFT_PIECES)]
-        if hot is not None
-    ]
-    if len(sides) == 1:
-        return sides[0]
-
-    def pieces(side: str) -> Column:
-        # The pieces of a key that is hot on both sides multiply, so far fewer of each keep all tasks busy.
-        return F.when(F.count("*") == 2, F.ceil(F.sqrt(F.max(side)))).otherwise(F.max(side)).alias(side)
-
-    both = sides[0].unionByName(sides[1])
-    return both.groupBy(*columns_named(keys)).agg(pieces(LEFT_PIECES), pieces(RIGHT_PIECES))

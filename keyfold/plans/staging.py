@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from keyfold.plans.sizing import is_small
 from keyfold.sources.files import hadoop_path
@@ -63,6 +64,12 @@ class Staging:
         self._folders[table] = folder
         return table
 
+    def stage_and_measure(self, df: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+        """Like `stage`, and also returns an aggregate that is taken while the rows are written."""
+        observation = Observation()
+        table = self.stage(df.observe(observation, measure.alias("measure")))
+        return table, observation.get["measure"]
+
     def union(self, *tables: DataFrame) -> DataFrame:
         """The rows of several staged tables of one schema, as a single scan however many they are."""
         return self._spark.read.schema(tables[0].schema).parquet(*[self._folders[table] for table in tables])

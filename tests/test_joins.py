@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from keyfold.functions.text import INT_AND_CHAR, render
 from keyfold.operators import joins
+from keyfold.plans import skew
 from keyfold.plans.skew import find_hot_keys
 from tests.odd_tables import MIDNIGHT, TICK
 from tests.support import AS_IF_LARGE, assert_same_bag, frame, largest_share, plan_of, session_settings, shuffles_in
@@ -97,14 +98,41 @@ def test_a_small_side_is_broadcast_without_any_shuffle(spark):
     assert shuffles_in(joins.join(skewed(spark, 10**12), spark.range(10).toDF("k"), "k", "left")) == 0
 
 
-@pytest.mark.parametrize("threshold, algorithm", [("100k", "ShuffledHashJoin"), ("1k", "SortMergeJoin")])
-def test_a_side_is_hashed_only_if_its_partitions_are_small(spark, threshold, algorithm):
+@pytest.mark.parametrize("threshold", ["100k", "1k"])
+def test_no_size_estimate_forces_a_join_that_cannot_spill(spark, threshold):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
         joined = joins.join(skewed(spark), spark.range(24_000).toDF("k"), "k", "full")
-        assert algorithm in plan_of(joined)
+        assert "SortMergeJoin" in plan_of(joined) and "ShuffledHashJoin" not in plan_of(joined)
         assert joined.count() == 24_000 + 7999
 
 
+@pytest.mark.parametrize("how", ["inner", "full"])
+def test_a_key_with_few_rows_but_most_pairs_is_spread_out(spark, how):
+    side = spark.range(50_000).select(F.when(F.col("id") % 100 == 0, 0).otherwise(F.col("id")).alias("k"), "id")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = joins.join(side, side, "k", how)
+        assert joined.count() == 500**2 + 49_500 and largest_share(joined) < 0.25
+
+
+@pytest.mark.parametrize("null_safe", [True, False])
+def test_a_partition_count_does_not_gather_a_hot_key_again(spark, either_size, null_safe):
+    joined = joins.join(skewed(spark), spark.range(24_000).toDF("k"), "k", "left", null_safe=null_safe, num_partitions=8)
+    assert joined.rdd.getNumPartitions() == 8 and largest_share(joined) < 0.25
+
+
+@pytest.mark.parametrize("how", KINDS)
+def test_keys_that_share_a_hash_with_a_hot_key_lose_no_rows(spark, as_if_large, monkeypatch, how):
+    monkeypatch.setattr(skew, "key_hash", lambda keys: F.xxhash64(*keys) % 2)
+    left, right = LEFT + [("hot", n) for n in range(60)], RIGHT + [("hot", True)] * 30 + [(None, None)] * 40
+    assert_same_bag(run_join(spark, left, right, how), join_lists(left, right, how))
+
+
+def test_a_hot_key_matches_across_integer_types(spark, as_if_large):
+    narrow, wide = frame(spark, [(1, n) for n in range(50)], "k int, v int"), frame(spark, [(1, "x")], "k long, s string")
+    for joined in (joins.join(narrow, wide, "k"), joins.lookup(narrow, wide, "k")):
+        assert_same_bag(joined, [(1, n, "x") for n in range(50)])
+
+
 def test_self_join_on_a_composite_key(spark, either_size):
     rows = [(None, 1, 7)] * 20 + [(1, None, 8), (None, None, 9)]
     df = frame(spark, rows, "a int, `b.c` int, v int")

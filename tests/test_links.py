@@ -5,8 +5,9 @@ import pyarrow as pa
 import pytest
 
 from keyfold.operators import links
+from keyfold.plans.routes import Routes
 from keyfold.plans.staging import new_folder
-from tests.support import assert_same_bag, frame, rows_of, session_settings
+from tests.support import assert_same_bag, frame, largest_share, rows_of, session_settings
 
 
 def graph(spark, edges):
@@ -56,13 +57,21 @@ def test_scores_match_a_plain_power_iteration(spark, either_size, iterations):
     assert_same_bag(links.rank_keys(graph(spark, [*edges, ("k3", "k1"), (None, "k1")]), iterations), scores.items())
 
 
-def test_a_search_has_no_depth_limit_and_follows_link_directions(spark, monkeypatch):
-    monkeypatch.setattr(links, "MAX_RECENT_LEVELS", 3)
+def test_a_search_has_no_depth_limit_and_follows_link_directions(spark, either_size):
     edges = [(f"k{n}", f"k{n + 1}") for n in range(9)] + [("k9", "k0"), ("k0", "k2"), ("upstream", "k0")]
     reached = links.reachable_keys(graph(spark, edges), frame(spark, ["k0", "unlinked"], "k string"))
     assert_same_bag(reached, [("k0", 0), ("unlinked", 0), ("k1", 1), *[(f"k{n}", n - 1) for n in range(2, 10)]])
 
 
+def test_following_links_shuffles_only_the_keys_and_splits_a_hub(spark, as_if_large):
+    edges = spark.range(24_000).selectExpr("if(id % 3 = 0, 0, id) AS src", "id AS dst")
+    with Routes(edges) as routes:
+        followed = routes.leaving(spark.range(0, 24_000, 2).toDF("src"), "inner")
+        assert followed.count() == 16_000 and largest_share(followed) < 0.25
+        join = followed._jdf.queryExecution().executedPlan().toString().partition("SortMergeJoin")[2]
+        assert join.index("InMemoryTableScan") < join.index("Exchange")
+
+
 def test_the_busiest_key_is_judged_by_different_links(spark):
     edges = [("a", "x")] * 5 + [("c", "x"), ("c", "y"), ("b", "b"), ("b", "x"), ("a", None)]
     assert rows_of(links.busiest_key(graph(spark, edges))) == [("b",)]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from keyfold.plans import skew
 from keyfold.plans.staging import Staging, shared_folder
-from tests.support import frame, rows_of
+from tests.support import rows_of
 
 
 def stand_in_session(master, settings):
@@ -30,16 +30,21 @@ def test_staging_deletes_only_what_it_wrote(spark):
     assert table.count() == 3
 
 
+def pieces_by_key(df):
+    return dict(rows_of(skew.mark_hot_keys(df, skew.find_hot_keys(df, "k"), "k").dropna(subset=skew.LEFT_PIECES)))
+
+
 def test_hot_keys_get_pieces_in_proportion(spark):
     key = F.when(F.col("id") % 3 == 0, None).when(F.col("id") % 9 == 1, -1).otherwise(F.col("id"))
-    pieces = dict(rows_of(skew.find_hot_keys(spark.range(200_000).select(key.alias("k")), "k")))
+    pieces = pieces_by_key(spark.range(200_000).select(key.alias("k")))
     assert pieces.keys() == {None, -1} and pieces[None] > 2 * pieces[-1] > 2
 
 
-def test_the_hot_keys_have_a_bound_in_bytes(spark, monkeypatch):
-    monkeypatch.setattr(skew, "HOT_KEY_BYTES", 1000)
-    df = frame(spark, ["short", "long" * 1000] * 200, "k string")
-    assert [key for key, _ in rows_of(skew.find_hot_keys(df, "k"))] == ["short"]
+def test_a_very_long_hot_key_is_split_and_only_its_hash_is_listed(spark):
+    df = spark.range(1000).select(F.when(F.col("id") % 50 == 0, F.repeat(F.lit("long"), 2**20)).alias("k"))
+    hot = skew.find_hot_keys(df.where("k IS NOT NULL"), "k")
+    assert hot.dtypes == [(skew.HOT_HASH, "bigint"), (skew.LEFT_PIECES, "bigint")]
+    assert skew.mark_hot_keys(df, hot, "k").where(F.col(skew.LEFT_PIECES) > 1).count() == 20
 
 
 def test_spread_repeats_itself_and_separates_copies(spark):
