@@ -12,15 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyfold.columns import ColumnOrName, Names, as_column, as_names, columns_named, value_names
-from keyfold.functions.aggregates import sum_from
 from keyfold.functions.numbers import floor_div
+from keyfold.functions.sizes import element_bytes
 from keyfold.operators.scans import number_in_order
-from keyfold.plans.sizing import deliver_in, estimated_bytes
+from keyfold.plans.sizing import deliver_in
 from keyfold.plans.skew import HASH, hash_first
 
 MAX_ROW_BYTES = 2**31
-# The bytes that an element takes in one of Spark's lists. Other types take at least 8.
-_ELEMENT_BYTES = {"boolean": 1, "tinyint": 1, "smallint": 2, "int": 4, "float": 4, "date": 4}
 _TOO_MANY_VALUES = "A key has more values than one row can hold; use group_by_key_chunked or cogroup_chunked"
 
 
@@ -43,17 +41,16 @@ def cogroup(collections: Mapping[str, DataFrame], keys: Names, *, num_partitions
     collection lacks the key. Equal values are counted first, across all tasks, so a key's own task receives and
     sorts each different value only once.
 
-    A collection that is larger than a row is measured when this is called. `GroupTooLargeError` is raised if one of
-    its keys cannot fit, before any executor tries to gather it.
+    The lists are measured when this is called. `GroupTooLargeError` is raised if those of one key cannot fit a row
+    together, before any executor tries to gather them.
     """
-    for df in collections.values():
-        _check_groups_fit(df, keys)
+    _check_groups_fit(list(collections.values()), keys)
     key_columns = columns_named(keys)
 
     def runs(side: int, df: DataFrame) -> DataFrame:
-        counted = df.groupBy(*key_columns, _value_of(df, keys).alias("_item")).agg(F.count("*").alias("_copies"))
-        copies = F.coalesce(F.col("_copies").try_cast("int"), F.raise_error(_TOO_MANY_VALUES))
-        return counted.select(*key_columns, F.struct("_item", copies.alias("_copies")).alias(f"_run_{side}"))
+        copies = F.count("*").cast("int").alias("_copies")
+        counted = df.groupBy(*key_columns, _value_of(df, keys).alias("_item")).agg(copies)
+        return counted.select(*key_columns, F.struct("_item", "_copies").alias(f"_run_{side}"))
 
     def values(side: int) -> Column:
         ascending = F.sort_array(F.collect_list(f"_run_{side}"))
@@ -67,7 +64,12 @@ def cogroup(collections: Mapping[str, DataFrame], keys: Names, *, num_partitions
 
 
 def cogroup_chained(
-    first: Mapping[str, DataFrame], then: Mapping[str, DataFrame], keys: Names, name: str = "groups"
+    first: Mapping[str, DataFrame],
+    then: Mapping[str, DataFrame],
+    keys: Names,
+    name: str = "groups",
+    *,
+    num_partitions: int | None = None,
 ) -> DataFrame:
     """Cogroups the ``first`` collections, and that result with the others, at the cost of a single cogroup.
 
@@ -79,32 +81,45 @@ def cogroup_chained(
     inner = columns_named(list(first))
     occurs = sum(F.size(values) for values in inner) > 0
     nested = F.slice(F.array(F.struct(*inner)), 1, occurs.cast("int"))
-    return cogroup({**first, **then}, keys).select(*columns_named(keys), nested.alias(name), *columns_named(list(then)))
+    grouped = cogroup({**first, **then}, keys, num_partitions=num_partitions)
+    return grouped.select(*columns_named(keys), nested.alias(name), *columns_named(list(then)))
 
 
-def cogroup_reduce(collections: Sequence[DataFrame], keys: Names, *aggregates: Column) -> DataFrame:
+def cogroup_reduce(
+    collections: Sequence[DataFrame], keys: Names, *aggregates: Column, num_partitions: int | None = None
+) -> DataFrame:
     """Aggregates several collections by key at once, without gathering lists or multiplying rows.
 
     The aggregates see the rows of all collections, with nulls in the columns that a row's collection lacks.
     """
-    return _side_by_side(collections).groupBy(*columns_named(keys)).agg(*aggregates)
+    return deliver_in(_side_by_side(collections).groupBy(*columns_named(keys)).agg(*aggregates), num_partitions, keys)
 
 
 def group_by_key_chunked(
-    df: DataFrame, keys: Names, order: ColumnOrName, value: ColumnOrName, chunk_size: int, name: str = "values"
+    df: DataFrame,
+    keys: Names,
+    order: ColumnOrName,
+    value: ColumnOrName,
+    chunk_size: int,
+    name: str = "values",
+    *,
+    num_partitions: int | None = None,
 ) -> DataFrame:
     """Each key's values in ascending ``order``, as lists of ``chunk_size`` with a ``chunk_no`` from 0.
 
     Only a key's last list may be shorter. No task holds more than a segment of any key.
     """
     rows = df.select(*columns_named(keys), as_column(order).alias("_order"), as_column(value).alias("_item"))
-    return cogroup_chunked({name: rows}, keys, "_order", chunk_size)
+    return cogroup_chunked({name: rows}, keys, "_order", chunk_size, num_partitions=num_partitions)
 
 
-def cogroup_chunked(collections: Mapping[str, DataFrame], keys: Names, order: str, chunk_size: int) -> DataFrame:
+def cogroup_chunked(
+    collections: Mapping[str, DataFrame], keys: Names, order: str, chunk_size: int, *, num_partitions: int | None = None
+) -> DataFrame:
     """A cogroup for keys of any size: row ``chunk_no`` of a key holds that chunk of every collection.
 
-    Each collection has the ``order`` column. Its list is empty once its values for the key have run out.
+    Each collection has the ``order`` column. Its list is empty once its values for the key have run out. With
+    ``num_partitions``, the chunks of one key are dealt over that many partitions like different keys.
     """
     if chunk_size < 1:
         raise ValueError(f"chunk_size must be at least 1, not {chunk_size}")
@@ -117,18 +132,18 @@ def cogroup_chunked(collections: Mapping[str, DataFrame], keys: Names, order: st
 
     items = _side_by_side([placed(side, df) for side, df in enumerate(collections.values())])
     lists = [F.sort_array(F.collect_list(f"_item_{side}"))["value"].alias(n) for side, n in enumerate(collections)]
-    return items.groupBy(*hash_first(keys), "chunk_no").agg(*lists).drop(HASH)
-
-
-def _check_groups_fit(df: DataFrame, keys: Names) -> None:
-    if estimated_bytes(df) < MAX_ROW_BYTES:
-        return
-    value = _value_of(df, keys)
-    kind = df.select(value).dtypes[0][1]
-    size = F.count("*") * _ELEMENT_BYTES.get(kind, 8)
-    if kind in ("string", "binary"):
-        size += sum_from(F.octet_length(value))
-    if not df.groupBy(*columns_named(keys)).agg(size.alias("_size")).where(F.col("_size") >= MAX_ROW_BYTES).isEmpty():
+    chunks = items.groupBy(*hash_first(keys), "chunk_no").agg(*lists).drop(HASH)
+    return deliver_in(chunks, num_partitions, [*as_names(keys), "chunk_no"])
+
+
+def _check_groups_fit(collections: Sequence[DataFrame], keys: Names) -> None:
+    def measured(df: DataFrame) -> DataFrame:
+        value = _value_of(df, keys)
+        size = element_bytes(value, df.select(value).schema[0].dataType)
+        return df.select(*columns_named(keys), size.alias("_size"))
+
+    sizes = cogroup_reduce([measured(df) for df in collections], keys, F.sum("_size").alias("_size"))
+    if sizes.where(F.col("_size") >= MAX_ROW_BYTES).count() > 0:
         raise GroupTooLargeError(_TOO_MANY_VALUES)
 
 

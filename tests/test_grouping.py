@@ -2,8 +2,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyfold.functions.arrays import array_sum
+from keyfold.functions.sizes import element_bytes
 from keyfold.operators import grouping
-from tests.support import assert_same_bag, frame, plan_of, shuffles_in
+from keyfold.sources.files import stored_bytes
+from keyfold.sources.writers import write_table
+from tests.support import assert_same_bag, frame, plan_of, rows_of, shuffles_in
 
 
 @pytest.fixture
@@ -59,6 +62,26 @@ def test_a_group_that_cannot_fit_a_row_is_refused_before_it_is_gathered(spark, m
     assert grouping.group_by_key(df, "id", "v").count() == 2 * len(values)
 
 
+def test_a_tiny_file_that_holds_a_huge_group_is_refused(spark, tmp_path):
+    halves = spark.range(120_000, numPartitions=2).select(F.lit("hot").alias("k"), F.lit("x" * 10_000).alias("s"))
+    halves = write_table(halves, str(tmp_path / "half"))
+    assert stored_bytes(spark, str(tmp_path)) < 1 << 20
+    with pytest.raises(grouping.GroupTooLargeError):
+        grouping.group_by_key(halves.union(halves), "k", "s")
+    with pytest.raises(grouping.GroupTooLargeError):
+        grouping.cogroup_chained({"a": halves}, {"b": halves.withColumn("s", F.array(F.struct("s")))}, "k")
+
+
+def test_lists_are_measured_as_spark_lays_them_out(spark):
+    schema = "i int, s string, b boolean, r struct<name:string,ages:array<int>>, m map<string,long>"
+    df = frame(spark, [(1, "é" * 9, True, ("name", [1, 2, 3]), {"a": 1}), (None,) * 5] * 32, schema).coalesce(1)
+    for field in df.schema:
+        listed = df.agg(F.collect_list(F.struct(field.name))[field.name])
+        (row,) = listed._jdf.queryExecution().executedPlan().executeCollect()
+        ((measured,),) = rows_of(df.agg(F.sum(element_bytes(F.col(field.name), field.dataType))))
+        assert measured == row.getArray(0).getSizeInBytes() - 8
+
+
 def test_chunks_follow_the_order_across_segments(spark, either_size):
     values = [None if n % 11 == 0 else n * 37 % 101 for n in range(1000)]
     df = frame(spark, [("hot", n * 3, v) for n, v in enumerate(values)] + [(None, 5, 1)], "k string, id long, v int")
