@@ -4,6 +4,7 @@ from collections.abc import Callable
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
@@ -33,28 +34,31 @@ def check_shippable(*functions: Callable) -> None:
 
 
 def user_function(
-    function: Callable, return_type: DataType | str, *, vectorized: bool = False
+    function: Callable, return_type: DataType | str, *, vectorized: bool = False, skip_nulls: bool = True
 ) -> Callable[..., Column]:
     """Turns ``function`` into one that takes and returns columns, for use as a predicate, mapper or sort key.
 
     Rows reach Python in Arrow batches. A ``vectorized`` function is called once per batch with a pandas Series
-    for each argument; any other is called with plain values. Neither sees a null: a row with a null argument
-    gives null, which also keeps integers from turning into floats.
+    for each argument; any other is called with plain values. By default a row with a null argument gives null without
+    a call. Without ``skip_nulls`` every row is passed: nulls as None, or in Arrow-backed Series, whose integers do not
+    turn into floats.
     """
     check_shippable(function)
     spark_type = DataType.fromDDL(return_type) if isinstance(return_type, str) else return_type
     arrow_type = to_arrow_type(spark_type)
 
     def apply(*arguments: pa.Array) -> pa.Array:
+        if not vectorized:
+            return pa.array(list(map(function, *map(python_values, arguments))), arrow_type)
+        series_type = None if skip_nulls else pd.ArrowDtype
+        return pa.array(function(*[argument.to_pandas(types_mapper=series_type) for argument in arguments]), arrow_type)
+
+    def apply_to_complete_rows(*arguments: pa.Array) -> pa.Array:
         present = reduce(pc.and_, [argument.is_valid() for argument in arguments])
         if present.true_count == 0:
             return pa.nulls(len(present), arrow_type)
-        arguments = [argument.filter(present) for argument in arguments]
-        if vectorized:
-            results = function(*[argument.to_pandas() for argument in arguments])
-        else:
-            results = list(map(function, *map(python_values, arguments)))
+        results = apply(*[argument.filter(present) for argument in arguments])
         present = present.to_numpy(zero_copy_only=False)
-        return pa.array(results, arrow_type).take(pa.array(np.cumsum(present) - 1, mask=~present))
+        return results.take(pa.array(np.cumsum(present) - 1, mask=~present))
 
-    return F.arrow_udf(apply, spark_type)
+    return F.arrow_udf(apply_to_complete_rows if skip_nulls else apply, spark_type)

@@ -42,21 +42,26 @@ def fold_by_key(
     value: ColumnOrName,
     start: int = 0,
     *,
+    reducer: Reducer = F.sum,
     slices: int = 1,
     order: ColumnOrName | None = None,
     num_partitions: int | None = None,
 ) -> DataFrame:
-    """Adds each key's values to ``start``, once for every slice that holds a row of the key.
+    """Reduces each key's values with ``start``, which takes part once for every slice that holds a row of the key.
 
     Slices are contiguous, near-equal stretches of the collection in ``order``. They belong to the data, so unlike
-    physical partitions they give the same ``total`` under any layout.
+    physical partitions they give the same ``total`` under any layout. See `totals.fold` for the ``reducer``.
     """
-    if slices == 1:
-        return aggregate_by_key(df, keys, sum_from(value, start).alias("total"), num_partitions=num_partitions)
-    if order is None:
-        raise ValueError("Folding in slices needs the order of the collection")
-    rows = df.select(*columns_named(keys), as_column(value).alias("_value"), as_column(order).alias("_order"))
-    rows = assign_slices(rows, "_order", slices, "_slice")
+    rows = df.select(*columns_named(keys), as_column(value).alias("_value"), F.lit(0).alias("_slice"))
+    if slices != 1:
+        if order is None:
+            raise ValueError("Folding in slices needs the order of the collection")
+        rows = df.select(*columns_named(keys), as_column(value).alias("_value"), as_column(order).alias("_order"))
+        rows = assign_slices(rows, "_order", slices, "_slice")
+    if reducer is not F.sum:
+        by_slice = rows.groupBy(*columns_named(keys), "_slice").agg(reducer(F.col("_value")).alias("_value"))
+        seeded = by_slice.withColumn("_value", F.explode(F.array("_value", F.lit(start))))
+        return reduce_by_key(seeded, keys, "_value", reducer, num_partitions=num_partitions)
     if slices <= 64:
         # One bit per slice spares the second shuffle of a distinct count.
         holding = F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("_slice"))))
@@ -71,17 +76,21 @@ def count_by_value(df: DataFrame, *, num_partitions: int | None = None) -> DataF
     return aggregate_by_key(df, df.columns, F.count("*").alias("n"), num_partitions=num_partitions)
 
 
-def key_statistics(df: DataFrame, keys: Names, value: ColumnOrName) -> DataFrame:
+def key_statistics(df: DataFrame, keys: Names, value: ColumnOrName, *, num_partitions: int | None = None) -> DataFrame:
     """Counts, extremes, mean and spread of each key's values."""
-    return aggregate_by_key(df, keys, *statistics(value))
+    return aggregate_by_key(df, keys, *statistics(value), num_partitions=num_partitions)
 
 
-def distinct_count_by_key(df: DataFrame, keys: Names, value: ColumnOrName) -> DataFrame:
+def distinct_count_by_key(
+    df: DataFrame, keys: Names, value: ColumnOrName, *, num_partitions: int | None = None
+) -> DataFrame:
     """The exact number ``n_distinct`` of each key's non-null values. Spark shuffles by key and value first."""
-    return aggregate_by_key(df, keys, F.count_distinct(value).alias("n_distinct"))
+    return aggregate_by_key(df, keys, F.count_distinct(value).alias("n_distinct"), num_partitions=num_partitions)
 
 
-def first_by_key(df: DataFrame, keys: Names, order: Sequence[Column], count: int = 1) -> DataFrame:
+def first_by_key(
+    df: DataFrame, keys: Names, order: Sequence[Column], count: int = 1, *, num_partitions: int | None = None
+) -> DataFrame:
     """The first ``count`` rows of each key in ``order``, with their ``place`` from 1."""
 
     def keep_first(rows: DataFrame, groups: Names) -> DataFrame:
@@ -93,24 +102,27 @@ def first_by_key(df: DataFrame, keys: Names, order: Sequence[Column], count: int
     if count > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         salted = df.withColumn("_salt", F.pmod(spread(df), F.lit(shuffle_partitions(spark))))
         df = keep_first(salted, [*as_names(keys), "_salt"]).drop("_salt", "place")
-    return keep_first(df, keys)
+    return deliver_in(keep_first(df, keys), num_partitions, keys)
 
 
-def top_values_by_key(df: DataFrame, keys: Names, value: str, count: int) -> DataFrame:
+def top_values_by_key(
+    df: DataFrame, keys: Names, value: str, count: int, *, num_partitions: int | None = None
+) -> DataFrame:
     """The ``count`` largest non-null values of each key. Equal values each take a ``place``."""
     values = df.select(*columns_named(keys), value).where(F.col(value).isNotNull())
-    return first_by_key(values, keys, [F.desc(value)], count)
+    return first_by_key(values, keys, [F.desc(value)], count, num_partitions=num_partitions)
 
 
-def latest_by_key(df: DataFrame, keys: Names, *recency: ColumnOrName) -> DataFrame:
+def latest_by_key(df: DataFrame, keys: Names, *recency: ColumnOrName, num_partitions: int | None = None) -> DataFrame:
     """The row of each key that is greatest in the ``recency`` columns. Null is older than any value."""
-    return first_by_key(df, keys, [as_column(column).desc_nulls_last() for column in recency]).drop("place")
+    order = [as_column(column).desc_nulls_last() for column in recency]
+    return first_by_key(df, keys, order, num_partitions=num_partitions).drop("place")
 
 
-def most_common_by_key(df: DataFrame, keys: Names, value: str) -> DataFrame:
+def most_common_by_key(df: DataFrame, keys: Names, value: str, *, num_partitions: int | None = None) -> DataFrame:
     """The most frequent non-null value of each key with its count ``n``. The smallest wins a tie."""
     counts = count_by_value(df.select(*columns_named(keys), value).where(F.col(value).isNotNull()))
-    return first_by_key(counts, keys, [F.desc("n"), F.asc(value)]).drop("place")
+    return first_by_key(counts, keys, [F.desc("n"), F.asc(value)], num_partitions=num_partitions).drop("place")
 
 
 def group_size_histogram(df: DataFrame, keys: Names) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from keyfold.columns import ColumnOrName, Names, as_column
 from keyfold.operators.sets import union_all
+from keyfold.plans.sizing import deliver_in
 from keyfold.plans.skew import HASH, hash_first
 
 MERGE_GROUPS = 256
@@ -21,13 +22,16 @@ THETA_BITS = 14  # standard error of 0.8% per collection
 QUANTILE_SKETCH_SIZE = 16384  # rank error of 0.03% at 99% confidence
 
 
-def approx_distinct_by_key(df: DataFrame, keys: Names, value: ColumnOrName) -> DataFrame:
+def approx_distinct_by_key(
+    df: DataFrame, keys: Names, value: ColumnOrName, *, num_partitions: int | None = None
+) -> DataFrame:
     """Each key's row count ``n`` and estimated number ``est_distinct`` of different non-null values.
 
     These sketches start as short exact lists, so the many keys with few values stay cheap.
     """
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg(_fingerprint(value), HLL_BITS))
-    return df.groupBy(*hash_first(keys)).agg(F.count("*").alias("n"), estimate.alias("est_distinct")).drop(HASH)
+    estimates = df.groupBy(*hash_first(keys)).agg(F.count("*").alias("n"), estimate.alias("est_distinct"))
+    return deliver_in(estimates.drop(HASH), num_partitions, keys)
 
 
 def approx_overlap(collections: Mapping[str, DataFrame], value: ColumnOrName) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyfold.columns import ColumnOrName, as_column
-from keyfold.functions.aggregates import sum_and_max, sum_from
+from keyfold.functions.aggregates import sum_and_max
 
 Reducer = Callable[[Column], Column]
 
@@ -22,15 +22,20 @@ def reduce_values(df: DataFrame, value: ColumnOrName, reducer: Reducer = F.sum)
     return require(reduced, F.col("_rows") > 0, "Cannot reduce an empty collection").drop("_rows")
 
 
-def fold(df: DataFrame, value: ColumnOrName, start: int = 0, slices: int | None = None) -> DataFrame:
-    """Adds all values to ``start``, giving a ``total`` even for an empty input.
+def fold(
+    df: DataFrame, value: ColumnOrName, start: int = 0, slices: int | None = None, *, reducer: Reducer = F.sum
+) -> DataFrame:
+    """Reduces all values together with ``start``, giving a ``total`` even for an empty input.
 
     With ``slices``, each of that many slices begins from ``start``, empty or not, and so does the merge of their
-    results. Which row lies in which slice makes no difference to a sum, so the rows are not actually sliced.
+    results. The ``reducer`` is an aggregate, such as a sum, product or maximum, that can also reduce its own results
+    in any order. Which row lies in which slice then makes no difference, so the rows are not actually sliced.
     """
     if slices is not None and slices < 1:
         raise ValueError(f"slices must be at least 1, not {slices}")
-    return df.agg(sum_from(value, start * (1 + (slices or 0))).alias("total"))
+    reduced = df.agg(reducer(as_column(value)).alias("_value"))
+    operands = F.concat(F.array("_value"), F.array_repeat(F.lit(start), 1 + (slices or 0)))
+    return reduced.select(F.explode(operands).alias("_value")).agg(reducer(F.col("_value")).alias("total"))
 
 
 def aggregate_sum_max(df: DataFrame, value: ColumnOrName, floor: int | None = 0) -> DataFrame:

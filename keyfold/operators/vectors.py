@@ -6,28 +6,32 @@ from pyspark.sql import functions as F
 from keyfold.columns import ColumnOrName, Names, as_column, columns_named
 from keyfold.functions.aggregates import sum_arrays, sum_from
 from keyfold.operators.totals import require
+from keyfold.plans.sizing import deliver_in
 
 # Positions summed side by side in one row. This takes one hash lookup per block instead of one per element.
 BLOCK_WIDTH = 16
 
 
-def sum_vectors_by_key(df: DataFrame, keys: Names, vector: ColumnOrName) -> DataFrame:
+def sum_vectors_by_key(
+    df: DataFrame, keys: Names, vector: ColumnOrName, *, num_partitions: int | None = None
+) -> DataFrame:
     """Each key's number ``n`` of non-null arrays and their ``sums``, as long as the shortest of them.
 
     Arrays of any length are summed in blocks before the shuffle. Only the finished sums of a key meet in one row.
     """
-    keys = columns_named(keys)
-    rows = df.select(*keys, as_column(vector).alias("_vector")).where(F.col("_vector").isNotNull())
+    key_columns = columns_named(keys)
+    rows = df.select(*key_columns, as_column(vector).alias("_vector")).where(F.col("_vector").isNotNull())
     starts = F.sequence(F.lit(0), F.greatest(F.size("_vector") - 1, F.lit(0)), F.lit(BLOCK_WIDTH))
     sums = [sum_from(F.get("_vector", F.col("_start") + offset)) for offset in range(BLOCK_WIDTH)]
     blocks = (
         rows.withColumn("_start", F.explode(starts))
-        .groupBy(*keys, "_start")
+        .groupBy(*key_columns, "_start")
         .agg(F.count("*").alias("_n"), F.min(F.size("_vector")).alias("_length"), F.array(*sums).alias("_sums"))
     )
     # Every array, even an empty one, has a first block, so that block has the full count and the shortest length.
     all_sums = F.flatten(F.sort_array(F.collect_list(F.struct("_start", "_sums")))["_sums"])
-    return blocks.groupBy(*keys).agg(F.max("_n").alias("n"), F.slice(all_sums, 1, F.min("_length")).alias("sums"))
+    totals = [F.max("_n").alias("n"), F.slice(all_sums, 1, F.min("_length")).alias("sums")]
+    return deliver_in(blocks.groupBy(*key_columns).agg(*totals), num_partitions, keys)
 
 
 def reduce_vectors(df: DataFrame, vector: ColumnOrName) -> DataFrame:

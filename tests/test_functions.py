@@ -66,6 +66,19 @@ def test_user_functions_see_no_nulls_and_keep_integers_exact(spark, vectorized):
     assert values_of(frame(spark, rows[:1], "a long, b long"), add("a", "b")) == [None]
 
 
+@pytest.mark.parametrize(
+    "mapper, vectorized",
+    [
+        (lambda name, age: len(name or "") + (age or 0), False),
+        (lambda names, ages: names.fillna("").str.len() + ages.fillna(0), True),
+    ],
+)
+def test_a_mapper_can_fill_in_an_omitted_age(spark, mapper, vectorized):
+    df = frame(spark, [("Ann", None), (None, 2**60 + 1), (None, None), ("Bo", 3)], "name string, age long").coalesce(1)
+    filled = user_function(mapper, "long", vectorized=vectorized, skip_nulls=False)
+    assert values_of(df, filled("name", "age")) == [3, 2**60 + 1, 0, 5]
+
+
 def test_user_functions_take_and_return_records(spark):
     older = user_function(lambda p: {"name": p["name"], "age": p["age"] + 1}, "struct<name:string,age:int>")
     df = frame(spark, [("A", 1), None], "p struct<name:string,age:int>").coalesce(1)

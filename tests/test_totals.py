@@ -42,3 +42,8 @@ def test_sum_and_max(spark):
 @pytest.mark.parametrize("floor, largest", [(0, 0), (None, -1)])
 def test_maximum_of_negative_values(spark, floor, largest):
     assert rows_of(totals.aggregate_sum_max(frame(spark, [-3, -2, -1], "v int"), "v", floor)) == [(-6, largest)]
+
+
+@pytest.mark.parametrize("values, slices, total", [([3, None, 4], None, 24), ([3, 4], 3, 192), ([], 2, 8)])
+def test_a_seeded_fold_by_multiplication(spark, values, slices, total):
+    assert rows_of(totals.fold(frame(spark, values, "v int"), "v", 2, slices, reducer=F.product)) == [(total,)]
