@@ -1,31 +1,35 @@
-"""A caller's own mergeable aggregate, written as plain Python functions.
+"""A caller's own mergeable aggregate, written as Python functions of single values or of whole batches.
 
-Values are added to states within each input partition, and only states are shuffled and merged. A grouped pandas
-function would instead move every row, and hand all rows of a hot key to one task.
+Values are added to states within each input partition, and only states are shuffled. They are merged in two levels, so
+that no task receives the states of a hot key from all partitions. A grouped pandas function would instead move every
+row, and hand all rows of a hot key to one task.
 """
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
-from itertools import groupby, islice, repeat
+from functools import partial
 from typing import Any
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pandas.api.typing import DataFrameGroupBy, SeriesGroupBy
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, DataType, DoubleType, FloatType, StructField, StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from keyfold.columns import ColumnOrName, Names, as_column, as_names, columns_named
 from keyfold.functions.user import check_shippable
 from keyfold.plans.sizing import deliver_in
 from keyfold.plans.skew import hash_first
-from keyfold.values import comparable, python_values
+from keyfold.values import group_numbers, python_values
 
-# A task passes its states on whenever it holds this many, which bounds its memory.
-MAX_OPEN_STATES = 200_000
-_OUTPUT_BATCH_ROWS = 10_000
+# A task reduces its rows in blocks of about this size, which bounds its memory.
+BLOCK_BYTES = 32 << 20
+# Input partitions are dealt into this many sets. The first level merges within each set, and the second across them.
+MERGE_SETS = 1024
 
 
 @dataclass(frozen=True)
@@ -66,78 +70,148 @@ class Combiner:
         fresh = partial(pickle.loads, pickle.dumps(zero))
         return cls(state_type, lambda value: add(fresh(), value), add, merge, fresh)
 
+    def add_groups(self, values: pa.Array, groups: np.ndarray, state_type: pa.DataType) -> pa.Array:
+        """The state of each group of values. Groups are numbered in order of their first value."""
+        return _fold_groups(values, groups, self.create, self.add, state_type)
+
+    def merge_groups(self, states: pa.Array, groups: np.ndarray) -> pa.Array:
+        """One state for each group of states."""
+        return _fold_groups(states, groups, lambda state: state, self.merge, states.type)
+
+
+@dataclass(frozen=True)
+class BatchCombiner:
+    """A mergeable aggregate whose functions are called once per batch, for all keys in it, instead of once per value.
+
+    Both functions take a pandas group-by, over a DataFrame for structs and else over a Series, and return a row or
+    value per group. The columns are backed by Arrow, so integers stay exact beside nulls.
+
+    Attributes:
+        state_type: The Spark type of the state.
+        add: Makes each group's state from its values.
+        merge: Makes each group's state from several of its states.
+        empty: Optionally makes the state of a collection without rows, as for a `Combiner`.
+    """
+
+    state_type: DataType | str
+    add: Callable[[SeriesGroupBy | DataFrameGroupBy], pd.Series | pd.DataFrame]
+    merge: Callable[[SeriesGroupBy | DataFrameGroupBy], pd.Series | pd.DataFrame]
+    empty: Callable[[], Any] | None = None
+
+    def __post_init__(self):
+        check_shippable(self.add, self.merge)
+
+    def add_groups(self, values: pa.Array, groups: np.ndarray, state_type: pa.DataType) -> pa.Array:
+        """The state of each group of values."""
+        return _reduce_groups(values, groups, self.add, state_type)
+
+    def merge_groups(self, states: pa.Array, groups: np.ndarray) -> pa.Array:
+        """One state for each group of states."""
+        return _reduce_groups(states, groups, self.merge, states.type)
+
+
+AnyCombiner = Combiner | BatchCombiner
+
 
 def combine_by_key_with(
-    df: DataFrame, keys: Names, value: ColumnOrName, combiner: Combiner, *, num_partitions: int | None = None
+    df: DataFrame, keys: Names, value: ColumnOrName, combiner: AnyCombiner, *, num_partitions: int | None = None
 ) -> DataFrame:
     """One row per key with its final ``state``."""
     states = _combine(df, as_names(keys), value, combiner, with_total=False)
     return deliver_in(states.drop("is_total"), num_partitions, keys)
 
 
-def combine_with(df: DataFrame, value: ColumnOrName, combiner: Combiner) -> DataFrame:
+def combine_with(df: DataFrame, value: ColumnOrName, combiner: AnyCombiner) -> DataFrame:
     """The ``state`` of the whole collection. An empty one gives the combiner's empty state, or no row without that."""
     return rollup_with(df, [], value, combiner).select("state")
 
 
-def rollup_with(df: DataFrame, keys: Names, value: ColumnOrName, combiner: Combiner) -> DataFrame:
+def rollup_with(df: DataFrame, keys: Names, value: ColumnOrName, combiner: AnyCombiner) -> DataFrame:
     """Each key's ``state`` and, in a row with null keys and ``is_total`` set, the whole collection's, in one pass."""
     return _combine(df, as_names(keys), value, combiner, with_total=True)
 
 
-def _combine(df: DataFrame, keys: list[str], value: ColumnOrName, combiner: Combiner, *, with_total: bool) -> DataFrame:
+def _combine(
+    df: DataFrame, keys: list[str], value: ColumnOrName, combiner: AnyCombiner, *, with_total: bool
+) -> DataFrame:
     state_type = DataType.fromDDL(combiner.state_type) if isinstance(combiner.state_type, str) else combiner.state_type
     group_fields = df.select(F.lit(False).alias("is_total"), *columns_named(keys)).schema.fields
     schema = StructType([*group_fields, StructField("state", state_type)]).toNullable()
-    arrow_schema = to_arrow_schema(schema)
-    create, add, merge = combiner.create, combiner.add, combiner.merge
-    total_group = (True, *[None] * len(keys))
-    plain_keys = not any(isinstance(f.dataType, StructType | ArrayType | FloatType | DoubleType) for f in group_fields)
-    identify = tuple if plain_keys else comparable
-    max_open_states = MAX_OPEN_STATES
-
-    def pass_on(open_states: list[list]) -> Iterator[pa.RecordBatch]:
-        if keys:
-            yield from _to_batches((((False, *key), state) for key, state in open_states), arrow_schema)
-        # The total comes second, because merging may change the states of the keys.
-        if with_total and open_states:
-            yield from _to_batches([(total_group, reduce(merge, (state for _, state in open_states)))], arrow_schema)
+    arrow_schema, block_bytes = to_arrow_schema(schema), BLOCK_BYTES
 
     def add_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        open_states = {}
-        for key, item in _from_batches(batches):
-            entry = open_states.get(identity := identify(key))
-            if entry is not None:
-                entry[1] = add(entry[1], item)
-                continue
-            if len(open_states) >= max_open_states:
-                yield from pass_on(list(open_states.values()))
-                open_states = {}
-            open_states[identity] = [key, create(item)]
-        yield from pass_on(list(open_states.values()))
-
-    def merge_states(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        runs = groupby(_from_batches(batches), key=lambda pair: identify(pair[0]))
-        merged = (reduce(lambda a, b: (a[0], merge(a[1], b[1])), run) for _, run in runs)
-        return _to_batches(merged, arrow_schema)
+        for block in _in_blocks(batches, block_bytes):
+            groups, key_columns = _group_by_leading_columns(block)
+            states = combiner.add_groups(block["_value"], groups, arrow_schema.types[-1])
+            if keys:
+                yield pa.record_batch([pa.repeat(False, len(states)), *key_columns, states], arrow_schema)
+            if with_total:
+                yield _total_row(combiner.merge_groups(states, np.zeros(len(states), int)), arrow_schema)
 
     states = df.select(*columns_named(keys), as_column(value).alias("_value")).mapInArrow(add_values, schema)
+    states = _merged(states.select((F.spark_partition_id() % MERGE_SETS).alias("_set"), "*"), combiner).drop("_set")
     if with_total and combiner.empty:
-        start = pa.Table.from_batches(_to_batches([(total_group, combiner.empty())], arrow_schema))
-        states = states.union(df.sparkSession.createDataFrame(start, schema))
-    groups = schema.names[:-1]
-    in_runs = states.repartition(*columns_named(groups)).sortWithinPartitions(*hash_first(groups))
-    return in_runs.mapInArrow(merge_states, schema)
+        start = _total_row(pa.array([combiner.empty()], arrow_schema.types[-1]), arrow_schema)
+        states = states.union(df.sparkSession.createDataFrame(pa.table(start), schema))
+    return _merged(states, combiner)
 
 
-def _from_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, Any]]:
-    """Each row as its leading columns and its last."""
-    for batch in batches:
-        *leading, last = map(python_values, batch.columns)
-        yield from zip(zip(*leading) if leading else repeat(()), last)
+def _merged(states: DataFrame, combiner: AnyCombiner) -> DataFrame:
+    """Merges the states of rows that agree in all other columns."""
+
+    def merge_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished = []
+        for batch in batches:
+            batch = pa.concat_batches([*unfinished, batch])
+            groups, group_columns = _group_by_leading_columns(batch)
+            merged = pa.record_batch([*group_columns, combiner.merge_groups(batch["state"], groups)], batch.schema)
+            # The last run may go on in the next batch.
+            unfinished = [merged.take([len(merged) - 1])]
+            yield merged[:-1]
+        yield from unfinished
 
+    names = states.columns[:-1]
+    in_runs = states.repartition(*columns_named(names)).sortWithinPartitions(*hash_first(names))
+    return in_runs.mapInArrow(merge_runs, states.schema)
 
-def _to_batches(rows: Iterable[tuple[tuple, Any]], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    rows = ((*leading, last) for leading, last in rows)
-    while chunk := list(islice(rows, _OUTPUT_BATCH_ROWS)):
-        yield pa.record_batch([pa.array(values, field.type) for values, field in zip(zip(*chunk), schema)], schema)
+
+def _in_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    block, size = [], 0
+    for batch in batches:
+        block.append(batch)
+        size += batch.nbytes
+        if size >= block_bytes:
+            yield pa.concat_batches(block)
+            block, size = [], 0
+    if block:
+        yield pa.concat_batches(block)
+
+
+def _group_by_leading_columns(batch: pa.RecordBatch) -> tuple[np.ndarray, list[pa.Array]]:
+    """Each row's group by all columns but the last, and the values of those columns for each group."""
+    groups = group_numbers(batch.columns[:-1], len(batch))
+    first_rows = np.flatnonzero(np.diff(np.maximum.accumulate(groups), prepend=-1))
+    return groups, [column.take(first_rows) for column in batch.columns[:-1]]
+
+
+def _total_row(state: pa.Array, schema: pa.Schema) -> pa.RecordBatch:
+    return pa.record_batch([pa.array([True]), *[pa.nulls(1, kind) for kind in schema.types[1:-1]], state], schema)
+
+
+def _fold_groups(items: pa.Array, groups: np.ndarray, first: Callable, step: Callable, kind: pa.DataType) -> pa.Array:
+    states = []
+    for group, item in zip(groups.tolist(), python_values(items)):
+        if group < len(states):
+            states[group] = step(states[group], item)
+        else:
+            states.append(first(item))
+    return pa.array(states, kind)
+
+
+def _reduce_groups(items: pa.Array, groups: np.ndarray, function: Callable, kind: pa.DataType) -> pa.Array:
+    if pa.types.is_struct(items.type):
+        items = pa.table(items.flatten(), items.type.names)
+    states = function(items.to_pandas(types_mapper=pd.ArrowDtype).groupby(groups)).sort_index()
+    if not pa.types.is_struct(kind):
+        return pa.array(states, kind)
+    return pa.StructArray.from_arrays([pa.array(states[field.name], field.type) for field in kind], fields=list(kind))

@@ -1,10 +1,12 @@
 """Queries that run a caller's own Python functions. They double as examples of how to write such functions."""
 
+import pandas as pd
+from pandas.api.typing import DataFrameGroupBy, SeriesGroupBy
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfold.functions.user import user_function
-from keyfold.operators.combiners import Combiner, rollup_with
+from keyfold.operators.combiners import BatchCombiner, rollup_with
 from keyfold.sources.tables import INT_PAIRS, INTS_B
 
 
@@ -20,10 +22,9 @@ UDF_SCALAR_SQL = "SELECT row_id, v, 10 - v::BIGINT AS gap FROM ints_b WHERE v <
 
 def udaf_combiner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs a hand-written aggregate of sum, count and maximum for each key and for the whole collection."""
-    combiner = Combiner.from_zero(
-        "struct<total:bigint,n:bigint,largest:int>", {"total": 0, "n": 0, "largest": 0}, _add_value, _merge_states
-    )
-    states = rollup_with(INT_PAIRS.read(spark, data_dir), "k", "v", combiner)
+    zeros = {"total": 0, "n": 0, "largest": 0}
+    combiner = BatchCombiner("struct<total:bigint,n:bigint,largest:int>", _add_values, _merge_states, zeros.copy)
+    states = rollup_with(INT_PAIRS.read(spark, data_dir), "k", F.col("v").cast("long"), combiner)
     return states.select(F.when(F.col("is_total"), "table").otherwise("key").alias("scope"), "k", "state.*")
 
 
@@ -34,13 +35,9 @@ FROM int_pairs GROUP BY ROLLUP (k)
 """
 
 
-def _add_value(state: dict, value: int | None) -> dict:
-    state["n"] += 1
-    if value is not None:
-        state["total"] += value
-        state["largest"] = max(state["largest"], value)
-    return state
+def _add_values(values: SeriesGroupBy) -> pd.DataFrame:
+    return pd.DataFrame({"total": values.sum(), "n": values.size(), "largest": values.max().fillna(0).clip(lower=0)})
 
 
-def _merge_states(a: dict, b: dict) -> dict:
-    return {"total": a["total"] + b["total"], "n": a["n"] + b["n"], "largest": max(a["largest"], b["largest"])}
+def _merge_states(states: DataFrameGroupBy) -> pd.DataFrame:
+    return states.agg({"total": "sum", "n": "sum", "largest": "max"})

@@ -25,3 +25,16 @@ def comparable(value: Any) -> tuple:
     if value is None:
         return (0,)
     return (2,) if isinstance(value, float) and math.isnan(value) else (1, value)
+
+
+def group_numbers(columns: list[pa.Array], n_rows: int) -> np.ndarray:
+    """Numbers the different rows of ``columns`` from 0 in order of appearance, grouping them as Spark does."""
+    groups = np.zeros(n_rows, np.int64)
+    for column in columns:
+        if pa.types.is_nested(column.type) or pa.types.is_floating(column.type):
+            known = {}
+            numbers = np.array([known.setdefault(comparable(value), len(known)) for value in column.to_pylist()], int)
+        else:
+            numbers = column.dictionary_encode(null_encoding="encode").indices.to_numpy()
+        groups = pa.array(groups * n_rows + numbers).dictionary_encode().indices.to_numpy().astype(np.int64)
+    return groups

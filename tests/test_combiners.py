@@ -3,12 +3,19 @@ import operator
 import threading
 
 import pytest
+from pyspark import TaskContext
 
 from keyfold.functions.user import UnshippableFunctionError
 from keyfold.operators import combiners
-from keyfold.operators.combiners import Combiner, combine_by_key_with, combine_with, rollup_with
+from keyfold.operators.combiners import BatchCombiner, Combiner, combine_by_key_with, combine_with, rollup_with
 from keyfold.sources.readers import inclusive_range
-from tests.support import assert_same_bag, frame, plan_of, rows_of, shuffles_in
+from tests.support import assert_same_bag, frame, plan_of, rows_of, session_settings, shuffles_in
+
+
+@pytest.fixture
+def tiny_batches(spark):
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
+        yield
 
 
 def gathering():
@@ -34,7 +41,7 @@ def test_the_state_may_differ_from_the_value_type(spark):
     )
     pairs = frame(spark, [("A", 1), ("B", 1), ("A", 1), ("A", 2), ("B", 3)], "k string, v int")
     states = combine_by_key_with(pairs, "k", "v", sum_and_count)
-    assert shuffles_in(states) == 1 and plan_of(states).index("Exchange") < plan_of(states).index("add_values")
+    assert shuffles_in(states) == 2 and plan_of(states).rindex("Exchange") < plan_of(states).index("add_values")
     assert_same_bag(states, [("A", (4, 3)), ("B", (4, 2))])
 
 
@@ -52,15 +59,43 @@ def test_whole_collection(spark):
     assert rows_of(combine_with(frame(spark, [], "v int"), "v", sum_and_max)) == [([0, 0],)]
 
 
-@pytest.mark.parametrize("max_open_states", [2, 1000])
-def test_mutable_states_survive_being_passed_on_early(spark, monkeypatch, max_open_states):
-    monkeypatch.setattr(combiners, "MAX_OPEN_STATES", max_open_states)
+@pytest.mark.parametrize("block_bytes", [2, 10_000])
+def test_mutable_states_survive_being_passed_on_early(spark, monkeypatch, tiny_batches, block_bytes):
+    monkeypatch.setattr(combiners, "BLOCK_BYTES", block_bytes)
     rows = [([None, "a", "b", "c", "d"][n % 5], 2**60 + n) for n in range(60)]
     states = rows_of(rollup_with(frame(spark, rows, "k string, v long").coalesce(2), "k", "v", gathering()))
     expected = [(False, key, [v for k, v in rows if k == key]) for key in {k for k, _ in rows}]
     assert_same_bag([(*row[:2], sorted(row[2])) for row in states], [*expected, (True, None, [v for _, v in rows])])
 
 
+def test_a_batch_combiner_is_called_once_for_all_keys_of_a_block(spark, tiny_batches):
+    def add(values):
+        return values.agg(total="sum").assign(rows_in_call=len(values.obj))
+
+    combiner = BatchCombiner("total long, rows_in_call long", add, lambda states: states.sum())
+    rows = [([None, "a", "b"][n % 3], None if n % 4 == 0 else 2**55 + n) for n in range(60)]
+    states = rollup_with(frame(spark, rows, "k string, v long").coalesce(1), "k", "v", combiner)
+    totals = {key: sum(v or 0 for k, v in rows if k == key) for key in (None, "a", "b")}
+    by_key = [(False, key, (total, 60)) for key, total in totals.items()]
+    assert_same_bag(states, [*by_key, (True, None, (sum(totals.values()), 180))])
+
+
+def test_no_task_merges_the_states_of_one_group_from_all_partitions(spark, monkeypatch):
+    """A state counts the states that went into it since it last changed stages, and remembers the most."""
+
+    def merge(a, b):
+        stage = TaskContext.get().stageId()
+        merged = sum(state["merged"] if state["stage"] == stage else 1 for state in (a, b))
+        return {"stage": stage, "merged": merged, "most": max(merged, a["most"], b["most"]), "n": a["n"] + b["n"]}
+
+    monkeypatch.setattr(combiners, "MERGE_SETS", 6)
+    tracing = Combiner(
+        "stage int, merged int, most int, n int", lambda _: {"stage": -1, "merged": 0, "most": 0, "n": 1}, None, merge
+    )
+    states = rollup_with(spark.range(36, numPartitions=36).selectExpr("'hot' AS k", "id"), "k", "id", tracing)
+    assert rows_of(states.select("state.most", "state.n")) == [(6, 36)] * 2
+
+
 def test_nested_and_floating_keys_group_as_in_spark(spark):
     keys = [(None, 0.0), (None, -0.0), ((None, None), 1.0), (("a", []), 1.0)] + [(("a", [1]), math.nan)] * 2
     df = frame(spark, [(*key, 1) for key in keys * 2], "k struct<s:string,a:array<int>>, x double, v int").coalesce(3)
