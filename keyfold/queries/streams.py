@@ -2,6 +2,7 @@
 
 Each processes all files that have arrived and returns its stored result. Called again with the same ``output``
 folder, it reads only the files that are new. Without one, it starts afresh in the shared checkpoint folder.
+With ``files_per_batch``, a backlog is taken in several batches, so that a stop repeats only the last of them.
 """
 
 from datetime import timedelta
@@ -22,29 +23,36 @@ from keyfold.streaming.joins import enrich_from_table, join_streams
 from keyfold.streaming.runtime import read_stream
 
 
-def stream_combine_by_key(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_combine_by_key(
+    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Keeps each key's sum and row count up to date."""
     folder = output or new_folder(spark, "key-totals")
-    return keep_aggregates(_stream(spark, data_dir, INT_PAIRS), folder, "k", *sum_and_count("v")).catch_up()
+    pairs = _stream(spark, data_dir, INT_PAIRS, files_per_batch)
+    return keep_aggregates(pairs, folder, "k", *sum_and_count("v")).catch_up()
 
 
 STREAM_COMBINE_BY_KEY_SQL = COMBINE_BY_KEY_SQL
 
 
-def stream_count_by_value(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_count_by_value(
+    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Keeps the count of each different person up to date."""
     folder = output or new_folder(spark, "person-counts")
-    people = _stream(spark, data_dir, PEOPLE).select(*person_fields())
+    people = _stream(spark, data_dir, PEOPLE, files_per_batch).select(*person_fields())
     return keep_aggregates(people, folder, people.columns, F.count("*").alias("n")).catch_up()
 
 
 STREAM_COUNT_BY_VALUE_SQL = "SELECT name, coalesce(age, 0) AS age, count(*) AS n FROM people GROUP BY ALL"
 
 
-def stream_union_sum_max(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_union_sum_max(
+    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Keeps the count, sum and maximum of the three bags together up to date, each starting from 0."""
     folder = output or new_folder(spark, "bag-totals")
-    values = union_all(*[_stream(spark, data_dir, bag) for bag in INT_BAGS])
+    values = union_all(*[_stream(spark, data_dir, bag, files_per_batch) for bag in INT_BAGS])
     return keep_aggregates(values, folder, [], F.count("*").alias("n"), *sum_and_max("v")).catch_up()
 
 
@@ -54,10 +62,12 @@ FROM (FROM ints_a UNION ALL FROM ints_b UNION ALL FROM ints_c)
 """
 
 
-def stream_daily_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_daily_totals(
+    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Keeps each key's sum and row count per UTC day of event time. Late rows update the day they belong to."""
     folder = output or new_folder(spark, "daily-totals")
-    return keep_daily_totals(_stream(spark, data_dir, INT_PAIRS), folder, "k", "ts", "v").catch_up()
+    return keep_daily_totals(_stream(spark, data_dir, INT_PAIRS, files_per_batch), folder, "k", "ts", "v").catch_up()
 
 
 STREAM_DAILY_TOTALS_SQL = """
@@ -66,22 +76,26 @@ FROM int_pairs WHERE ts IS NOT NULL GROUP BY ALL
 """
 
 
-def stream_distinct(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_distinct(
+    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Passes on each pair exactly once, however often and however late it is delivered again."""
     folder = output or new_folder(spark, "distinct-pairs")
-    return pass_on_once(_stream(spark, data_dir, INT_PAIRS).drop("load_day"), folder, "pair_id").catch_up()
+    pairs = _stream(spark, data_dir, INT_PAIRS, files_per_batch).drop("load_day")
+    return pass_on_once(pairs, folder, "pair_id").catch_up()
 
 
 STREAM_DISTINCT_SQL = "SELECT DISTINCT pair_id, k, v, ts AT TIME ZONE 'UTC' AS ts FROM int_pairs"
 
 
-def stream_join_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_join_table(
+    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Adds the stored flags of its key to each arriving pair, and keeps the pairs that have none."""
     folder = output or new_folder(spark, "flagged-pairs")
-    pairs = _stream(spark, data_dir, INT_PAIRS).select("pair_id", "k", "v")
+    pairs = _stream(spark, data_dir, INT_PAIRS, files_per_batch).select("pair_id", "k", "v")
     flags = FLAG_PAIRS.read(spark, data_dir).select("k", "w")
-    so_far = spark.read.schema(INT_PAIRS.schema).parquet(INT_PAIRS.path(data_dir))
-    enriched = enrich_from_table(pairs, flags, folder, "k", typical_rows=so_far).catch_up()
+    enriched = enrich_from_table(pairs, flags, folder, "k", typical_rows=_pairs_so_far(spark, data_dir)).catch_up()
     return enriched.select("pair_id", "k", "v", "w", "has_right")
 
 
@@ -91,16 +105,24 @@ FROM int_pairs p LEFT JOIN flag_pairs f ON p.k IS NOT DISTINCT FROM f.k
 """
 
 
-def stream_join_streams(spark: SparkSession, data_dir: str, output: str | None = None, hours: int = 24) -> DataFrame:
+def stream_join_streams(
+    spark: SparkSession, data_dir: str, output: str | None = None, hours: int = 24, files_per_batch: int | None = None
+) -> DataFrame:
     """Pairs arriving integers and arriving flags of one key that arose at most ``hours`` apart."""
     folder = output or new_folder(spark, "near-pairs")
-    pairs, flags = _stream(spark, data_dir, INT_PAIRS).drop("load_day"), _stream(spark, data_dir, FLAG_PAIRS)
-    near = join_streams(pairs, flags, folder, "k", "ts", timedelta(hours=hours)).catch_up()
+    pairs = _stream(spark, data_dir, INT_PAIRS, files_per_batch).drop("load_day")
+    flags = _stream(spark, data_dir, FLAG_PAIRS, files_per_batch)
+    so_far = _pairs_so_far(spark, data_dir)
+    near = join_streams(pairs, flags, folder, "k", "ts", timedelta(hours=hours), typical_rows=so_far).catch_up()
     return near.select("pair_id", "flag_id", "k", "v", "w")
 
 
 STREAM_JOIN_STREAMS_SQL = JOIN_WITHIN_TIME_SQL
 
 
-def _stream(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    return read_stream(spark, table.path(data_dir), table.schema)
+def _stream(spark: SparkSession, data_dir: str, table: Table, files_per_batch: int | None) -> DataFrame:
+    return read_stream(spark, table.path(data_dir), table.schema, files_per_batch)
+
+
+def _pairs_so_far(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.schema(INT_PAIRS.schema).parquet(INT_PAIRS.path(data_dir))

@@ -8,29 +8,12 @@ import re
 import uuid
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from keyfold.columns import is_integer
 from keyfold.sources.files import hadoop_path, matching_paths
 from keyfold.sources.writers import write_table
 
-_MARKER = re.compile(
-    r"(?P<path>.*/(?P<kind>[a-z]+)_(?P<number>-?\d+)_[0-9a-f]+)/_COMMITTED(_(?P<low>-?\d+)_(?P<high>-?\d+))?"
-)
-
-
-class Span(NamedTuple):
-    """The least and the greatest of some integers."""
-
-    low: int
-    high: int
-
-    def widened(self, margin: int) -> "Span":
-        return Span(self.low - margin, self.high + margin)
-
-    def overlaps(self, other: "Span") -> bool:
-        return self.low <= other.high and other.low <= self.high
+_MARKER = re.compile(r"(?P<path>.*/(?P<kind>[a-z]+)_(?P<number>-?\d+)_[0-9a-f]+)/_COMMITTED")
 
 
 class Commit(NamedTuple):
@@ -39,33 +22,18 @@ class Commit(NamedTuple):
     number: int
     kind: str
     path: str
-    span: Span | None
-
-
-def span_of(df: DataFrame, value: Column) -> Span | None:
-    """The span of an integer column, or None if it has no value."""
-    if not is_integer(df, value):
-        raise TypeError(f"A span needs integers, which {value} does not hold")
-    low, high = df.agg(F.min(value), F.max(value)).first()
-    return None if low is None else Span(low, high)
 
 
-def commit(rows: DataFrame, root: str, kind: str, number: int, indexed_by: Column | None = None) -> Commit:
-    """Writes ``rows`` under ``root``. The marker's name records the span of ``indexed_by``, if that is given."""
+def commit(rows: DataFrame, root: str, kind: str, number: int) -> Commit:
+    """Writes ``rows`` to a new folder under ``root``."""
     path = f"{root.rstrip('/')}/{kind}_{number}_{uuid.uuid4().hex}"
-    written = write_table(rows, path)
-    span = None if indexed_by is None else span_of(written, indexed_by)
-    name = "_COMMITTED" if span is None else f"_COMMITTED_{span.low}_{span.high}"
-    file_system, marker = hadoop_path(rows.sparkSession, f"{path}/{name}")
+    write_table(rows, path)
+    file_system, marker = hadoop_path(rows.sparkSession, f"{path}/_COMMITTED")
     file_system.create(marker).close()
-    return Commit(number, kind, path, span)
+    return Commit(number, kind, path)
 
 
 def list_commits(spark: SparkSession, root: str) -> list[Commit]:
     """The complete folders under ``root``, in ascending number."""
-    markers = map(_MARKER.fullmatch, matching_paths(spark, f"{root.rstrip('/')}/*/_COMMITTED*"))
-    return sorted(
-        Commit(int(m["number"]), m["kind"], m["path"], Span(int(m["low"]), int(m["high"])) if m["low"] else None)
-        for m in markers
-        if m
-    )
+    markers = map(_MARKER.fullmatch, matching_paths(spark, f"{root.rstrip('/')}/*/_COMMITTED"))
+    return sorted(Commit(int(marker["number"]), marker["kind"], marker["path"]) for marker in markers if marker)

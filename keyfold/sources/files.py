@@ -1,6 +1,8 @@
 """File listings through Hadoop, so that any path Spark can read works here too."""
 
+import re
 from itertools import islice
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -18,6 +20,11 @@ def matching_paths(spark: SparkSession, pattern: str, limit: int | None = None)
     return [status.getPath().toString() for status in islice(file_system.globStatus(location) or [], limit)]
 
 
+def literal_path(uri: str) -> str:
+    """A file's address as a path for Spark's readers, in which no character has a meaning as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+
+
 def stored_bytes(spark: SparkSession, path: str) -> int:
     """The size of all files under ``path``."""
     file_system, location = hadoop_path(spark, path)

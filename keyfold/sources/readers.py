@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-Schema = StructType | str
-
+from keyfold.sources.footers import check_stored_schema
 
-class SchemaMismatchError(ValueError):
-    """A stored collection does not have the declared columns."""
+Schema = StructType | str
 
 
 def as_schema(schema: Schema) -> StructType:
@@ -21,28 +19,14 @@ def as_schema(schema: Schema) -> StructType:
 def read_table(spark: SparkSession, path: str, schema: Schema, file_format: str = "parquet") -> DataFrame:
     """Reads the declared columns of a Parquet or ORC collection.
 
-    Spark alone would fill a missing column with nulls. This raises `SchemaMismatchError` instead, before any row
-    is read, and does the same for a column stored with another type.
+    Spark alone would fill a missing column with nulls. This raises `footers.SchemaMismatchError` instead, before any
+    row is read, if any file lacks a column or stores it with another type.
     """
     schema = as_schema(schema)
     check_stored_schema(spark, path, schema, file_format)
     return spark.read.schema(schema).format(file_format).load(path)
 
 
-def check_stored_schema(spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet") -> None:
-    """Compares ``schema`` with a file footer of the collection. Extra stored columns and nullability are ignored."""
-    stored = dict(spark.read.format(file_format).load(path).dtypes)
-    problems = []
-    for field in schema:
-        declared = field.dataType.simpleString()
-        if field.name not in stored:
-            problems.append(f"column {field.name} is missing")
-        elif stored[field.name] != declared:
-            problems.append(f"column {field.name} is stored as {stored[field.name]}, not {declared}")
-    if problems:
-        raise SchemaMismatchError(f"{path}: {'; '.join(problems)}")
-
-
 def from_rows(spark: SparkSession, rows: Iterable, schema: Schema) -> DataFrame:
     """Distributes literal rows. Under a one-column schema each item is that column's value, even a list."""
     schema = as_schema(schema)

@@ -1,5 +1,5 @@
 """The keyed operators over streams, with Structured Streaming.
 
 Every job keeps its result and its checkpoint in one folder. Started again on that folder, it carries on where it
-stopped, and no row is lost or counted twice. By default no row is ever too late.
+stopped, and no row is lost or counted twice. No row is ever too late.
 """

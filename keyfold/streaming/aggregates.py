@@ -1,14 +1,13 @@
 """Aggregates that are kept up to date over a stream."""
 
 from collections.abc import Callable
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyfold.columns import ColumnOrName, Names, as_names, columns_named
 from keyfold.functions.aggregates import sum_and_count
-from keyfold.functions.numbers import microseconds, utc_day
+from keyfold.functions.numbers import utc_day
 from keyfold.sources.keyed_table import KeyedTable
 from keyfold.sources.readers import no_rows
 from keyfold.streaming.runtime import StreamJob
@@ -23,18 +22,13 @@ def keep_aggregates(stream: DataFrame, folder: str, keys: Names, *aggregates: Co
     return _keep_current(stream, folder, keys, lambda rows: rows.groupBy(*columns_named(keys)).agg(*aggregates))
 
 
-def keep_daily_totals(
-    stream: DataFrame, folder: str, keys: Names, time: str, value: ColumnOrName, close_after: timedelta | None = None
-) -> StreamJob:
+def keep_daily_totals(stream: DataFrame, folder: str, keys: Names, time: str, value: ColumnOrName) -> StreamJob:
     """Keeps ``total`` and ``n`` per key and UTC ``event_day``. Rows without a time are left out.
 
-    By default a row updates its own day however late it is, so the state grows with the days. Where lateness has a
-    known bound, ``close_after`` frees a day's state that long after its end; later rows for it are then ignored.
+    A row updates its own day however late it is, so the state grows with the days.
     """
 
     def totals(rows: DataFrame) -> DataFrame:
-        if close_after is not None:
-            rows = rows.withWatermark(time, f"{microseconds(close_after)} microseconds")
         days = rows.groupBy(F.window(time, "1 day"), *columns_named(keys)).agg(*sum_and_count(value))
         return days.select(utc_day("window.start").alias("event_day"), *columns_named(keys), "total", "n")
 

@@ -1,36 +1,13 @@
 """Turning at-least-once delivery into exactly-once."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from keyfold.columns import is_integer
-from keyfold.plans.sizing import is_small
-from keyfold.sources.append_log import AppendLog
-from keyfold.sources.commits import span_of
-from keyfold.streaming.runtime import StreamJob
+from keyfold.streaming.runtime import StreamJob, append_to_parquet
 
 
 def pass_on_once(stream: DataFrame, folder: str, row_id: str) -> StreamJob:
-    """Appends each row to the result the first time that its ``row_id``, which is never null, arrives.
+    """Appends each row to the result the first time that its ``row_id`` arrives.
 
-    A copy may come at any time, so no id can be forgotten. Instead of keeping every id in executor state, each batch
-    is checked against the id column of the result itself. Integer ids that rise over time work best, because stored
-    batches whose ids do not overlap the new one's are skipped.
+    A copy may come at any time, so Spark's state store keeps every id. A batch looks up only its own.
     """
-    index = F.col(row_id) if is_integer(stream, row_id) else F.lit(0)
-    result = AppendLog(stream.sparkSession, f"{folder}/result", stream.schema, indexed_by=index)
-
-    def store(rows: DataFrame, batch: int) -> None:
-        # An aggregate per id collapses copies before the shuffle, and Spark cannot move the join below it.
-        fresh = rows.groupBy(row_id).agg(F.first(F.struct("*")).alias("row")).select("row.*")
-        span = span_of(rows, index) if result.batches() else None
-        seen = result.read_span(span, before=batch) if span else None
-        if seen is not None:
-            ids = rows.select(row_id)
-            if is_small(ids):
-                # Spark broadcasts the ids, so the history is filtered where it lies instead of being shuffled.
-                seen = seen.join(ids, row_id, "semi")
-            fresh = fresh.join(seen, row_id, "anti").select(rows.columns)
-        result.append(fresh, batch)
-
-    return StreamJob(stream.sparkSession, folder, stream.writeStream.foreachBatch(store), result.read)
+    return append_to_parquet(stream.dropDuplicates([row_id]), folder)

@@ -1,66 +1,69 @@
-"""Joining a stream with a table or with another stream. Null keys match, as in the batch joins."""
+"""Joining a stream with a table or with another stream. Null keys match, as in the batch joins.
+
+A stream cannot be sampled, so its hot keys are taken from ``typical_rows``, such as its files so far. While there are
+no such rows, any key may turn out hot, and all keys are split into ``BLIND_PIECES``.
+"""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyfold.columns import Names
-from keyfold.functions.numbers import microseconds
+from keyfold.columns import Names, as_names
 from keyfold.operators.joins import join, join_within
-from keyfold.operators.sets import union_all
 from keyfold.plans.sizing import is_small
-from keyfold.plans.skew import find_hot_keys
-from keyfold.sources.append_log import AppendLog
-from keyfold.streaming.runtime import StreamJob
+from keyfold.plans.skew import CELL, HOT_HASH, LEFT_PIECES, find_hot_keys, salt_left, with_common_key_types
+from keyfold.sources.commits import commit, list_commits
+from keyfold.sources.readers import no_rows
+from keyfold.streaming.runtime import StreamJob, append_to_parquet
+
+BLIND_PIECES = 8
 
 
 def enrich_from_table(
     stream: DataFrame, table: DataFrame, folder: str, keys: Names, *, typical_rows: DataFrame | None = None
 ) -> StreamJob:
-    """Appends the left join of a stream with a table at rest to a Parquet folder. The job holds no state.
+    """Appends the left join of a stream with a table at rest to a Parquet folder.
 
-    If the table is too large to broadcast, the keys that are hot in ``typical_rows``, such as the stream's files so
-    far, are split over many tasks.
+    The job holds no state, so a table that is too large to broadcast is split by the hot keys of each start.
     """
-    spark = stream.sparkSession
-    hot = None if typical_rows is None or is_small(table) else find_hot_keys(typical_rows, keys)
-    joined = join(stream, table, keys, "left", left_hot=hot)
-    path = f"{folder}/result"
-    writer = joined.writeStream.format("parquet").option("path", path)
-    return StreamJob(spark, folder, writer, lambda: spark.read.schema(joined.schema).parquet(path))
+    if is_small(table):
+        return append_to_parquet(join(stream, table, keys, "left"), folder)
+    stream, table = _salted(stream, table, keys, _plan_pieces(stream, keys, typical_rows))
+    return append_to_parquet(join(stream, table, [*as_names(keys), CELL], "left").drop(CELL), folder)
 
 
 def join_streams(
-    left: DataFrame, right: DataFrame, folder: str, keys: Names, time: str, tolerance: timedelta
+    left: DataFrame,
+    right: DataFrame,
+    folder: str,
+    keys: Names,
+    time: str,
+    tolerance: timedelta,
+    *,
+    typical_rows: DataFrame | None = None,
 ) -> StreamJob:
     """Appends each pair of rows with the same key and a ``time`` at most ``tolerance`` apart, as `join_within` does.
 
-    A partner may come at any time, so no row can be forgotten. Spark's own stream join would hold both streams in
-    executor state, with each key in one partition for good. Here they are kept as Parquet, and each batch is joined
-    with the stretch of the other side's history that it can reach, with hot keys split as they occur.
+    A partner may come at any time, so Spark's state store keeps both streams, by key, period and salt. The left rows
+    of a hot key are spread over several salts, and its right rows copied to all of them. Stored rows cannot move, so
+    the first start fixes the salts of each key for good, and saves them in the job's folder.
     """
     spark = left.sparkSession
-    reach = microseconds(tolerance)
-    left_log = AppendLog(spark, f"{folder}/left", left.schema, indexed_by=F.unix_micros(time))
-    right_log = AppendLog(spark, f"{folder}/right", right.schema, indexed_by=F.unix_micros(time))
-    result = AppendLog(spark, f"{folder}/result", join_within(left, right, keys, time, tolerance).schema)
+    saved = list_commits(spark, f"{folder}/salts")
+    saved = saved[0] if saved else commit(_plan_pieces(left, keys, typical_rows), f"{folder}/salts", "pieces", 0)
+    left, right = _salted(left, right, keys, spark.read.parquet(saved.path))
+    return append_to_parquet(join_within(left, right, [*as_names(keys), CELL], time, tolerance).drop(CELL), folder)
 
-    def store(rows: DataFrame, batch: int) -> None:
-        new_left = left_log.append(rows.where(F.col("left").isNotNull()).select("left.*"), batch)
-        new_right = right_log.append(rows.where(F.col("right").isNotNull()).select("right.*"), batch)
-        # A pair is formed by the batch that brings its later row. If both are new, the left row forms it.
-        sides = []
-        if new_left.span:
-            sides.append((left_log.read([new_left]), right_log.read_span(new_left.span.widened(reach), batch + 1)))
-        if new_right.span:
-            sides.append((left_log.read_span(new_right.span.widened(reach), batch), right_log.read([new_right])))
-        pairs = [join_within(a, b, keys, time, tolerance) for a, b in sides if a is not None and b is not None]
-        if pairs:
-            result.append(union_all(*pairs), batch)
 
-    def tagged(stream: DataFrame, side: str) -> DataFrame:
-        return stream.where(F.col(time).isNotNull()).select(F.struct("*").alias(side))
+def _plan_pieces(stream: DataFrame, keys: Names, typical_rows: DataFrame | None) -> DataFrame:
+    """The pieces of each hot key, and under a null hash those of all other keys."""
+    spark = stream.sparkSession
+    typical_rows = no_rows(spark, stream.schema) if typical_rows is None else typical_rows
+    others = spark.range(1).select(F.lit(None), F.lit(BLIND_PIECES if typical_rows.isEmpty() else 1))
+    return find_hot_keys(typical_rows, keys).union(others).coalesce(1)
+
 
-    both = tagged(left, "left").unionByName(tagged(right, "right"), allowMissingColumns=True)
-    return StreamJob(spark, folder, both.writeStream.foreachBatch(store), result.read)
+def _salted(left: DataFrame, right: DataFrame, keys: Names, pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
+    other_pieces = pieces.where(F.isnull(HOT_HASH)).first()[LEFT_PIECES]
+    return salt_left(*with_common_key_types(left, right, keys), keys, pieces, other_pieces)

@@ -9,16 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from keyfold.sources.files import hadoop_path, matching_paths
-from keyfold.sources.readers import Schema, as_schema, check_stored_schema
+from keyfold.sources.footers import check_stored_schema, with_checked_files
+from keyfold.sources.readers import Schema, as_schema
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 # RocksDB lets state outgrow executor memory. Each batch then saves only its changes, and skips a row count that
-# would cost one more lookup per key.
+# would cost one more lookup per key. A join keeps one store per partition instead of four.
 STATE_STORE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 _STARTING = threading.Lock()
 
@@ -26,7 +27,8 @@ _STARTING = threading.Lock()
 def read_stream(spark: SparkSession, path: str, schema: Schema, files_per_batch: int | None = None) -> DataFrame:
     """Reads a Parquet folder as a stream of the files that appear in it, or a single file as a stream of one.
 
-    Files that are there already must have the declared columns.
+    Every file must have the declared columns. Those that are there already are checked now, and later ones when they
+    are read.
     """
     schema = as_schema(schema)
     file_system, location = hadoop_path(spark, path)
@@ -38,9 +40,11 @@ def read_stream(spark: SparkSession, path: str, schema: Schema, files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # By default Spark would skip a file whose modification time is a week behind the newest.
     reader = reader.option("maxFileAge", "36500d")
+    if not is_file:
+        return with_checked_files(reader.parquet(path), schema)
     # A stream's path must be a folder or a pattern.
     folder, slash, name = path.rpartition("/")
-    return reader.parquet(f"{folder}{slash}{{{name}}}" if is_file else path)
+    return reader.parquet(f"{folder}{slash}{{{name}}}")
 
 
 @dataclass(frozen=True)
@@ -55,13 +59,14 @@ class StreamJob:
     def start(self, **trigger) -> StreamingQuery:
         """Starts the job in the background with a trigger such as ``processingTime="10 minutes"``.
 
-        The ``STATE_STORE_DEFAULTS`` apply where the session has no setting of its own.
+        The ``STATE_STORE_DEFAULTS`` apply unless the session has its own setting, or its own kind of state store.
         """
         writer = self.writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger)
         # A query copies the session's settings as it starts, so the session itself can be left as it was.
         with _STARTING, ExitStack() as restore:
+            uses_rocksdb = self.spark.conf.get(STATE_STORE, None) in (None, STATE_STORE_DEFAULTS[STATE_STORE])
             for name, value in STATE_STORE_DEFAULTS.items():
-                if self.spark.conf.get(name, None) is None:
+                if uses_rocksdb and self.spark.conf.get(name, None) is None:
                     self.spark.conf.set(name, value)
                     restore.callback(self.spark.conf.unset, name)
             return writer.start()
@@ -74,3 +79,10 @@ class StreamJob:
         finally:
             query.stop()
         return self.result()
+
+
+def append_to_parquet(stream: DataFrame, folder: str) -> StreamJob:
+    """A job that appends a stream to ``<folder>/result``, where any Spark reader finds each row exactly once."""
+    spark, path = stream.sparkSession, f"{folder}/result"
+    writer = stream.writeStream.format("parquet").option("path", path)
+    return StreamJob(spark, folder, writer, lambda: spark.read.schema(stream.schema).parquet(path))

@@ -1,15 +1,17 @@
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.orc
+import pyarrow.parquet
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrameReader
 
 from keyfold.operators.ordering import sort_by
-from keyfold.sources import keyed_table
-from keyfold.sources.append_log import AppendLog
-from keyfold.sources.commits import Span
+from keyfold.sources import footers, keyed_table
+from keyfold.sources.footers import SchemaMismatchError
 from keyfold.sources.keyed_table import KeyedTable
-from keyfold.sources.readers import SchemaMismatchError, from_rows, inclusive_range, read_table
+from keyfold.sources.readers import from_rows, inclusive_range, read_table
 from keyfold.sources.writers import write_lines, write_table
 from tests.odd_tables import TEXTS, TIMES
 from tests.support import assert_same_bag, frame, rows_of
@@ -56,6 +58,45 @@ def test_a_wrong_declaration_fails_before_reading(spark, odd_dir, schema, proble
         read_table(spark, str(odd_dir / "keyed_people.parquet"), schema)
 
 
+PERSONS = "id long, person struct<age:long,name:string>"
+WRITERS = {"parquet": pyarrow.parquet.write_table, "orc": pyarrow.orc.write_table}
+
+
+def write_persons(folder, file_format, n_files):
+    for number in range(n_files):
+        rows = [{"id": number, "person": {"age": 1, "name": "A"}}]
+        WRITERS[file_format](pa.Table.from_pylist(rows), folder / f"[{number}] 100%.{file_format}")
+
+
+@pytest.mark.parametrize("file_format, reachable", [("parquet", True), ("orc", True), ("parquet", False)])
+@pytest.mark.parametrize(
+    "row, problem",
+    [
+        ({"id": 9}, "column person is missing"),
+        ({"id": 9, "person": {"name": "A"}}, "column person is stored as struct<name:string>"),
+        ({"id": "9", "person": {"age": 1, "name": "A"}}, "column id is stored as string"),
+    ],
+)
+def test_every_file_must_have_the_declared_columns(spark, tmp_path, monkeypatch, file_format, reachable, row, problem):
+    if not reachable:
+        monkeypatch.setattr(footers, "_stored_types", lambda *_: None)
+    write_persons(tmp_path, file_format, 3)
+    assert read_table(spark, str(tmp_path), PERSONS, file_format).count() == 3
+    WRITERS[file_format](pa.Table.from_pylist([row]), tmp_path / f"[1]odd.{file_format}")
+    with pytest.raises(SchemaMismatchError, match=problem):
+        read_table(spark, str(tmp_path), PERSONS, file_format)
+
+
+def test_the_footers_of_sound_files_are_read_by_executors(spark, tmp_path, monkeypatch):
+    for day in range(3):
+        (tmp_path / f"day={day}").mkdir()
+        write_persons(tmp_path / f"day={day}", "parquet", 10)
+    loaded, load = [], DataFrameReader.load
+    monkeypatch.setattr(DataFrameReader, "load", lambda self, path: loaded.append(path) or load(self, path))
+    assert read_table(spark, str(tmp_path), f"{PERSONS}, day int").count() == 30
+    assert set(loaded) == {str(tmp_path)}
+
+
 def test_an_existing_folder_is_never_replaced(spark, tmp_path):
     (tmp_path / "keep.txt").write_text("kept")
     with pytest.raises(AnalysisException, match="already exists"):
@@ -107,14 +148,3 @@ def test_an_upsert_applies_exactly_once(spark, tmp_path):
 def test_an_upsert_needs_every_column(spark, tmp_path):
     with pytest.raises(AnalysisException, match="UNRESOLVED_COLUMN"):
         KeyedTable(spark, str(tmp_path), "k", "k string, v int").upsert(frame(spark, ["a"], "k string"), 1)
-
-
-def test_a_log_opens_only_the_batches_that_reach_a_span(spark, tmp_path):
-    log = AppendLog(spark, str(tmp_path), "id long", indexed_by=F.col("id"))
-    for number, ids in enumerate([[-9, -1], [5, 20], [], [18, 30]]):
-        log.append(frame(spark, ids, "id long"), number)
-    log.append(frame(spark, [99], "id long"), 1)
-    assert_same_bag(log.read(), [(-9,), (-1,), (5,), (20,), (18,), (30,)])
-    recent = log.read_span(Span(10, 25), before=3)
-    assert rows_of(recent) == [(20,)] and all("batch_1_" in file for file in recent.inputFiles())
-    assert log.read_span(Span(0, 4), before=4) is None
