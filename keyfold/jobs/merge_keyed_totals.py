@@ -1,35 +1,43 @@
 """Merges each day's delivery of pairs into a stored table of totals."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfold.cli import main_for
+from keyfold.functions.aggregates import sum_from
 from keyfold.operators.incremental import StoredTotals
 from keyfold.plans.staging import new_folder
 from keyfold.sources.tables import INT_PAIRS
+from keyfold.streaming.runtime import StreamJob, read_stream
 
 
 def merge_keyed_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Upserts the sums and counts of the newest ``load_day`` into a stored table, and returns that table.
 
-    The first run stores all other rows as history. A later run on the same ``output`` merges the days that have
-    been loaded since, so each day is applied exactly once however often the job is stopped or repeated. A day must
-    therefore be loaded completely before the job sees it, and rows added after the first run need a ``load_day``.
+    A run takes the input files that no earlier run on the same ``output`` has taken, whatever days they hold. Their
+    older and undated rows are merged first, as history, and then their newest day. Spark's file source records the
+    files of each run, so each is applied exactly once however often the job is stopped or repeated. Files may only be
+    added: the job fails if the stored totals no longer account for the rows of the input.
     """
-    pairs = INT_PAIRS.read(spark, data_dir)
-    totals = StoredTotals(output or new_folder(spark, "stored-totals"), pairs, "k", "v")
-    # Deliveries are numbered by their day.
-    (newest,) = pairs.agg(F.coalesce(F.unix_date(F.max("load_day")), F.lit(0))).first()
-
-    def loaded_after(day: int) -> Column:
-        return F.col("load_day") > F.date_from_unix_date(F.lit(day))
-
-    if totals.last_delivery() is None:
-        totals.merge(pairs.where(F.col("load_day").isNull() | ~loaded_after(newest - 1)), newest - 1)
-    merged_through = totals.last_delivery()
-    if merged_through < newest:
-        totals.merge(pairs.where(loaded_after(merged_through)), newest)
-    return totals.read()
+    folder, path = output or new_folder(spark, "stored-totals"), INT_PAIRS.path(data_dir)
+    arrivals = read_stream(spark, path, INT_PAIRS.schema)
+    totals = StoredTotals(f"{folder}/result", arrivals, "k", "v", "load_day")
+
+    def merge(rows: DataFrame, batch: int) -> None:
+        (newest,) = rows.agg(F.unix_date(F.max("load_day"))).first()
+        is_delivery = F.col("load_day") >= F.date_from_unix_date(F.lit(newest or 0))
+        totals.merge(rows.where(F.isnull("load_day") | ~is_delivery), 2 * batch)
+        totals.merge(rows.where(is_delivery), 2 * batch + 1)
+
+    def count_input() -> int:
+        return spark.read.schema(INT_PAIRS.schema).parquet(path).count()
+
+    n_before = count_input()
+    merged = StreamJob(spark, folder, arrivals.writeStream.foreachBatch(merge), totals.read).catch_up()
+    (n_merged,) = merged.agg(sum_from("n")).first()
+    if n_merged != n_before and not n_before < n_merged <= count_input():
+        raise ValueError(f"Files of {path} were replaced or removed: it has {n_before} rows, and {n_merged} are merged")
+    return merged
 
 
 MERGE_KEYED_TOTALS_SQL = """

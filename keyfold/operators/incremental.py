@@ -3,48 +3,52 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyfold.columns import ColumnOrName, Names, as_names, columns_named
-from keyfold.operators.keyed import combine_by_key
+from keyfold.columns import ColumnOrName, Names, as_column, as_names, columns_named
+from keyfold.functions.aggregates import sum_and_count
+from keyfold.operators.keyed import aggregate_by_key
 from keyfold.plans.skew import same_key, with_keys_renamed
 from keyfold.sources.keyed_table import KeyedTable
 
 
 class StoredTotals:
-    """Each key's ``total`` and ``n`` over all deliveries so far. Rows of earlier deliveries are never read again.
+    """Each key's ``total`` and ``n`` over all rows merged so far, which are never read again.
 
-    ``like`` is any DataFrame with the columns of a delivery; only its schema is used.
+    Each key also keeps the span of its rows' ``day``, so what the newest day did to it does not depend on the order in
+    which rows were merged. ``like`` is any DataFrame with the columns of those rows; only its schema is used.
     """
 
-    def __init__(self, path: str, like: DataFrame, keys: Names, value: ColumnOrName):
+    def __init__(self, path: str, like: DataFrame, keys: Names, value: ColumnOrName, day: ColumnOrName):
         self._keys = as_names(keys)
-        self._value = value
-        schema = combine_by_key(like, keys, value).schema.add("inserted_in", "long").add("changed_in", "long")
-        self._table = KeyedTable(like.sparkSession, path, keys, schema)
-
-    def last_delivery(self) -> int | None:
-        """The number of the latest delivery merged, or None before the first."""
-        return self._table.version()
-
-    def merge(self, delivery: DataFrame, number: int) -> bool:
-        """Upserts the keys of a delivery. Numbers must rise; repeating one changes nothing and returns False."""
+        self._aggregates = [
+            *sum_and_count(value),
+            F.min(day).alias("first_day"),
+            F.max(day).alias("last_day"),
+            F.bool_or(as_column(day).isNull()).alias("has_undated"),
+        ]
+        self._table = KeyedTable(like.sparkSession, path, keys, aggregate_by_key(like, keys, *self._aggregates).schema)
+
+    def merge(self, rows: DataFrame, number: int) -> bool:
+        """Upserts the keys of ``rows``. Numbers must rise; repeating one changes nothing and returns False."""
         stored, stored_keys = with_keys_renamed(self._table.read(), self._keys)
-        stored = stored.withColumnsRenamed({"total": "_total", "n": "_n"})
-        new = combine_by_key(delivery, self._keys, self._value)
+        stored = stored.select(*stored_keys, F.struct("*").alias("_old"))
+        new, old = aggregate_by_key(rows, self._keys, *self._aggregates), F.col("_old")
         merged = new.join(stored, same_key(self._keys, stored_keys), "left").select(
             *columns_named(self._keys),
-            F.coalesce(F.col("total") + F.col("_total"), "total", "_total").alias("total"),
-            (F.col("n") + F.coalesce("_n", F.lit(0))).alias("n"),
-            F.coalesce("inserted_in", F.lit(number)).alias("inserted_in"),
-            F.lit(number).alias("changed_in"),
+            F.coalesce(F.col("total") + old["total"], "total", old["total"]).alias("total"),
+            (F.col("n") + F.coalesce(old["n"], F.lit(0))).alias("n"),
+            F.least("first_day", old["first_day"]).alias("first_day"),
+            F.greatest("last_day", old["last_day"]).alias("last_day"),
+            F.greatest("has_undated", old["has_undated"]).alias("has_undated"),
         )
         return self._table.upsert(merged, number)
 
     def read(self) -> DataFrame:
-        """All keys, with the ``outcome`` that the latest delivery had for each: inserted, updated or unchanged."""
-        latest = F.lit(self.last_delivery())
+        """All keys, with the ``outcome`` that the newest day had for each: inserted, updated or unchanged."""
+        table = self._table.read()
+        newest = table.agg(F.max("last_day")).scalar()
         outcome = (
-            F.when(F.col("inserted_in") == latest, "inserted")
-            .when(F.col("changed_in") == latest, "updated")
+            F.when((F.col("first_day") == newest) & ~F.col("has_undated"), "inserted")
+            .when(F.col("last_day") == newest, "updated")
             .otherwise("unchanged")
         )
-        return self._table.read().select(*columns_named(self._keys), "total", "n", outcome.alias("outcome"))
+        return table.select(*columns_named(self._keys), "total", "n", outcome.alias("outcome"))

@@ -12,12 +12,12 @@ import keyfold
 from keyfold.__main__ import main
 from keyfold.cli import main_for
 from keyfold.jobs.count_by_value import COUNT_BY_VALUE_SQL, count_by_value
-from keyfold.jobs.merge_keyed_totals import merge_keyed_totals
+from keyfold.jobs.merge_keyed_totals import MERGE_KEYED_TOTALS_SQL, merge_keyed_totals
 from keyfold.jobs.sample_bernoulli import sample_bernoulli
 from keyfold.jobs.sort_listings import sort_listings
 from keyfold.sources.tables import INT_PAIRS, INTS_A
 from tests.odd_tables import write_rows
-from tests.support import assert_same_bag, plain, rows_of, sort_key, sql_rows
+from tests.support import assert_same_bag, forget_last_commit, plain, rows_of, sort_key, sql_rows
 
 
 def stored_rows(folder: Path) -> list[tuple]:
@@ -82,13 +82,29 @@ def test_each_day_is_merged_exactly_once(spark, tmp_path):
     assert_same_bag(merged(), first)
     assert_same_bag(merged(), first)
     # Without its marker, the delivery looks as if the job had stopped while writing it.
-    next(output.glob("changes_*/_COMMITTED")).unlink()
+    next(output.glob("result/changes_*/_COMMITTED")).unlink()
+    forget_last_commit(output)
     assert_same_bag(merged(), first)
 
     load((5, "old", 10, 3), (6, "newer", 7, 4))
-    second = [("old", 11, 2, "updated"), (None, 5, 2, "unchanged"), ("new", None, 1, "unchanged")]
+    second = [("old", 11, 2, "unchanged"), (None, 5, 2, "unchanged"), ("new", None, 1, "unchanged")]
     assert_same_bag(merged(), [*second, ("newer", 7, 1, "inserted")])
 
+    for row in [(7, "new", 1, 4), (8, "newer", 2, None), (9, "late", 3, 1), (10, "late", 4, 4)]:
+        load(row)
+        assert_same_bag(merged(), sql_rows(tmp_path, MERGE_KEYED_TOTALS_SQL))
+    forget_last_commit(output)
+    assert_same_bag(merged(), sql_rows(tmp_path, MERGE_KEYED_TOTALS_SQL))
+
+
+def test_merging_fails_if_an_input_file_was_replaced(spark, tmp_path):
+    write_rows(tmp_path, INT_PAIRS, [(1, "a", 1, None, None)])
+    merge_keyed_totals(spark, str(tmp_path), str(tmp_path / "totals"))
+    (file,) = Path(INT_PAIRS.path(tmp_path)).iterdir()
+    pq.write_table(pq.read_table(file).take([0, 0]), file)
+    with pytest.raises(ValueError, match="replaced or removed"):
+        merge_keyed_totals(spark, str(tmp_path), str(tmp_path / "totals"))
+
 
 def test_a_job_writes_to_the_given_folder(spark, odd_dir, tmp_path):
     main_for(count_by_value, ["--input", str(odd_dir), "--output", str(tmp_path / "out")])
