@@ -4,10 +4,10 @@ With all sets in one order, two similar sets must share a shingle early on. Each
 guarantees one more match, so a longer prefix rules out more pairs before verification. Each document lengthens its
 prefix as far as its estimated cost falls.
 
-A thousand near copies would meet under every prefix shingle, half a million times each. Identical sets are therefore
-reduced to one, and similar sets are gathered in slabs of bounded size. Spark joins the slabs on their prefixes, and a
-task finishes each pair of slabs, a tile, with matrix products. It reports groups and link counts instead of pairs. How
-sets fall into slabs affects only the cost: every pair that could link lies in exactly one tile.
+A thousand near copies would meet under every prefix shingle, half a million times each. Sets that no other set can tell
+apart are therefore reduced to one, and similar sets are gathered in slabs of bounded size. Spark joins the slabs on
+their prefixes, and a task finishes each pair of slabs, a tile, with matrix products. It reports groups and link counts
+instead of pairs. How sets fall into slabs affects only the cost: every pair that could link lies in exactly one tile.
 """
 
 from functools import partial
@@ -15,6 +15,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyfold.llm.blocks import BLOCK_BYTES
 from keyfold.llm.jaccard_prefixes import shingle_profiles
 from keyfold.llm.jaccard_tiles import LINK_SCHEMA, link_tiles
 from keyfold.llm.rows import ROW, ROW_KEY, salted_lookup, with_rows
@@ -25,12 +26,17 @@ SLAB_SHINGLES = 1 << 17
 SLAB_SETS = 512
 
 
-def near_copy_groups(docs: DataFrame, *, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
+def near_copy_groups(
+    docs: DataFrame, *, shingle_words: int = 5, min_percent: int = 80, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """Links the rows of ``docs`` (``doc_id``, ``text``) whose shingle sets are similar enough. Runs when called.
 
     A text's set holds its distinct runs of ``shingle_words`` words, with A to Z lower-cased; a shorter text is one
     shingle. Two sets link if their intersection is at least ``min_percent`` of their union.
 
+    Shingles are counted for ``block_bytes`` of text at a time, for which a Python worker needs about 30 times as much
+    memory. Raise it for terabytes of text: larger blocks exchange their counts in fewer, fuller messages.
+
     Returns one row per input row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links lead to,
     its own included), ``n_links`` (the other rows it links to directly), ``row_key`` and the component's ``keep_key``.
 
@@ -40,9 +46,9 @@ def near_copy_groups(docs: DataFrame, *, shingle_words: int = 5, min_percent: in
     if shingle_words < 1 or not 0 < min_percent <= 100:
         raise ValueError("shingle_words must be positive, and min_percent above 0 and at most 100")
     staging = Staging(docs.sparkSession, "jaccard")
-    profiles = staging.stage(shingle_profiles(docs, shingle_words, min_percent))
+    profiles = staging.stage(shingle_profiles(docs, shingle_words, min_percent, block_bytes))
     linkable = profiles.where(F.isnotnull("set_id"))
-    sets = staging.stage(_distinct_sets(linkable))
+    sets = staging.stage(_distinct_sets(linkable, min_percent))
     slabs = staging.stage(_slabs(linkable, sets))
     tiles = _tiles(slabs, min_percent)
     links = staging.stage(tiles.mapInArrow(partial(link_tiles, min_percent=min_percent), LINK_SCHEMA))
@@ -61,15 +67,16 @@ def near_copy_groups(docs: DataFrame, *, shingle_words: int = 5, min_percent: in
     )
 
 
-def drop_near_copies(docs: DataFrame, *, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
+def drop_near_copies(docs: DataFrame, **options) -> DataFrame:
     """Of each group of `near_copy_groups` the row with the smallest id, once and with all its columns unchanged."""
-    groups = near_copy_groups(docs, shingle_words=shingle_words, min_percent=min_percent)
-    return with_rows(groups.select(F.col("keep_key").alias(ROW_KEY)).distinct(), docs, "text").select(f"{ROW}.*")
+    staying = near_copy_groups(docs, **options).select(F.col("keep_key").alias(ROW_KEY)).distinct()
+    return with_rows(staying, docs, "text").select(f"{ROW}.*")
 
 
-def _distinct_sets(linkable: DataFrame) -> DataFrame:
-    """Each set once, with its ``copies``, the ``first`` of them, and the ``load`` that it puts on a slab."""
-    return linkable.groupBy("set_id", "anchor").agg(
+def _distinct_sets(linkable: DataFrame, min_percent: int) -> DataFrame:
+    """Each set once: its ``copies``, whether those link with each other, the ``first``, and its ``load`` on a slab."""
+    copies_link = 100 * F.col("n_shared") >= min_percent * (2 * F.col("n_shingles") - F.col("n_shared"))
+    return linkable.groupBy("set_id", "anchor", copies_link.alias("copies_link")).agg(
         F.count("*").alias("copies"),
         F.min(F.struct(F.isnull(f"{ROW_KEY}.doc_id").alias("has_no_id"), ROW_KEY)).alias("first"),
         F.greatest(F.max("n_shingles"), F.lit(SLAB_SHINGLES // SLAB_SETS)).alias("load"),
@@ -109,13 +116,13 @@ def _tiles(slabs: DataFrame, min_percent: int) -> DataFrame:
 
 
 def _groups(sets: DataFrame, links: DataFrame, staging: Staging) -> DataFrame:
-    """Each set with the ``first`` row of its component and the ``n_links`` of each of its rows."""
+    """Each set that has links, with the ``first`` row of its component and the ``n_links`` of each of its rows."""
     edges = links.where("set_id != leader").select(F.col("set_id").alias("src"), F.col("leader").alias("dst"))
     roots = connected_keys(edges).select(F.col("k").alias("set_id"), "root")
     outward = links.groupBy("set_id").agg(F.sum("n_links").alias("outward"))
     rooted = sets.join(roots, "set_id", "left").join(outward, "set_id", "left")
-    n_links = F.col("copies") - 1 + F.coalesce("outward", F.lit(0))
-    root = F.coalesce("root", "set_id")
-    rooted = staging.stage(rooted.select("set_id", "first", root.alias("root"), n_links.alias("n_links")))
+    n_links = F.when(F.col("copies_link"), F.col("copies") - 1).otherwise(0) + F.coalesce("outward", F.lit(0))
+    rooted = rooted.select("set_id", "first", F.coalesce("root", "set_id").alias("root"), n_links.alias("n_links"))
+    rooted = staging.stage(rooted.where(F.col("n_links") > 0))
     firsts = rooted.groupBy("root").agg(F.min("first").alias("first"))
     return salted_lookup(rooted.drop("first"), firsts, ["root"], F.xxhash64("set_id")).drop("root")

@@ -35,6 +35,7 @@ _PROFILE = pa.schema(
     {
         "n_shingles": pa.int64(),
         "set_id": pa.binary(),
+        "n_shared": pa.int64(),
         "shared": pa.list_(pa.int64()),
         "prefix_length": pa.int32(),
         "matches": pa.int32(),
@@ -43,17 +44,19 @@ _PROFILE = pa.schema(
 )
 
 
-def shingle_profiles(docs: DataFrame, width: int, min_percent: int) -> DataFrame:
+def shingle_profiles(docs: DataFrame, width: int, min_percent: int, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """One row per row of ``docs``, with ``row_key`` and ``n_shingles``.
 
-    The other columns are null unless enough of the shingles occur elsewhere for a link to be possible. ``set_id`` is a
-    digest of the set, and ``shared`` are those shingles, rarest first. The first ``prefix_length`` of them hold the
-    first ``matches`` shingles that the set has in common with any set it links to. Near copies mostly have the same
-    ``anchor``.
+    The other columns are null unless enough of the shingles occur elsewhere for a link to be possible. ``shared`` are
+    those ``n_shared`` shingles, rarest first. The first ``prefix_length`` of them hold the first ``matches`` shingles
+    that the set has in common with any set it links to. Near copies mostly have the same ``anchor``.
+
+    ``set_id`` is a digest of the shared shingles and the size, which is all that any similarity depends on. Besides
+    exact copies, it is therefore the same for texts that differ only in something unique, such as a serial number.
     """
     texts = docs.select(row_key("text"), valid_text())
     n_bytes = texts.agg(F.sum(F.octet_length("text").cast("long") + ROW_BYTES)).first()[0] or 0
-    full_blocks = math.ceil(n_bytes / BLOCK_BYTES)
+    full_blocks = math.ceil(n_bytes / block_bytes)
     dropped_bits = 64 - KEY_BITS - max(MIN_RANGE_BITS, full_blocks.bit_length() - 1)
     n_blocks = max(full_blocks, 2 * shuffle_partitions(docs.sparkSession))
     blocks = texts.withColumn("block", F.pmod(F.xxhash64(ROW_KEY, F.spark_partition_id()), F.lit(n_blocks)))
@@ -150,7 +153,8 @@ def _profile(shingles: np.ndarray, frequencies: np.ndarray, min_percent: int) ->
     typical = shared[length - 1 : np.searchsorted(frequencies, 2 * frequencies[length - 1], side="right")]
     return {
         "n_shingles": size,
-        "set_id": xxhash.xxh3_128_digest(shingles.tobytes()),
+        "set_id": xxhash.xxh3_128_digest(shared.tobytes(), seed=size),
+        "n_shared": n_shared,
         "shared": shared,
         "prefix_length": length,
         "matches": matches,

@@ -69,7 +69,7 @@ def test_no_link_is_lost_between_slabs(spark, monkeypatch, as_if_large, width, m
 def test_the_threshold_itself_links_and_whole_texts_count(spark):
     letters = list("abcdefghijklmnopqrst")
     other_ending = LONG_TEXT[:150_000] + " " + prose(9, 8000)
-    texts = [" ".join(letters), " ".join(letters[:17]), " ".join(letters[4:]), LONG_TEXT, other_ending, "x " + LONG_TEXT]
+    texts = [*map(" ".join, [letters, letters[:17], letters[4:]]), LONG_TEXT, other_ending, "x " + LONG_TEXT]
     groups = near_copy_groups(documents(spark, numbered(texts)), shingle_words=1, min_percent=85)
     assert_same_bag(groups.select("doc_id", "component_id"), enumerate([0, 0, 2, 3, 4, 3]))
 
@@ -98,6 +98,18 @@ def test_a_third_of_the_rows_being_copies_is_spread_out(spark, as_if_large):
     assert rows_of(groups.where("component_id = 0").groupBy("n_links").count()) == [(999, 1000)]
 
 
+def test_texts_that_differ_in_a_serial_number_are_compared_as_one(spark):
+    def with_serials(seed, n_words):
+        return [f"{prose(seed, n_words)} no{seed}-{n} {prose(-seed - 9, n_words)}" for n in range(100)]
+
+    # The short ones are too far from each other to link, unless the text without any number joins them.
+    words = prose(3, 13)
+    texts = [*with_serials(1, 50), *with_serials(2, 15), *[f"{words} a{n} b{n}" for n in range(100)], words]
+    profiles = shingle_profiles(documents(spark, numbered(texts)), 5, 80)
+    assert profiles.select("set_id").dropna().distinct().count() == 4
+    assert_exact(spark, numbered(texts), 5, 80)
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     rows = [*ODD_ROWS, (20, prose(2, 60) + " more", "z")]
     docs = documents(spark, rows)
