@@ -18,13 +18,14 @@ SENTENCE_ENDS = b".!?\n"
 _SEPARATORS = WHITE_SPACE + string.punctuation.encode()
 _OTHER_PUNCTUATION = "¡¿«»‘’“”„…–—"
 
-ITERATIONS = 300
+ITERATIONS = 1200
 # A word and its stems rise together, so each takes only a part of the step that it would take alone.
 STEP = 1 / (1 + len(STEM_LENGTHS))
 # The strength of the Gaussian prior on the weights.
-SHRINKAGE = 0.02
+SHRINKAGE = 0.005
 # The prior on the bias: one further sentence, which offends with this probability.
 PRIOR_RATE = 0.001
+_TINY = 1e-100
 
 
 class Sentences:
@@ -69,10 +70,13 @@ class Sentences:
 
 @dataclass(frozen=True)
 class Bags:
-    """Training documents: the ``labels``, each sentence's document, and the features that the sentences have."""
+    """Training documents: their ``labels`` and numbers of sentences, and which sentences have which features.
+
+    Sentences are numbered through all documents.
+    """
 
     labels: np.ndarray
-    documents: np.ndarray
+    sizes: np.ndarray
     hit_sentences: np.ndarray
     hit_features: np.ndarray
 
@@ -89,7 +93,8 @@ class NoisyOr:
         """The probability that each text offends, and that each sentence does."""
         hit_sentences, hit_features = sentences.hits(pa.array(self.features, pa.string()))
         odds = self.bias + np.bincount(hit_sentences, np.array(self.weights)[hit_features], len(sentences.texts))
-        return _noisy_or(odds, sentences.texts, sentences.n_texts)
+        hazards = np.logaddexp(0, odds)
+        return _probability(np.bincount(sentences.texts, hazards, sentences.n_texts)), _probability(hazards)
 
 
 def fit_noisy_or(bags: Bags, features: list[str]) -> NoisyOr:
@@ -97,20 +102,24 @@ def fit_noisy_or(bags: Bags, features: list[str]) -> NoisyOr:
 
     Weights never fall below 0, so adding harmless words cannot excuse a sentence.
     """
-    sentences, numbers, n_sentences = bags.hit_sentences, bags.hit_features, len(bags.documents)
-    weights, bias = np.zeros(len(features)), np.log((bags.labels.sum() + PRIOR_RATE) / (n_sentences + 1))
+    numbers, n_documents = bags.hit_features, len(bags.labels)
+    featured, sentences = np.unique(bags.hit_sentences, return_inverse=True)
+    documents = np.searchsorted(np.cumsum(bags.sizes), featured, side="right")
+    # The sentences without features are all alike, so one per document stands for them.
+    counts = np.concatenate([np.ones(len(featured)), bags.sizes - np.bincount(documents, minlength=n_documents)])
+    documents = np.concatenate([documents, np.arange(n_documents)])
+    weights, bias = np.zeros(len(features)), np.log((bags.labels.sum() + PRIOR_RATE) / (counts.sum() + 1))
     for _ in range(ITERATIONS):
-        odds = bias + np.bincount(sentences, weights[numbers], n_sentences)
-        of_documents, predicted = _noisy_or(odds, bags.documents, len(bags.labels))
-        blame = predicted * (bags.labels / np.maximum(of_documents, np.finfo(float).tiny))[bags.documents]
+        hazards = np.logaddexp(0, bias + np.bincount(sentences, weights[numbers], len(documents)))
+        predicted, of_documents = _probability(hazards), _probability(np.bincount(documents, counts * hazards))
+        blame = predicted * (bags.labels / (of_documents + _TINY))[documents]
         blamed, expected = (np.bincount(numbers, shares[sentences], len(features)) for shares in (blame, predicted))
-        scaling = np.log((blamed + np.finfo(float).tiny) / (expected + SHRINKAGE * weights + np.finfo(float).tiny))
-        weights = np.maximum(weights + STEP * scaling, 0)
-        bias += STEP * np.log((blame.sum() + PRIOR_RATE) / (predicted.sum() + 1))
+        weights = np.maximum(weights + STEP * np.log((blamed + _TINY) / (expected + SHRINKAGE * weights + _TINY)), 0)
+        bias += STEP * np.log((counts @ blame + PRIOR_RATE) / (counts @ predicted + 1))
     used = np.flatnonzero(weights)
     return NoisyOr([features[number] for number in used], weights[used].tolist(), float(bias))
 
 
-def _noisy_or(odds: np.ndarray, documents: np.ndarray, n_documents: int) -> tuple[np.ndarray, np.ndarray]:
-    surprise = np.logaddexp(0, odds)
-    return 0.0 - np.expm1(-np.bincount(documents, surprise, n_documents)), -np.expm1(-surprise)
+def _probability(hazards: np.ndarray) -> np.ndarray:
+    """A hazard is minus the logarithm of being harmless, so the noisy-or of sentences is the sum of their hazards."""
+    return 0.0 - np.expm1(-hazards)

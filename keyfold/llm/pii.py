@@ -17,8 +17,8 @@ from keyfold.columns import ColumnOrName
 from keyfold.llm.blocks import text_blocks, valid_text
 from keyfold.llm.pii_patterns import Span
 from keyfold.llm.pii_surrogates import with_surrogates
-from keyfold.llm.pii_tagger import Tagger, Tokens
-from keyfold.llm.rows import on_all_cores
+from keyfold.llm.pii_tagger import MIN_BELIEF, Tagger, Tokens
+from keyfold.llm.rows import bounded_sample, on_all_cores
 from keyfold.llm.text import or_empty
 
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
@@ -32,10 +32,10 @@ def surrogate_examples(docs: DataFrame, *, n_examples: int = 1500, passage_chars
     Each is an excerpt of a hash-random document with made-up personal data written in. A corpus of fewer documents
     lends each passage to several examples.
     """
-    drawn = docs.select(valid_text()).withColumn("seed", F.xxhash64("text"))
-    start = F.pmod("seed", F.greatest(F.length("text") - passage_chars, F.lit(1))) + 1
-    passages = drawn.select("seed", F.substring("text", start.cast("int"), passage_chars).alias("text"))
-    sample = passages.orderBy("seed").limit(n_examples).coalesce(1)
+    texts = docs.select(F.xxhash64("doc_id", "text").alias("draw"), valid_text())
+    start = F.pmod("draw", F.greatest(F.length("text") - passage_chars, F.lit(1))) + 1
+    passages = texts.withColumn("text", F.substring("text", start.cast("int"), passage_chars))
+    sample = bounded_sample(passages, F.col("draw"), n_examples).coalesce(1)
     return sample.mapInArrow(partial(_write_in, n_examples=n_examples), from_arrow_schema(_EXAMPLES))
 
 
@@ -51,8 +51,8 @@ def fit_pii(examples: DataFrame, *, max_examples: int = 2000, max_example_chars:
     return Tagger.fit([row.text for row in rows], spans)
 
 
-def find_pii(docs: DataFrame, tagger: Tagger) -> DataFrame:
-    """Finds the personal data in each row of ``docs`` (``doc_id``, ``text``).
+def find_pii(docs: DataFrame, tagger: Tagger, min_belief: float = MIN_BELIEF) -> DataFrame:
+    """Finds the personal data in each row of ``docs`` (``doc_id``, ``text``). A lower ``min_belief`` finds more.
 
     Returns one row per input row: ``doc_id``, the ``pattern_spans``, and all ``spans``: those and the ones that the
     field adds beside them. Each has a ``kind``, a ``start`` and an exclusive ``end`` in code points, in order of start.
@@ -62,7 +62,7 @@ def find_pii(docs: DataFrame, tagger: Tagger) -> DataFrame:
     """
     texts = on_all_cores(docs.select("doc_id", valid_text()))
     schema = StructType([texts.schema["doc_id"], *from_arrow_schema(_FOUND)])
-    return texts.mapInArrow(partial(_find, tagger=tagger), schema)
+    return texts.mapInArrow(partial(_find, tagger=tagger, min_belief=min_belief), schema)
 
 
 def redacted(text: ColumnOrName, spans: ColumnOrName) -> Column:
@@ -90,9 +90,9 @@ def _write_in(batches: Iterator[pa.RecordBatch], *, n_examples: int) -> Iterator
         yield pa.record_batch([texts, spans], schema=_EXAMPLES)
 
 
-def _find(batches: Iterator[pa.RecordBatch], *, tagger: Tagger) -> Iterator[pa.RecordBatch]:
+def _find(batches: Iterator[pa.RecordBatch], *, tagger: Tagger, min_belief: float) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches):
         tokens = Tokens(block["text"])
-        both = zip(tokens.patterns, tagger.tag(tokens))
+        both = zip(tokens.patterns, tagger.tag(tokens, min_belief))
         spans = [sorted(matched + added, key=lambda span: span.start) for matched, added in both]
         yield pa.record_batch([tokens.patterns, spans], schema=_FOUND).add_column(0, "doc_id", block["doc_id"])

@@ -17,6 +17,8 @@ TEMPLATES = {"form": (-3, -2, -1, 0, 1), "shape": (-1, 0, 1), "ending": (-1, 0),
 MIN_TEXTS_PER_VALUE = 10
 # Of the words themselves, only those that gather around entities are known. The others would add nothing but noise.
 MIN_LIFT = {"form": 1.7}
+# Entities are far denser in training examples than in a corpus, so a label needs more than a bare majority.
+MIN_BELIEF = 0.8
 _SEPARATORS = WHITE_SPACE + b'"=:;<>[]{}|/'
 _PUNCTUATION = string.punctuation + "¡¿«»‘’“”„…–—"
 _SHAPE_CLASSES = (
@@ -162,10 +164,10 @@ class Tagger:
         graph, n_features = tokens.graph(vocabularies)
         return cls(kinds, vocabularies, fit_field(graph, labels, n_features, len(kinds) + 1))
 
-    def tag(self, tokens: Tokens) -> list[list[Span]]:
+    def tag(self, tokens: Tokens, min_belief: float = MIN_BELIEF) -> list[list[Span]]:
         """For each text, the spans that the field finds outside the matches of the fixed patterns."""
-        graph, _ = tokens.graph(self.vocabularies)
-        labels = self.field.beliefs(graph).argmax(axis=1)
+        beliefs = self.field.beliefs(tokens.graph(self.vocabularies)[0])
+        labels = np.where(beliefs.max(axis=1) >= min_belief, beliefs.argmax(axis=1), 0)
         return tokens.spans(np.where(tokens.covering(tokens.patterns, PATTERN_KINDS) > 0, 0, labels), self.kinds)
 
 

@@ -10,6 +10,7 @@ ROW = "row"
 SALTS_PER_PARTITION = 4
 # Spark reads up to about this much of a file in one task, however many cores are idle.
 _BYTES_PER_SMALL_TASK = 4 << 20
+_SPARE_DRAWS = 50
 
 
 def row_key(*content: str) -> Column:
@@ -38,6 +39,15 @@ def salted_lookup(df: DataFrame, table: DataFrame, keys: list[str], scatter: Col
     return salted.join(entries, [*keys, "salt"], how).drop("salt")
 
 
+def bounded_sample(df: DataFrame, draw: Column, max_rows: int) -> DataFrame:
+    """The rows with the lowest ``draw``, a 64-bit hash, up to ``max_rows``. Counts the rows when called.
+
+    A plain top-k would send that many rows from every partition to one task, so rows without a chance go first.
+    """
+    share = min(1.0, (2 * max_rows + _SPARE_DRAWS) / max(df.count(), 1))
+    return df.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw).limit(max_rows)
+
+
 def on_all_cores(df: DataFrame) -> DataFrame:
     """Deals a small input out to all cores, since work on texts costs far more than reading them."""
     cores = df.sparkSession.sparkContext.defaultParallelism

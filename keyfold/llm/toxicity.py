@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from keyfold.llm.blocks import as_lists, bounds_of, text_blocks, valid_text
 from keyfold.llm.noisy_or import Bags, NoisyOr, Sentences, fit_noisy_or
-from keyfold.llm.rows import on_all_cores
+from keyfold.llm.rows import bounded_sample, on_all_cores
 from keyfold.plans.staging import Staging
 
 # A feature is a candidate if it leans towards toxic documents with at least this log-likelihood ratio.
@@ -50,9 +50,8 @@ def fit_toxicity(
 
     sizes, owners = bags["n_sentences"].to_numpy(), pc.list_parent_indices(bags["sentences"]).to_numpy()
     sentences = pc.list_flatten(bags["sentences"]).to_numpy() + bounds_of(sizes)[owners]
-    documents = np.repeat(np.arange(len(sizes)), sizes)
     numbers = pc.list_flatten(bags["features"]).to_numpy()
-    return fit_noisy_or(Bags(bags["toxic"].to_numpy(), documents, sentences, numbers), features)
+    return fit_noisy_or(Bags(bags["toxic"].to_numpy(), sizes, sentences, numbers), features)
 
 
 def score_toxicity(docs: DataFrame, model: NoisyOr, min_sentence_score: float = 0.5) -> DataFrame:
@@ -70,10 +69,10 @@ def score_toxicity(docs: DataFrame, model: NoisyOr, min_sentence_score: float =
     return texts.mapInArrow(partial(_score, model=model, threshold=min_sentence_score), schema)
 
 
-def _labelled_sample(docs: DataFrame, labels: DataFrame, max_documents: int) -> DataFrame:
+def _labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).dropna()
-    drawn = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id")
-    texts = docs.select("doc_id", valid_text()).join(F.broadcast(drawn.limit(max_documents)), "doc_id")
+    drawn = bounded_sample(known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), F.xxhash64("doc_id"), max_rows)
+    texts = docs.select("doc_id", valid_text()).join(F.broadcast(drawn), "doc_id")
     return texts.groupBy("text").agg(F.max("toxic").alias("toxic")).withColumn("draw", F.xxhash64("text"))
 
 

@@ -73,7 +73,8 @@ def test_a_score_is_the_noisy_or_of_all_sentences(spark, model):
 
 
 def test_a_new_form_of_an_insult_is_found_at_the_end_of_a_long_text(spark, model):
-    clean, toxic = sorted(score_toxicity(documents(spark, numbered([LONG_TEXT, LONG_TEXT + "\n«ZORGLUBER»"])), model).collect())
+    docs = documents(spark, numbered([LONG_TEXT, LONG_TEXT + "\n«ZORGLUBER»"]))
+    clean, toxic = sorted(score_toxicity(docs, model).collect())
     assert clean.score < 0.5 < toxic.score and [sentence.start for sentence in toxic.sentences] == [len(LONG_TEXT) + 1]
 
 
