@@ -1,22 +1,13 @@
 """Runs any bundled query or job: ``python -m keyfold NAME --input DATA_DIR --output FOLDER``."""
 
-import argparse
-import inspect
 from collections.abc import Sequence
 
 from keyfold.catalog import all_queries
-from keyfold.cli import add_options, run
+from keyfold.cli import main_for_any
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    queries = all_queries()
-    parser = argparse.ArgumentParser(prog="keyfold", description="Runs a query and writes its result as Parquet.")
-    commands = parser.add_subparsers(dest="name", required=True, metavar="NAME")
-    for name, query in queries.items():
-        description = inspect.getdoc(query)
-        add_options(commands.add_parser(name, help=description.splitlines()[0], description=description), query)
-    options = vars(parser.parse_args(argv))
-    run(queries[options.pop("name")], options)
+    main_for_any(all_queries(), "keyfold", argv)
 
 
 if __name__ == "__main__":

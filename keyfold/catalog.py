@@ -3,19 +3,24 @@
 import importlib
 import inspect
 import pkgutil
+from types import ModuleType
 
 from keyfold import jobs, queries
 from keyfold.cli import Query
 
 
+def queries_in(module: ModuleType) -> dict[str, Query]:
+    """Every public function that a module defines."""
+    functions = inspect.getmembers(module, inspect.isfunction)
+    return {name: query for name, query in functions if query.__module__ == module.__name__ and name[0] != "_"}
+
+
 def all_queries() -> dict[str, Query]:
-    """Every public function that a module of `keyfold.queries` or `keyfold.jobs` defines."""
+    """The queries in the modules of `keyfold.queries` and `keyfold.jobs`."""
     found = {}
     for package in (jobs, queries):
         for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction):
-                if function.__module__ == entry.name and not name.startswith("_"):
-                    found[name] = function
+            found |= queries_in(importlib.import_module(entry.name))
     return found
 
 

@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,3 +40,14 @@ def main_for(query: Query, argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=inspect.getdoc(query))
     add_options(parser, query)
     run(query, vars(parser.parse_args(argv)))
+
+
+def main_for_any(queries: Mapping[str, Query], program: str, argv: Sequence[str] | None = None) -> None:
+    """The entry point of a program that offers several queries as commands."""
+    parser = argparse.ArgumentParser(prog=program, description="Runs a query and writes its result as Parquet.")
+    commands = parser.add_subparsers(dest="name", required=True, metavar="NAME")
+    for name, query in queries.items():
+        description = inspect.getdoc(query)
+        add_options(commands.add_parser(name, help=description.splitlines()[0], description=description), query)
+    options = vars(parser.parse_args(argv))
+    run(queries[options.pop("name")], options)

@@ -70,7 +70,7 @@ def rank_keys(links: DataFrame, iterations: int = 10, damping: float = 0.85) ->
     numbered = staging.stage(_numbered(edges, keys))
     staging.release(edges)
 
-    # A score is the part that all keys get evenly, plus the damped share that arrived along links. Only shares are kept.
+    # A score is what all keys get evenly, plus the damped share that arrived along links. Only shares are stored.
     received, evenly, previous = keys.select("id", F.lit(0.0).alias("share")).limit(0), 1 / n_keys, []
     damped = damping * F.coalesce("share", F.lit(0.0))
     with Routes(numbered) as routes:

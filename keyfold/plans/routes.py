@@ -17,8 +17,8 @@ class Routes:
     def __init__(self, links: DataFrame):
         self._links, self._hot = links, None
         if not is_small(links):
-            self._hot = find_hot_keys(links, "src")
-            placed = self._in_cells(links, is_left=True).repartition(shuffle_partitions(links.sparkSession), "src", CELL)
+            self._hot, partitions = find_hot_keys(links, "src"), shuffle_partitions(links.sparkSession)
+            placed = self._in_cells(links, is_left=True).repartition(partitions, "src", CELL)
             self._links = placed.sortWithinPartitions("src", CELL).persist()
 
     def __enter__(self) -> "Routes":

@@ -1,5 +1,6 @@
 """Intermediate results in shared storage, where they outlive any executor."""
 
+import functools
 import tempfile
 import uuid
 from typing import Any
@@ -19,10 +20,16 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="keyfold-"))
+    context.setCheckpointDir(_local_scratch().name)
     return context.getCheckpointDir()
 
 
+@functools.cache
+def _local_scratch() -> tempfile.TemporaryDirectory:
+    """A folder of this process's own making, which goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="keyfold-", ignore_cleanup_errors=True)
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing uses yet."""
     return f"{shared_folder(spark)}/keyfold-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"

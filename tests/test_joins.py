@@ -116,7 +116,8 @@ def test_a_key_with_few_rows_but_most_pairs_is_spread_out(spark, how):
 
 @pytest.mark.parametrize("null_safe", [True, False])
 def test_a_partition_count_does_not_gather_a_hot_key_again(spark, either_size, null_safe):
-    joined = joins.join(skewed(spark), spark.range(24_000).toDF("k"), "k", "left", null_safe=null_safe, num_partitions=8)
+    right = spark.range(24_000).toDF("k")
+    joined = joins.join(skewed(spark), right, "k", "left", null_safe=null_safe, num_partitions=8)
     assert joined.rdd.getNumPartitions() == 8 and largest_share(joined) < 0.25
 
 
@@ -128,7 +129,8 @@ def test_keys_that_share_a_hash_with_a_hot_key_lose_no_rows(spark, as_if_large,
 
 
 def test_a_hot_key_matches_across_integer_types(spark, as_if_large):
-    narrow, wide = frame(spark, [(1, n) for n in range(50)], "k int, v int"), frame(spark, [(1, "x")], "k long, s string")
+    narrow = frame(spark, [(1, n) for n in range(50)], "k int, v int")
+    wide = frame(spark, [(1, "x")], "k long, s string")
     for joined in (joins.join(narrow, wide, "k"), joins.lookup(narrow, wide, "k")):
         assert_same_bag(joined, [(1, n, "x") for n in range(50)])
 
