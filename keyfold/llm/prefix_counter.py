@@ -2,8 +2,8 @@
 
 Take the last token off a byte-pair encoding, and what remains is the encoding of the shorter text. So among the tokens
 that end at a position, exactly one can follow the last token of the prefix before it without the two merging
-otherwise, and ``count[i] = count[i - len(token)] + 1``. A prefix that ends inside a word gives that word an end, so each
-position is solved twice: with inner tokens to carry on from, and with word-final tokens for its own count.
+otherwise, and ``count[i] = count[i - len(token)] + 1``. A prefix that ends inside a word gives that word an end, so
+each position is solved twice: with inner tokens to carry on from, and with word-final tokens for its own count.
 
 A step looks back no further than the longest token that could still be completed. That part of the table, with counts
 relative to the current one, is a state, and steps between states are remembered.

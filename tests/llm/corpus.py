@@ -19,7 +19,7 @@ CLASHING = (
 def prose(seed: int, n_words: int) -> str:
     """Words that no other seed repeats in this order."""
     chance = random.Random(seed)
-    syllables = ["an", "ber", "co", "dé", "el", "fi", "go", "ha", "in", "lu", "mo", "nß", "or", "pa", "re", "st", "tu"]
+    syllables = "an ber co dé el fi go ha in lu mo nß or pa re st tu".split()
     return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(n_words))
 
 

@@ -62,7 +62,8 @@ def test_edited_quotations_are_merged_across_diagonals_and_verified(spark):
         (embedded(NOTICE[20:], NOTICE[:20]), []),
         (embedded(*[NOTICE[n : n + 4] for n in range(18)]), []),
     ]
-    scanned = scan_licenses(documents(spark, numbered([text for text, _ in cases])), [Template("own", " ".join(NOTICE))])
+    docs = documents(spark, numbered([text for text, _ in cases]))
+    scanned = scan_licenses(docs, [Template("own", " ".join(NOTICE))])
     found = [[(m.start, m.end, m.coverage) for m in row.matches] for row in scanned.orderBy("doc_id").collect()]
     assert found == [matches for _, matches in cases]
 

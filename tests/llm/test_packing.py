@@ -36,7 +36,8 @@ def assert_round_trip(spark, rows, length, path=None):
         row = piece.doc_id, piece.source, piece.doc_tokens, piece.queued_at
         assert len(rebuilt[row]) == 4 * piece.start and len(piece.ids) == 4 * piece.length
         rebuilt[row] += piece.ids
-    expected = [(n, source, len(ids), ids.tobytes()) for (n, _, source), ids in zip(rows, ids_of([r[1] for r in rows], path))]
+    encoded = ids_of([text for _, text, _ in rows], path)
+    expected = [(doc_id, source, len(ids), ids.tobytes()) for (doc_id, _, source), ids in zip(rows, encoded)]
     assert_same_bag([(*row[:3], ids) for row, ids in rebuilt.items()], expected)
 
 
@@ -76,7 +77,8 @@ def test_awkward_rows(spark, awkward_rows):
 @pytest.mark.parametrize("file", [tokenizer.DEFAULT_FILE, "byte_bpe_50k.json"])
 def test_ids_are_the_tokenizers_own_whatever_the_spelling(spark, monkeypatch, file):
     monkeypatch.setattr(tokenizer, "MAX_CACHED_BYTES", 0)
-    texts = ["So, We'll see... a.b,c Jǰ", "a<|endoftext|>. <|ENDOFTEXT|>", "a \x01 b\x01", "x", ".y ", "Ab", " ΣΑΣ. ß,"]
+    texts = ["So, We'll see... a.b,c", "a<|endoftext|>. <|ENDOFTEXT|>", "it!'s x#'re", "x", ".y ", "Ab", " ΣΑΣ. ß,"]
+    texts += ["İstanbul", "a J\N{COMBINING CARON} e\N{COMBINING ACUTE ACCENT}."]
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
         assert_round_trip(spark, numbered(texts * 9), 16, os.path.join(os.environ["TOKENIZER_DIR"], file))
 

@@ -10,6 +10,7 @@ from keyfold.llm import queries
 from tests.llm.corpus import documents, prose, words_of
 from tests.support import plan_of, rows_of
 
+BUILT_IN_ONLY = ["quality_verdicts", "url_verdicts", "source_mixture", "license_labels", "exact_copies"]
 FOOTER = "Subscribe to our newsletter for more stories like this one and follow us for updates"
 
 
@@ -48,12 +49,9 @@ def test_awkward_rows(spark, tmp_path, awkward_rows):
     assert packed <= {7, 9, None, -(2**63)} and (7 in packed) == (len(awkward_rows) > 3)
 
 
-@pytest.mark.parametrize(
-    "query",
-    [queries.quality_verdicts, queries.url_verdicts, queries.source_mixture, queries.license_labels, queries.exact_copies],
-)
+@pytest.mark.parametrize("query", BUILT_IN_ONLY)
 def test_no_step_of_a_built_in_operator_runs_python_or_a_product(spark, generated_dir, monkeypatch, query):
     plans, save = [], DataFrameWriter.save
     monkeypatch.setattr(DataFrameWriter, "save", lambda self, path: plans.append(plan_of(self._df)) or save(self, path))
-    plans.append(plan_of(query(spark, str(generated_dir))))
+    plans.append(plan_of(getattr(queries, query)(spark, str(generated_dir))))
     assert len(plans) > 1 and not re.search("Python|Arrow|Pandas|NestedLoop|Cartesian", "".join(plans))

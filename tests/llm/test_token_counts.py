@@ -79,5 +79,6 @@ def test_the_longest_prefix_within_a_budget_may_lie_beyond_one_that_exceeds_it(s
 
 
 def test_other_kinds_of_tokenizer_are_refused(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     with pytest.raises(ValueError, match="word ends"):
-        count_tokens(documents(spark, []), tokenizer_path=os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+        count_tokens(documents(spark, []), tokenizer_path=path)

@@ -58,7 +58,7 @@ def test_the_query_follows_the_host_rules(spark, generated_dir):
         assert verdict == ("block" if mined_rule and not rule else listed(pages[page_id])[3])
 
 
-@pytest.mark.parametrize("rows", [[*enumerate(ODD_URLS), (None, "a://net/"), (None, "a://net/"), (0, "a://org/fr/")], []])
+@pytest.mark.parametrize("rows", [[*enumerate(ODD_URLS), *[(None, "a://net/")] * 2, (0, "a://org/fr/")], []])
 def test_awkward_rows(spark, rules, no_rules, rows):
     pages = frame(spark, rows, "page_id long, url string")
     pages = pages.withColumns({name: F.lit(name) for name in ("host", "path", "page", "key", "tokens", "rule")})
