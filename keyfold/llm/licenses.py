@@ -17,8 +17,9 @@ from keyfold.llm.rows import ROW_KEY, on_all_cores, row_key
 from keyfold.llm.text import ascii_lower, or_empty
 from keyfold.plans.staging import Staging
 
-# Once A to Z are lower-cased, every ASCII character but letters and digits separates words.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Once A to Z are lower-cased, every ASCII character but letters and digits separates words. Java matches this class
+# many times faster than the negation of the separators.
+WORD = "[a-z0-9\x80-\U0010ffff]+"
 # The k-grams of the templates are broadcast, so their number is limited.
 MAX_TEMPLATE_WORDS = 1_000_000
 
