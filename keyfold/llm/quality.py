@@ -4,6 +4,7 @@ Menus, footers and notices recur in many documents of one host. Such lines are f
 line hash, and taken out. A document that consisted mostly of them is rejected. Only hashes are shuffled for this.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -95,25 +96,38 @@ def _count_repeats(items: Column) -> Column:
 
 
 def _repeated_words(found: Column, width: int) -> Column:
-    """How many words lie in a window of ``width`` words that occurs more than once."""
+    """How many words lie in a window of ``width`` words that occurs more than once.
 
-    def repeated_starts(ranked: Column) -> Column:
-        def has_twin(item: Column, index: Column) -> Column:
-            return item["window"].isin(F.get(ranked, index - 1)["window"], F.get(ranked, index + 1)["window"])
+    Windows are hashed first. Only those whose hash repeats are spelt out, sorted and compared with their neighbours.
+    """
+
+    def hash_windows(hashes: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.size(hashes) - width)
+        return F.transform(starts, lambda start: F.hash(*[F.get(hashes, start + place) for place in range(width)]))
+
+    def with_twins(items: Column, identity: Callable[[Column], Column]) -> Column:
+        def among(ranked: Column) -> Column:
+            def has_twin(item: Column, index: Column) -> Column:
+                return identity(item).isin(identity(F.get(ranked, index - 1)), identity(F.get(ranked, index + 1)))
 
-        return F.sort_array(F.filter(ranked, has_twin)["start"])
+            return F.filter(ranked, has_twin)
+
+        return let(F.sort_array(items), among)
+
+    def spelt_out(packed: Column) -> Column:
+        start = packed.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", F.slice(found, start + 1, width)).alias("window"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         added = F.transform(starts, lambda start, index: F.least(start - F.get(starts, index - 1), F.lit(width)))
         return F.aggregate(added, F.lit(0), lambda total, n: total + n)
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
-        return F.when(_count_repeats(windows) > 0, let(let(F.sort_array(placed), repeated_starts), covered))
-
-    starts = F.sequence(F.lit(1), F.size(found) - width + 1)
-    windows = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(found, start, width)))
-    return F.coalesce(F.when(F.size(found) > width, let(windows, count)), F.lit(0))
+    hashed = let(F.transform(found, lambda word: F.hash(word)), hash_windows)
+    # A hash and its start in one long sort much faster than a struct of both.
+    packed = F.transform(hashed, lambda value, start: F.shiftleft(value.cast("long"), 32) + start)
+    suspects = F.transform(with_twins(packed, lambda item: F.shiftright(item, 32)), spelt_out)
+    repeated = F.sort_array(with_twins(suspects, lambda item: item["window"])["start"])
+    return F.when(F.size(found) > width, let(repeated, covered)).otherwise(0)
 
 
 def _boilerplate_by_row(named: DataFrame, rules: QualityRules) -> DataFrame:
