@@ -7,10 +7,14 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from keyfold.plans.settings import session_defaults
 from keyfold.plans.sizing import is_small
 from keyfold.sources.files import hadoop_path
 from keyfold.sources.writers import write_table
 
+# Once a table is written its shuffles are of no more use, but Spark would keep them until some garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may do without one."""
@@ -67,7 +71,8 @@ class Staging:
     def stage(self, df: DataFrame) -> DataFrame:
         """Writes ``df`` to a new folder and returns a scan of it."""
         folder = new_folder(self._spark, self._label)
-        table = write_table(df, folder)
+        with session_defaults(self._spark, _FREE_SHUFFLES):
+            table = write_table(df, folder)
         self._folders[table] = folder
         return table
 
@@ -81,6 +86,12 @@ class Staging:
         """The rows of several staged tables of one schema, as a single scan however many they are."""
         return self._spark.read.schema(tables[0].schema).parquet(*[self._folders[table] for table in tables])
 
+    def finish(self, result: DataFrame) -> DataFrame:
+        """Stages a result that is much smaller than the tables behind it, and releases all of those."""
+        behind, table = list(self._folders), self.stage(result)
+        self.release(*behind)
+        return table
+
     def release(self, *tables: DataFrame) -> None:
         """Deletes tables that this object staged. It knows no other paths, so it can delete nothing else."""
         for table in tables:

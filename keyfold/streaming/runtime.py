@@ -2,12 +2,12 @@
 
 import threading
 from collections.abc import Callable
-from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from keyfold.plans.settings import session_defaults
 from keyfold.sources.files import hadoop_path, matching_paths
 from keyfold.sources.footers import check_stored_schema, with_checked_files
 from keyfold.sources.readers import Schema, as_schema
@@ -62,13 +62,9 @@ class StreamJob:
         The ``STATE_STORE_DEFAULTS`` apply unless the session has its own setting, or its own kind of state store.
         """
         writer = self.writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger)
+        uses_rocksdb = self.spark.conf.get(STATE_STORE, None) in (None, STATE_STORE_DEFAULTS[STATE_STORE])
         # A query copies the session's settings as it starts, so the session itself can be left as it was.
-        with _STARTING, ExitStack() as restore:
-            uses_rocksdb = self.spark.conf.get(STATE_STORE, None) in (None, STATE_STORE_DEFAULTS[STATE_STORE])
-            for name, value in STATE_STORE_DEFAULTS.items():
-                if uses_rocksdb and self.spark.conf.get(name, None) is None:
-                    self.spark.conf.set(name, value)
-                    restore.callback(self.spark.conf.unset, name)
+        with _STARTING, session_defaults(self.spark, STATE_STORE_DEFAULTS if uses_rocksdb else {}):
             return writer.start()
 
     def catch_up(self) -> DataFrame:
