@@ -8,6 +8,7 @@ Splitting cannot divide the copies of one text. A bucket that they overfill is d
 own owner, and the heads of the lanes are compared afterwards.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from keyfold.llm.rows import ROW, ROW_KEY, on_all_cores, row_key, salted_lookup, with_rows
 from keyfold.llm.text import single_spaced
 from keyfold.plans.sizing import shuffle_partitions
-from keyfold.plans.staging import Staging, new_folder
+from keyfold.plans.staging import Staging
 from keyfold.sources.writers import write_table
 
 KEY_BITS = 63
@@ -44,15 +45,7 @@ class TextIndex:
         cls, docs: DataFrame, folder: str, *, bucket_bytes: int = BUCKET_BYTES, key_bits: int = KEY_BITS
     ) -> "TextIndex":
         """Indexes ``docs`` (``doc_id``, ``text``) in a new folder. Fewer ``key_bits`` only make the chains longer."""
-        if not 0 < key_bits <= KEY_BITS or bucket_bytes < 1:
-            raise ValueError(f"key_bits must be from 1 to {KEY_BITS}, and bucket_bytes positive")
-        keyed = _keyed(docs, key_bits)
-        staging = Staging(docs.sparkSession, "bucket-loads")
-        loads = staging.stage(_loads_by_prefix(keyed))
-        directory = _grow_directory(loads, bucket_bytes).withColumn("key_bits", F.lit(key_bits))
-        directory = write_table(directory, f"{folder}/directory")
-        staging.release(loads)
-        return cls(directory, write_table(_fill_buckets(_routed(keyed, directory)), f"{folder}/entries"))
+        return _index(docs, lambda table, name: write_table(table, f"{folder}/{name}"), bucket_bytes, key_bits)
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "TextIndex":
@@ -93,12 +86,14 @@ def find_copies(docs: DataFrame, *, bucket_bytes: int = BUCKET_BYTES) -> DataFra
     """Groups the rows of ``docs`` whose texts are equal once each run of white space is one space. Runs when called.
 
     Returns one row per input row: ``doc_id``, ``keep_id`` (the smallest id of its group), ``group_size``, ``kept``,
-    ``text_sha256`` of the single-spaced text, and ``row_key``.
+    ``text_sha256`` of the single-spaced text, and ``row_key``. The index is built in the shared checkpoint folder and
+    removed again; use `TextIndex.build` to keep one.
 
     A null text equals an empty one. Null ids come last. Repeated rows count each time, and exactly one row of a group
     is kept even where ids tie. Texts of any length are compared whole; no rows give no rows.
     """
-    return TextIndex.build(docs, new_folder(docs.sparkSession, "text-index"), bucket_bytes=bucket_bytes).members()
+    staging = Staging(docs.sparkSession, "text-index")
+    return staging.finish(_index(docs, lambda table, _: staging.stage(table), bucket_bytes, KEY_BITS).members())
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
@@ -106,6 +101,17 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     return with_rows(find_copies(docs).where("kept").select(ROW_KEY), docs, "text").select(f"{ROW}.*")
 
 
+def _index(docs: DataFrame, save: Callable[[DataFrame, str], DataFrame], bucket_bytes: int, key_bits: int) -> TextIndex:
+    if not 0 < key_bits <= KEY_BITS or bucket_bytes < 1:
+        raise ValueError(f"key_bits must be from 1 to {KEY_BITS}, and bucket_bytes positive")
+    keyed = _keyed(docs, key_bits)
+    staging = Staging(docs.sparkSession, "bucket-loads")
+    loads = staging.stage(_loads_by_prefix(keyed))
+    directory = save(_grow_directory(loads, bucket_bytes).withColumn("key_bits", F.lit(key_bits)), "directory")
+    staging.release(loads)
+    return TextIndex(directory, save(_fill_buckets(_routed(keyed, directory)), "entries"))
+
+
 def _keyed(docs: DataFrame, key_bits: int) -> DataFrame:
     texts = on_all_cores(docs.select("doc_id", "text")).select(row_key("text"), single_spaced("text").alias("text"))
     key = F.shiftleft(F.shiftrightunsigned(F.xxhash64("text"), 64 - key_bits), KEY_BITS - key_bits)

@@ -53,11 +53,11 @@ def near_copy_groups(
     tiles = _tiles(slabs, min_percent)
     links = staging.stage(tiles.mapInArrow(partial(link_tiles, min_percent=min_percent), LINK_SCHEMA))
     staging.release(slabs)
-    groups = staging.stage(_groups(sets, links, staging))
+    groups = _groups(sets, links, staging)
 
     rows = profiles.select(ROW_KEY, "n_shingles", "set_id")
     keep_key = F.coalesce(f"first.{ROW_KEY}", ROW_KEY)
-    return salted_lookup(rows, groups, ["set_id"], F.xxhash64(ROW_KEY), "left").select(
+    result = salted_lookup(rows, groups, ["set_id"], F.xxhash64(ROW_KEY), "left").select(
         f"{ROW_KEY}.doc_id",
         "n_shingles",
         keep_key["doc_id"].alias("component_id"),
@@ -65,6 +65,7 @@ def near_copy_groups(
         ROW_KEY,
         keep_key.alias("keep_key"),
     )
+    return staging.finish(result)
 
 
 def drop_near_copies(docs: DataFrame, **options) -> DataFrame:
