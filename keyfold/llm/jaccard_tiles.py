@@ -69,9 +69,14 @@ def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     sets = left + right
     owners = np.repeat(np.arange(len(sets)), [len(shingles) for shingles in sets])
     distinct, numbers = np.unique(np.concatenate(sets), return_inverse=True)
+    sides = np.zeros((2, len(distinct)), bool)
+    sides[(owners >= len(left)).astype(int), numbers] = True
+    # Only the shingles that both sides have get a column.
+    on_both = sides.all(axis=0)
+    numbers, n_columns = np.where(on_both, np.cumsum(on_both) - 1, -1)[numbers], np.count_nonzero(on_both)
     counts = np.zeros((len(left), len(right)), np.int64)
-    width = min(len(distinct), max(1, MATRIX_CELLS // len(sets)))
-    for first in range(0, len(distinct), width):
+    width = max(1, min(n_columns, MATRIX_CELLS // len(sets)))
+    for first in range(0, n_columns, width):
         inside = (numbers >= first) & (numbers < first + width)
         holds = np.zeros((len(sets), width), np.float32)
         holds[owners[inside], numbers[inside] - first] = 1

@@ -51,8 +51,8 @@ class _State(dict):
     def __init__(self, counter: "PrefixCounter", table: _Table, gain: int):
         self.counter, self.table, self.gain = counter, table, gain
 
-    def __missing__(self, characters: str) -> "_State":
-        following = self[characters] = self.counter.step(self.table, characters)
+    def __missing__(self, character: str) -> "_State":
+        following = self[character] = self.counter.step(self.table, character)
         return following
 
 
@@ -85,17 +85,17 @@ class PrefixCounter:
         self._fill(counts[done:], text[done:])
         return counts
 
-    def step(self, table: _Table, characters: str) -> _State:
-        """The state after one more character, or after a character and the marks on it."""
+    def step(self, table: _Table, character: str) -> _State:
+        """The state after one more character."""
         self._n_steps += 1
         if self._n_steps % MAX_STEPS == 0:
             for remembered in [*self._states.values(), self._states, self._characters]:
                 remembered.clear()
-        normalised, total = self._tokenizer.normalizer.normalize_str(characters), 0
+        normalised, total = self._tokenizer.normalizer.normalize_str(character), 0
         if table.tail and not table.opening and self._describe(normalised[0])[0] != table.run:
-            return self._state(_NO_WORD, 0)[characters]
-        for character in normalised:
-            table, gain = self._add_character(table, character)
+            return self._state(_NO_WORD, 0)[character]
+        for part in normalised:
+            table, gain = self._add_character(table, part)
             total += gain
         return self._state(table, total)
 
@@ -103,14 +103,19 @@ class PrefixCounter:
         return self._states.setdefault((table, gain), _State(self, table, gain))
 
     def _fill(self, counts: np.ndarray, text: str) -> None:
-        """Continues ``counts`` from its first element through a text without special tokens."""
+        """Continues ``counts`` from its first element through a text without special tokens.
+
+        A mark can change the character that it stands on, so each one goes back to the state before that character.
+        """
         state, done = self._state(_NO_WORD, 0), 0
         for marks in () if text.isascii() else _COMBINING.finditer(text):
             base = max(marks.start() - 1, 0)
             before = _walk(state, text[done:base], counts[done : base + 1])
             for done in range(base + 1, marks.end() + 1):
-                state = before[text[base:done]]
-                counts[done] = counts[base] + state.gain
+                composed = self._tokenizer.normalizer.normalize_str(text[base:done])
+                redone = np.full(len(composed) + 1, counts[base])
+                state = _walk(before, composed, redone)
+                counts[done] = redone[-1]
         _walk(state, text[done:], counts[done:])
 
     def _add_character(self, table: _Table, character: str) -> tuple[_Table, int]:

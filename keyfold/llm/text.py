@@ -14,7 +14,7 @@ _WORD = r"\S+"
 
 def or_empty(text: ColumnOrName) -> Column:
     """The text, with null read as empty."""
-    return F.coalesce(as_column(text), F.lit(""))
+    return F.coalesce(as_column(text).cast("string"), F.lit(""))
 
 
 def words(text: ColumnOrName) -> Column:

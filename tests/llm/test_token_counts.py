@@ -62,6 +62,11 @@ def test_every_word_of_the_vocabulary_and_its_neighbour(counter, lengths):
     assert [counter.counts(text)[-1] for text in texts] == lengths(texts)
 
 
+def test_a_letter_under_many_marks(counter, lengths):
+    text = "ze" + "\N{COMBINING ACUTE ACCENT}\N{COMBINING DOT BELOW}" * 300 + "ro"
+    assert counter.counts(text).tolist() == lengths(prefixes(text))
+
+
 def test_forgetting_steps_changes_no_count(lengths, monkeypatch):
     monkeypatch.setattr(prefix_counter, "MAX_STEPS", 7)
     assert PrefixCounter(read_tokenizer()).counts(prose(0, 50)).tolist() == lengths(prefixes(prose(0, 50)))
