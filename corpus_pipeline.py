@@ -4,6 +4,10 @@
 
 Each stage takes everything that the one before it kept. Its result is written to the shared checkpoint folder and
 read again, so a lost executor never repeats an earlier stage. All stages but the last return documents.
+
+Null and empty texts fail the quality rules. Repeated rows and equal texts become one, the one with the smallest id, and
+null ids come last. Null is a source like any other. Long texts are read whole. Further columns may have any name, and
+reach the last stage unchanged. No documents give no pieces.
 """
 
 from pyspark.sql import DataFrame, SparkSession
