@@ -1,7 +1,7 @@
 """Iterative jobs on pairs whose value is another key.
 
-Each takes links as columns ``src`` and ``dst``, ignores those with a null end, and runs when called. Every iteration
-is written to the shared checkpoint folder, so a lost executor costs at most one iteration.
+Each takes links as columns ``src`` and ``dst``, ignores those with a null end, and runs when called. Progress is
+written to the shared checkpoint folder as it goes, so a lost executor costs at most a few iterations.
 """
 
 from collections.abc import Iterator
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from keyfold.functions.aggregates import sum_from
 from keyfold.operators.joins import lookup
+from keyfold.operators.sets import union_all
 from keyfold.plans.routes import Routes
 from keyfold.plans.sizing import is_small
 from keyfold.plans.skew import HASH, find_hot_keys, hash_first
@@ -21,6 +22,7 @@ from keyfold.plans.staging import Staging, with_known_size
 
 # The size of the blocks of links that a task groups in memory.
 LINK_BLOCK_BYTES = 64 << 20
+LEVELS_PER_WRITE = 4
 
 
 def connected_keys(links: DataFrame) -> DataFrame:
@@ -94,36 +96,26 @@ def reachable_keys(links: DataFrame, start: DataFrame) -> DataFrame:
     """Every key ``k`` that links lead to from the keys ``k`` of ``start``, with the fewest ``hops`` needed.
 
     The search goes level by level until nothing new is found. The links are deduplicated and partitioned once, and
-    stay where they are.
+    stay where they are. Several levels are written together, and share one pass over the keys reached before them.
     """
     staging = Staging(links.sparkSession, "reachable")
     edges = staging.stage(_complete(links).distinct())
-    found, levels = start.select("k", F.lit(0).alias("hops")).distinct(), []
+    found, depth = [staging.stage(start.select("k", F.lit(0).alias("hops")).distinct())], 0
     with Routes(edges) as routes:
-        while True:
-            frontier, size = _stage_new_keys(found, levels, staging)
-            levels.append(frontier)
-            if size == 0:
-                break
-            followed = routes.leaving(frontier.withColumnRenamed("k", "src"), "inner")
-            found = followed.select(F.col("dst").alias("k"), (F.col("hops") + 1).alias("hops"))
+        while depth == (len(found) - 1) * LEVELS_PER_WRITE:
+            reached, levels = staging.union(*found).select("k"), [found[-1].where(F.col("hops") == depth)]
+            for _ in range(LEVELS_PER_WRITE):
+                followed = routes.leaving(levels[-1].withColumnRenamed("k", "src"), "inner")
+                targets = _fewest_hops(followed.selectExpr("dst AS k", "hops + 1 AS hops"))
+                levels.append(targets.join(reached, "k", "anti"))
+            latest, depth = staging.stage_and_measure(_fewest_hops(union_all(*levels[1:])), F.max("hops"))
+            found.append(latest)
     staging.release(edges)
-    return staging.union(*levels)
-
-
-def _stage_new_keys(found: DataFrame, levels: list[DataFrame], staging: Staging) -> tuple[DataFrame, int]:
-    """Writes and counts the keys that were ``found`` and are in none of the earlier ``levels``."""
-    if not levels:
-        return staging.stage_and_measure(found, F.count("*"))
-    reached = staging.union(*levels).select("k")
-    if is_small(reached):
-        return staging.stage_and_measure(found.join(reached, "k", "anti").distinct(), F.count("*"))
-    candidates = staging.stage(found.distinct())
-    # Spark broadcasts a few candidates, so the many keys reached before are filtered where they lie.
-    known = reached.join(candidates, "k", "semi") if is_small(candidates) else reached
-    staged = staging.stage_and_measure(candidates.join(known, "k", "anti"), F.count("*"))
-    staging.release(candidates)
-    return staged
+    return staging.union(*found)
+
+
+def _fewest_hops(found: DataFrame) -> DataFrame:
+    return found.groupBy("k").agg(F.min("hops").alias("hops"))
 
 
 def _complete(links: DataFrame) -> DataFrame:
