@@ -9,13 +9,12 @@ The turns of all rounds, end to end, form one stream, which is cut into sequence
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructType
@@ -32,7 +31,7 @@ from keyfold.llm.prefix_sums import (
     with_sum_before,
 )
 from keyfold.llm.rows import ROW_KEY, on_all_cores, row_key
-from keyfold.llm.tokenizer import Encoder, open_tokenizer, read_tokenizer
+from keyfold.llm.tokenizer import Encoder, open_tokenizer, per_worker, read_tokenizer
 from keyfold.llm.weights import Weights, size_weights
 from keyfold.plans.staging import Staging
 
@@ -109,16 +108,15 @@ def assemble_sequences(pieces: DataFrame, sequence_length: int = 2048, pad_id: i
 def _encoded(docs: DataFrame, definition: str, stored_type: np.dtype, end_id: int) -> DataFrame:
     texts = on_all_cores(docs.select(row_key("text", "source"), "source", valid_text()))
     schema = StructType(texts.drop("text").schema.fields).add("doc_tokens", LongType()).add("ids", BinaryType())
-    shipped = docs.sparkSession.sparkContext.broadcast(definition)
-    return texts.mapInArrow(partial(_encode, definition=shipped, stored_type=stored_type, end_id=end_id), schema)
+    encoder = per_worker(docs.sparkSession, definition, partial(Encoder, id_type=stored_type))
+    return texts.mapInArrow(partial(_encode, encoder=encoder, stored_type=stored_type, end_id=end_id), schema)
 
 
 def _encode(
-    batches: Iterator[pa.RecordBatch], *, definition: Broadcast, stored_type: np.dtype, end_id: int
+    batches: Iterator[pa.RecordBatch], *, encoder: Callable[[], Encoder], stored_type: np.dtype, end_id: int
 ) -> Iterator[pa.RecordBatch]:
-    encoder = Encoder(definition.value, stored_type)
     for block in text_blocks(batches):
-        data, bounds = joined_bytes(encoder.encode(block["text"]))
+        data, bounds = joined_bytes(encoder().encode(block["text"]))
         bounds = bounds // stored_type.itemsize
         ids, counts = np.insert(data.view(stored_type), bounds[1:], end_id), np.diff(bounds) + 1
         packed = split_bytes(ids, bounds_of(counts) * stored_type.itemsize).cast(pa.binary())

@@ -11,7 +11,6 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -20,7 +19,7 @@ from pyspark.sql.types import StructType
 from keyfold.llm.blocks import WHITE_SPACE, Words, as_lists, bounds_of, text_blocks, valid_text
 from keyfold.llm.prefix_counter import PrefixCounter
 from keyfold.llm.rows import on_all_cores
-from keyfold.llm.tokenizer import has_word_ends, read_tokenizer
+from keyfold.llm.tokenizer import has_word_ends, per_worker, read_tokenizer
 
 _SUMMARY = pa.schema({name: pa.int64() for name in ("n_bytes", "n_tokens", "fit_chars", "fit_tokens")})
 _TABLE = pa.schema({"text": pa.string(), "prefix_counts": pa.list_(pa.int32())})
@@ -73,20 +72,17 @@ def _answered(
     definition = read_tokenizer(tokenizer_path)
     if not has_word_ends(definition):
         raise ValueError("Prefix counts need a byte-pair tokenizer that drops white space and marks word ends")
-    shipped = docs.sparkSession.sparkContext.broadcast({"definition": definition})
+    counter = per_worker(docs.sparkSession, definition, PrefixCounter)
     texts = on_all_cores(docs.select("doc_id", valid_text()))
     schema = StructType([texts.schema["doc_id"], *from_arrow_schema(columns)])
-    return texts.mapInArrow(partial(_answer_blocks, shipped=shipped, answer=answer, columns=columns), schema)
+    return texts.mapInArrow(partial(_answer_blocks, counter=counter, answer=answer, columns=columns), schema)
 
 
 def _answer_blocks(
-    batches: Iterator[pa.RecordBatch], *, shipped: Broadcast, answer: Callable, columns: pa.Schema
+    batches: Iterator[pa.RecordBatch], *, counter: Callable[[], PrefixCounter], answer: Callable, columns: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
-    # A worker keeps a broadcast value between tasks, and with it the steps that the counter has remembered.
-    if "counter" not in shipped.value:
-        shipped.value["counter"] = PrefixCounter(shipped.value["definition"])
     for block in text_blocks(batches):
-        counts = _count_by_words(block["text"], shipped.value["counter"])
+        counts = _count_by_words(block["text"], counter())
         texts = block["text"].to_pylist()
         spans = pairwise(bounds_of([len(text) for text in texts]))
         answers = [answer(text, counts[first : last + 1] - counts[first]) for text, (first, last) in zip(texts, spans)]

@@ -2,12 +2,17 @@
 
 import json
 import os
+from collections.abc import Callable
+from functools import partial
 from pathlib import Path
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, CharDelimiterSplit, Sequence
 
 from keyfold.llm.blocks import Words, as_lists, joined_bytes, split_bytes
 
@@ -17,9 +22,13 @@ CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
 WORD_PATTERN = "|".join(CONTRACTIONS) + r"|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 MAX_CACHED_BYTES = 24 << 20
 _WORDS_PER_CALL = 500
+# Words of small Latin, Greek and Cyrillic letters, which are neither changed by normalising nor split any further.
+_PLAIN_WORD = r"^[^\P{Ll}\x{530}-\x{10FFFF}]+$"
 # After a letter these always begin a new word: they occur neither in contractions nor in special tokens.
 _STOPS = np.isin(np.arange(256), list(b'.,!?:;")#$%&*'))
 
+Built = TypeVar("Built")
+
 
 def read_tokenizer(path: str | None = None) -> str:
     """The definition in a tokenizer file, by default ``DEFAULT_FILE`` in the folder that ``TOKENIZER_DIR`` names.
@@ -46,6 +55,21 @@ def has_word_ends(definition: str) -> bool:
     return marks_ends and "Lowercase" in normalisers and {"Regex": WORD_PATTERN} in patterns
 
 
+def per_worker(spark: SparkSession, definition: str, build: Callable[[str], Built]) -> Callable[[], Built]:
+    """A function for tasks to call, which builds something from a definition once in each Python worker.
+
+    A worker keeps a broadcast value between tasks, and with it whatever the built object has learnt.
+    """
+    shipped = spark.sparkContext.broadcast({"definition": definition})
+
+    def built() -> Built:
+        if "built" not in shipped.value:
+            shipped.value["built"] = build(shipped.value["definition"])
+        return shipped.value["built"]
+
+    return built
+
+
 class Encoder:
     """Encodes texts as packed ids of type ``id_type``. Where it can, it encodes each word once and remembers it."""
 
@@ -54,9 +78,13 @@ class Encoder:
         self._id_type = id_type
         self._by_word = has_word_ends(definition)
         if self._by_word:
-            model = json.loads(definition)["model"]
-            final_ids = [n for token, n in model["vocab"].items() if token.endswith(model["end_of_word_suffix"])]
-            self._is_final = np.isin(np.arange(self._tokenizer.get_vocab_size()), final_ids)
+            model, vocabulary = self._tokenizer.model, self._tokenizer.get_vocab()
+            final_ids = [number for token, number in vocabulary.items() if token.endswith(model.end_of_word_suffix)]
+            self._is_final = np.isin(np.arange(max(vocabulary.values()) + 1), final_ids)
+            self._plain_tokenizer = Tokenizer(model)
+            as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+            ((space, _),) = as_bytes.pre_tokenize_str(" ")
+            self._plain_tokenizer.pre_tokenizer = Sequence([as_bytes, CharDelimiterSplit(space)])
         self._words, self._encodings = pa.array([], pa.string()), pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -64,40 +92,48 @@ class Encoder:
         if not self._by_word:
             return self._encode_each(texts)
         words = Words(_with_fewer_spellings(texts))
-        if self._words.nbytes + self._encodings.nbytes > MAX_CACHED_BYTES:
-            self._words, self._encodings = self._words[:0], self._encodings[:0]
-        self._learn(words.distinct.filter(pc.invert(pc.is_in(words.distinct, self._words))))
-        encodings = self._encodings.take(pc.index_in(words.distinct, self._words))
-        data, word_bounds = joined_bytes(encodings.take(words.codes))
+        data, word_bounds = joined_bytes(self._encode_words(words.distinct).take(words.codes))
         return split_bytes(data, word_bounds[words.bounds])
 
-    def _learn(self, words: pa.Array) -> None:
-        is_plain = pc.utf8_is_alpha(words)
-        plain, others = words.filter(is_plain), words.filter(pc.invert(is_plain))
-        runs = [plain.slice(first, _WORDS_PER_CALL) for first in range(0, len(plain), _WORDS_PER_CALL)]
-        self._words = pa.concat_arrays([self._words, plain, others])
-        self._encodings = pa.concat_arrays([self._encodings, *map(self._encode_run, runs), self._encode_each(others)])
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Looks distinct words up in the cache, after adding those that it lacks."""
+        if self._words.nbytes + self._encodings.nbytes > MAX_CACHED_BYTES:
+            self._words, self._encodings = self._words[:0], self._encodings[:0]
+        # The cache is the longer list, so it is searched for in the words rather than they in it.
+        wanted_as = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain, others = np.flatnonzero((places < 0) & is_plain), np.flatnonzero((places < 0) & ~is_plain)
+        runs = [words.take(plain[first : first + _WORDS_PER_CALL]) for first in range(0, len(plain), _WORDS_PER_CALL)]
+        learnt = [*map(self._encode_run, runs), self._encode_each(words.take(others))]
+        new = np.concatenate([plain, others])
+        places[new] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, words.take(new)])
+        self._encodings = pa.concat_arrays([self._encodings, *learnt])
+        return self._encodings.take(places)
 
     def _encode_run(self, words: pa.Array) -> pa.Array:
-        """Encodes words of letters as one text, which is twice as fast, and cuts that after each word-final token."""
+        """Encodes plain words as one text, which is much faster, and cuts that after each word-final token."""
         text = pc.binary_join(as_lists([0, len(words)], words), " ").to_pylist()
-        ids = np.array(self._tokenizer.encode_batch_fast(text, add_special_tokens=False)[0].ids, self._id_type)
-        ends = np.flatnonzero(self._is_final[ids]) + 1
-        if len(ends) != len(words):
-            return self._encode_each(words)
-        return split_bytes(ids, np.concatenate([[0], ends]) * ids.itemsize)
+        ids = np.array(self._plain_tokenizer.encode_batch_fast(text)[0].ids, self._id_type)
+        return split_bytes(ids, np.concatenate([[0], np.flatnonzero(self._is_final[ids]) + 1]) * ids.itemsize)
 
     def _encode_each(self, texts: pa.Array) -> pa.Array:
-        encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
-        return pa.array([np.array(encoding.ids, self._id_type).tobytes() for encoding in encodings], pa.large_binary())
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        lists = pa.array([encode([text])[0].ids for text in texts.to_pylist()], pa.large_list(pa.uint32()))
+        ids = lists.flatten().to_numpy().astype(self._id_type)
+        return split_bytes(ids, lists.offsets.to_numpy() * ids.itemsize)
 
 
 def _with_fewer_spellings(texts: pa.Array) -> pa.Array:
     """Turns ``Word,`` into ``word ,``, which has the same tokens and leaves fewer distinct words to encode."""
     data, bounds = joined_bytes(texts)
-    is_lower, is_upper = (data >= ord("a")) & (data <= ord("z")), (data >= ord("A")) & (data <= ord("Z"))
-    capitals = np.flatnonzero((data[:-2] == ord(" ")) & is_upper[1:-1] & is_lower[2:]) + 1
-    stops = np.flatnonzero(is_lower[:-1] & _STOPS[data[1:]]) + 1
+    is_lower = data - np.uint8(ord("a")) < 26
+    capitals = np.flatnonzero(data[1:-1] - np.uint8(ord("A")) < 26) + 1
+    capitals = capitals[(data[capitals - 1] == ord(" ")) & is_lower[capitals + 1]]
+    stops = np.flatnonzero(is_lower[:-1] & ~is_lower[1:] & (data[1:] != ord(" "))) + 1
+    stops = stops[_STOPS[data[stops]]]
     data = data.copy()
     data[capitals] += ord("a") - ord("A")
     return split_bytes(np.insert(data, stops, ord(" ")), bounds + np.searchsorted(stops, bounds))

@@ -1,7 +1,6 @@
 from collections import Counter
 from fractions import Fraction
 
-import pytest
 from pyspark.sql import functions as F
 
 from keyfold.llm.mixing import mix, plan_mixture

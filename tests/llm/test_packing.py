@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from keyfold.llm import tokenizer
@@ -83,6 +84,12 @@ def test_ids_are_the_tokenizers_own_whatever_the_spelling(spark, monkeypatch, fi
         assert_round_trip(spark, numbered(texts * 9), 16, os.path.join(os.environ["TOKENIZER_DIR"], file))
 
 
+def test_every_letter_gets_the_same_ids_on_the_short_way_for_plain_words():
+    texts = [f"{letter} a{letter}{letter}b A{letter}, {letter}\n" for letter in map(chr, range(0x600))]
+    encoded = tokenizer.Encoder(read_tokenizer(), np.dtype("<u4")).encode(pa.array(texts))
+    assert encoded.to_pylist() == [ids[:-1].tobytes() for ids in ids_of(texts)]
+
+
 def test_deficits_carry_across_windows_and_partitions(spark, as_if_large):
     weights = {"a": 157, "b": 70, "c": 26, "rare": 3}
     rows = [(n, prose(n, 20), "aabc"[n % 4]) for n in range(200)] + [(200, prose(0, 30), "rare")]
