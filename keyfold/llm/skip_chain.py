@@ -44,15 +44,15 @@ class Field:
 
     def beliefs(self, graph: Graph) -> np.ndarray:
         """The probability of each label for each token."""
-        evidence, shares = self._evidence(graph)
-        return _softmax(self._propagate(graph, evidence * shares)[0])
+        evidence, counts = self._evidence(graph)
+        return _softmax(self._propagate(graph, evidence * counts)[0])
 
     def gradient(self, graph: Graph, labels: np.ndarray) -> list[np.ndarray]:
         """Of the log-likelihood, for each table: how often each entry applies, less how often it is expected to."""
-        evidence, shares = self._evidence(graph)
-        scores, cavities = self._propagate(graph, evidence * shares)
+        evidence, counts = self._evidence(graph)
+        scores, cavities = self._propagate(graph, evidence * counts)
         truth = np.eye(self.unary.shape[1])[labels]
-        errors = np.repeat(((truth - _softmax(scores)) * shares).T, graph.features.shape[1], axis=1)
+        errors = np.repeat(((truth - _softmax(scores)) * counts).T, graph.features.shape[1], axis=1)
         gradients = [np.stack([np.bincount(graph.features.ravel(), error, len(self.unary)) for error in errors], 1)]
         by_kind = np.split(_softmax(cavities), [2 * len(graph.chain_edges)])
         for edges, table, ends in zip([graph.chain_edges, graph.skip_edges], [self.chain, self.skip], by_kind):
@@ -62,17 +62,16 @@ class Field:
         return gradients
 
     def _evidence(self, graph: Graph) -> tuple[np.ndarray, np.ndarray]:
-        """What each token's features say for each label, and the share of that which counts.
+        """What each token's features say for each label, and whether that counts.
 
-        Once a mention speaks for a label, the mentions like it share their evidence against that label. Most mentions
-        of a name look like any other word, and fifty of those must not outvote the one that introduces it.
+        Once a mention speaks for a label, the mentions like it no longer count against that label. Most mentions of a
+        name look like any other word, and fifty of those must not outvote the one that introduces it.
         """
         evidence = sum(self.unary.take(column, axis=0) for column in graph.features.T)
         tokens, labels = np.nonzero(evidence > 0)
-        mentions = np.bincount(graph.groups)
-        shares = np.ones((len(mentions), evidence.shape[1]))
-        shares[graph.groups[tokens], labels] = 1 / mentions[graph.groups[tokens]]
-        return evidence, np.where(evidence < 0, shares[graph.groups], 1)
+        introduced = np.zeros(evidence.shape, bool)
+        introduced[graph.groups[tokens], labels] = True
+        return evidence, (evidence >= 0) | ~introduced[graph.groups]
 
     def _propagate(self, graph: Graph, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each token's log-belief, and for each end of each edge what that is without the edge's own message.
