@@ -242,7 +242,7 @@ def _shuffled_join(left: DataFrame, right: DataFrame, keys: list[str], how: str,
 
     def packed(df: DataFrame) -> DataFrame:
         key = F.struct(*columns_named(keys)).alias("_key")
-        df = df.select(skew.key_hash(keys).alias("_key_hash"), key, *columns_named(value_names(df, keys)))
+        df = df.select(skew.key_hash(df, keys).alias("_key_hash"), key, *columns_named(value_names(df, keys)))
         return df if partitions is None else df.repartition(partitions, "_key_hash", "_key")
 
     joined = packed(left).join(packed(right), ["_key_hash", "_key"], how)

@@ -47,9 +47,10 @@ def hash_first(keys: Names) -> list[Column]:
     return [F.xxhash64(*keys).alias(HASH), *keys] if keys else []
 
 
-def key_hash(keys: Names) -> Column:
-    """The hash by which a hot key is known. Without keys, all rows have the same."""
-    return F.xxhash64(*columns_named(keys) or [F.lit(0)])
+def key_hash(df: DataFrame, keys: Names) -> Column:
+    """A hash that equal keys share. It leaves out collated texts, which can be equal in different bytes."""
+    types = dict(df.select(*columns_named(keys)).dtypes)
+    return F.xxhash64(*columns_named([name for name, kind in types.items() if " collate " not in kind]) or [F.lit(0)])
 
 
 def with_common_key_types(left: DataFrame, right: DataFrame, keys: Names) -> tuple[DataFrame, DataFrame]:
@@ -70,7 +71,7 @@ def sample_hot_keys(df: DataFrame, keys: Names, summary: Column) -> pa.Table:
     """
     samples = min(SAMPLES_PER_PARTITION * shuffle_partitions(df.sparkSession), MAX_SAMPLES)
     sample = df.sample(fraction=min(1.0, samples / max(df.count(), 1)), seed=0)
-    groups = sample.groupBy(key_hash(keys).alias(HOT_HASH)).agg(F.count("*").alias("_hits"), summary)
+    groups = sample.groupBy(key_hash(df, keys).alias(HOT_HASH)).agg(F.count("*").alias("_hits"), summary)
     return groups.where(F.col("_hits") >= SAMPLES_PER_HOT_KEY).drop("_hits").toArrow()
 
 
@@ -89,7 +90,7 @@ def plan_grids(left: DataFrame, right: DataFrame, keys: Names, partitions: int)
     A key's work is its rows on both sides and the pairs that they form. A key can form most pairs and still be too rare
     for a sample, so the hashes of all keys are counted. Like those of `find_hot_keys`, the rows are few and fixed.
     """
-    sides = [df.select(key_hash(keys).alias(HOT_HASH), F.lit(n).alias("side")) for n, df in enumerate([left, right])]
+    sides = [df.select(key_hash(df, keys), F.lit(n)).toDF(HOT_HASH, "side") for n, df in enumerate([left, right])]
     counts = [F.count_if(F.col("side") == side).cast("double").alias(name) for side, name in enumerate("mn")]
     m, n, work = F.col("m"), F.col("n"), F.col("work")
     loads = sides[0].union(sides[1]).groupBy(HOT_HASH).agg(*counts).withColumn("work", m + n + m * n)
@@ -116,7 +117,7 @@ def with_keys_renamed(df: DataFrame, keys: Names) -> tuple[DataFrame, list[str]]
 
 def mark_hot_keys(df: DataFrame, hot: DataFrame, keys: Names) -> DataFrame:
     """Adds the other columns of ``hot``, one of this module's short lists, to ``df`` without shuffling it."""
-    return df.join(F.broadcast(hot), key_hash(keys) == F.col(HOT_HASH), "left").drop(HOT_HASH)
+    return df.join(F.broadcast(hot), key_hash(df, keys) == F.col(HOT_HASH), "left").drop(HOT_HASH)
 
 
 def with_cell(df: DataFrame, rows: Column, columns: Column, *, is_left: bool, pick: Column | None = None) -> DataFrame:

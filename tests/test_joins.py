@@ -123,7 +123,7 @@ def test_a_partition_count_does_not_gather_a_hot_key_again(spark, either_size, n
 
 @pytest.mark.parametrize("how", KINDS)
 def test_keys_that_share_a_hash_with_a_hot_key_lose_no_rows(spark, as_if_large, monkeypatch, how):
-    monkeypatch.setattr(skew, "key_hash", lambda keys: F.xxhash64(*keys) % 2)
+    monkeypatch.setattr(skew, "key_hash", lambda _, keys: F.xxhash64(*keys) % 2)
     left, right = LEFT + [("hot", n) for n in range(60)], RIGHT + [("hot", True)] * 30 + [(None, None)] * 40
     assert_same_bag(run_join(spark, left, right, how), join_lists(left, right, how))
 
@@ -135,6 +135,12 @@ def test_a_hot_key_matches_across_integer_types(spark, as_if_large):
         assert_same_bag(joined, [(1, n, "x") for n in range(50)])
 
 
+@pytest.mark.parametrize("keys", [("0D", "-0D"), ("'Key' COLLATE UTF8_LCASE", "'kEY' COLLATE UTF8_LCASE")])
+def test_keys_that_are_equal_in_other_bytes_match(spark, as_if_large, keys):
+    left, right = (spark.range(n).selectExpr(f"if(id < 99, {key}, null) AS k", "id") for n, key in zip([50, 1], keys))
+    assert joins.join(left, right, "k").count() == joins.keep_keys(left, right, "k").count() == 50
+
+
 def test_self_join_on_a_composite_key(spark, either_size):
     rows = [(None, 1, 7)] * 20 + [(1, None, 8), (None, None, 9)]
     df = frame(spark, rows, "a int, `b.c` int, v int")
