@@ -238,16 +238,26 @@ def _join_on(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> Da
 
 
 def _shuffled_join(left: DataFrame, right: DataFrame, keys: list[str], how: str, partitions: int | None) -> DataFrame:
-    """Like `_join_on`, with the keys in one struct, which compares null-safely, and led by their hash to sort fast."""
+    """Like `_join_on`, for two large inputs.
 
-    def packed(df: DataFrame) -> DataFrame:
-        key = F.struct(*columns_named(keys)).alias("_key")
-        df = df.select(skew.key_hash(df, keys).alias("_key_hash"), key, *columns_named(value_names(df, keys)))
-        return df if partitions is None else df.repartition(partitions, "_key_hash", "_key")
+    Rows are shuffled and sorted by the hash of their key alone, which Spark can do by radix, and the keys of rows with
+    the same hash are compared afterwards. As a struct, a key compares null-safely.
+    """
 
-    joined = packed(left).join(packed(right), ["_key_hash", "_key"], how)
-    names = [*left.columns, *value_names(joined, ["_key_hash", "_key", *left.columns])]
-    return joined.select("*", "_key.*").select(*columns_named(names))
+    def packed(df: DataFrame, side: str) -> DataFrame:
+        hashed, key = skew.key_hash(df, keys).alias(f"_{side}_hash"), F.struct(*columns_named(keys))
+        df = df.select(hashed, key.alias(f"_{side}_key"), *columns_named(value_names(df, keys)))
+        return df if partitions is None else df.repartition(partitions, f"_{side}_hash")
+
+    if skew.collated_keys(left, keys):
+        return _dealt_evenly(_join_on(left, right, keys, how), partitions)
+    left_key, right_key = F.col("_left_key"), F.col("_right_key")
+    # Spark would make a plain equality part of the sort order.
+    matches = (F.col("_left_hash") == F.col("_right_hash")) & left_key.between(right_key, right_key)
+    joined = packed(left, "left").join(packed(right, "right"), matches, how)
+    key = F.coalesce(left_key, right_key) if how in ("right", "full") else left_key
+    names = left.columns if how in ("semi", "anti") else [*left.columns, *value_names(right, keys)]
+    return joined.withColumns({name: key[name] for name in keys}).select(*columns_named(names))
 
 
 def _dealt_evenly(df: DataFrame, num_partitions: int | None) -> DataFrame:

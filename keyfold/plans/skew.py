@@ -47,10 +47,15 @@ def hash_first(keys: Names) -> list[Column]:
     return [F.xxhash64(*keys).alias(HASH), *keys] if keys else []
 
 
+def collated_keys(df: DataFrame, keys: Names) -> list[str]:
+    """The key columns that hold collated texts, which can be equal in different bytes."""
+    return [name for name, kind in df.select(*columns_named(keys)).dtypes if " collate " in kind]
+
+
 def key_hash(df: DataFrame, keys: Names) -> Column:
-    """A hash that equal keys share. It leaves out collated texts, which can be equal in different bytes."""
-    types = dict(df.select(*columns_named(keys)).dtypes)
-    return F.xxhash64(*columns_named([name for name, kind in types.items() if " collate " not in kind]) or [F.lit(0)])
+    """A hash that equal keys share. It therefore leaves out the `collated_keys`."""
+    collated = collated_keys(df, keys)
+    return F.xxhash64(*columns_named([key for key in as_names(keys) if key not in collated]) or [F.lit(0)])
 
 
 def with_common_key_types(left: DataFrame, right: DataFrame, keys: Names) -> tuple[DataFrame, DataFrame]:
