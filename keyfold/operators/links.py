@@ -22,7 +22,7 @@ from keyfold.plans.staging import Staging, with_known_size
 
 # The size of the blocks of links that a task groups in memory.
 LINK_BLOCK_BYTES = 64 << 20
-LEVELS_PER_WRITE = 4
+LEVELS_PER_WRITE = 2
 
 
 def connected_keys(links: DataFrame) -> DataFrame:
