@@ -110,7 +110,35 @@ class BatchCombiner:
         return _reduce_groups(states, groups, self.merge, states.type)
 
 
-AnyCombiner = Combiner | BatchCombiner
+@dataclass(frozen=True)
+class PairwiseCombiner:
+    """A reduction by a function that combines two pandas Series element by element. Nulls are skipped.
+
+    Each call halves the values of every key in a batch, so a million values take twenty calls.
+
+    Attributes:
+        state_type: The Spark type of the values and of their reduction.
+        reducer: The function, which must be associative and commutative.
+        empty: Optionally makes the state of a collection without rows, as for a `Combiner`.
+    """
+
+    state_type: DataType | str
+    reducer: Callable[[pd.Series, pd.Series], pd.Series]
+    empty: Callable[[], Any] | None = None
+
+    def __post_init__(self):
+        check_shippable(self.reducer)
+
+    def add_groups(self, values: pa.Array, groups: np.ndarray, state_type: pa.DataType) -> pa.Array:
+        """The state of each group of values."""
+        return _reduce_in_pairs(values.cast(state_type), groups, self.reducer)
+
+    def merge_groups(self, states: pa.Array, groups: np.ndarray) -> pa.Array:
+        """One state for each group of states."""
+        return _reduce_in_pairs(states, groups, self.reducer)
+
+
+AnyCombiner = Combiner | BatchCombiner | PairwiseCombiner
 
 
 def combine_by_key_with(
@@ -215,3 +243,18 @@ def _reduce_groups(items: pa.Array, groups: np.ndarray, function: Callable, kind
     if not pa.types.is_struct(kind):
         return pa.array(states, kind)
     return pa.StructArray.from_arrays([pa.array(states[field.name], field.type) for field in kind], fields=list(kind))
+
+
+def _reduce_in_pairs(items: pa.Array, groups: np.ndarray, reducer: Callable) -> pa.Array:
+    present = np.flatnonzero(items.is_valid().to_numpy(zero_copy_only=False))
+    sizes = np.bincount(groups[present], minlength=groups.max(initial=-1) + 1)
+    items = items.take(present[np.argsort(groups[present], kind="stable")])
+    while sizes.max(initial=0) > 1:
+        places = np.arange(len(items))
+        is_second = (places - np.repeat(np.cumsum(sizes) - sizes, sizes)) % 2 == 1
+        seconds = places[is_second]
+        results = reducer(items.take(seconds - 1).to_pandas(), items.take(seconds).to_pandas())
+        reduced = pa.array(results, items.type, from_pandas=False)
+        places[seconds - 1] = len(items) + np.arange(len(seconds))
+        items, sizes = pa.concat_arrays([items, reduced]).take(places[~is_second]), (sizes + 1) // 2
+    return items.take(pa.array(np.cumsum(sizes) - 1, mask=sizes == 0))

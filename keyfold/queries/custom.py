@@ -1,13 +1,21 @@
 """Queries that run a caller's own Python functions. They double as examples of how to write such functions."""
 
+from functools import partial
+
 import pandas as pd
 from pandas.api.typing import DataFrameGroupBy, SeriesGroupBy
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyfold.functions.records import PERSON_DEFAULTS
 from keyfold.functions.user import user_function
 from keyfold.operators.combiners import BatchCombiner, rollup_with
-from keyfold.sources.tables import INT_PAIRS, INTS_B
+from keyfold.operators.folds import Operation, fold_by_key_with, fold_with
+from keyfold.operators.ordering import sort_by, with_position
+from keyfold.sources.tables import INT_PAIRS, INTS_B, PEOPLE
+
+# A prime small enough for the product of two remainders to fit 64 bits.
+MODULUS = 1_000_000_007
 
 
 def udf_scalar(spark: SparkSession, data_dir: str, threshold: int = 10) -> DataFrame:
@@ -20,6 +28,65 @@ def udf_scalar(spark: SparkSession, data_dir: str, threshold: int = 10) -> DataF
 UDF_SCALAR_SQL = "SELECT row_id, v, 10 - v::BIGINT AS gap FROM ints_b WHERE v < 10"
 
 
+def udf_with_nulls(spark: SparkSession, data_dir: str, age_limit: int = 10) -> DataFrame:
+    """Lists the people who have no name or are below an age, youngest first, with functions that handle nulls."""
+    default_age = PERSON_DEFAULTS["age"]
+
+    def age(names: pd.Series, ages: pd.Series) -> pd.Series:
+        return ages.fillna(default_age)
+
+    def is_listed(names: pd.Series, ages: pd.Series) -> pd.Series:
+        return names.isna() | (age(names, ages) < age_limit)
+
+    def line(names: pd.Series, ages: pd.Series) -> pd.Series:
+        return "Person(" + names.fillna("null") + "," + age(names, ages).astype(names.dtype) + ")"
+
+    seeing_nulls, person = partial(user_function, vectorized=True, skip_nulls=False), ("name", "age")
+    listed = PEOPLE.read(spark, data_dir).where(seeing_nulls(is_listed, "boolean")(*person))
+    ordered = sort_by(listed.withColumn("sort_key", seeing_nulls(age, "int")(*person)), "sort_key", "person_id")
+    return with_position(ordered).select("pos", "person_id", seeing_nulls(line, "string")(*person).alias("line"))
+
+
+UDF_WITH_NULLS_SQL = """
+SELECT row_number() OVER (ORDER BY age, person_id) AS pos, person_id,
+       'Person(' || coalesce(name, 'null') || ',' || age || ')' AS line
+FROM (SELECT person_id, name, coalesce(age, 0) AS age FROM people) WHERE name IS NULL OR age < 10
+"""
+
+
+def fold_with_operation(
+    spark: SparkSession, data_dir: str, start: int = 5, key_slices: int = 4, table_slices: int = 3
+) -> DataFrame:
+    """Folds each key's values, and the whole collection, by multiplication modulo a prime. Nulls and zeros count as 1.
+
+    ``start`` is a factor once for every slice of the arrival order that holds the key. For the whole collection it is
+    one for every slice, and once more.
+    """
+    pairs, factor = INT_PAIRS.read(spark, data_dir), F.when(F.col("v") != 0, F.col("v")).otherwise(1)
+    times, start = Operation("bigint", lambda a, b: a * b % MODULUS, vectorized=True), start % MODULUS
+    by_key = fold_by_key_with(pairs, "k", factor, start, times, slices=key_slices, order="pair_id")
+    whole = fold_with(pairs, factor, start, times, table_slices).withColumn("scope", F.lit("table"))
+    both = by_key.withColumn("scope", F.lit("key")).unionByName(whole, allowMissingColumns=True)
+    return both.select("scope", "k", F.col("total").alias("product"))
+
+
+FOLD_WITH_OPERATION_SQL = """
+WITH numbered AS (
+    SELECT k, coalesce(nullif(v, 0), 1)::BIGINT AS factor, row_number() OVER (ORDER BY pair_id) - 1 AS idx,
+           count(*) OVER () AS n
+    FROM int_pairs
+),
+factors AS (
+    SELECT 'key' AS scope, k, factor FROM numbered
+    UNION ALL SELECT 'key', k, 5 FROM numbered GROUP BY k, idx >= n // 4, idx >= 2 * n // 4, idx >= 3 * n // 4
+    UNION ALL SELECT 'table', NULL, factor FROM numbered
+    UNION ALL SELECT 'table', NULL, 5 FROM range(4)
+)
+SELECT scope, k, list_reduce(list(factor), lambda a, b: (a * b % 1000000007 + 1000000007) % 1000000007) AS product
+FROM factors GROUP BY scope, k
+"""
+
+
 def udaf_combiner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs a hand-written aggregate of sum, count and maximum for each key and for the whole collection."""
     zeros = {"total": 0, "n": 0, "largest": 0}

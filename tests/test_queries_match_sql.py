@@ -18,7 +18,7 @@ SETTINGS = {
     "empty_dir": {},
     "null_dir": {"spark.sql.ansi.enabled": "false"},
 }
-USING_PYTHON = {"udf_scalar", "udaf_combiner", "nearest_mean_labels"}
+USING_PYTHON = {"udf_scalar", "udf_with_nulls", "udaf_combiner", "fold_with_operation", "nearest_mean_labels"}
 MUST_FAIL = {
     ("empty_dir", "reduce_sum"): "empty collection",
     ("empty_dir", "vector_reduce"): "no array to add",
