@@ -1,4 +1,4 @@
-"""Rendering rows as lines of text."""
+"""Rendering rows as lines of text, and splitting texts into words."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,3 +22,8 @@ def render(layout: str, *values: ColumnOrName) -> Column:
     for value, literal in zip(values, literals):
         parts += [F.coalesce(as_column(value).cast("string"), F.lit("null")), F.lit(literal)]
     return F.concat(*parts)
+
+
+def split_words(text: ColumnOrName) -> Column:
+    """The runs of anything but spaces, tabs, line feeds and carriage returns, in order. A null text gives null."""
+    return F.regexp_extract_all(as_column(text), F.lit(r"[^ \t\n\r]+"), 0)

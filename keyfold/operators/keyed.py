@@ -76,6 +76,18 @@ def count_by_value(df: DataFrame, *, num_partitions: int | None = None) -> DataF
     return aggregate_by_key(df, df.columns, F.count("*").alias("n"), num_partitions=num_partitions)
 
 
+def count_elements(df: DataFrame, array: ColumnOrName, *, num_partitions: int | None = None) -> DataFrame:
+    """Each distinct ``element`` of the rows' arrays, with its ``n`` occurrences and the ``n_rows`` that hold it.
+
+    Repeats are removed within each row, so counting the rows needs neither their ids nor a second shuffle.
+    """
+    arrays = df.select(as_column(array).alias("_all"))
+    forms = arrays.select(F.posexplode(F.array("_all", F.array_distinct("_all"))).alias("_form", "_elements"))
+    elements = forms.select("_form", F.explode("_elements").alias("element"))
+    counts = [F.count_if(F.col("_form") == form).alias(name) for form, name in enumerate(["n", "n_rows"])]
+    return aggregate_by_key(elements, "element", *counts, num_partitions=num_partitions)
+
+
 def key_statistics(df: DataFrame, keys: Names, value: ColumnOrName, *, num_partitions: int | None = None) -> DataFrame:
     """Counts, extremes, mean and spread of each key's values."""
     return aggregate_by_key(df, keys, *statistics(value), num_partitions=num_partitions)
