@@ -3,6 +3,7 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keyfold.columns import Names, columns_named
 
@@ -31,7 +32,14 @@ def deliver_in(df: DataFrame, num_partitions: int | None, keys: Names) -> DataFr
     Doing this after an aggregation moves only reduced rows, and keeps a small count from limiting the
     parallelism of the aggregation itself.
     """
-    return df if num_partitions is None else df.repartition(num_partitions, *columns_named(keys))
+    if num_partitions is None:
+        return df
+    columns = columns_named(keys)
+    if columns and num_partitions == shuffle_partitions(df.sparkSession):
+        # Spark would drop this as a repeat of the aggregation's shuffle, and then merge that one's small partitions.
+        # A null tells the two apart and changes no hash.
+        columns.append(F.lit(None))
+    return df.repartition(num_partitions, *columns)
 
 
 def _broadcast_limit(spark: SparkSession) -> int:

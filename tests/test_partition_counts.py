@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyfold.operators import grouping, keyed, sketches, vectors
-from tests.support import assert_same_bag, frame, rows_of
+from keyfold.plans.sizing import shuffle_partitions
+from keyfold.queries.partitions import COUNTS_BY_KIND_SQL, copartition_results
+from tests.support import assert_same_bag, frame, rows_of, sql_rows
 
 OPERATORS = {
     "key_statistics": lambda df, **count: keyed.key_statistics(df, "k", "v", **count),
@@ -28,3 +30,25 @@ def test_the_count_changes_the_layout_and_not_the_rows(spark, name):
     delivered = OPERATORS[name](df, num_partitions=3)
     assert delivered.rdd.getNumPartitions() == 3
     assert_same_bag(delivered, rows_of(OPERATORS[name](df)))
+
+
+def test_a_count_equal_to_the_shuffle_width_survives_later_steps(spark):
+    width, keys = shuffle_partitions(spark), spark.range(500).toDF("k")
+    totals = keyed.reduce_by_key(keys.selectExpr("k % 500 AS k"), "k", "k", num_partitions=width)
+    placed = totals.select("k", F.spark_partition_id())
+    expected = rows_of(keys.repartition(width, "k").select("k", F.spark_partition_id()))
+    assert_same_bag(placed.union(placed), expected * 2)
+
+
+def test_a_key_has_the_same_partition_in_every_result(spark, any_dir):
+    rows = rows_of(copartition_results(spark, any_dir))
+    assert_same_bag([row[:3] for row in rows], sql_rows(any_dir, COUNTS_BY_KIND_SQL))
+    assert len({(k, part_no) for _, k, _, part_no in rows}) == len({k for _, k, _, _ in rows})
+    assert {part_no for *_, part_no in rows} <= {0, 1}
+
+
+@pytest.mark.parametrize("count", [2, 8])
+def test_every_result_fills_all_partitions(spark, generated_dir, count):
+    rows = rows_of(copartition_results(spark, str(generated_dir), count))
+    filled = {(kind, part_no) for kind, _, _, part_no in rows}
+    assert filled == {(kind, part_no) for kind in ("distinct", "vectors", "cogroup") for part_no in range(count)}
