@@ -29,9 +29,9 @@ def with_rows(decisions: DataFrame, docs: DataFrame, *content: str) -> DataFrame
 
 
 def salted_lookup(df: DataFrame, table: DataFrame, keys: list[str], scatter: Column, how: str = "inner") -> DataFrame:
-    """Joins ``df`` with a ``table`` that has at most one row per key, however many rows of ``df`` share a key.
+    """Joins ``df`` with a ``table`` that has few rows per key, however many rows of ``df`` share a key.
 
-    Rows are salted by ``scatter``, a hash that must be the same each time they are read. Each key's entry is copied
+    Rows are salted by ``scatter``, a hash that must be the same each time they are read. A key's entries are copied
     only to the salts that occur with it, so neither a sample nor a list of hot keys is needed.
     """
     salted = df.withColumn("salt", F.pmod(scatter, F.lit(SALTS_PER_PARTITION * shuffle_partitions(df.sparkSession))))

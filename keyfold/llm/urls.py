@@ -14,12 +14,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyfold.columns import ColumnOrName
+from keyfold.llm.rows import salted_lookup
 from keyfold.llm.text import ascii_lower, or_empty
 from keyfold.plans.staging import Staging
 
 ALLOW = "allow"
 BLOCK = "block"
-# An index of up to this many rules is broadcast. A larger one is joined by shuffle.
+# An index of up to this many rules or tokens is broadcast. A larger one is joined by a salted shuffle.
 MAX_BROADCAST_RULES = 200_000
 # Longer runs of letters or digits are identifiers rather than words, and count in pieces.
 MAX_TOKEN_LENGTH = 40
@@ -87,7 +88,7 @@ def mine_rules(
     tokens = examples.select("url", "unwanted", F.explode("url_tokens").alias("token"))
     frequent = staging.stage(tokens.groupBy("token").agg(*_counts()).where(F.col("n_unwanted") >= needed))
     telling = F.sort_array(F.collect_list(F.struct("confidence", "token")), asc=False)["token"]
-    baskets = tokens.where("unwanted").join(frequent, "token").groupBy("url")
+    baskets = _join_index(tokens.where("unwanted"), frequent, "token").groupBy("url")
     baskets = staging.stage(baskets.agg(F.slice(telling, 1, basket_tokens).alias("items")).drop("url"))
 
     itemsets = _frequent_itemsets(baskets, needed).where(F.size("items") <= max_rule_tokens)
@@ -146,11 +147,17 @@ def _frequent_itemsets(baskets: DataFrame, needed: int) -> DataFrame:
 
 def _matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """Pairs rows with the rules whose tokens are all among their ``url_tokens``, through the inverted index."""
-    index = F.broadcast(rules) if rules.count() <= MAX_BROADCAST_RULES else rules
-    filed = urls.withColumn("key", F.explode_outer("url_tokens")).join(index, "key")
+    filed = _join_index(urls.withColumn("key", F.explode_outer("url_tokens")), rules, "key")
     return filed.where(F.size(F.array_except("tokens", "url_tokens")) == 0)
 
 
+def _join_index(rows: DataFrame, index: DataFrame, token: str) -> DataFrame:
+    """Joins on a token without gathering its rows in one task, as that of a large host may be in most URLs."""
+    if index.count() <= MAX_BROADCAST_RULES:
+        return rows.join(F.broadcast(index), token)
+    return salted_lookup(rows, index, [token], F.xxhash64(*rows.columns))
+
+
 def _most_general(rules: DataFrame) -> DataFrame:
     longer = rules.select(F.col("tokens").alias("url_tokens"), F.col("confidence").alias("own_confidence"))
     is_implied = (F.size("tokens") < F.size("url_tokens")) & (F.col("confidence") >= F.col("own_confidence"))

@@ -10,7 +10,7 @@ from keyfold.llm import urls
 from keyfold.llm.queries import HOST_RULES, url_verdicts
 from keyfold.llm.urls import judge_urls, mine_rules
 from tests.llm.corpus import ascii_lower
-from tests.support import assert_same_bag, frame, rows_of, sql_rows
+from tests.support import assert_same_bag, frame, largest_share, rows_of, sql_rows
 
 LABELLED = "url string, unwanted boolean"
 # All addresses are made up for the tests.
@@ -89,6 +89,12 @@ def test_held_out_urls_are_judged_by_combinations(spark, rules, monkeypatch, as_
     assert_same_bag(judged.select("page_id", "verdict"), enumerate("block" if row[1] else "allow" for row in held_out))
 
 
+def test_a_large_index_spreads_the_urls_of_one_host(spark, rules, monkeypatch, as_if_large):
+    monkeypatch.setattr(urls, "MAX_BROADCAST_RULES", 0)
+    pages = spark.range(4000).withColumn("url_tokens", urls.url_tokens(F.format_string("http://spam.org/%d", "id")))
+    assert largest_share(urls._matches(pages, rules)) < 0.35
+
+
 def test_a_host_rule_overrides_a_mined_one(spark, rules):
     pages = frame(spark, [(1, "http://spam.org/fr/"), (2, "http://spam.org/de/")], "page_id long, url string")
     assert_same_bag(judge_urls(pages, rules, HOST_RULES).select("page_id", "verdict"), [(1, "allow"), (2, "block")])
