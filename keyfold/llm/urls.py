@@ -6,7 +6,8 @@ compared only with the rules filed under its own tokens.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
@@ -70,9 +71,9 @@ def mine_rules(
     A rule needs ``min_support`` of the unwanted URLs and at least ``min_urls`` of them, and ``min_confidence`` of the
     URLs that it fits must be unwanted. It is dropped if a rule with only some of its tokens is as confident.
 
-    FP-growth lists every subset of a frequent basket, which a long URL that is often repeated would make endless. A
-    URL's basket is therefore its ``basket_tokens`` most telling frequent tokens. Support and confidence are then
-    counted on all tokens of all labelled URLs.
+    A URL's basket holds all its frequent tokens. FP-growth lists every subset of a frequent basket, which a long URL
+    that is often repeated would make endless. The combinations in baskets of more than ``basket_tokens`` are therefore
+    grown a token at a time, as long as they can lead to a rule. ``basket_tokens`` affects only the cost.
 
     Returns each rule's sorted ``tokens``, the ``key`` it is filed under, ``n_unwanted`` and ``confidence``. Rows with
     a null URL or label are ignored, and repeated rows count once. Too few unwanted URLs give no rules.
@@ -87,18 +88,23 @@ def mine_rules(
 
     tokens = examples.select("url", "unwanted", F.explode("url_tokens").alias("token"))
     frequent = staging.stage(tokens.groupBy("token").agg(*_counts()).where(F.col("n_unwanted") >= needed))
-    telling = F.sort_array(F.collect_list(F.struct("confidence", "token")), asc=False)["token"]
-    baskets = _join_index(tokens.where("unwanted"), frequent, "token").groupBy("url")
-    baskets = staging.stage(baskets.agg(F.slice(telling, 1, basket_tokens).alias("items")).drop("url"))
-
-    itemsets = _frequent_itemsets(baskets, needed).where(F.size("items") <= max_rule_tokens)
+    rarest_first = F.sort_array(F.collect_list(F.struct("n_urls", "token")))["token"]
+    baskets = _join_index(tokens, frequent, "token").groupBy("url", "unwanted").agg(rarest_first.alias("items"))
+    baskets = staging.stage(baskets.select("unwanted", "items", (F.size("items") > basket_tokens).alias("is_long")))
+
+    # A frequent combination lies in a long unwanted basket, or else has all its support in the short ones.
+    itemsets = _frequent_itemsets(baskets.where("unwanted AND NOT is_long").select("items"), needed)
+    levels = list(islice(_grown_itemsets(baskets, frequent, needed, staging), max_rule_tokens))
+    if levels:
+        itemsets = itemsets.union(staging.union(*levels).where(F.col("confidence") >= min_confidence).select("tokens"))
+    itemsets = itemsets.where(F.size("items") <= max_rule_tokens)
     members = itemsets.select(F.sort_array("items").alias("tokens"), F.explode("items").alias("token"))
     rarest = F.min(F.struct("n_urls", "token"))["token"]
     candidates = staging.stage(members.join(frequent, "token").groupBy("tokens").agg(rarest.alias("key")))
     counted = _matches(examples, candidates).groupBy("tokens", "key").agg(*_counts()).drop("n_urls")
     strong = staging.stage(counted.where((F.col("n_unwanted") >= needed) & (F.col("confidence") >= min_confidence)))
     rules = staging.stage(_most_general(strong))
-    staging.release(examples, frequent, baskets, candidates, strong)
+    staging.release(examples, frequent, baskets, candidates, strong, *levels)
     return rules
 
 
@@ -145,6 +151,35 @@ def _frequent_itemsets(baskets: DataFrame, needed: int) -> DataFrame:
     return FPGrowth(minSupport=(needed - 0.5) / n_baskets).fit(baskets).freqItemsets.select("items")
 
 
+def _grown_itemsets(baskets: DataFrame, frequent: DataFrame, needed: int, staging: Staging) -> Iterator[DataFrame]:
+    """For each length, the frequent ``tokens`` of long unwanted baskets that can be in a rule, counted on all baskets.
+
+    Each token of a combination must rule out a wanted URL that the others let through. Otherwise the combination, and
+    every one that contains it, is at least as confident without that token.
+    """
+    is_source = F.col("unwanted") & F.col("is_long")
+    if baskets.where(is_source).isEmpty():
+        return
+    baskets = baskets.withColumnRenamed("items", "url_tokens")
+    tokens, n_wanted = F.col("tokens"), (F.col("n_urls") - F.col("n_unwanted")).alias("n_wanted")
+    later = F.slice("url_tokens", F.array_position("url_tokens", F.element_at(tokens, -1)) + 1, F.size("url_tokens"))
+    parts = F.transform(tokens, lambda token: F.array_remove(tokens, token))
+    level = staging.stage(frequent.select(F.array("token").alias("tokens"), n_wanted, "confidence"))
+    yield level
+    while not (growing := level.where("n_wanted > 0")).isEmpty():
+        held = _matches(baskets, growing.select(tokens, tokens[0].alias("key"))).withColumn("token", F.explode(later))
+        longer = held.groupBy(F.array_append(tokens, F.col("token")).alias("tokens"))
+        counted = longer.agg(*_counts(), F.bool_or(is_source).alias("has_source"))
+        supported = counted.where(F.col("has_source") & (F.col("n_unwanted") >= needed))
+        supported = staging.stage(supported.select(tokens, n_wanted, "confidence", F.explode(parts).alias("part")))
+        shorter = growing.select(tokens.alias("part"), F.col("n_wanted").alias("part_wanted"))
+        narrower = _join_index(supported, shorter, "part").where("n_wanted < part_wanted")
+        n_parts = narrower.groupBy(*level.columns).count()
+        level = staging.stage(n_parts.where(F.col("count") == F.size(tokens)).drop("count"))
+        staging.release(supported)
+        yield level
+
+
 def _matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """Pairs rows with the rules whose tokens are all among their ``url_tokens``, through the inverted index."""
     filed = _join_index(urls.withColumn("key", F.explode_outer("url_tokens")), rules, "key")

@@ -39,6 +39,19 @@ def made_up_urls(seed, count):
         yield f"https://{host}.example.com/{folder}/{seed}{number}", unwanted, unwanted != (chance.random() < 0.03)
 
 
+def brute_force(examples):
+    seen, unwanted = Counter(), Counter()
+    for url, label in set(examples):
+        parts = zip(("host", "path"), listed(url))
+        tokens = sorted({f"{part}:{word}" for part, text in parts for word in re.findall("[a-z]+|[0-9]+", text)})
+        for combination in (chosen for size in (1, 2, 3) for chosen in combinations(tokens, size)):
+            seen[combination] += 1
+            unwanted[combination] += label
+    strong = {tokens: n / seen[tokens] for tokens, n in unwanted.items() if n >= 5 and n / seen[tokens] >= 0.7}
+    general = [a for a in strong if not any(set(b) < set(a) and strong[b] >= strong[a] for b in strong)]
+    return [(list(tokens), unwanted[tokens], strong[tokens]) for tokens in general]
+
+
 @pytest.fixture(scope="module")
 def no_rules(spark):
     return mine_rules(frame(spark, [], LABELLED))
@@ -68,19 +81,31 @@ def test_awkward_rows(spark, rules, no_rules, rows):
 
 
 def test_the_rules_are_those_that_counting_every_combination_finds(rules):
-    seen, unwanted = Counter(), Counter()
-    for url, _, label in made_up_urls(1, 1500):
-        host, path, _, _ = listed(url)
-        tokens = sorted([f"host:{word}" for word in host.split(".")] + [f"path:{word}" for word in path[1:].split("/")])
-        for combination in (chosen for size in (1, 2, 3) for chosen in combinations(tokens, size)):
-            seen[combination] += 1
-            unwanted[combination] += label
-    strong = {tokens: n / seen[tokens] for tokens, n in unwanted.items() if n >= 5 and n / seen[tokens] >= 0.7}
-    general = [a for a in strong if not any(set(b) < set(a) and strong[b] >= strong[a] for b in strong)]
-    expected = [(list(tokens), unwanted[tokens], strong[tokens]) for tokens in general]
+    expected = brute_force((url, label) for url, _, label in made_up_urls(1, 1500))
     assert_same_bag(rules.select("tokens", "n_unwanted", "confidence"), expected)
 
 
+def test_tokens_that_are_weak_alone_make_a_rule_in_long_urls(spark):
+    folders = "/".join("abcdefghij")
+    examples = [(f"http://free/prize/{folders}/{n}", True) for n in range(3)]
+    examples += [(f"http://free/prize/{n}", True) for n in range(3, 6)]
+    examples += [(f"http://spam/{folders}/{n}", n > 10) for n in range(10, 16)]
+    examples += [(f"http://{site}/{n}", False) for site in ("free/help", "news/prize") for n in range(20, 40)]
+    mined = rows_of(mine_rules(frame(spark, examples, LABELLED)).select("tokens", "n_unwanted", "confidence"))
+    assert_same_bag(mined, brute_force(examples))
+    assert ["host:free", "path:prize"] in [list(tokens) for tokens, _, _ in mined]
+
+
+@pytest.mark.parametrize("basket_tokens, max_broadcast", [(0, 1000), (5, 0)])
+def test_long_and_short_baskets_give_the_same_rules(spark, monkeypatch, basket_tokens, max_broadcast):
+    monkeypatch.setattr(urls, "MAX_BROADCAST_RULES", max_broadcast)
+    chance = random.Random(3)
+    paths = ["/".join(chance.sample("abcdefg", chance.randint(1, 6))) for _ in range(120)]
+    examples = [(f"http://site/{path}/{n}", chance.random() < 0.55) for n, path in enumerate(paths)]
+    mined = mine_rules(frame(spark, examples, LABELLED), basket_tokens=basket_tokens)
+    assert_same_bag(mined.select("tokens", "n_unwanted", "confidence"), brute_force(examples))
+
+
 @pytest.mark.parametrize("max_broadcast", [0, 1000])
 def test_held_out_urls_are_judged_by_combinations(spark, rules, monkeypatch, as_if_large, max_broadcast):
     monkeypatch.setattr(urls, "MAX_BROADCAST_RULES", max_broadcast)
