@@ -7,7 +7,6 @@ compared only with the rules filed under its own tokens.
 
 import math
 from collections.abc import Iterator, Sequence
-from itertools import islice
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
@@ -63,13 +62,13 @@ def mine_rules(
     min_support: float = 0.005,
     min_urls: int = 5,
     min_confidence: float = 0.7,
-    max_rule_tokens: int = 3,
     basket_tokens: int = 10,
 ) -> DataFrame:
     """Learns blocking rules from ``labelled`` (``url``, boolean ``unwanted``). Runs when called.
 
     A rule needs ``min_support`` of the unwanted URLs and at least ``min_urls`` of them, and ``min_confidence`` of the
-    URLs that it fits must be unwanted. It is dropped if a rule with only some of its tokens is as confident.
+    URLs that it fits must be unwanted. It may have any number of tokens, but is dropped if a rule with only some of
+    them is as confident.
 
     A URL's basket holds all its frequent tokens. FP-growth lists every subset of a frequent basket, which a long URL
     that is often repeated would make endless. The combinations in baskets of more than ``basket_tokens`` are therefore
@@ -94,10 +93,9 @@ def mine_rules(
 
     # A frequent combination lies in a long unwanted basket, or else has all its support in the short ones.
     itemsets = _frequent_itemsets(baskets.where("unwanted AND NOT is_long").select("items"), needed)
-    levels = list(islice(_grown_itemsets(baskets, frequent, needed, staging), max_rule_tokens))
+    levels = list(_grown_itemsets(baskets, frequent, needed, staging))
     if levels:
         itemsets = itemsets.union(staging.union(*levels).where(F.col("confidence") >= min_confidence).select("tokens"))
-    itemsets = itemsets.where(F.size("items") <= max_rule_tokens)
     members = itemsets.select(F.sort_array("items").alias("tokens"), F.explode("items").alias("token"))
     rarest = F.min(F.struct("n_urls", "token"))["token"]
     candidates = staging.stage(members.join(frequent, "token").groupBy("tokens").agg(rarest.alias("key")))

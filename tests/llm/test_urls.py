@@ -44,7 +44,7 @@ def brute_force(examples):
     for url, label in set(examples):
         parts = zip(("host", "path"), listed(url))
         tokens = sorted({f"{part}:{word}" for part, text in parts for word in re.findall("[a-z]+|[0-9]+", text)})
-        for combination in (chosen for size in (1, 2, 3) for chosen in combinations(tokens, size)):
+        for combination in (chosen for size in range(len(tokens)) for chosen in combinations(tokens, size + 1)):
             seen[combination] += 1
             unwanted[combination] += label
     strong = {tokens: n / seen[tokens] for tokens, n in unwanted.items() if n >= 5 and n / seen[tokens] >= 0.7}
@@ -96,6 +96,14 @@ def test_tokens_that_are_weak_alone_make_a_rule_in_long_urls(spark):
     assert ["host:free", "path:prize"] in [list(tokens) for tokens, _, _ in mined]
 
 
+@pytest.mark.parametrize("basket_tokens", [0, 10])
+def test_a_rule_may_need_four_tokens(spark, basket_tokens):
+    paths = ["/".join(folders) for size in (3, 4) for folders in combinations("abcd", size)]
+    examples = [(f"http://site/{path}/{n}", path == "a/b/c/d") for n, path in enumerate(paths * 6)]
+    mined = mine_rules(frame(spark, examples, LABELLED), basket_tokens=basket_tokens)
+    assert_same_bag(mined.select("tokens", "n_unwanted", "confidence"), [([f"path:{name}" for name in "abcd"], 6, 1.0)])
+
+
 @pytest.mark.parametrize("basket_tokens, max_broadcast", [(0, 1000), (5, 0)])
 def test_long_and_short_baskets_give_the_same_rules(spark, monkeypatch, basket_tokens, max_broadcast):
     monkeypatch.setattr(urls, "MAX_BROADCAST_RULES", max_broadcast)
