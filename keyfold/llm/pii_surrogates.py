@@ -20,6 +20,14 @@ CUES = {
     "card": ("card {}", "card number {}", "Visa {}", "Mastercard: {}"),
     "secret": ('token = "{}"', "token: {}", "password: {}", "password is {}", "api_key={}", 'secret "{}"', "Bearer {}"),
 }
+# The cues after which even a plain lower-case word is personal data.
+SURE_CUES = {
+    "name": (
+        *("Mr. {}", "Mrs. {}", "Ms. {}", "Dr. {}", "Prof. {}", "Mr {}", "Mrs {}", "Name: {}"),
+        *("my name is {}", "My name is {}."),
+    ),
+    "secret": ('token = "{}"', "token: {}", "password: {}", "api_key={}"),
+}
 # Phrases in which the same forms are not personal data.
 HARMLESS = {
     "name": ("{}", "{},", "{}.", "in {}", "the {} company", "this is {}", "made by {}", "look at {}", "Title: {}"),
@@ -32,18 +40,24 @@ PHONE_LAYOUTS = ("###-###-####", "(###) ###-####", "###.###.####", "0## #######"
 CARD_LAYOUTS = ("################", "#### #### #### ####", "####-####-####-####")
 OTHER_LAYOUTS = ("#", "##", "###", "19##", "20##-0#-1#", "#.#", "#.#.##", "##%", "#,###")
 MAX_LATER_MENTIONS = 3
+# The share of entities, and of the later mentions of other names, that are written in lower case.
+LOWER_CASE_SHARE = 0.2
 
 
 def with_surrogates(passage: str, seed: int) -> tuple[str, list[Span]]:
     """The passage with one entity and some look-alikes between its words, and the spans of the entity."""
     chance = random.Random(seed)
-    kind = _draw_kind(chance)
-    insertions = [(*mention, kind) for mention in _mentions(chance, kind, CUES)]
+    plain = chance.random() < LOWER_CASE_SHARE
+    cues = SURE_CUES if plain else CUES
+    kind = _draw_kind(chance, cues)
+    insertions = [(*mention, kind) for mention in _mentions(chance, kind, cues, plain)]
     for _ in range(2):
         insertions += [(*mention, None) for mention in _mentions(chance, _draw_kind(chance), HARMLESS)]
     insertions.append(("{}", _fill(chance, OTHER_LAYOUTS), None))
-    # A cue is no proof: here one comes before an ordinary word.
-    insertions.append((chance.choice(CUES[_draw_kind(chance)]), _word(chance), None))
+    # Most cues are no proof: here one comes before an ordinary word.
+    cue = chance.choice(CUES[_draw_kind(chance)])
+    if not any(cue in sure for sure in SURE_CUES.values()):
+        insertions.append((cue, _word(chance), None))
 
     parts = [("{}", word, None) for word in passage.split(" ")]
     for phrase, value, kind in insertions:
@@ -59,15 +73,23 @@ def with_surrogates(passage: str, seed: int) -> tuple[str, list[Span]]:
     return text, spans
 
 
-def _draw_kind(chance: random.Random) -> str:
-    return chance.choices(list(CUES), [len(cues) for cues in CUES.values()])[0]
+def _draw_kind(chance: random.Random, phrases: dict[str, tuple[str, ...]] = CUES) -> str:
+    return chance.choices(list(phrases), [len(cues) for cues in phrases.values()])[0]
 
 
-def _mentions(chance: random.Random, kind: str, phrases: dict[str, tuple[str, ...]]) -> list[tuple[str, str]]:
-    value = _made_up(chance, kind)
-    mentions = [(chance.choice(phrases[kind]), value)]
+def _mentions(
+    chance: random.Random, kind: str, phrases: dict[str, tuple[str, ...]], plain: bool = False
+) -> list[tuple[str, str]]:
+    value, phrase = _made_up(chance, kind), chance.choice(phrases[kind])
+    if plain:
+        value = value.lower() if kind == "name" else _word(chance)
+        phrase = chance.choice([phrase, phrase.lower(), phrase.capitalize()])
+        # Only punctuation shows where a name of several lower-case words ends.
+        phrase += chance.choice(",.") if " " in value and phrase.endswith("}") else ""
+    mentions = [(phrase, value)]
     for _ in range(chance.randint(0, MAX_LATER_MENTIONS) if kind == "name" or " " not in value else 0):
         repeated = chance.choice([value, *value.split()])
+        repeated = repeated.lower() if kind == "name" and chance.random() < LOWER_CASE_SHARE else repeated
         mentions.append((chance.choice(["{}", "{}", "{},", "{}.", "{}'s", f"{_word(chance)}. {{}}"]), repeated))
     return mentions
 

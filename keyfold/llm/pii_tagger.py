@@ -1,7 +1,10 @@
 """Turning a block of texts into a skip-chain graph, and its labels back into spans of personal data."""
 
 import string
+from collections import defaultdict
+from copy import copy
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -34,11 +37,17 @@ _SIZE_STEPS = (2, 3, 4, 5, 7, 9, 12, 14, 20)
 _LINKABLE = r"^(?:\p{L}{3}|.{6})"
 
 
+class Cue(NamedTuple):
+    """The ``forms`` of the words just before a value, and whether a colon or an equals sign ``assigns`` it."""
+
+    forms: tuple[str, ...]
+    assigns: bool
+
+
 class Tokens:
     """The tokens of a block: its words without outer punctuation and possessives.
 
-    Plain lower-case words serve as context only. All others are ``nodes``, whose labels the field decides; ``texts``,
-    ``starts`` and ``ends`` give their places.
+    The field decides the labels of the ``nodes``; ``texts``, ``starts`` and ``ends`` give their places.
     """
 
     def __init__(self, texts: pa.Array):
@@ -46,7 +55,8 @@ class Tokens:
         opened = pc.utf8_ltrim(words.distinct, _PUNCTUATION)
         cores = pc.replace_substring_regex(pc.utf8_rtrim(opened, _PUNCTUATION), "['’]s$", "")
         lengths = pc.utf8_length(cores).to_numpy()
-        is_open = (lengths > 0) & ~_mask(pc.and_(pc.utf8_is_lower(cores), pc.utf8_is_alpha(cores)))
+        is_open = lengths > 0
+        self._is_plain = _mask(pc.and_(pc.utf8_is_lower(cores), pc.utf8_is_alpha(cores)))
         self.nodes = np.flatnonzero(is_open[words.codes])
         self.texts, codes = words.text_of(self.nodes), words.codes[self.nodes]
         leads = pc.utf8_length(words.distinct).to_numpy() - pc.utf8_length(opened).to_numpy()
@@ -54,9 +64,15 @@ class Tokens:
         brackets = _mask(pc.match_substring_regex(words.distinct, r"^\(\d+\)$"))[codes]
         starts = words.code_points(words.starts[self.nodes], self.texts) + leads[codes]
         self.starts, self.ends = starts - brackets, starts + lengths[codes] + brackets
+        self.introduced = np.zeros(len(self.nodes), np.int64)
+        self._is_assigned = np.zeros(len(words.codes) + 1, bool)
+        signs = np.flatnonzero((words.data == ord(":")) | (words.data == ord("=")))
+        self._is_assigned[np.searchsorted(words.starts, signs)] = True
 
         shapes = pc.if_else(is_open, cores, None)
-        self._likeness = pc.replace_substring_regex(pc.utf8_lower(shapes), r"[^\p{L}\p{N}]+", "")
+        likeness = pc.replace_substring_regex(pc.utf8_lower(shapes), r"[^\p{L}\p{N}]+", "")
+        linkable = pc.if_else(pc.match_substring_regex(likeness, _LINKABLE), likeness, None)
+        self._likeness = linkable.dictionary_encode().indices.fill_null(-1).to_numpy()
         for characters, symbol in _SHAPE_CLASSES:
             shapes = pc.replace_substring_regex(shapes, characters, symbol)
         self.attributes = {
@@ -67,6 +83,41 @@ class Tokens:
         }
         self.patterns = [pattern_spans(text) for text in texts.to_pylist()]
 
+    def with_evidence(self, cues: tuple[Cue, ...]) -> "Tokens":
+        """These tokens, less the nodes that nothing could label, and with the cue that has ``introduced`` each.
+
+        A plain lower-case word has no telling shape. It stays a node if one of the ``cues`` introduces it, or if it is
+        alike to another node of its text. Otherwise it serves as context.
+        """
+        words, codes = self.words, self.words.codes[self.nodes]
+        introduced = np.zeros(len(codes), np.int64)
+        run_ends = np.flatnonzero(~np.append(self._follows(), False)[1:])
+        for number, cue in enumerate(cues):
+            firsts = self._plain_after(cue)
+            for first, last in zip(firsts, run_ends[np.searchsorted(run_ends, firsts)]):
+                # Without capitals, only a break soon after the first word suggests that the next ones belong to it.
+                if last - first + 1 < _LAST_PLACE_IN_RUN:
+                    introduced[first + 1 : last + 1] = 2 * number + 2
+            introduced[firsts] = 2 * number + 1
+        stays = ~self._is_plain[codes] | (introduced > 0)
+        groups = np.where(self._likeness[codes] < 0, -1, self.texts * len(words.distinct) + self._likeness[codes])
+        stays |= _mask(pc.is_in(groups, pa.array(groups[stays & (groups >= 0)])))
+        fewer = copy(self)
+        fewer.nodes, fewer.texts, fewer.introduced = self.nodes[stays], self.texts[stays], introduced[stays]
+        fewer.starts, fewer.ends = self.starts[stays], self.ends[stays]
+        return fewer
+
+    def frequent_cues(self, labels: np.ndarray) -> tuple[Cue, ...]:
+        """The cues of one or two words that enough texts hold, and after which most plain words are labelled."""
+        words, forms, holders = self.words, self.attributes["form"].to_pylist(), defaultdict(set)
+        is_entity = (labels > 0) & self._is_plain[words.codes[self.nodes]]
+        for node, text in zip(self.nodes[is_entity], self.texts[is_entity]):
+            for first in range(max(node - 2, words.bounds[text]), node):
+                phrase = tuple(forms[code] for code in words.codes[first:node])
+                holders[Cue(phrase, bool(self._is_assigned[node]))].add(text)
+        frequent = sorted(cue for cue, texts in holders.items() if len(texts) >= MIN_TEXTS_PER_VALUE)
+        return tuple(cue for cue in frequent if is_entity[self._plain_after(cue)].mean() > 0.5)
+
     def covering(self, spans: list[list[Span]], kinds: tuple[str, ...]) -> np.ndarray:
         """For each node, the place from 1 in ``kinds`` of a span of its text that overlaps it, or 0."""
         labels = np.zeros(len(self.nodes), np.int64)
@@ -88,7 +139,7 @@ class Tokens:
         chosen = counts.filter(telling & (pc.field("text_count_distinct") >= MIN_TEXTS_PER_VALUE))
         return chosen["value"].combine_chunks().sort()
 
-    def graph(self, vocabularies: dict[str, pa.Array]) -> tuple[Graph, int]:
+    def graph(self, vocabularies: dict[str, pa.Array], n_cues: int) -> tuple[Graph, int]:
         """The graph of the whole block, in which no edge leaves its text, and the number of possible features."""
         words, nodes, follows = self.words, self.nodes, self._follows()
         values = {
@@ -108,8 +159,14 @@ class Tokens:
                 in_text = (other >= words.bounds[self.texts]) & (other < words.bounds[self.texts + 1])
                 features.append((np.where(in_text, values[name][words.codes.take(other, mode="clip")], absent), absent))
         *offsets, n_features = bounds_of([highest + 1 for _, highest in features])
-        columns = [found + offset for (found, _), offset in zip(features, offsets)]
-        before = np.flatnonzero(follows[1:])
+        # A plain word is judged by its cue and its like alone: "signed by" says much of "Hand", and nothing of "hand".
+        is_plain = self._is_plain[words.codes[nodes]]
+        columns = [
+            np.where(is_plain, n_features + self.introduced * len(features) + place, found + offset)
+            for place, ((found, _), offset) in enumerate(zip(features, offsets))
+        ]
+        n_features += (2 * n_cues + 1) * len(features)
+        before = np.flatnonzero((follows & ~is_plain)[1:])
         groups, skip_edges = self._skip_edges()
         return Graph(np.stack(columns, 1), groups, np.stack([before, before + 1], 1), skip_edges), n_features
 
@@ -122,10 +179,24 @@ class Tokens:
             spans[self.texts[first]].append(Span(kinds[labels[first] - 1], start, end))
         return spans
 
+    def _plain_after(self, cue: Cue) -> np.ndarray:
+        """The places among the nodes of the plain lower-case words that come right after a cue."""
+        words = self.words
+        places = np.flatnonzero(self._is_assigned[self.nodes] == cue.assigns)
+        for distance, form in enumerate(cue.forms, -len(cue.forms)):
+            has_form = _mask(pc.equal(self.attributes["form"], form))
+            places = places[has_form[words.codes.take(self.nodes[places] + distance, mode="clip")]]
+        nodes = self.nodes[places]
+        return places[self._is_plain[words.codes[nodes]] & (nodes - len(cue.forms) >= words.bounds[self.texts[places]])]
+
     def _follows(self) -> np.ndarray:
-        """Whether each node comes one space after another node, with no punctuation but a bracket in between."""
+        """Whether each node comes one space after another node, with no punctuation but a bracket in between.
+
+        Plain lower-case words follow only each other, so that a name does not run on into the rest of its sentence.
+        """
         words, before = self.words, self.nodes - 1
         unbroken = _mask(pc.is_in(self.attributes["ending"], pa.array(["", ")"])))[words.codes[before]]
+        unbroken &= self._is_plain[words.codes[before]] == self._is_plain[words.codes[self.nodes]]
         gaps = words.starts[self.nodes] - 1
         spaced = (words.ends[before] == gaps) & (words.data[gaps] == ord(" "))
         return unbroken & spaced & (np.diff(self.nodes, prepend=-2) == 1) & (np.diff(self.texts, prepend=-1) == 0)
@@ -135,8 +206,7 @@ class Tokens:
 
         A tree has as many edges as mentions, not their square, and carries a message between any two in a few sweeps.
         """
-        linkable = pc.if_else(pc.match_substring_regex(self._likeness, _LINKABLE), self._likeness, None)
-        groups = linkable.dictionary_encode().indices.fill_null(-1).to_numpy()[self.words.codes[self.nodes]]
+        groups = self._likeness[self.words.codes[self.nodes]]
         order = np.argsort(groups, kind="stable")
         groups, texts = groups[order], self.texts[order]
         opens = (groups < 0) | (np.diff(groups, prepend=-1) != 0) | (np.diff(texts, prepend=-1) != 0)
@@ -147,10 +217,11 @@ class Tokens:
 
 @dataclass(frozen=True)
 class Tagger:
-    """A trained ``field`` with the ``kinds`` that its labels from 1 stand for, and the attribute values it knows."""
+    """A trained ``field`` with the ``kinds`` that its labels from 1 stand for, and the values and cues it knows."""
 
     kinds: tuple[str, ...]
     vocabularies: dict[str, pa.Array]
+    cues: tuple[Cue, ...]
     field: Field
 
     @classmethod
@@ -159,14 +230,19 @@ class Tagger:
         tokens = Tokens(pa.array(texts, pa.string()))
         own_kinds = {span.kind for of_text in spans for span in of_text}.difference(PATTERN_KINDS)
         kinds = (*PATTERN_KINDS, *sorted(own_kinds))
-        labels = tokens.covering([matched + given for matched, given in zip(tokens.patterns, spans)], kinds)
+        spans = [matched + given for matched, given in zip(tokens.patterns, spans)]
+        labels = tokens.covering(spans, kinds)
         vocabularies = {name: tokens.frequent_values(name, labels, MIN_LIFT.get(name, 0)) for name in TEMPLATES}
-        graph, n_features = tokens.graph(vocabularies)
-        return cls(kinds, vocabularies, fit_field(graph, labels, n_features, len(kinds) + 1))
+        cues = tokens.frequent_cues(labels)
+        tokens = tokens.with_evidence(cues)
+        graph, n_features = tokens.graph(vocabularies, len(cues))
+        field = fit_field(graph, tokens.covering(spans, kinds), n_features, len(kinds) + 1)
+        return cls(kinds, vocabularies, cues, field)
 
     def tag(self, tokens: Tokens, min_belief: float = MIN_BELIEF) -> list[list[Span]]:
         """For each text, the spans that the field finds outside the matches of the fixed patterns."""
-        beliefs = self.field.beliefs(tokens.graph(self.vocabularies)[0])
+        tokens = tokens.with_evidence(self.cues)
+        beliefs = self.field.beliefs(tokens.graph(self.vocabularies, len(self.cues))[0])
         labels = np.where(beliefs.max(axis=1) >= min_belief, beliefs.argmax(axis=1), 0)
         return tokens.spans(np.where(tokens.covering(tokens.patterns, PATTERN_KINDS) > 0, 0, labels), self.kinds)
 
