@@ -1,7 +1,7 @@
 """Quality rules: checks on a document by itself, and the removal of lines that its host repeats across documents.
 
 Menus, footers and notices recur in many documents of one host. Such lines are found by counting documents per host and
-line hash, and taken out. A document that consisted mostly of them is rejected. Only hashes are shuffled for this.
+line hash, and taken out. A document that consisted mostly of them is rejected. The counts shuffle only hashes.
 """
 
 from collections.abc import Callable
@@ -15,6 +15,9 @@ from keyfold.llm.text import let, or_empty, single_spaced, words
 from keyfold.plans.staging import Staging
 
 SYMBOL = r"[#*$%&|<>]"
+# A text is a near copy if others hold this much of its shingles, which are runs of this many words.
+NEAR_COPY_PERCENT = 80
+SHINGLE_WORDS = 5
 
 
 @dataclass(frozen=True)
@@ -28,6 +31,9 @@ class QualityRules:
     ``max_line_percent`` of them. Identical texts count as one document: copies are a matter for deduplication, which
     keeps one of them. A document is depleted if fewer than ``min_words`` words, or under ``min_left_percent`` of its
     words, are left without its boilerplate.
+
+    However large the host, more than ``line_ceiling`` documents outweigh ``max_line_percent``. Near copies count
+    together towards this ceiling, so that they do not deplete each other.
     """
 
     min_words: int = 20
@@ -36,6 +42,7 @@ class QualityRules:
     max_line_documents: int = 5
     max_line_percent: float = 1.0
     min_left_percent: int = 30
+    line_ceiling: int = 100
 
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules(), host: str = "source") -> DataFrame:
@@ -140,16 +147,53 @@ def _boilerplate_by_row(named: DataFrame, rules: QualityRules) -> DataFrame:
     counts = lines.groupBy("host", "line").agg(F.count_distinct("text").alias("n_documents"))
     frequent = staging.stage(counts.where(F.col("n_documents") > rules.max_line_documents))
     frequent = salted_lookup(frequent, limits, ["host"], F.col("line"))
-    boilerplate = staging.stage(frequent.where(F.col("n_documents") > F.col("limit")).select("host", "line"))
+    suspects = staging.stage(frequent.where(F.col("n_documents") > F.least("limit", F.lit(rules.line_ceiling))))
+    boilerplate = suspects.where(F.col("n_documents") > F.col("limit")).select("host", "line")
+    undecided = suspects.where(F.col("n_documents") <= F.col("limit")).select("host", "line")
+    if not undecided.isEmpty():
+        held = staging.stage(salted_lookup(lines, undecided, ["line", "host"], F.xxhash64(ROW_KEY)))
+        families = _near_copy_families(named.join(held, ROW_KEY, "semi"), staging)
+        holders = held.select("host", "line", "text").distinct().join(families, "text", "left")
+        spread = holders.groupBy("host", "line").agg(F.count_distinct(F.coalesce("family", "text")).alias("n_families"))
+        widespread = spread.where(F.col("n_families") > rules.line_ceiling).select("host", "line")
+        boilerplate = staging.stage(boilerplate.union(widespread))
     removed = salted_lookup(lines, boilerplate, ["line", "host"], F.xxhash64(ROW_KEY))
     return removed.groupBy(ROW_KEY).agg(F.collect_set(F.struct("at", "n_words")).alias("removed"))
 
 
+def _near_copy_families(named: DataFrame, staging: Staging) -> DataFrame:
+    """The hash of each ``text`` that is a near copy within its host, with a ``family`` that it shares with its like.
+
+    The family is the least hash among the text's most widely held shingles. An edit seldom hits that one, so even a
+    large group of near copies falls into a handful of families, without any pair being compared.
+    """
+
+    def hash_shingles(found: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(found) - SHINGLE_WORDS + 1, F.lit(1)))
+        hashes = F.transform(starts, lambda start: F.xxhash64("host", F.slice(found, start, SHINGLE_WORDS)))
+        return F.array_distinct(hashes)
+
+    hashed = let(words(_folded("text")), hash_shingles).alias("shingles")
+    sets = staging.stage(named.select(F.col(f"{ROW_KEY}.content").alias("text"), hashed).dropDuplicates(["text"]))
+    needed = F.ceil(F.size("shingles").cast("long") * NEAR_COPY_PERCENT / 100).cast("int").alias("needed")
+    shingles = sets.select("text", needed, F.explode("shingles").alias("shingle"))
+    shared = staging.stage(shingles.groupBy("shingle").count().where(F.col("count") > 1))
+    ranked = F.sort_array(F.collect_list(F.struct("count", "shingle")), asc=False)["shingle"].alias("ranked")
+    texts = salted_lookup(shingles, shared, ["shingle"], F.col("text")).groupBy("text", "needed").agg(ranked)
+    # Hashing again keeps the choice independent of the order in which ties were ranked.
+    family = F.array_min(F.transform(F.slice("ranked", 1, F.col("needed")), lambda shingle: F.xxhash64(shingle)))
+    return texts.where(F.size("ranked") >= F.col("needed")).select("text", family.alias("family"))
+
+
+def _folded(text: str) -> Column:
+    return F.regexp_replace(F.lower(or_empty(text)), r"\d+", "0")
+
+
 def _hashed_lines(named: DataFrame) -> DataFrame:
     lines = named.select(
         ROW_KEY,
         F.xxhash64("host").alias("host"),
-        F.posexplode(F.split(F.regexp_replace(F.lower(or_empty("text")), r"\d+", "0"), "\n")).alias("at", "raw"),
+        F.posexplode(F.split(_folded("text"), "\n")).alias("at", "raw"),
     )
     line = F.col("line")
     normalised = lines.where(F.col("raw").rlike(r"\S")).withColumn("line", F.trim(single_spaced("raw")))

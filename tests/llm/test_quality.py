@@ -73,3 +73,13 @@ def test_the_limit_grows_with_the_host(spark):
     for percent, removed in [(9, 10), (10, 0)]:
         judged = judge_quality(docs, QualityRules(max_line_percent=percent))
         assert rows_of(judged.groupBy().sum("n_removed_lines")) == [(removed,)]
+
+
+def test_a_large_host_loses_lines_above_the_ceiling_but_keeps_its_near_copies(spark, either_size):
+    over = [f"{prose(n, 30)}\n{FOOTER.format(n)}" for n in range(101)]
+    at_ceiling = [f"{prose(n, 30)}\nHome" for n in range(200, 300)]
+    near_copies = [f"{prose(300, 40)}\n{prose(301, 20)} {prose(n, 2)} {prose(302, 20)}" for n in range(400, 510)]
+    others = [prose(n, 4) for n in range(1000, 13_000)]
+    judged = judge_quality(documents(spark, numbered([*over, *at_ceiling, *near_copies, *others])))
+    cleaned = judged.where("n_removed_lines > 0").select("doc_id", "clean_text")
+    assert_same_bag(cleaned, [(n, prose(n, 30)) for n in range(101)])
