@@ -1,6 +1,13 @@
 """The wording by which licenses are recognised."""
 
+import re
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
+from importlib.resources import files
+
+# A shorter paragraph, such as a heading, indicates a license only together with its neighbours.
+MIN_PARAGRAPH_WORDS = 16
 
 
 @dataclass(frozen=True)
@@ -67,3 +74,30 @@ LICENSE_NOTICES = (
     Template("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     Template("unlicense", "This is free and unencumbered software released into the public domain"),
 )
+
+
+@cache
+def license_paragraphs() -> tuple[Template, ...]:
+    """A template for each paragraph of the whole texts in ``license_texts``, labelled with the name of its file."""
+    texts = sorted((files("keyfold.llm") / "license_texts").iterdir(), key=lambda text: text.name)
+    return tuple(
+        Template(text.name.removesuffix(".txt"), paragraph)
+        for text in texts
+        for paragraph in dict.fromkeys(_paragraphs(text.read_text(encoding="utf-8")))
+    )
+
+
+def _paragraphs(text: str) -> Iterator[str]:
+    def is_enough(passage: str) -> bool:
+        return len(re.findall(r"\w+", passage)) >= MIN_PARAGRAPH_WORDS
+
+    last = pending = ""
+    for paragraph in (" ".join(lines.split()) for lines in re.split(r"\n\s*\n", text)):
+        pending = f"{pending} {paragraph}".strip()
+        if is_enough(paragraph):
+            yield paragraph
+        if is_enough(pending):
+            yield pending
+            last, pending = pending, ""
+    if pending:
+        yield f"{last} {pending}"

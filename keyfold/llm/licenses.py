@@ -12,9 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keyfold.llm.license_templates import LICENSE_NAMES, LICENSE_NOTICES, Template
+from keyfold.llm.license_templates import LICENSE_NAMES, LICENSE_NOTICES, Template, license_paragraphs
 from keyfold.llm.rows import ROW_KEY, on_all_cores, row_key
-from keyfold.llm.text import ascii_lower, or_empty
+from keyfold.llm.text import ascii_lower, let, or_empty
 from keyfold.plans.staging import Staging
 
 # Once A to Z are lower-cased, every ASCII character but letters and digits separates words. Java matches this class
@@ -25,10 +25,12 @@ MAX_TEMPLATE_WORDS = 1_000_000
 
 
 def scan_licenses(
-    docs: DataFrame, templates: Sequence[Template] = LICENSE_NAMES + LICENSE_NOTICES, k: int = 3, max_shift: int = 8
+    docs: DataFrame, templates: Sequence[Template] | None = None, k: int = 3, max_shift: int = 8
 ) -> DataFrame:
     """Finds every place where a row of ``docs`` (``doc_id``, ``text``) quotes a template. Runs when called.
 
+    Without ``templates``, the bundled names, notices and paragraphs are used, in that order.
+
     Templates shorter than ``k`` words are matched as one gram. Diagonals merge if they are at most ``max_shift``
     words apart, and at most a quarter of the template's length.
 
@@ -39,6 +41,8 @@ def scan_licenses(
     A null or empty text has no words and no matches. Repeated rows get the same result each, and a null id stays
     null. Texts of any length are read whole, and are not shuffled; no rows give no rows.
     """
+    if templates is None:
+        templates = LICENSE_NAMES + LICENSE_NOTICES + license_paragraphs()
     lengths = [len(re.findall(WORD, template.text.lower())) for template in templates]
     if k < 1 or not lengths or min(lengths) == 0 or sum(lengths) > MAX_TEMPLATE_WORDS:
         raise ValueError(f"k must be positive, and templates must have words: at most {MAX_TEMPLATE_WORDS} in all")
@@ -59,6 +63,33 @@ def scan_licenses(
     return rows.select(f"{ROW_KEY}.doc_id", "n_words", F.coalesce("matches", F.array()).alias("matches"))
 
 
+def best_labels(matches: Column) -> Column:
+    """The labels of those ``matches`` that no overlapping match of another label beats, as licenses share wording.
+
+    The greater coverage wins, then the label that spans more of the document, then more votes. A tie keeps both.
+    """
+
+    def with_extent(label: Column) -> Column:
+        own = F.filter(matches, lambda match: match["label"] == label)
+        places = F.flatten(F.transform(own, lambda match: F.sequence(match["start"], match["end"] - 1)))
+        return F.struct(label, F.size(F.array_distinct(places)))
+
+    def winners(extents: Column) -> Column:
+        def rank(match: Column) -> Column:
+            return F.array(match["coverage"], extents[match["label"]], match["votes"])
+
+        def beats(other: Column, match: Column) -> Column:
+            overlaps = (other["start"] < match["end"]) & (match["start"] < other["end"])
+            return overlaps & (other["label"] != match["label"]) & (rank(other) > rank(match))
+
+        def wins(label: Column, match: Column) -> Column:
+            return (match["label"] == label) & ~F.exists(matches, lambda other: beats(other, match))
+
+        return F.filter(F.map_keys(extents), lambda label: F.exists(matches, lambda match: wins(label, match)))
+
+    return let(F.map_from_entries(F.transform(F.array_distinct(matches["label"]), with_extent)), winners)
+
+
 def _grams(texts: DataFrame, widths: list[int]) -> DataFrame:
     """Replaces ``text`` by a row for each word position ``at`` and each ``width``, with the ``hash`` of that gram.
 

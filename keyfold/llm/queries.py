@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from keyfold.llm.exact_dedup import find_copies
 from keyfold.llm.jaccard import near_copy_groups
 from keyfold.llm.license_templates import LICENSE_NAMES, LICENSE_NOTICES
-from keyfold.llm.licenses import scan_licenses
+from keyfold.llm.licenses import best_labels, scan_licenses
 from keyfold.llm.mixing import plan_mixture
 from keyfold.llm.packing import pack
 from keyfold.llm.pii import find_pii, fit_pii, surrogate_examples
@@ -14,6 +14,7 @@ from keyfold.llm.pii_patterns import PATTERN_KINDS
 from keyfold.llm.quality import judge_quality
 from keyfold.llm.rows import ROW, ROW_KEY
 from keyfold.llm.tables import load
+from keyfold.llm.text import let
 from keyfold.llm.token_counts import count_tokens
 from keyfold.llm.toxicity import fit_toxicity, score_toxicity
 from keyfold.llm.urls import ALLOW, BLOCK, HostRule, judge_urls, mine_rules
@@ -104,19 +105,21 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     share of a template's words that the document holds in one place, or 0 without a match.
     """
 
-    def labels(matches: Column) -> Column:
-        return F.array_join(F.sort_array(F.array_distinct(matches["label"])), ",")
+    def labels(found: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(found)), ",")
 
-    matches = F.col("matches")
+    matches, n_phrases = F.col("matches"), len(LICENSE_NAMES + LICENSE_NOTICES)
     names = F.filter(matches, lambda match: match["template"] < len(LICENSE_NAMES))
-    return scan_licenses(load(spark, data_dir, "documents"), LICENSE_NAMES + LICENSE_NOTICES).select(
+    phrases = F.filter(matches, lambda match: match["template"] < n_phrases)
+    paragraphs = F.filter(matches, lambda match: match["template"] >= n_phrases)
+    return scan_licenses(load(spark, data_dir, "documents")).select(
         "doc_id",
         "n_words",
         F.size(names).cast("long").alias("n_base"),
         F.array_min(names["start"]).alias("first_word"),
         F.array_max(names["start"]).alias("last_word"),
-        labels(names).alias("base_labels"),
-        labels(matches).alias("labels"),
+        labels(names["label"]).alias("base_labels"),
+        labels(F.concat(phrases["label"], let(paragraphs, best_labels))).alias("labels"),
         F.coalesce(F.array_max(matches["coverage"]), F.lit(0.0)).alias("score"),
     )
 

@@ -3,7 +3,7 @@ import re
 
 import pytest
 
-from keyfold.llm.license_templates import LICENSE_NAMES, LICENSE_NOTICES, Template
+from keyfold.llm.license_templates import LICENSE_NAMES, LICENSE_NOTICES, Template, license_paragraphs
 from keyfold.llm.licenses import scan_licenses
 from keyfold.llm.queries import license_labels
 from tests.llm.corpus import LONG_TEXT, ascii_lower, documents, numbered, prose
@@ -74,6 +74,28 @@ def test_each_bundled_notice_finds_itself(spark):
         assert (LICENSE_NOTICES[row.doc_id].label, 0, row.n_words) in [(m.label, m.start, m.end) for m in row.matches]
 
 
+def test_any_paragraph_of_a_license_gives_its_label(spark, tmp_path):
+    warranty = (
+        'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED '
+        "TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL "
+        "THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF "
+        "CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER "
+        "DEALINGS IN THE SOFTWARE."
+    )
+    clause = (
+        "Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+        "following disclaimer."
+    )
+    texts = [f"{prose(0, 30)} {warranty}", f"{clause} {prose(1, 30)}", "Preamble. Terms and conditions. Definitions."]
+    docs = documents(spark, numbered([*texts, *[paragraph.text for paragraph in license_paragraphs()]]))
+    docs = docs.selectExpr("doc_id", "text", "'en' AS lang", "source", "bigint(length(text)) AS n_chars")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = [row.labels for row in sorted(license_labels(spark, str(tmp_path)).collect())]
+    assert found[:3] == ["mit", "bsd", ""]
+    for paragraph, labels in zip(license_paragraphs(), found[3:], strict=True):
+        assert paragraph.label in labels.split(",")
+
+
 def test_a_template_without_words_is_refused(spark):
     with pytest.raises(ValueError, match="must have words"):
         scan_licenses(documents(spark, []), [Template("none", "...")])
