@@ -4,20 +4,27 @@ Menus, footers and notices recur in many documents of one host. Such lines are f
 line hash, and taken out. A document that consisted mostly of them is rejected. The counts shuffle only hashes.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyfold.llm.rows import ROW, ROW_KEY, on_all_cores, row_key, salted_lookup
+from keyfold.llm.rows import ROW, ROW_KEY, maybe_among, on_all_cores, row_key, salted_lookup
 from keyfold.llm.text import let, or_empty, single_spaced, words
+from keyfold.plans.sizing import estimated_bytes
 from keyfold.plans.staging import Staging
 
 SYMBOL = r"[#*$%&|<>]"
 # A text is a near copy if others hold this much of its shingles, which are runs of this many words.
 NEAR_COPY_PERCENT = 80
 SHINGLE_WORDS = 5
+# One of this many parts of the hash range holds well over the share of shingles that a near copy may have to itself.
+_HASH_PARTS = 3
+# Ranking shuffles a shingle several times, so a batch takes one per this many bytes of input, unless that is few.
+_INPUT_BYTES_PER_RANKED_SHINGLE = 128
+_MIN_BATCH_SHINGLES = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -151,21 +158,38 @@ def _boilerplate_by_row(named: DataFrame, rules: QualityRules) -> DataFrame:
     boilerplate = suspects.where(F.col("n_documents") > F.col("limit")).select("host", "line")
     undecided = suspects.where(F.col("n_documents") <= F.col("limit")).select("host", "line")
     if not undecided.isEmpty():
-        held = staging.stage(salted_lookup(lines, undecided, ["line", "host"], F.xxhash64(ROW_KEY)))
-        families = _near_copy_families(named.join(held, ROW_KEY, "semi"), staging)
-        holders = held.select("host", "line", "text").distinct().join(families, "text", "left")
-        spread = holders.groupBy("host", "line").agg(F.count_distinct(F.coalesce("family", "text")).alias("n_families"))
-        widespread = spread.where(F.col("n_families") > rules.line_ceiling).select("host", "line")
+        held = salted_lookup(lines, undecided, ["line", "host"], F.xxhash64(ROW_KEY))
+        widespread = _widespread_lines(named, held.select("host", "line", "text").distinct(), rules.line_ceiling)
         boilerplate = staging.stage(boilerplate.union(widespread))
     removed = salted_lookup(lines, boilerplate, ["line", "host"], F.xxhash64(ROW_KEY))
     return removed.groupBy(ROW_KEY).agg(F.collect_set(F.struct("at", "n_words")).alias("removed"))
 
 
-def _near_copy_families(named: DataFrame, staging: Staging) -> DataFrame:
-    """The hash of each ``text`` that is a near copy within its host, with a ``family`` that it shares with its like.
+def _widespread_lines(named: DataFrame, holders: DataFrame, ceiling: int) -> DataFrame:
+    """Each ``host`` and ``line`` with more than ``ceiling`` holders, where a family of near copies counts as one.
 
-    The family is the least hash among the text's most widely held shingles. An edit seldom hits that one, so even a
-    large group of near copies falls into a handful of families, without any pair being compared.
+    A text that is no near copy is a family by itself, and enough of those settle a line whatever its other holders
+    are. Families are therefore worked out only for the holders of the lines that this leaves open.
+    """
+    staging = Staging(named.sparkSession, "families")
+    holders = staging.stage(holders)
+    held = holders.select("text")
+    originals = staging.stage(_evident_originals(_shingle_sets(named, held)))
+    marked = holders.join(originals.withColumn("original", F.lit(True)), "text", "left")
+    lines = staging.stage(marked.groupBy("host", "line").agg((F.count("original") > ceiling).alias("widespread")))
+    verdicts, still_open = lines.where("widespread"), lines.where(~F.col("widespread")).drop("widespread")
+    if not still_open.isEmpty():
+        contested = staging.stage(salted_lookup(marked, still_open, ["line", "host"], F.col("text")))
+        families = _near_copy_families(named, contested.where(F.isnull("original")).select("text"), held, staging)
+        over = (F.count_distinct(F.coalesce("family", "text")) > ceiling).alias("widespread")
+        verdicts = verdicts.union(contested.join(families, "text", "left").groupBy("host", "line").agg(over))
+    return staging.finish(verdicts.where("widespread").select("host", "line"))
+
+
+def _shingle_sets(named: DataFrame, texts: DataFrame) -> DataFrame:
+    """The distinct ``shingles`` of each ``text``, and how many of them a near copy has ``needed`` to share.
+
+    Nothing is shuffled, so a text comes once for each row that has it, and some come that are not among ``texts``.
     """
 
     def hash_shingles(found: Column) -> Column:
@@ -173,16 +197,53 @@ def _near_copy_families(named: DataFrame, staging: Staging) -> DataFrame:
         hashes = F.transform(starts, lambda start: F.xxhash64("host", F.slice(found, start, SHINGLE_WORDS)))
         return F.array_distinct(hashes)
 
-    hashed = let(words(_folded("text")), hash_shingles).alias("shingles")
-    sets = staging.stage(named.select(F.col(f"{ROW_KEY}.content").alias("text"), hashed).dropDuplicates(["text"]))
-    needed = F.ceil(F.size("shingles").cast("long") * NEAR_COPY_PERCENT / 100).cast("int").alias("needed")
-    shingles = sets.select("text", needed, F.explode("shingles").alias("shingle"))
-    shared = staging.stage(shingles.groupBy("shingle").count().where(F.col("count") > 1))
-    ranked = F.sort_array(F.collect_list(F.struct("count", "shingle")), asc=False)["shingle"].alias("ranked")
-    texts = salted_lookup(shingles, shared, ["shingle"], F.col("text")).groupBy("text", "needed").agg(ranked)
-    # Hashing again keeps the choice independent of the order in which ties were ranked.
-    family = F.array_min(F.transform(F.slice("ranked", 1, F.col("needed")), lambda shingle: F.xxhash64(shingle)))
-    return texts.where(F.size("ranked") >= F.col("needed")).select("text", family.alias("family"))
+    content = F.col(f"{ROW_KEY}.content")
+    # A generator keeps the optimizer from hashing a text again for each use of its shingles.
+    hashed = F.explode(F.array(let(words(_folded("text")), hash_shingles))).alias("shingles")
+    sets = maybe_among(named, content, texts).select(content.alias("text"), hashed)
+    return sets.withColumn("needed", F.ceil(F.size("shingles").cast("long") * NEAR_COPY_PERCENT / 100).cast("int"))
+
+
+def _evident_originals(sets: DataFrame) -> DataFrame:
+    """Each ``text`` that has too many shingles to itself to be a near copy, in one part of the hash range alone.
+
+    Further parts could only add such shingles, and surplus texts only hide them, so no near copy is ever listed.
+    """
+    part = F.filter("shingles", lambda shingle: shingle % _HASH_PARTS == 0).alias("part")
+    parts = sets.select("text", (F.size("shingles") - F.col("needed")).alias("spare"), part)
+    shingles = parts.select("text", "spare", F.explode("part").alias("shingle"))
+    owners = shingles.groupBy("shingle").agg(
+        F.min("text").alias("text"), F.max("text").alias("last"), F.max("spare").alias("spare")
+    )
+    own = owners.where(F.col("text") == F.col("last")).groupBy("text", "spare").count()
+    return own.where(F.col("count") > F.col("spare")).select("text")
+
+
+def _near_copy_families(named: DataFrame, texts: DataFrame, held: DataFrame, staging: Staging) -> DataFrame:
+    """Each ``text`` of ``texts`` that is a near copy among its host's ``held`` ones, with the ``family`` of its like.
+
+    The family is the least hash among the text's most widely held shingles. An edit seldom hits that one, so even a
+    large group of near copies falls into a handful of families, without any pair being compared.
+    """
+    sets = _shingle_sets(named, texts).dropDuplicates(["text"]).join(texts, "text", "semi")
+    sets, n_shingles = staging.stage_and_measure(sets, F.sum(F.size("shingles")))
+    exploded = F.explode("shingles").alias("shingle")
+    places = maybe_among(_shingle_sets(named, held).select("text", exploded), F.col("shingle"), sets.select(exploded))
+    # Gathered by text, exact copies count once, and a shingle is shuffled as an element instead of a row.
+    found = places.groupBy("text").agg(F.collect_set("shingle").alias("shingles")).join(held, "text", "semi")
+    shared = staging.stage(found.select(exploded).groupBy("shingle").count().where(F.col("count") > 1))
+
+    def families(batch: DataFrame) -> DataFrame:
+        ranked = F.sort_array(F.collect_list(F.struct("count", "shingle")), asc=False)["shingle"].alias("ranked")
+        counted = salted_lookup(batch.select("text", "needed", exploded), shared, ["shingle"], F.col("text"))
+        near_copies = counted.groupBy("text", "needed").agg(ranked).where(F.size("ranked") >= F.col("needed"))
+        # Hashing again keeps the choice independent of the order in which ties were ranked.
+        family = F.array_min(F.transform(F.slice("ranked", 1, F.col("needed")), lambda shingle: F.xxhash64(shingle)))
+        return staging.stage(near_copies.select("text", family.alias("family")))
+
+    batch_shingles = max(_MIN_BATCH_SHINGLES, estimated_bytes(named) // _INPUT_BYTES_PER_RANKED_SHINGLE)
+    n_batches = math.ceil(n_shingles / batch_shingles)
+    return staging.union(*[families(sets.where(F.pmod("text", F.lit(n_batches)) == n)) for n in range(n_batches)])
 
 
 def _folded(text: str) -> Column:

@@ -11,6 +11,7 @@ SALTS_PER_PARTITION = 4
 # Spark reads up to about this much of a file in one task, however many cores are idle.
 _BYTES_PER_SMALL_TASK = 4 << 20
 _SPARE_DRAWS = 50
+_FILTER_SLOTS = 1 << 20
 
 
 def row_key(*content: str) -> Column:
@@ -39,6 +40,26 @@ def salted_lookup(df: DataFrame, table: DataFrame, keys: list[str], scatter: Col
     return salted.join(entries, [*keys, "salt"], how).drop("salt")
 
 
+def maybe_among(df: DataFrame, hashed: Column, members: DataFrame) -> DataFrame:
+    """All rows of ``df`` whose 64-bit hash is in the one column of ``members``, and some others, without a shuffle.
+
+    The members are broadcast as a Bloom filter of bounded size. The more they are, the more other rows pass.
+    """
+
+    def slot(value: Column) -> Column:
+        return F.pmod(F.shiftright(value, 18), F.lit(_FILTER_SLOTS))
+
+    def mask(value: Column) -> Column:
+        places = [F.shiftright(value, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12)]
+        first, second, third = [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places]
+        return first.bitwiseOR(second).bitwiseOR(third)
+
+    member = F.col(members.columns[0])
+    slots = members.groupBy(slot(member).alias("slot")).agg(F.bitwise_not(F.bit_or(mask(member))).alias("unset"))
+    passes = (slot(hashed) == F.col("slot")) & (mask(hashed).bitwiseAND(F.col("unset")) == 0)
+    return df.join(F.broadcast(slots), passes, "semi")
+
+
 def bounded_sample(df: DataFrame, draw: Column, max_rows: int) -> DataFrame:
     """The rows with the lowest ``draw``, a 64-bit hash, up to ``max_rows``. Counts the rows when called.
 

@@ -2,10 +2,15 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pytest
+from pyspark.sql import functions as F
+
 from keyfold.llm.quality import QualityRules, clean_documents, judge_quality
 from keyfold.llm.queries import quality_verdicts
+from keyfold.sources.files import hadoop_path
+from keyfold.sources.writers import write_table
 from tests.llm.corpus import LONG_TEXT, documents, numbered, prose, words_of
-from tests.support import assert_same_bag, rows_of
+from tests.support import assert_same_bag, frame, rows_of
 
 FOOTER = "Copyright {} by the publishers of this site, who reserve all rights"
 
@@ -83,3 +88,53 @@ def test_a_large_host_loses_lines_above_the_ceiling_but_keeps_its_near_copies(sp
     judged = judge_quality(documents(spark, numbered([*over, *at_ceiling, *near_copies, *others])))
     cleaned = judged.where("n_removed_lines > 0").select("doc_id", "clean_text")
     assert_same_bag(cleaned, [(n, prose(n, 30)) for n in range(101)])
+
+
+def test_lines_above_the_ceiling_are_found_without_storing_as_much_as_the_texts(spark, as_if_large, monkeypatch):
+    stored = []
+
+    def write_and_weigh(df, path):
+        table = write_table(df, path)
+        file_system, folder = hadoop_path(spark, path)
+        stored.append(file_system.getContentSummary(folder).getLength())
+        return table
+
+    monkeypatch.setattr("keyfold.plans.staging.write_table", write_and_weigh)
+    bodies = [prose(n, 1000) for n in range(120)]
+    docs = documents(spark, numbered([f"{body}\n{FOOTER.format(1)}" for body in bodies]))
+    cleaned = clean_documents(docs, QualityRules(max_line_percent=100))
+    assert_same_bag(cleaned.select("doc_id", "text"), enumerate(bodies))
+    assert sum(stored) < sum(map(len, bodies)) / 4
+
+
+@pytest.mark.parametrize("cramped", [False, True])
+def test_families_count_as_if_every_shingle_were_ranked(spark, monkeypatch, cramped):
+    if cramped:
+        monkeypatch.setattr("keyfold.llm.rows._FILTER_SLOTS", 1)
+        monkeypatch.setattr("keyfold.llm.quality._MIN_BATCH_SHINGLES", 3000)
+    # Made-up pages: each notice is held by originals and by edits of a few articles, which other notices share.
+    chance, ceiling = random.Random(0), 6
+    notices = [prose(n, 3) for n in range(60)]
+    pages = [
+        (f"{prose(article, 40)} {prose(chance.getrandbits(60), chance.randint(2, 9))}", notice)
+        for n, notice in enumerate(notices)
+        for article in chance.choices(range(100 + 5 * n, 108 + 5 * n), k=chance.randint(7, 10))
+    ]
+    words = {page: words_of(" ".join(page)) for page in pages}
+    runs = {page: {" ".join(found[i : i + 5]) for i in range(len(found) - 4)} for page, found in words.items()}
+    shingle = F.xxhash64(F.lit("a"), F.split("run", " "))
+    hashed = frame(spark, set().union(*runs.values()), "run string").select("run", shingle, F.xxhash64(shingle))
+    counts = Counter(run for own in runs.values() for run in own)
+    ranks = {run: (counts[run], first, second) for run, first, second in rows_of(hashed)}
+    families = defaultdict(set)
+    for page, own in runs.items():
+        top = sorted((ranks[run] for run in own), reverse=True)[: len(own) - len(own) // 5]
+        families[page[1]].add(min(second for _, _, second in top) if top[-1][0] > 1 else page)
+    assert {ceiling, ceiling + 1} <= set(map(len, families.values()))
+
+    # Neither exact copies nor texts without a notice make a page a near copy.
+    pages, bare = pages + pages[::3], [body for body, _ in pages[::2]]
+    docs = documents(spark, numbered([*map("\n".join, pages), *bare]))
+    judged = judge_quality(docs, QualityRules(max_line_percent=100, line_ceiling=ceiling))
+    expected = [(n, body) for n, (body, notice) in enumerate(pages) if len(families[notice]) > ceiling]
+    assert_same_bag(judged.where("n_removed_lines > 0").select("doc_id", "clean_text"), expected)
