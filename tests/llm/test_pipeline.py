@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from keyfold.llm import queries
-from tests.llm.corpus import documents, prose, words_of
-from tests.support import plan_of, rows_of
+from keyfold.llm.rows import salted_lookup
+from tests.llm.corpus import documents, numbered, prose, words_of
+from tests.support import assert_same_bag, plan_of, rows_of
 
 BUILT_IN_ONLY = ["quality_verdicts", "url_verdicts", "source_mixture", "license_labels", "exact_copies"]
 FOOTER = "Subscribe to our newsletter for more stories like this one and follow us for updates"
@@ -43,6 +44,24 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pat
     assert sorted(rows_of(starts)) == [row[:1] for row in results[3]]
 
 
+def test_texts_that_only_share_a_footer_are_not_joined_by_shingle(spark, tmp_path, monkeypatch):
+    joined_texts = []
+
+    def look_up_and_count(df, table, keys, scatter):
+        if keys == ["shingle"]:
+            joined_texts.append(df.select("text").distinct().count())
+        return salted_lookup(df, table, keys, scatter)
+
+    monkeypatch.setattr("keyfold.llm.quality.salted_lookup", look_up_and_count)
+    bodies = [prose(n, 300) for n in range(120)]
+    near_copies = [f"{prose(200, 60)}\n{prose(n, 3)}" for n in range(300, 410)]
+    too_short = [prose(n, 4) for n in range(1000, 13_000)]
+    docs = stored(spark, numbered([*[f"{body}\n{FOOTER}" for body in bodies], *near_copies, *too_short]), tmp_path)
+    cleaned = corpus_pipeline.quality_rules(spark, docs, str(tmp_path))
+    assert_same_bag(cleaned.select("doc_id", "text"), enumerate(bodies + near_copies))
+    assert sum(joined_texts) == len(near_copies)
+
+
 def test_awkward_rows(spark, tmp_path, awkward_rows):
     stored(spark, awkward_rows, tmp_path)
     packed = {doc_id for (doc_id,) in rows_of(corpus_pipeline.run(spark, str(tmp_path)).select("doc_id"))}
