@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyfold.llm.rows import ROW, ROW_KEY, maybe_among, on_all_cores, row_key, salted_lookup
+from keyfold.llm.rows import ROW, ROW_KEY, mark_maybe_among, maybe_among, on_all_cores, row_key, salted_lookup
 from keyfold.llm.text import let, or_empty, single_spaced, words
 from keyfold.plans.sizing import estimated_bytes
 from keyfold.plans.staging import Staging
@@ -22,6 +22,9 @@ NEAR_COPY_PERCENT = 80
 SHINGLE_WORDS = 5
 # One of this many parts of the hash range holds well over the share of shingles that a near copy may have to itself.
 _HASH_PARTS = 3
+# The witnesses of a line are this many times as many holders as could settle it, and at least this share of them all.
+_WITNESS_MARGIN = 2
+_MIN_WITNESS_SHARE = 1 / 8
 # Ranking shuffles a shingle several times, so a batch takes one per this many bytes of input, unless that is few.
 _INPUT_BYTES_PER_RANKED_SHINGLE = 128
 _MIN_BATCH_SHINGLES = 2_000_000
@@ -156,26 +159,36 @@ def _boilerplate_by_row(named: DataFrame, rules: QualityRules) -> DataFrame:
     frequent = salted_lookup(frequent, limits, ["host"], F.col("line"))
     suspects = staging.stage(frequent.where(F.col("n_documents") > F.least("limit", F.lit(rules.line_ceiling))))
     boilerplate = suspects.where(F.col("n_documents") > F.col("limit")).select("host", "line")
-    undecided = suspects.where(F.col("n_documents") <= F.col("limit")).select("host", "line")
+    undecided = suspects.where(F.col("n_documents") <= F.col("limit")).select("host", "line", "n_documents")
     if not undecided.isEmpty():
-        held = salted_lookup(lines, undecided, ["line", "host"], F.xxhash64(ROW_KEY))
-        widespread = _widespread_lines(named, held.select("host", "line", "text").distinct(), rules.line_ceiling)
+        holders = _occurrences(lines, undecided).select("host", "line", "n_documents", "text").distinct()
+        widespread = _widespread_lines(named, holders, rules.line_ceiling)
         boilerplate = staging.stage(boilerplate.union(widespread))
-    removed = salted_lookup(lines, boilerplate, ["line", "host"], F.xxhash64(ROW_KEY))
+    removed = _occurrences(lines, boilerplate)
     return removed.groupBy(ROW_KEY).agg(F.collect_set(F.struct("at", "n_words")).alias("removed"))
 
 
+def _occurrences(lines: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Joins ``lines`` with the ``chosen`` ones. Most lines have no partner, and are dropped before the shuffle."""
+    identity = F.xxhash64("host", "line")
+    likely = maybe_among(lines, identity, chosen.select(identity.alias("identity")))
+    return salted_lookup(likely, chosen, ["line", "host"], F.xxhash64(ROW_KEY))
+
+
 def _widespread_lines(named: DataFrame, holders: DataFrame, ceiling: int) -> DataFrame:
     """Each ``host`` and ``line`` with more than ``ceiling`` holders, where a family of near copies counts as one.
 
     A text that is no near copy is a family by itself, and enough of those settle a line whatever its other holders
-    are. Families are therefore worked out only for the holders of the lines that this leaves open.
+    are. They are sought among some of its holders, the witnesses. Families are worked out for all holders of the lines
+    that this leaves open, so the choice of witnesses has no bearing on the result.
     """
     staging = Staging(named.sparkSession, "families")
     holders = staging.stage(holders)
     held = holders.select("text")
-    originals = staging.stage(_evident_originals(_shingle_sets(named, held)))
-    marked = holders.join(originals.withColumn("original", F.lit(True)), "text", "left")
+    share = F.greatest(_WITNESS_MARGIN * ceiling / F.col("n_documents"), F.lit(_MIN_WITNESS_SHARE))
+    witnesses = holders.where(F.col("text") / 2.0**64 + 0.5 <= share).select("text")
+    originals = staging.stage(_evident_originals(named, witnesses, held))
+    marked = holders.drop("n_documents").join(originals.withColumn("original", F.lit(True)), "text", "left")
     lines = staging.stage(marked.groupBy("host", "line").agg((F.count("original") > ceiling).alias("widespread")))
     verdicts, still_open = lines.where("widespread"), lines.where(~F.col("widespread")).drop("widespread")
     if not still_open.isEmpty():
@@ -204,18 +217,27 @@ def _shingle_sets(named: DataFrame, texts: DataFrame) -> DataFrame:
     return sets.withColumn("needed", F.ceil(F.size("shingles").cast("long") * NEAR_COPY_PERCENT / 100).cast("int"))
 
 
-def _evident_originals(sets: DataFrame) -> DataFrame:
-    """Each ``text`` that has too many shingles to itself to be a near copy, in one part of the hash range alone.
+def _evident_originals(named: DataFrame, witnesses: DataFrame, held: DataFrame) -> DataFrame:
+    """The ``witnesses`` with too many shingles to themselves to be near copies, in one part of the hash range alone.
 
-    Further parts could only add such shingles, and surplus texts only hide them, so no near copy is ever listed.
+    The other ``held`` texts need only show that a shingle is taken, so they all go by the ``text`` 0. Hashes are cut
+    to a range that grows with the input. Both make for far smaller rows in the shuffle.
+
+    Further parts could only add such shingles, and surplus texts and colliding hashes only hide them, so no near copy
+    is ever listed.
     """
-    part = F.filter("shingles", lambda shingle: shingle % _HASH_PARTS == 0).alias("part")
-    parts = sets.select("text", (F.size("shingles") - F.col("needed")).alias("spare"), part)
+    sets = mark_maybe_among(_shingle_sets(named, held), F.col("text"), witnesses, "is_witness")
+    parts = sets.select(
+        F.when(F.col("is_witness"), F.col("text")).otherwise(0).alias("text"),
+        F.when(F.col("is_witness"), F.size("shingles") - F.col("needed")).otherwise(0).alias("spare"),
+        F.filter("shingles", lambda shingle: shingle % _HASH_PARTS == 0).alias("part"),
+    )
     shingles = parts.select("text", "spare", F.explode("part").alias("shingle"))
-    owners = shingles.groupBy("shingle").agg(
+    bits = min(max(estimated_bytes(named).bit_length() + 1, 32), 64)
+    owners = shingles.groupBy(F.col("shingle").bitwiseAND(-1 << (64 - bits))).agg(
         F.min("text").alias("text"), F.max("text").alias("last"), F.max("spare").alias("spare")
     )
-    own = owners.where(F.col("text") == F.col("last")).groupBy("text", "spare").count()
+    own = owners.where((F.col("text") == F.col("last")) & (F.col("text") != 0)).groupBy("text", "spare").count()
     return own.where(F.col("count") > F.col("spare")).select("text")
 
 

@@ -45,6 +45,16 @@ def maybe_among(df: DataFrame, hashed: Column, members: DataFrame) -> DataFrame:
 
     The members are broadcast as a Bloom filter of bounded size. The more they are, the more other rows pass.
     """
+    return df.join(*_bloom_filter(hashed, members), "semi")
+
+
+def mark_maybe_among(df: DataFrame, hashed: Column, members: DataFrame, name: str) -> DataFrame:
+    """All rows of ``df``, with a column ``name`` that tells whether `maybe_among` would let them pass."""
+    return df.join(*_bloom_filter(hashed, members), "left").withColumn(name, F.isnotnull("slot")).drop("slot", "unset")
+
+
+def _bloom_filter(hashed: Column, members: DataFrame) -> tuple[DataFrame, Column]:
+    """The filter as a table to broadcast, and the join condition under which a hash passes it."""
 
     def slot(value: Column) -> Column:
         return F.pmod(F.shiftright(value, 18), F.lit(_FILTER_SLOTS))
@@ -57,7 +67,7 @@ def maybe_among(df: DataFrame, hashed: Column, members: DataFrame) -> DataFrame:
     member = F.col(members.columns[0])
     slots = members.groupBy(slot(member).alias("slot")).agg(F.bitwise_not(F.bit_or(mask(member))).alias("unset"))
     passes = (slot(hashed) == F.col("slot")) & (mask(hashed).bitwiseAND(F.col("unset")) == 0)
-    return df.join(F.broadcast(slots), passes, "semi")
+    return F.broadcast(slots), passes
 
 
 def bounded_sample(df: DataFrame, draw: Column, max_rows: int) -> DataFrame:

@@ -5,8 +5,10 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from keyfold.llm import quality
 from keyfold.llm.quality import QualityRules, clean_documents, judge_quality
 from keyfold.llm.queries import quality_verdicts
+from keyfold.llm.rows import salted_lookup
 from keyfold.sources.files import hadoop_path
 from keyfold.sources.writers import write_table
 from tests.llm.corpus import LONG_TEXT, documents, numbered, prose, words_of
@@ -138,3 +140,48 @@ def test_families_count_as_if_every_shingle_were_ranked(spark, monkeypatch, cram
     judged = judge_quality(docs, QualityRules(max_line_percent=100, line_ceiling=ceiling))
     expected = [(n, body) for n, (body, notice) in enumerate(pages) if len(families[notice]) > ceiling]
     assert_same_bag(judged.where("n_removed_lines > 0").select("doc_id", "clean_text"), expected)
+
+
+def test_lines_that_few_texts_hold_are_not_shuffled_to_be_looked_up(spark, as_if_large, monkeypatch):
+    looked_up = []
+
+    def look_up_and_count(df, table, keys, scatter):
+        if keys == ["line", "host"]:
+            looked_up.append(df.count())
+        return salted_lookup(df, table, keys, scatter)
+
+    monkeypatch.setattr(quality, "salted_lookup", look_up_and_count)
+    bodies = ["\n".join(prose(20 * n + line, 10) for line in range(20)) for n in range(30)]
+    docs = documents(spark, numbered([f"{body}\n{FOOTER.format(1)}" for body in bodies]))
+    cleaned = clean_documents(docs, QualityRules(max_line_percent=100, line_ceiling=20))
+    assert_same_bag(cleaned.select("doc_id", "text"), enumerate(bodies))
+    assert looked_up == [30, 30]
+
+
+def test_a_line_far_above_the_ceiling_is_settled_by_some_of_its_holders(spark, monkeypatch):
+    find_originals, n_originals = quality._evident_originals, []
+
+    def find_and_count(*inputs):
+        originals = find_originals(*inputs)
+        n_originals.append(originals.count())
+        return originals
+
+    monkeypatch.setattr(quality, "_evident_originals", find_and_count)
+    bodies = [prose(n, 100) for n in range(400)]
+    docs = documents(spark, numbered([f"{body}\nHome" for body in bodies]))
+    cleaned = clean_documents(docs, QualityRules(max_line_percent=100, line_ceiling=20))
+    assert_same_bag(cleaned.select("doc_id", "text"), enumerate(bodies))
+    assert 20 < sum(n_originals) < 100
+
+
+def test_every_family_counts_towards_the_ceiling_among_nulls_and_repeated_rows(spark):
+    # Made-up pages. Those that differ only in a number are one family, so "Over" has 11 families and "Level" has 10.
+    def bodies(seed, n_originals):
+        return [f"{prose(seed, 60)} {n}" for n in range(200)] + [prose(seed + 1 + n, 60) for n in range(n_originals)]
+
+    pages = [(f"{body}\nOver", body) for body in bodies(100, 10)]
+    pages += [(f"{body}\nLevel",) * 2 for body in bodies(200, 9)] + [(None, None), ("", ""), (" \n", " \n")]
+    rows = [(n % 7 or None, text, clean) for n, (text, clean) in enumerate(pages)] * 2
+    docs = documents(spark, [(doc_id, text, None) for doc_id, text, _ in rows])
+    judged = judge_quality(docs, QualityRules(max_line_percent=100, line_ceiling=10))
+    assert_same_bag(judged.select("doc_id", "clean_text"), [(doc_id, clean) for doc_id, _, clean in rows])
