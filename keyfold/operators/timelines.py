@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,8 +10,14 @@ from keyfold.columns import ColumnOrName, Names, as_column, as_names, columns_na
 from keyfold.functions.numbers import floor_div, microseconds
 from keyfold.operators.totals import Reducer
 from keyfold.plans.segments import PART, SEGMENT, split_into_segments
-from keyfold.plans.sizing import deliver_in
-from keyfold.plans.skew import hash_first
+from keyfold.plans.sizing import deliver_in, is_small, shuffle_partitions
+from keyfold.plans.skew import HASH, collated_keys, hash_first, key_hash
+
+# Keys are counted in buckets, so many that a key which would overload a task dominates its own.
+_BUCKETS_PER_PARTITION = 4
+_MIN_BUCKETS = 1024
+# Spark does not coalesce a stated number of partitions, and fewer rows than these are not worth a task.
+_MIN_TASK_ROWS = 100_000
 
 
 def sessions_by_key(
@@ -28,8 +35,9 @@ def sessions_by_key(
     Returns each session's ``session_no`` from 0, ``first_ts``, ``last_ts``, its values reduced to a ``total``, and its
     number of rows ``n``. See `totals.fold` for the ``reducer``.
 
-    No session can end within a period as long as the pause, so rows are reduced per key and period before they are
-    shuffled. However many rows a key has, its task scans one for each such period.
+    No session can end within a period as long as the pause, so the rows of busy keys are reduced per period before
+    they are shuffled. However many rows such a key has, its task scans one for each period. The other keys are shuffled
+    only once, as they are. A large input is counted when this is called, to tell the two apart.
     """
     pause = microseconds(max_pause)
     if pause < 0:
@@ -43,13 +51,12 @@ def sessions_by_key(
         reducer(F.col("total")).alias("total"),
         F.sum("n").alias("n"),
     ]
-    begins, ends = F.unix_micros("first_ts"), F.unix_micros("last_ts")
-    periods = rows.groupBy(*key_columns, floor_div(begins, max(pause, 1)).alias("_period")).agg(*merged)
+    begins = F.unix_micros("first_ts")
+    by_key = _gathered_by_key(rows, keys, floor_div(begins, max(pause, 1)), merged)
 
     in_time = Window.partitionBy(*hash_first(keys)).orderBy("first_ts")
     so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    by_key = periods.repartition(*key_columns) if key_columns else periods
-    marked = by_key.withColumn("_after_pause", begins - F.lag(ends).over(in_time) > pause)
+    marked = by_key.withColumn("_after_pause", begins - F.unix_micros(F.lag("last_ts").over(in_time)) > pause)
     numbered = marked.withColumn("session_no", F.count_if("_after_pause").over(so_far))
     return deliver_in(numbered.groupBy(*key_columns, "session_no").agg(*merged), num_partitions, keys)
 
@@ -97,6 +104,40 @@ def join_as_of(
     return matched.select(*columns_named(left.columns), "_match.*", F.isnotnull("_match").alias("has_right"))
 
 
+def _gathered_by_key(rows: DataFrame, keys: Names, period: Column, merged: list[Column]) -> DataFrame:
+    """Partitions ``rows`` by key. Where that shrinks the shuffle, they are first ``merged`` per key and ``period``.
+
+    Merged rows are shuffled twice, so this pays in the buckets of keys that have more than two rows per period. A key
+    gives the same sessions either way.
+    """
+    spark, key_columns = rows.sparkSession, columns_named(keys)
+
+    def per_period(chosen: DataFrame) -> DataFrame:
+        return chosen.groupBy(*key_columns, period.alias("_period")).agg(*merged).drop("_period")
+
+    if not key_columns:
+        return per_period(rows)
+    if is_small(rows) or collated_keys(rows, keys):
+        return per_period(rows).repartition(*key_columns)
+
+    partitions, hashed = shuffle_partitions(spark), rows.withColumn(HASH, key_hash(rows, keys))
+    bucket = F.pmod(HASH, F.lit(max(_MIN_BUCKETS, _BUCKETS_PER_PARTITION * partitions)))
+    n_periods = F.approx_count_distinct(F.col(HASH).bitwiseXOR(period), rsd=0.1).alias("n_periods")
+    sizes = hashed.groupBy(bucket.alias("bucket")).agg(F.count("*").alias("n_rows"), n_periods).collect()
+    busy = {size.bucket for size in sizes if size.n_rows > 2 * size.n_periods}
+    if len(busy) == len(sizes):
+        return per_period(rows).repartition(*key_columns)
+
+    listed = F.broadcast(spark.createDataFrame(pa.table({"_bucket": pa.array(sorted(busy), pa.int64())})))
+    busy_rows, other_rows = [hashed.join(listed, bucket == F.col("_bucket"), how) for how in ("semi", "anti")]
+    # A single row's end and count go without saying, and nulls compress better.
+    both = per_period(busy_rows).unionByName(other_rows.drop(HASH, "last_ts", "n"), allowMissingColumns=True)
+    # Unmerged rows are at most twice as many as their periods, so twice the partitions keep a task from growing.
+    useful = max(sum(size.n_periods for size in sizes) // _MIN_TASK_ROWS, spark.sparkContext.defaultParallelism)
+    by_key = both.repartition(2 * min(partitions, useful), *key_columns)
+    return by_key.withColumns({"last_ts": F.coalesce("last_ts", "first_ts"), "n": F.coalesce("n", F.lit(1))})
+
+
 def _carried_offers(segmented: DataFrame, keys: list[str]) -> DataFrame:
     """For each part of a hot key's segments, copies of the latest right row before its segment and up to its end.
 

@@ -111,6 +111,19 @@ def shuffles_in(df: DataFrame) -> int:
     return plan_of(df).count("- Exchange ")
 
 
+def shuffled_rows(df: DataFrame) -> list[int]:
+    """Runs ``df`` and gives the number of rows that each of its shuffles moved, the last shuffle first."""
+
+    def walk(node) -> list[int]:
+        own = [node.metrics().apply("shuffleRecordsWritten").value()] if node.nodeName() == "Exchange" else []
+        return own + [n for place in range(node.children().size()) for n in walk(node.children().apply(place))]
+
+    with session_settings(df.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        fresh = df.select("*")
+        fresh.collect()
+        return walk(fresh._jdf.queryExecution().executedPlan())
+
+
 def largest_share(df: DataFrame) -> float:
     """The share of all rows that the fullest partition holds."""
     sizes = Counter(row[0] for row in rows_of(df.select(F.spark_partition_id(), "*")))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyfold.operators.timelines import join_as_of, sessions_by_key
-from tests.support import assert_same_bag, frame, largest_share, plan_of, shuffles_in
+from tests.support import assert_same_bag, frame, largest_share, plan_of, rows_of, shuffled_rows, shuffles_in
 
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 TICK = timedelta(microseconds=1)
@@ -60,6 +60,54 @@ def test_sessions_reduce_before_the_first_shuffle_and_sort_once(spark):
     assert plan_of(sessions).count("- Sort ") == 1
 
 
+def test_sparse_keys_are_shuffled_once_and_a_hot_key_by_period(spark, as_if_large):
+    sparse = spark.range(10_000).selectExpr("id % 2000 AS k", "timestamp_seconds(id * 60) AS ts", "1 AS v")
+    hot = spark.range(36_000).selectExpr("-1L AS k", "timestamp_seconds(id) AS ts", "1 AS v")
+    sessions = sessions_by_key(sparse.union(hot), "k", "ts", "v", HALF_HOUR)
+    assert sum(shuffled_rows(sessions)) < 10_500
+    assert_same_bag(sessions.groupBy("total", "n").count(), [(1, 1, 10_000), (36_000, 36_000, 1)])
+
+
+def test_many_keys_with_short_bursts_are_reduced_before_they_are_shuffled(spark, as_if_large):
+    events = spark.range(40_000).selectExpr("id div 20 AS k", "timestamp_seconds(id) AS ts", "1 AS v")
+    assert sum(shuffled_rows(sessions_by_key(events, "k", "ts", "v", HALF_HOUR))) < 4_500
+
+
+@pytest.mark.parametrize("minutes", [0, 30])
+@pytest.mark.parametrize("hot_key", ["hot", None])
+def test_busy_and_sparse_keys_with_nulls_and_copies_match_a_plain_scan(spark, as_if_large, hot_key, minutes):
+    draw, values, pause = random.Random(minutes), [None, -3, 2**31 - 1], timedelta(minutes=minutes)
+    times = [None, *(EPOCH + n * HALF_HOUR + ticks * TICK for n in range(-20, 20) for ticks in (-1, 0, 1))]
+    keys, hot_times = [None, "", " ", "a", "A", *map(str, range(30))], draw.sample(times, 40)
+    events = [(draw.choice(keys), draw.choice(times), draw.choice(values)) for _ in range(600)]
+    events += events[:60] + [(hot_key, draw.choice(hot_times), draw.choice(values)) for _ in range(600)]
+    sessions = sessions_by_key(frame(spark, events, EVENTS), "k", "ts", "v", pause)
+    assert "Union" in plan_of(sessions)
+    assert_same_bag(sessions, expected_sessions(events, pause))
+
+
+@pytest.mark.parametrize("keys", [[], ["k", "j"], ["folded"]], ids=["no key", "two keys", "collated key"])
+@pytest.mark.parametrize("reducer", [F.sum, F.max])
+def test_sessions_have_the_same_rows_and_types_at_any_size(request, spark, keys, reducer):
+    events = spark.range(300).selectExpr(
+        "if(id < 200, 0, id % 40) AS k",
+        "nullif(id % 2, 0) AS j",
+        "collate(if(id % 3 = 0, 'a', 'A'), 'UTF8_LCASE') AS folded",
+        "timestamp_seconds(if(id < 200, id, id * id * 4)) AS ts",
+        "cast(id / 4 AS decimal(10, 2)) AS v",
+    )
+    small = sessions_by_key(events, keys, "ts", "v", HALF_HOUR, reducer)
+    request.getfixturevalue("as_if_large")
+    large = sessions_by_key(events, keys, "ts", "v", HALF_HOUR, reducer)
+    assert large.schema == small.schema
+    assert_same_bag(large, rows_of(small))
+
+
+@pytest.mark.parametrize("events", [[], [("a", None, 1), (None, None, None)]], ids=["no rows", "no times"])
+def test_no_times_give_no_sessions(spark, either_size, events):
+    assert rows_of(sessions_by_key(frame(spark, events, EVENTS), "k", "ts", "v", HALF_HOUR)) == []
+
+
 def test_a_negative_pause_is_refused(spark):
     with pytest.raises(ValueError, match="negative"):
         sessions_by_key(frame(spark, [], EVENTS), "k", "ts", "v", -TICK)
