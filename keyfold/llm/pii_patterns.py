personal_data: skip costly steps for words they cannot affect

Symptom: Finding personal data took 402 CPU s/GB, 368 of them in Python.
Evidence: In a profile, a third of the time went to belief propagation, nearly all of it among words far from any label. Most of the rest went to regular expressions, cue matching and offsets for every ordinary word.
Fix: Messages pass only in connected parts of the graph where a bound on the odds allows a label. Ordinary words get their shape without regular expressions, cues and offsets are worked out where they occur, and a fixed pattern runs only if the text has a character it needs. Model and spans are unchanged.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 383 -> 278 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 26 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2481 -> 1272 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 56 -> 30 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 190 -> 153 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -1,6 +1,7 @@
 """Personal data that has a fixed form: e-mail and IP addresses, card numbers and international phone numbers."""
 
 import re
+import string
 from typing import NamedTuple
 
 
@@ -39,17 +40,22 @@ def _is_phone(match: re.Match) -> bool:
     return 10 <= len(_DIGIT.findall(match[0])) <= 15
 
 
-_FORMS = {"email": (_EMAIL, _is_email), "ip": (_IP, _is_ip), "card": (_CARD, _is_card), "phone": (_PHONE, _is_phone)}
+# Each kind with characters of which a match holds at least one. Looking for those is far cheaper than its pattern.
+_FORMS = {
+    "email": ("@", _EMAIL, _is_email),
+    "ip": (string.digits, _IP, _is_ip),
+    "card": (string.digits, _CARD, _is_card),
+    "phone": ("+", _PHONE, _is_phone),
+}
 PATTERN_KINDS = tuple(_FORMS)
 
 
 def pattern_spans(text: str) -> list[Span]:
     """The leftmost, non-overlapping matches of each kind that pass its check, by start and then by kind."""
-    if "@" not in text and not _DIGIT.search(text):
-        return []
     spans = [
         Span(kind, *match.span())
-        for kind, (pattern, is_valid) in _FORMS.items()
+        for kind, (signs, pattern, is_valid) in _FORMS.items()
+        if any(sign in text for sign in signs)
         for match in pattern.finditer(text)
         if is_valid(match)
     ]

@@ -47,40 +47,31 @@ class Cue(NamedTuple):
 class Tokens:
     """The tokens of a block: its words without outer punctuation and possessives.
 
-    The field decides the labels of the ``nodes``; ``texts``, ``starts`` and ``ends`` give their places.
+    The field decides the labels of the ``nodes``, and ``texts`` tells which text each belongs to.
     """
 
     def __init__(self, texts: pa.Array):
         self.words = words = Words(texts, _SEPARATORS)
         opened = pc.utf8_ltrim(words.distinct, _PUNCTUATION)
-        cores = pc.replace_substring_regex(pc.utf8_rtrim(opened, _PUNCTUATION), "['’]s$", "")
-        lengths = pc.utf8_length(cores).to_numpy()
-        is_open = lengths > 0
+        cores = _without_possessives(pc.utf8_rtrim(opened, _PUNCTUATION))
+        self._lengths = pc.utf8_length(cores).to_numpy()
+        self._leads = pc.utf8_length(words.distinct).to_numpy() - pc.utf8_length(opened).to_numpy()
         self._is_plain = _mask(pc.and_(pc.utf8_is_lower(cores), pc.utf8_is_alpha(cores)))
-        self.nodes = np.flatnonzero(is_open[words.codes])
-        self.texts, codes = words.text_of(self.nodes), words.codes[self.nodes]
-        leads = pc.utf8_length(words.distinct).to_numpy() - pc.utf8_length(opened).to_numpy()
-        # The brackets of an area code are part of the number.
-        brackets = _mask(pc.match_substring_regex(words.distinct, r"^\(\d+\)$"))[codes]
-        starts = words.code_points(words.starts[self.nodes], self.texts) + leads[codes]
-        self.starts, self.ends = starts - brackets, starts + lengths[codes] + brackets
+        self.nodes = np.flatnonzero((self._lengths > 0).take(words.codes))
+        self.texts = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(self.nodes, words.bounds)))
         self.introduced = np.zeros(len(self.nodes), np.int64)
         self._is_assigned = np.zeros(len(words.codes) + 1, bool)
         signs = np.flatnonzero((words.data == ord(":")) | (words.data == ord("=")))
         self._is_assigned[np.searchsorted(words.starts, signs)] = True
 
-        shapes = pc.if_else(is_open, cores, None)
-        likeness = pc.replace_substring_regex(pc.utf8_lower(shapes), r"[^\p{L}\p{N}]+", "")
-        linkable = pc.if_else(pc.match_substring_regex(likeness, _LINKABLE), likeness, None)
-        self._likeness = linkable.dictionary_encode().indices.fill_null(-1).to_numpy()
-        for characters, symbol in _SHAPE_CLASSES:
-            shapes = pc.replace_substring_regex(shapes, characters, symbol)
         self.attributes = {
             "form": pc.utf8_lower(cores),
-            "shape": pc.utf8_slice_codeunits(shapes, 0, _SHAPE_LENGTH).fill_null("x"),
+            "shape": _shapes(cores),
             "ending": pc.if_else(pc.equal(cores, opened), "", pc.utf8_slice_codeunits(opened, -1)),
-            "size": pa.array(np.searchsorted(_SIZE_STEPS, lengths, side="right")),
+            "size": pa.array(np.searchsorted(_SIZE_STEPS, self._lengths, side="right")),
         }
+        self._likeness = _likenesses(self.attributes["form"]).dictionary_encode().indices.fill_null(-1).to_numpy()
+        self._runs_on = _mask(pc.is_in(self.attributes["ending"], pa.array(["", ")"])))
         self.patterns = [pattern_spans(text) for text in texts.to_pylist()]
 
     def with_evidence(self, cues: tuple[Cue, ...]) -> "Tokens":
@@ -91,20 +82,19 @@ class Tokens:
         """
         words, codes = self.words, self.words.codes[self.nodes]
         introduced = np.zeros(len(codes), np.int64)
-        run_ends = np.flatnonzero(~np.append(self._follows(), False)[1:])
         for number, cue in enumerate(cues):
             firsts = self._plain_after(cue)
-            for first, last in zip(firsts, run_ends[np.searchsorted(run_ends, firsts)]):
-                # Without capitals, only a break soon after the first word suggests that the next ones belong to it.
-                if last - first + 1 < _LAST_PLACE_IN_RUN:
-                    introduced[first + 1 : last + 1] = 2 * number + 2
+            ahead = np.add.outer(firsts, np.arange(1, _LAST_PLACE_IN_RUN))
+            follows = (ahead < len(codes)) & self._follows(np.minimum(ahead, len(codes) - 1))
+            in_run = np.logical_and.accumulate(follows, axis=1)
+            # Without capitals, only a break soon after the first word suggests that the next ones belong to it.
+            introduced[ahead[in_run & ~in_run[:, -1:]]] = 2 * number + 2
             introduced[firsts] = 2 * number + 1
-        stays = ~self._is_plain[codes] | (introduced > 0)
-        groups = np.where(self._likeness[codes] < 0, -1, self.texts * len(words.distinct) + self._likeness[codes])
+        stays, likeness = ~self._is_plain.take(codes) | (introduced > 0), self._likeness.take(codes)
+        groups = np.where(likeness < 0, -1, self.texts * len(words.distinct) + likeness)
         stays |= _mask(pc.is_in(groups, pa.array(groups[stays & (groups >= 0)])))
-        fewer = copy(self)
-        fewer.nodes, fewer.texts, fewer.introduced = self.nodes[stays], self.texts[stays], introduced[stays]
-        fewer.starts, fewer.ends = self.starts[stays], self.ends[stays]
+        fewer, places = copy(self), np.flatnonzero(stays)
+        fewer.nodes, fewer.texts, fewer.introduced = self.nodes[places], self.texts[places], introduced[places]
         return fewer
 
     def frequent_cues(self, labels: np.ndarray) -> tuple[Cue, ...]:
@@ -121,11 +111,13 @@ class Tokens:
     def covering(self, spans: list[list[Span]], kinds: tuple[str, ...]) -> np.ndarray:
         """For each node, the place from 1 in ``kinds`` of a span of its text that overlaps it, or 0."""
         labels = np.zeros(len(self.nodes), np.int64)
-        bounds = np.searchsorted(self.texts, np.arange(len(spans) + 1))
+        places = np.flatnonzero(np.array([bool(of_text) for of_text in spans], bool)[self.texts])
+        starts, ends = self._extents(places)
+        bounds = np.searchsorted(self.texts[places], np.arange(len(spans) + 1))
         for first, end, of_text in zip(bounds, bounds[1:], spans):
             for span in of_text:
-                low = first + np.searchsorted(self.ends[first:end], span.start, side="right")
-                labels[low : first + np.searchsorted(self.starts[first:end], span.end)] = kinds.index(span.kind) + 1
+                low = first + np.searchsorted(ends[first:end], span.start, side="right")
+                labels[places[low : first + np.searchsorted(starts[first:end], span.end)]] = kinds.index(span.kind) + 1
         return labels
 
     def frequent_values(self, attribute: str, labels: np.ndarray, min_lift: float) -> pa.Array:
@@ -141,7 +133,7 @@ class Tokens:
 
     def graph(self, vocabularies: dict[str, pa.Array], n_cues: int) -> tuple[Graph, int]:
         """The graph of the whole block, in which no edge leaves its text, and the number of possible features."""
-        words, nodes, follows = self.words, self.nodes, self._follows()
+        words, nodes, follows = self.words, self.nodes, self._follows(np.arange(len(self.nodes)))
         values = {
             name: pc.index_in(self.attributes[name], known).fill_null(len(known)).to_numpy()
             for name, known in vocabularies.items()
@@ -153,53 +145,69 @@ class Tokens:
             (self.covering(self.patterns, PATTERN_KINDS), len(PATTERN_KINDS)),
             (np.minimum(nodes - run_starts, _LAST_PLACE_IN_RUN), _LAST_PLACE_IN_RUN),
         ]
+        first, end, neighbours = words.bounds[self.texts], words.bounds[self.texts + 1], {}
+        for distance in set().union(*TEMPLATES.values()):
+            other = (run_starts if distance < 0 else nodes) + distance
+            neighbours[distance] = np.where((other >= first) & (other < end), words.codes.take(other, mode="clip"), -1)
         for name, distances in TEMPLATES.items():
             absent = len(vocabularies[name]) + 1
-            for other in ((run_starts if distance < 0 else nodes) + distance for distance in distances):
-                in_text = (other >= words.bounds[self.texts]) & (other < words.bounds[self.texts + 1])
-                features.append((np.where(in_text, values[name][words.codes.take(other, mode="clip")], absent), absent))
+            padded = np.append(values[name], np.int32(absent))
+            features += [(padded.take(neighbours[distance]), absent) for distance in distances]
         *offsets, n_features = bounds_of([highest + 1 for _, highest in features])
         # A plain word is judged by its cue and its like alone: "signed by" says much of "Hand", and nothing of "hand".
         is_plain = self._is_plain[words.codes[nodes]]
+        by_cue = n_features + self.introduced * len(features)
         columns = [
-            np.where(is_plain, n_features + self.introduced * len(features) + place, found + offset)
+            np.where(is_plain, by_cue + place, found + offset)
             for place, ((found, _), offset) in enumerate(zip(features, offsets))
         ]
         n_features += (2 * n_cues + 1) * len(features)
         before = np.flatnonzero((follows & ~is_plain)[1:])
         groups, skip_edges = self._skip_edges()
-        return Graph(np.stack(columns, 1), groups, np.stack([before, before + 1], 1), skip_edges), n_features
+        return Graph(np.stack(columns).T, groups, np.stack([before, before + 1], 1), skip_edges), n_features
 
     def spans(self, labels: np.ndarray, kinds: tuple[str, ...]) -> list[list[Span]]:
         """Joins the nodes of one label that follow each other."""
-        continues = np.append(self._follows() & (np.diff(labels, prepend=0) == 0), False)
+        places = np.flatnonzero(labels)
+        starts, ends = self._extents(places)
+        continues = np.append(self._follows(places) & (labels[places - 1] == labels[places]), False)
         spans = [[] for _ in self.patterns]
-        firsts, lasts = np.flatnonzero((labels > 0) & ~continues[:-1]), np.flatnonzero((labels > 0) & ~continues[1:])
-        for first, start, end in zip(firsts, self.starts[firsts].tolist(), self.ends[lasts].tolist()):
+        opens, closes = ~continues[:-1], ~continues[1:]
+        for first, start, end in zip(places[opens], starts[opens].tolist(), ends[closes].tolist()):
             spans[self.texts[first]].append(Span(kinds[labels[first] - 1], start, end))
         return spans
 
+    def _extents(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the nodes at these places start and end in their texts, in code points."""
+        words, nodes = self.words, self.nodes[places]
+        codes = words.codes[nodes]
+        # The brackets of an area code are part of the number.
+        brackets = _mask(pc.match_substring_regex(words.distinct.take(codes), r"^\(\d+\)$"))
+        starts = words.code_points(words.starts[nodes], self.texts[places]) + self._leads[codes]
+        return starts - brackets, starts + self._lengths[codes] + brackets
+
     def _plain_after(self, cue: Cue) -> np.ndarray:
         """The places among the nodes of the plain lower-case words that come right after a cue."""
-        words = self.words
-        places = np.flatnonzero(self._is_assigned[self.nodes] == cue.assigns)
-        for distance, form in enumerate(cue.forms, -len(cue.forms)):
-            has_form = _mask(pc.equal(self.attributes["form"], form))
-            places = places[has_form[words.codes.take(self.nodes[places] + distance, mode="clip")]]
-        nodes = self.nodes[places]
-        return places[self._is_plain[words.codes[nodes]] & (nodes - len(cue.forms) >= words.bounds[self.texts[places]])]
+        words, forms = self.words, self.attributes["form"]
+        nodes = np.flatnonzero(_mask(pc.equal(forms, cue.forms[-1])).take(words.codes[:-1])) + 1
+        nodes = nodes[self._is_plain[words.codes[nodes]] & (self._is_assigned[nodes] == cue.assigns)]
+        nodes = nodes[nodes - len(cue.forms) >= words.bounds[words.text_of(nodes)]]
+        for distance, form in enumerate(cue.forms[:-1], -len(cue.forms)):
+            nodes = nodes[_mask(pc.equal(forms.take(words.codes[nodes + distance]), form))]
+        return np.searchsorted(self.nodes, nodes)
 
-    def _follows(self) -> np.ndarray:
-        """Whether each node comes one space after another node, with no punctuation but a bracket in between.
+    def _follows(self, places: np.ndarray) -> np.ndarray:
+        """Whether the node at each place comes one space after another, with no punctuation but a bracket in between.
 
         Plain lower-case words follow only each other, so that a name does not run on into the rest of its sentence.
         """
-        words, before = self.words, self.nodes - 1
-        unbroken = _mask(pc.is_in(self.attributes["ending"], pa.array(["", ")"])))[words.codes[before]]
-        unbroken &= self._is_plain[words.codes[before]] == self._is_plain[words.codes[self.nodes]]
-        gaps = words.starts[self.nodes] - 1
+        words, nodes = self.words, self.nodes[places]
+        before = nodes - 1
+        unbroken = self._runs_on[words.codes[before]]
+        unbroken &= self._is_plain[words.codes[before]] == self._is_plain[words.codes[nodes]]
+        gaps = words.starts[nodes] - 1
         spaced = (words.ends[before] == gaps) & (words.data[gaps] == ord(" "))
-        return unbroken & spaced & (np.diff(self.nodes, prepend=-2) == 1) & (np.diff(self.texts, prepend=-1) == 0)
+        return unbroken & spaced & (self.nodes[places - 1] == before) & (self.texts[places - 1] == self.texts[places])
 
     def _skip_edges(self) -> tuple[np.ndarray, np.ndarray]:
         """Numbers the groups of nodes that are alike within a text, and joins each group as a binary tree.
@@ -212,7 +220,9 @@ class Tokens:
         opens = (groups < 0) | (np.diff(groups, prepend=-1) != 0) | (np.diff(texts, prepend=-1) != 0)
         group_of, later = np.cumsum(opens) - 1, np.flatnonzero(~opens)
         roots = np.flatnonzero(opens)[group_of[later]]
-        return group_of[np.argsort(order)], np.stack([order[roots + (later - roots - 1) // 2], order[later]], 1)
+        by_node = np.empty_like(group_of)
+        by_node[order] = group_of
+        return by_node, np.stack([order[roots + (later - roots - 1) // 2], order[later]], 1)
 
 
 @dataclass(frozen=True)
@@ -242,10 +252,40 @@ class Tagger:
     def tag(self, tokens: Tokens, min_belief: float = MIN_BELIEF) -> list[list[Span]]:
         """For each text, the spans that the field finds outside the matches of the fixed patterns."""
         tokens = tokens.with_evidence(self.cues)
-        beliefs = self.field.beliefs(tokens.graph(self.vocabularies, len(self.cues))[0])
-        labels = np.where(beliefs.max(axis=1) >= min_belief, beliefs.argmax(axis=1), 0)
+        graph, _ = tokens.graph(self.vocabularies, len(self.cues))
+        in_doubt = self.field.in_doubt(graph)
+        beliefs = self.field.beliefs(graph.among(in_doubt))
+        labels = np.zeros(len(in_doubt), np.int64)
+        labels[in_doubt] = np.where(beliefs.max(axis=1) >= min_belief, beliefs.argmax(axis=1), 0)
         return tokens.spans(np.where(tokens.covering(tokens.patterns, PATTERN_KINDS) > 0, 0, labels), self.kinds)
 
 
+def _without_possessives(words: pa.Array) -> pa.Array:
+    return pc.coalesce(pc.replace_substring_regex(_except(words, pc.ascii_is_alpha(words)), "['’]s$", ""), words)
+
+
+def _shapes(cores: pa.Array) -> pa.Array:
+    """Each token with its runs of characters replaced by the symbols of their classes. An empty one counts as plain."""
+    is_letters, lengths = pc.ascii_is_alpha(cores), pc.binary_length(cores)
+    is_lower = pc.or_(pc.and_(is_letters, pc.ascii_is_lower(cores)), pc.equal(lengths, 0))
+    is_title = pc.and_(pc.and_(is_letters, pc.ascii_is_title(cores)), pc.greater(lengths, 1))
+    shapes = _except(cores, pc.or_(is_lower, is_title))
+    for characters, symbol in _SHAPE_CLASSES:
+        shapes = pc.replace_substring_regex(shapes, characters, symbol)
+    return pc.coalesce(pc.utf8_slice_codeunits(shapes, 0, _SHAPE_LENGTH), pc.if_else(is_title, "Xx", "x"))
+
+
+def _likenesses(forms: pa.Array) -> pa.Array:
+    """The letters and digits of each token, or null if they are too few to link it to others."""
+    stripped = pc.replace_substring_regex(_except(forms, pc.ascii_is_alpha(forms)), r"[^\p{L}\p{N}]+", "")
+    likenesses = pc.coalesce(stripped, forms)
+    return pc.if_else(pc.match_substring_regex(likenesses, _LINKABLE), likenesses, None)
+
+
+def _except(words: pa.Array, is_ordinary: pa.Array) -> pa.Array:
+    """Null in place of the ordinary words, which are most words. A regular expression takes no time on nulls."""
+    return pc.if_else(is_ordinary, None, words)
+
+
 def _mask(flags: pa.Array) -> np.ndarray:
     return flags.to_numpy(zero_copy_only=False)

@@ -33,6 +33,12 @@ class Graph:
     chain_edges: np.ndarray
     skip_edges: np.ndarray
 
+    def among(self, chosen: np.ndarray) -> "Graph":
+        """The tokens for which ``chosen`` holds, with the edges between them."""
+        places, groups = np.cumsum(chosen) - 1, np.unique(self.groups[chosen], return_inverse=True)[1]
+        edges = [places[pairs[chosen[pairs].all(axis=1)]] for pairs in (self.chain_edges, self.skip_edges)]
+        return Graph(self.features[chosen], groups, *edges)
+
 
 @dataclass(frozen=True)
 class Field:
@@ -47,6 +53,25 @@ class Field:
         evidence, counts = self._evidence(graph)
         return _softmax(self._propagate(graph, evidence * counts)[0])
 
+    def in_doubt(self, graph: Graph) -> np.ndarray:
+        """Whether each token is connected to one that might be an entity. For all others, label 0 is the likeliest.
+
+        If no potential exceeds that between two labels 0, a message raises the odds of an entity by a factor of at most
+        1 + its sender's odds. So where tokens have up to d edges and all start with odds under 1 / (e * d), none ever
+        reaches 1 / d. No message passes between such a part of the graph and the rest.
+        """
+        edges, everywhere = np.concatenate([graph.chain_edges, graph.skip_edges]), np.ones(len(graph.groups), bool)
+        if any(table.max() > table[0, 0] for table in (self.chain, self.skip)):
+            return everywhere
+        evidence, degree = self._unary_sums(graph), np.bincount(edges.ravel()).max(initial=1)
+        reached = (evidence[:, 1:] > evidence[:, :1] - np.log(np.e * degree * evidence.shape[1])).any(axis=1)
+        for _ in range(MAX_SWEEPS):
+            crossing = edges[reached[edges[:, 0]] != reached[edges[:, 1]]]
+            if len(crossing) == 0:
+                return reached
+            reached[crossing] = True
+        return everywhere
+
     def gradient(self, graph: Graph, labels: np.ndarray) -> list[np.ndarray]:
         """Of the log-likelihood, for each table: how often each entry applies, less how often it is expected to."""
         evidence, counts = self._evidence(graph)
@@ -61,13 +86,16 @@ class Field:
             gradients.append(truth[edges[:, 0]].T @ truth[edges[:, 1]] - (earlier / totals).T @ later * potentials)
         return gradients
 
+    def _unary_sums(self, graph: Graph) -> np.ndarray:
+        return sum(self.unary.take(column, axis=0) for column in graph.features.T)
+
     def _evidence(self, graph: Graph) -> tuple[np.ndarray, np.ndarray]:
         """What each token's features say for each label, and whether that counts.
 
         Once a mention speaks for a label, the mentions like it no longer count against that label. Most mentions of a
         name look like any other word, and fifty of those must not outvote the one that introduces it.
         """
-        evidence = sum(self.unary.take(column, axis=0) for column in graph.features.T)
+        evidence = self._unary_sums(graph)
         tokens, labels = np.nonzero(evidence > 0)
         introduced = np.zeros(evidence.shape, bool)
         introduced[graph.groups[tokens], labels] = True
