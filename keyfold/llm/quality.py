@@ -116,6 +116,7 @@ def _repeated_words(found: Column, width: int) -> Column:
     """How many words lie in a window of ``width`` words that occurs more than once.
 
     Windows are hashed first. Only those whose hash repeats are spelt out, sorted and compared with their neighbours.
+    A text in which no hash repeats is not sorted at all.
     """
 
     def hash_windows(hashes: Column) -> Column:
@@ -139,12 +140,15 @@ def _repeated_words(found: Column, width: int) -> Column:
         added = F.transform(starts, lambda start, index: F.least(start - F.get(starts, index - 1), F.lit(width)))
         return F.aggregate(added, F.lit(0), lambda total, n: total + n)
 
-    hashed = let(F.transform(found, lambda word: F.hash(word)), hash_windows)
-    # A hash and its start in one long sort much faster than a struct of both.
-    packed = F.transform(hashed, lambda value, start: F.shiftleft(value.cast("long"), 32) + start)
-    suspects = F.transform(with_twins(packed, lambda item: F.shiftright(item, 32)), spelt_out)
-    repeated = F.sort_array(with_twins(suspects, lambda item: item["window"])["start"])
-    return F.when(F.size(found) > width, let(repeated, covered)).otherwise(0)
+    def count(hashed: Column) -> Column:
+        # A hash and its start in one long sort much faster than a struct of both.
+        packed = F.transform(hashed, lambda value, start: F.shiftleft(value.cast("long"), 32) + start)
+        suspects = F.transform(with_twins(packed, lambda item: F.shiftright(item, 32)), spelt_out)
+        repeated = F.sort_array(with_twins(suspects, lambda item: item["window"])["start"])
+        return F.when(_count_repeats(hashed) > 0, let(repeated, covered)).otherwise(0)
+
+    windows = let(F.transform(found, lambda word: F.hash(word)), hash_windows)
+    return F.when(F.size(found) > width, let(windows, count)).otherwise(0)
 
 
 def _boilerplate_by_row(named: DataFrame, rules: QualityRules) -> DataFrame:

@@ -59,6 +59,14 @@ def test_repeated_windows_may_overlap(spark, as_if_large):
     assert_exact(spark, numbered([*texts, "a " * 8, "a " * 9, "a " * 30_000, f"{LONG_TEXT}\n{LONG_TEXT[:999]}"]))
 
 
+def test_texts_without_a_repeated_window_are_not_sorted(spark, monkeypatch):
+    def refuse_to_sort(items):
+        return F.when(F.size(items) > 0, F.raise_error("sorted")).otherwise(items)
+
+    monkeypatch.setattr(F, "sort_array", refuse_to_sort)
+    assert_exact(spark, numbered([prose(1, 300), prose(2, 9), "a " * 8, "", None]) * 2)
+
+
 def test_lines_go_only_where_their_host_repeats_them(spark, either_size):
     def page(n, body_words):
         return f"{prose(n, body_words)}\n\n {FOOTER.format(n).upper() if n % 2 else FOOTER.format(n)}\r"
